@@ -1,0 +1,33 @@
+"""The load stage: curated CSV files, cut into numbered records that are not yet parsed."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from doortime.functions.csv_text import split_records
+from doortime.operators.frames import stack
+from doortime.schema import WAREHOUSE_TABLES, TableSpec
+from doortime.sources.csv_files import read_whole_files
+from doortime.sources.files import join
+
+
+def read_stage(
+    spark: SparkSession, stage_dir: str, tables: Sequence[TableSpec] = WAREHOUSE_TABLES
+) -> DataFrame:
+    """The records of the CSV files in each table's subfolder, as the curated layer holds them.
+
+    The columns are ``file_id`` (the file's URI), ``record_no`` (1 is the header), ``target_table``
+    and ``record_text``.
+    """
+    return stack(
+        read_whole_files(spark, join(stage_dir, table.name))
+        .select("file_id", F.posexplode(split_records(F.col("content"))))
+        .select(
+            "file_id",
+            (F.col("pos") + 1).cast("bigint").alias("record_no"),
+            F.lit(table.target).alias("target_table"),
+            F.col("col").alias("record_text"),
+        )
+        for table in tables
+    )
