@@ -4,15 +4,15 @@ Spark's CSV reader applies one header to all files and silently repairs broken q
 expressions serve the two cases where that is not wanted: deliveries that each bring their own
 header, and warehouse loads that must refuse a malformed record.
 
-All repetitions are possessive, so matching needs constant stack however long a field is.
+All repeated groups are possessive, so matching needs constant stack however long a field is.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_QUOTED = r'"(?:[^"]++|"")*+"'
-_STRICT_FIELD = rf'(?:{_QUOTED}|[^",\r\n]*+)'
-_LENIENT_FIELD = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
+_QUOTED = r'(?>"[^"]*")++'
+_STRICT_FIELD = rf'(?>{_QUOTED}|[^",\r\n]*)'
+_LENIENT_FIELD = rf"(?:{_QUOTED})?+(?>[^,\r\n]+|\r(?!\n))*+"
 
 # A record starts neither at a leading byte-order mark, nor at a line end, nor at the end of text.
 _RECORD_START = r"(?!\A\x{FEFF}|\r?\n|\z)"
@@ -31,7 +31,7 @@ def first_record(content: Column) -> Column:
 
 def split_fields(record: Column) -> Column:
     """The fields of one record, still in their quotes."""
-    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_QUOTED}|[^,]*+),"), 1)
+    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_QUOTED}|[^,]*),"), 1)
 
 
 def unquote(field: Column) -> Column:

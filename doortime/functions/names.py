@@ -58,7 +58,9 @@ def phone_digits(telephone: Column) -> Column:
 
 def ascii_lower(text: Column) -> Column:
     """Lower-case A to Z and no other letter."""
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    is_ascii = F.length(text) == F.octet_length(text)
+    letter_by_letter = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return F.when(is_ascii, F.lower(text)).otherwise(letter_by_letter)
 
 
 def name_key(name: Column) -> Column:
@@ -78,20 +80,20 @@ def street_key(address: Column) -> Column:
     return F.nullif(F.array_join(_words(address, STREET_ABBREVIATIONS), " "), F.lit(""))
 
 
-def spelling_variants(key: Column) -> Column:
-    """Hashes of a name key and of all that is left of it when one letter is dropped.
+def variant_positions(key: Column) -> Column:
+    """The positions to give :func:`spelling_variant`. The last one leaves the key as it is."""
+    beyond = F.length(key) + 1
+    return F.sequence(F.when(beyond > MIN_FUZZY_LENGTH, 1).otherwise(beyond), beyond)
+
+
+def spelling_variant(key: Column, position: Column) -> Column:
+    """A name key without the letter at a position.
 
     Two keys share a variant if a letter was added, dropped, replaced or swapped with its neighbour.
     Digits are never dropped: district 1 is not a misspelling of district 2.
     """
-
-    def without(position: Column) -> Column:
-        droppable = (F.length(key) >= MIN_FUZZY_LENGTH) & ~F.substr(key, position, F.lit(1)).between(
-            "0", "9"
-        )
-        return F.xxhash64(F.when(droppable, F.overlay(key, F.lit(""), position, 1)).otherwise(key))
-
-    return F.array_distinct(F.transform(F.sequence(F.lit(1), F.length(key) + 1), without))
+    is_digit = F.substr(key, position, F.lit(1)).between("0", "9")
+    return F.when(is_digit, key).otherwise(F.overlay(key, F.lit(""), position, 1))
 
 
 def similarity(first: Column, second: Column) -> Column:

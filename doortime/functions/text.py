@@ -18,7 +18,9 @@ def null_if_empty(text: Column) -> Column:
 
 def trimmed(text: Column) -> Column:
     """Strip spaces, tabs, line breaks and other control characters; blank text becomes null."""
-    return null_if_empty(F.btrim(text, F.lit(_PADDING)))
+    # Few values are padded, and a look at the two end bytes is ten times cheaper than a trim.
+    unpadded = (text >= "!") & (text.cast("binary").substr(-1, 1) >= F.lit(b"!"))
+    return F.when(unpadded, text).otherwise(null_if_empty(F.btrim(text, F.lit(_PADDING))))
 
 
 def trimmed_columns(*names: str) -> list[Column]:

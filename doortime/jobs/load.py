@@ -89,7 +89,7 @@ def load_rows(
     Both tables are validated before either is written. A strict run stops on a bad row.
     """
     with ExitStack() as caches:
-        loadable, rejected = {}, {}
+        loadable, rejected, rules = {}, {}, []
         for table in WAREHOUSE_TABLES:
             text_rows = read_typed_text(spark, join(curated_dir, table.name), table)
             rows = caches.enter_context(cached(warehouse.with_load_fault(text_rows, table)))
@@ -97,7 +97,8 @@ def load_rows(
             rejected[table] = rows.where(F.isnotnull("reason"))
             if strict:
                 refuse(rejected[table], table.name)
-        counts = require(*[KeyRules(table.name, rows, table.key) for table, rows in loadable.items()])
+            rules.append(KeyRules(table.name, loadable[table], table.key, allow_repeats=True))
+        counts = require(*rules)
 
         def publish(table: TableSpec) -> None:
             warehouse_table(spark, warehouse_dir, table).replace(loadable[table])

@@ -7,19 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doortime.measures import MODELLED_CONDITIONS
-from doortime.operators.checks import (
-    KeyRules,
-    ValidationError,
-    key_profile,
-    orphan_summary,
-    require,
-)
+from doortime.operators.checks import ValidationError, key_audit, key_profile, orphan_summary
 from doortime.operators.frames import stack
 from doortime.plans import conditions, kpis, mart, star
 from doortime.schema import HOSPITAL_KEY, MEASURE_KEY, PERIOD
 from doortime.session import run_together
 from doortime.sources.files import join
-from doortime.sources.stored import Audit, StoredTable
+from doortime.sources.stored import StoredTable
 from doortime.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -34,11 +28,6 @@ TABLE_KEYS = {
 }
 
 
-def key_audit(table_name: str, key: Sequence[str], *, allow_empty: bool = True) -> Audit:
-    """An audit that lets a table be published only if its key is filled and unique."""
-    return lambda written: require(KeyRules(table_name, written, key, allow_empty=allow_empty))
-
-
 class StarSchema:
     """The modelled tables below one folder. Every ``build`` method replaces one and returns it.
 
@@ -67,18 +56,19 @@ class StarSchema:
         """Rebuild all five tables from the warehouse tables, then :meth:`test` them.
 
         The test results are stored and returned. They only report: the new tables stay, so that a
-        failure can be looked into. With ``audited``, a table whose key is null or repeated is
-        refused before it is published.
+        failure can be looked into. With ``audited``, a hospital dimension, fact or mart that is
+        empty or has a null key is refused before it is published.
         """
 
         def publish(name: str, rows: DataFrame) -> DataFrame:
-            return self._publish(name, rows) if audited else self.table(name).replace(rows)
+            audit = key_audit(name, TABLE_KEYS[name], allow_repeats=True) if audited else None
+            return self.table(name).replace(rows, audit)
 
         dimension, fact, *_ = run_together(
             self.spark,
             lambda: publish("dim_hospital", star.hospital_dimension(hospitals)),
             lambda: publish("fact_ed_measures", star.measure_fact(measures)),
-            lambda: publish("dim_measure", star.measure_dimension(measures)),
+            lambda: self.build_measure_dimension(measures),
             lambda: self.build_date_dimension(measures),
         )
         publish("hospital_mart", _ranked_mart(dimension, fact))
@@ -142,14 +132,14 @@ class StarSchema:
         self, source: DataFrame, names: Sequence[str] = MODELLED_CONDITIONS
     ) -> DataFrame:
         """The measures of the named conditions, straight from the source. None is an error."""
-        audit = key_audit("condition_fact", conditions.CONDITION_FACT_KEY, allow_empty=False)
+        audit = key_audit("condition_fact", conditions.CONDITION_FACT_KEY)
         return self.table("condition_fact").replace(conditions.condition_fact(source, names), audit)
 
-    def build_condition_mart(self, condition_fact: DataFrame) -> DataFrame:
-        return self.table("condition_mart").replace(conditions.condition_mart(condition_fact))
+    def build_condition_mart(self, source: DataFrame) -> DataFrame:
+        return self.table("condition_mart").replace(conditions.condition_mart(source))
 
     def _publish(self, name: str, rows: DataFrame) -> DataFrame:
-        return self.table(name).replace(rows, key_audit(name, TABLE_KEYS[name]))
+        return self.table(name).replace(rows, key_audit(name, TABLE_KEYS[name], allow_empty=True))
 
 
 def _ranked_mart(dimension: DataFrame, fact: DataFrame) -> DataFrame:

@@ -6,7 +6,8 @@ Until a job has finished with a table, readers see the table's earlier version.
 
 from pyspark.sql import DataFrame
 
-from doortime.jobs.model import StarSchema, key_audit
+from doortime.jobs.model import StarSchema
+from doortime.operators.checks import key_audit
 from doortime.operators.frames import stack
 from doortime.plans import changes
 from doortime.plans.star import date_dimension
@@ -24,7 +25,7 @@ def merge_into(
     """
     current = stored.read() if initial is None or stored.exists() else initial
     merged = changes.merge_updates(current, updates, table)
-    return stored.replace(merged, key_audit(table.name, table.key))
+    return stored.replace(merged, key_audit(table.name, table.key, allow_empty=True))
 
 
 def append_new_periods(star: StarSchema, updates: DataFrame) -> DataFrame:
@@ -57,5 +58,5 @@ def update_mart(
     inputs, mart = star.table("mart_inputs"), star.table("hospital_mart")
     earlier = mart.read()
     newest = inputs.replace(changes.mart_inputs(hospital_updates, measure_updates, inputs.read()))
-    current = mart.replace(changes.mart_from_inputs(newest), key_audit("hospital_mart", HOSPITAL_KEY))
-    return changes.rank_movements(current, earlier)
+    audit = key_audit("hospital_mart", HOSPITAL_KEY, allow_empty=True)
+    return changes.rank_movements(mart.replace(changes.mart_from_inputs(newest), audit), earlier)

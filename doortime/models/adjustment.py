@@ -31,11 +31,12 @@ def period_adjusted_ed_time(fact: DataFrame) -> DataFrame:
 
 def expected_ed_time(mart: DataFrame) -> DataFrame:
     """The ED time that a hospital's state and volume label predict, and its excess over that."""
-    hospitals = mart.select("facility_id", "state", "ed_volume", "ed_minutes").where(
-        F.isnotnull("ed_minutes")
-    )
-    cells = hospitals.groupBy(F.col("state").alias("unit"), F.col("ed_volume").alias("category")).agg(
-        F.count("*").alias("n"), F.sum("ed_minutes").alias("total")
+    hospitals = mart.select("facility_id", "state", "ed_volume", "ed_minutes")
+    hospitals = materialize(hospitals.dropna(subset="ed_minutes"), "timed")
+    cells = (
+        hospitals.groupBy("state", "ed_volume")
+        .agg(F.count("*"), F.sum("ed_minutes"))
+        .toDF("unit", "category", "n", "total")
     )
     effects = fit_effects(cells)
     fitted = lookup(lookup(cells, effects, ["category"]), unit_levels(cells, effects), ["unit"])

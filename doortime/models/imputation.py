@@ -13,9 +13,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from doortime.measures import TIME_MEASURES, Measure
+from doortime.measures import LEFT_UNSEEN, TIME_MEASURES, VOLUME, Measure
 from doortime.operators.frames import fan_out
-from doortime.operators.regression import INTERCEPT, CrossProducts, cross_products, prediction
+from doortime.operators.regression import CrossProducts, cross_products, prediction
+from doortime.sources.workspace import materialize
 
 # The volume labels of the source, from the smallest departments to the largest.
 VOLUME_LABELS = ("low", "medium", "high", "very high")
@@ -36,7 +37,9 @@ def impute_missing_minutes(mart: DataFrame) -> DataFrame:
     traits = _traits()
     logs = {_log_name(measure): _log_minutes(measure) for measure in TIME_MEASURES}
     pattern = sum(F.isnotnull(_log_name(measure)).cast("int") * bit for measure, bit in _BIT.items())
-    hospitals = mart.withColumns({**traits, **logs}).withColumns(
+    reported_columns = [measure.column for measure in (VOLUME, *TIME_MEASURES, LEFT_UNSEEN)]
+    hospitals = materialize(mart.select("facility_id", *reported_columns), "reported")
+    hospitals = hospitals.withColumns({**traits, **logs}).withColumns(
         {"fold": F.pmod(F.hash("facility_id"), F.lit(_FOLDS)), "pattern": pattern}
     )
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from doortime.functions import names
 from doortime.operators.components import group_by_shared_tokens
-from doortime.operators.frames import lookup
+from doortime.operators.frames import lookup, on_all_cores
 from doortime.sources.workspace import materialize
 
 
@@ -24,7 +24,7 @@ def link_renumbered_facilities(hospitals: DataFrame) -> DataFrame:
         phone=[names.phone_digits(F.col("telephone_number"))],
         address=[F.col("zip_code"), names.ascii_lower(F.col("address"))],
     )
-    tokens = hospitals.select(F.col("facility_id").alias("node"), contacts.alias("token"))
+    tokens = hospitals.select(F.col("facility_id").alias("node"), F.explode(contacts))
     return _with_groups(hospitals.select("facility_id"), tokens)
 
 
@@ -39,28 +39,31 @@ def match_misspelled_facilities(hospitals: DataFrame) -> DataFrame:
     ``name_similarity`` and ``address_similarity`` compare a listing with the one that its group is
     named after, from 0 to 1, so that doubtful matches can be looked at first.
     """
-    listings = materialize(
-        hospitals.withColumns(
-            {
-                "name_key": names.name_key(F.col("facility_name")),
-                "street_key": names.street_key(F.col("address")),
-            }
-        ),
-        "listings",
-    )
     house_number = F.regexp_substr("street_key", F.lit(r"\A\d+"))
     street_sound = F.soundex(F.regexp_replace("street_key", r"\A\S+ ", ""))
     places = _tokens(
         zip_code=[F.col("zip_code")],
         phone=[names.phone_digits(F.col("telephone_number"))],
-        street=[F.col("state"), house_number, street_sound],
+        street=[house_number, street_sound, F.col("state")],
+    )
+    listings = (
+        on_all_cores(hospitals, "facility_id")
+        .withColumn("name_key", names.name_key(F.col("facility_name")))
+        .withColumn("street_key", names.street_key(F.col("address")))
+        .withColumn("places", places)
+        .select("facility_id", "facility_name", "address", "name_key", "street_key", "places")
     )
-    placed = listings.where(F.isnotnull("name_key")).withColumn("place", places)
+    listings = materialize(listings, "listings")
+
+    # Only a listing that shares a place with another one needs its name spelled in every way.
+    key = F.col("name_key")
+    placed = listings.where(key.isNotNull()).withColumn("place", F.explode("places"))
     shared = placed.groupBy("place").count().where(F.col("count") > 1)
+    variant = F.xxhash64(names.spelling_variant(key, F.col("position")))
     tokens = (
         lookup(placed, shared, ["place"], "left_semi")
-        .withColumn("variant", F.explode(names.spelling_variants(F.col("name_key"))))
-        .select(F.col("facility_id").alias("node"), F.struct("variant", "place").alias("token"))
+        .withColumn("position", F.explode(names.variant_positions(key)))
+        .select(F.col("facility_id").alias("node"), variant.alias("variant"), "place")
     )
 
     firsts = listings.select(
@@ -81,12 +84,12 @@ def match_misspelled_facilities(hospitals: DataFrame) -> DataFrame:
 
 
 def _tokens(**kinds: list[Column]) -> Column:
-    """A generator of one token per kind whose parts are all known."""
+    """An array of one token per kind whose parts are all known. Lengths keep the parts apart."""
     tokens = [
-        F.when(F.concat(*parts).isNotNull(), F.to_json(F.array(*parts, F.lit(kind))))
+        F.concat(*parts, F.concat_ws(":", F.lit(kind), *map(F.length, parts)))
         for kind, parts in kinds.items()
     ]
-    return F.explode(F.array_compact(F.array(*tokens)))
+    return F.array_compact(F.array(*tokens))
 
 
 def _with_groups(facilities: DataFrame, tokens: DataFrame) -> DataFrame:

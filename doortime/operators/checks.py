@@ -1,6 +1,6 @@
 """Data-quality checks. A check yields report rows; a separate gate turns a failure into an error."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row
@@ -106,6 +106,11 @@ def require(*tables: KeyRules) -> dict[str, int]:
     return {check.table_name: check.rows_checked for check in enforce(check_report(*tables))}
 
 
+def key_audit(table_name: str, key: Sequence[str], **allowed: bool) -> Callable[[DataFrame], object]:
+    """The :class:`KeyRules` of a table that is yet to be written, as a function that raises."""
+    return lambda rows: require(KeyRules(table_name, rows, key, **allowed))
+
+
 def orphan_summary(child: DataFrame, parent: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row: the child rows whose key has no parent, and the distinct keys among them.
 

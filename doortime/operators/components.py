@@ -13,18 +13,20 @@ from doortime.sources.workspace import materialize
 
 
 def group_by_shared_tokens(tokens: DataFrame) -> DataFrame:
-    """Group the ``node`` values that share a ``token``, directly or through any chain.
+    """Group the ``node`` values that share a token, directly or through any chain.
 
-    Returns ``node`` and ``root``, the smallest node of its group, for all nodes but the roots. A
-    token's nodes are linked to the smallest of them, not to each other, so a token that is shared
-    by a million nodes costs a million edges.
+    A token is a combination of all other columns. Returns ``node`` and ``root``, the smallest node
+    of its group, for all nodes but the roots. A token's nodes are linked to the smallest of them,
+    not to each other, so a token that is shared by a million nodes costs a million edges.
     """
+    token = [name for name in tokens.columns if name != "node"]
+    tokens = materialize(tokens, "tokens")
     hubs = (
-        tokens.groupBy("token")
+        tokens.groupBy(*token)
         .agg(F.min("node").alias("parent"), F.count("*").alias("holders"))
         .where(F.col("holders") > 1)
     )
-    linked = lookup(tokens, hubs, ["token"], "inner").where(F.col("node") != F.col("parent"))
+    linked = lookup(tokens, hubs, token, "inner").where(F.col("node") != F.col("parent"))
     edges = materialize(linked.select("node", "parent").distinct(), "edges")
     while not _only_stars(edges):
         edges = materialize(_small_star(_large_star(edges)).distinct(), "edges")

@@ -18,13 +18,17 @@ def first_rows(
     return rows.withColumn(position, number).where(F.col(position) <= count)
 
 
+def keep_best(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """Per key, the row that comes first in ``order``."""
+    return first_rows(rows, key, order, 1, "_position").drop("_position")
+
+
 def keep_first(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Per key, the row that sorts first by the other columns in table order, nulls last."""
-    order = [F.asc_nulls_last(name) for name in rows.columns if name not in key]
-    return first_rows(rows, key, order, 1, "_position").drop("_position")
+    others = [name for name in rows.columns if name not in key]
+    return keep_best(rows, key, [F.asc_nulls_last(name) for name in others])
 
 
 def keep_latest(rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
     """Per key, the row with the greatest version. A row without a version loses to any other."""
-    order = [F.desc_nulls_last(name) for name in version]
-    return first_rows(rows, key, order, 1, "_position").drop("_position")
+    return keep_best(rows, key, [F.desc_nulls_last(name) for name in version])

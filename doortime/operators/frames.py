@@ -36,6 +36,26 @@ def fan_out(variants: Iterable[Mapping[str, object]]) -> Column:
     return F.inline(F.array(*structs))
 
 
+def with_computed(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """``withColumns`` for costly expressions that are filtered on afterwards.
+
+    Spark moves a filter below a projection by copying the projected expressions into it, so they
+    are evaluated again for every mention. It does not do that with the output of a generator.
+    """
+    others = [name for name in rows.columns if name not in columns]
+    order = dict.fromkeys([*rows.columns, *columns])
+    return rows.select(*others, fan_out([columns])).select(*order)
+
+
+def on_all_cores(scan: DataFrame, key: str) -> DataFrame:
+    """Spread a plain scan by ``key`` if it has fewer partitions than there are cores.
+
+    Use it ahead of work that is heavy per byte. A large input is left as it is and pays no shuffle.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, key) if scan.rdd.getNumPartitions() < cores else scan
+
+
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence[object]], schema: str) -> DataFrame:
     """A handful of constant rows. Unlike ``createDataFrame`` this starts no Python workers."""
     values = F.array(*[F.struct(*map(F.lit, row)) for row in rows])

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from doortime.measures import DELAY_MEASURES, NUMERIC_MEASURES, UNKNOWN
 from doortime.operators.frames import at_grains, fan_out, literal_rows, lookup, stack
 from doortime.operators.ranking import descending_rank, mean, quantile, value_count, value_ladder
+from doortime.sources.workspace import materialize
 
 # Tukey's fences: an outlier lies this many interquartile ranges beyond a quartile.
 OUTLIER_RANGES = 1.5
@@ -98,11 +99,11 @@ def intervention_targets(mart: DataFrame) -> DataFrame:
 
     ``cumulative_share`` tells how much of all excess time the hospitals down to a rank account for.
     """
-    median = value_ladder(mart, "ed_minutes").agg(quantile("ed_minutes", 0.5)).first()[0]
+    timed = mart.select("facility_id", "state", "ed_minutes", "cases").dropna(subset="ed_minutes")
+    timed = materialize(timed, "timed")
+    median = value_ladder(timed, "ed_minutes").agg(quantile("ed_minutes", 0.5)).first()[0]
     excess = (F.col("ed_minutes") - F.lit(median)) * F.col("cases")
-    targets = mart.select(
-        "facility_id", "state", "ed_minutes", "cases", excess.alias("excess_minutes")
-    ).where(F.col("excess_minutes") > 0)
+    targets = timed.withColumn("excess_minutes", excess).where(F.col("excess_minutes") > 0)
     ranks = value_ladder(
         targets,
         "excess_minutes",

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from doortime.functions.dates import date_key, period_order
 from doortime.functions.scores import is_available, is_measure, parse_decimal
 from doortime.measures import ED_TIME, ELECTRONIC, EMERGENCY, MODELLED_CONDITIONS, SEPSIS
-from doortime.plans.curated import distinct_measures
-from doortime.schema import MEASURE_KEY
+from doortime.operators.dedup import keep_best
+from doortime.plans.curated import distinct_measures, tidy_measures
+from doortime.schema import MEASURE_IDS, MEASURE_KEY
 
 CONDITION_FACT_KEY = ("condition_name", *MEASURE_KEY)
 
@@ -32,15 +33,21 @@ def condition_fact(source: DataFrame, conditions: Sequence[str] = MODELLED_CONDI
     )
 
 
-def condition_mart(fact: DataFrame) -> DataFrame:
-    """Per facility: its latest ED time, and the mean of its latest scores in two more conditions."""
+def condition_mart(source: DataFrame) -> DataFrame:
+    """Per facility: its latest ED time, and the mean of its latest scores in two more conditions.
+
+    One sort both picks a measure's latest period and settles repeats as :func:`condition_fact`
+    does, so the older periods are never shuffled.
+    """
 
     def value_in(condition: str) -> Column:
         return F.when(F.col("condition_name") == condition, F.col("value"))
 
+    rows = tidy_measures(source.where(F.col("condition_name").isin(*MODELLED_CONDITIONS)))
+    order = [period_order().desc(), F.asc_nulls_last("measure_name"), F.asc_nulls_last("score")]
     return (
-        fact.groupBy("facility_id", "condition_name", "measure_id")
-        .agg(F.max_by("score_value", period_order()).alias("value"))
+        keep_best(rows.dropna(subset=list(MEASURE_KEY)), [*MEASURE_IDS, "condition_name"], order)
+        .withColumn("value", parse_decimal(F.col("score")))
         .groupBy("facility_id")
         .agg(
             F.max(F.when(is_measure([ED_TIME]), value_in(EMERGENCY))).alias("ed_minutes"),

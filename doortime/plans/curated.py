@@ -17,6 +17,7 @@ from doortime.functions.text import (
 from doortime.measures import TIME_MEASURES
 from doortime.operators.checks import KeyRules, check_report
 from doortime.operators.dedup import keep_first
+from doortime.operators.frames import with_computed
 from doortime.plans.landing import missing_id_reason
 from doortime.schema import (
     HOSPITAL_COLUMNS,
@@ -52,9 +53,8 @@ def faulty_hospitals(landing: DataFrame) -> DataFrame:
 
 def tidy_measures(landing: DataFrame, *extra: Column) -> DataFrame:
     """Every landing measure row, trimmed, with real dates. An unreadable date is null."""
-    return landing.select(*trimmed_columns(*LANDING_MEASURE_COLUMNS), *extra).withColumns(
-        {name: parse_source_date(F.col(name)) for name in PERIOD}
-    )
+    rows = landing.select(*trimmed_columns(*LANDING_MEASURE_COLUMNS), *extra)
+    return with_computed(rows, {name: parse_source_date(F.col(name)) for name in PERIOD})
 
 
 def distinct_measures(landing: DataFrame, key: Sequence[str] = MEASURE_KEY) -> DataFrame:
@@ -92,11 +92,9 @@ def faulty_measures(landing: DataFrame) -> DataFrame:
         *[F.when(F.isnull(name), f"bad_{name}") for name in PERIOD],
         F.when(unreadable, BAD_SCORE),
     )
-    return (
-        tidy_measures(landing, F.struct(*LANDING_MEASURE_COLUMNS).alias("as_sent"))
-        .select("as_sent.*", reason.alias("reason"))
-        .where(F.isnotnull("reason"))
-    )
+    rows = tidy_measures(landing, F.struct(*LANDING_MEASURE_COLUMNS).alias("as_sent"))
+    judged = with_computed(rows, {"reason": reason})
+    return judged.where(F.isnotnull("reason")).select("as_sent.*", "reason")
 
 
 def landing_rules(

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from doortime.measures import LEFT_UNSEEN, PSYCH_TIME, TRANSFER_TIME, Measure
 from doortime.operators.frames import at_grains
 from doortime.operators.ranking import mean, quantile, value_count, value_ladder, with_ranks
+from doortime.sources.workspace import materialize
 
 TOP_COUNT = 10
 
@@ -115,7 +116,7 @@ def dashboard_cube(mart: DataFrame) -> DataFrame:
     """All indicators for every choice of state and volume label, with subtotals and the total.
 
     Hospitals are first reduced to sums per state, volume and ED time. Only those cells are
-    repeated for the four grains.
+    kept and repeated for the four grains.
     """
     averaged = [measure.column for measure in (PSYCH_TIME, TRANSFER_TIME, LEFT_UNSEEN)]
     sums = {
@@ -128,7 +129,7 @@ def dashboard_cube(mart: DataFrame) -> DataFrame:
     )
     group = ["grain", "state", "ed_volume"]
     ladder = value_ladder(
-        at_grains(cells, DASHBOARD_GRAINS),
+        at_grains(materialize(cells, "cells"), DASHBOARD_GRAINS),
         "ed_minutes",
         by=group,
         weight=F.col("facilities"),

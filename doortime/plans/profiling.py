@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from doortime.functions.scores import parse_decimal
 from doortime.functions.text import state_code, trimmed, trimmed_columns
 from doortime.measures import EMERGENCY, MISSING_SCORE_MARKERS
-from doortime.operators.frames import at_grains, fan_out, stack
+from doortime.operators.frames import at_grains, literal_rows, stack
 from doortime.plans.curated import tidy_measures
 from doortime.plans.landing import condition_rows, identified_rows
 from doortime.schema import (
@@ -16,6 +16,8 @@ from doortime.schema import (
     HOSPITAL_COLUMNS,
     LANDING_MEASURE_COLUMNS,
     MEASURE_KEY,
+    PERIOD,
+    SOURCE_COLUMNS,
 )
 
 DELIVERY_GRAINS = {
@@ -25,6 +27,13 @@ DELIVERY_GRAINS = {
     "national": (),
 }
 
+_REPEATING_TOGETHER = (
+    HOSPITAL_COLUMNS,
+    ("condition_name", "measure_id", "measure_name", *PERIOD),
+    ("score", "footnote"),
+    ("sample_size",),
+)
+
 # 2^14 HyperLogLog registers give a standard error of 0.8%.
 SKETCH_PRECISION = 14
 
@@ -65,20 +74,20 @@ def stage_row_counts(source: DataFrame) -> DataFrame:
     return stack(map(labelled, [read, extracts, measures]))
 
 
-def column_profile(rows: DataFrame) -> DataFrame:
-    """Gaps, padding, exact variety and greatest length of every column of a text table.
+def column_profile(source: DataFrame) -> DataFrame:
+    """Gaps, padding, exact variety and greatest length of every source column.
 
-    Cells are counted by their value as sent, so each distinct value is trimmed only once.
+    Columns that repeat together are counted together first, so a facility's attributes are taken
+    apart and trimmed once per facility and not once per row. Each column is read once.
     """
-    names = rows.columns
     text, value = F.col("text"), F.col("value")
-    cells = fan_out({"column": index, "text": F.col(name)} for index, name in enumerate(names))
+    cells = stack(
+        source.groupBy(*columns).count().unpivot("count", list(columns), "column_name", "text")
+        for columns in _REPEATING_TOGETHER
+    )
     values = (
-        rows.select(cells)
-        .groupBy("column", "text")
-        .count()
-        .withColumn("value", trimmed(text))
-        .groupBy("column", "value")
+        cells.withColumn("value", trimmed(text))
+        .groupBy("column_name", "value")
         .agg(
             F.sum("count").alias("row_count"),
             _rows_where(text.isNull()).alias("null_rows"),
@@ -86,11 +95,11 @@ def column_profile(rows: DataFrame) -> DataFrame:
             _rows_where(text != value).alias("padded_rows"),
         )
     )
-    every_column = rows.sparkSession.range(len(names), numPartitions=1).toDF("column")
+    every_column = literal_rows(source.sparkSession, zip(SOURCE_COLUMNS), "column_name string")
     counts = ["row_count", "null_rows", "blank_rows", "padded_rows"]
     return (
         stack([values, every_column])
-        .groupBy(F.lit(names)[F.col("column")].alias("column_name"))
+        .groupBy("column_name")
         .agg(
             *[F.zeroifnull(F.sum(name)).alias(name) for name in counts],
             F.count(value).alias("distinct_values"),

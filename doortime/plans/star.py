@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from doortime.functions.dates import date_key
 from doortime.functions.scores import measure_category
 from doortime.operators.checks import orphan_summary
+from doortime.operators.dedup import keep_first
 from doortime.operators.frames import lookup, stack
 from doortime.schema import HOSPITAL_COLUMNS, MEASURE_COLUMNS, PERIOD
 
@@ -33,14 +34,9 @@ def hospital_dimension(hospitals: DataFrame) -> DataFrame:
 
 def measure_dimension(measures: DataFrame) -> DataFrame:
     """One row per measure id. Its wording changes over time, so the smallest name stands for it."""
-    return (
-        stage_measures(measures)
-        .select("measure_id", "measure_name")
-        .distinct()
-        .groupBy("measure_id")
-        .agg(F.min("measure_name").alias("measure_name"))
-        .withColumn("measure_category", measure_category(F.col("measure_id")))
-    )
+    wordings = stage_measures(measures).select("measure_id", "measure_name").distinct()
+    category = measure_category(F.col("measure_id"))
+    return keep_first(wordings, ["measure_id"]).withColumn("measure_category", category)
 
 
 def date_dimension(measures: DataFrame) -> DataFrame:

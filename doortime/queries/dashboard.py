@@ -15,14 +15,13 @@ from doortime.measures import (
 from doortime.plans import benchmarks, coverage, kpis
 from doortime.plans.mart import rank_hospitals
 from doortime.queries.inputs import loaded_measures, loaded_tables, mart_of
-from doortime.sources.workspace import materialize, scratch_dir
+from doortime.sources.workspace import scratch_dir
 
 
 def refresh_dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return all indicators by state and volume label, with subtotals and the total."""
-    mart = mart_of(spark, data_dir, VOLUME, *DELAY_MEASURES)
     star = StarSchema(spark, scratch_dir(spark, "star"))
-    return star.build_dashboard(mart)
+    return star.build_dashboard(mart_of(spark, data_dir, VOLUME, *DELAY_MEASURES))
 
 
 def kpi_national_ed_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,8 +92,7 @@ def composite_bottleneck_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def intervention_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hospitals by the patient minutes that reaching the national median would save."""
-    mart = mart_of(spark, data_dir, ED_TIME, cases=True)
-    return benchmarks.intervention_targets(mart)
+    return benchmarks.intervention_targets(mart_of(spark, data_dir, ED_TIME, cases=True))
 
 
 def psych_gap_by_state(spark: SparkSession, data_dir: str) -> DataFrame:

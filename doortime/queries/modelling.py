@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from doortime.jobs.model import StarSchema
 from doortime.jobs.refresh import full_refresh
 from doortime.plans import star
-from doortime.plans.conditions import condition_fact
 from doortime.queries.inputs import loaded_hospitals, loaded_measures, loaded_tables
 from doortime.sources.tables import read_table, table_path
 from doortime.sources.workspace import scratch_dir
@@ -70,8 +69,7 @@ def multi_condition_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def multi_condition_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each facility's latest ED time beside its mean sepsis and electronic quality scores."""
-    fact = condition_fact(read_table(spark, data_dir, "care_extract"))
-    return _new_star(spark).build_condition_mart(fact)
+    return _new_star(spark).build_condition_mart(read_table(spark, data_dir, "care_extract"))
 
 
 def _new_star(spark: SparkSession) -> StarSchema:

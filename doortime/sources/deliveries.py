@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from doortime.functions.csv_text import first_record, split_fields, split_records, unquote
 from doortime.functions.text import null_if_empty
+from doortime.operators.frames import on_all_cores
 from doortime.schema import SOURCE_COLUMNS, SOURCE_HEADERS
 
 # Records travel in short runs: evenly spread, but still alike enough to compress well.
@@ -30,7 +31,7 @@ def delivered_rows(files: DataFrame) -> DataFrame:
     positions = F.transform(_expected_names(), lambda name: F.array_position(header, name) - 1)
     usable = F.forall(_expected_names(), lambda name: _occurrences(name) == 1)
     records = (
-        _with_header(files)
+        _with_header(on_all_cores(files, "file_id"))
         .select(
             "file_id",
             positions.cast("array<int>").alias("positions"),

@@ -16,13 +16,17 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
-def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
-    """Same columns, types and rows in any order; floats may differ in their last digits."""
+def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> int:
+    """Require the same columns, types and rows in any order, and return the number of rows.
+
+    Floats may differ in their last digits.
+    """
     actual, expected = result.toArrow(), run_sql(statement, data_dir)
-    assert _columns(actual) == _columns(expected)
-    assert actual.num_rows == expected.num_rows
+    assert _columns(actual) == _columns(expected), f"{actual.schema}\nis not\n{expected.schema}"
+    assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows, not {expected.num_rows}"
     for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
         assert all(map(_same, got, wanted)), f"\n   got {got}\nwanted {wanted}"
+    return actual.num_rows
 
 
 def _columns(table: pa.Table) -> list[tuple]:

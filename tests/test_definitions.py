@@ -2,14 +2,40 @@
 
 import pytest
 
+from doortime.operators.checks import ValidationError
 from doortime.queries.catalogue import all_queries
 from doortime.queries.definitions import definition, has_definition
 from tests.comparison import assert_matches_sql
 
 QUERIES = all_queries()
 DEFINED = [name for name in QUERIES if has_definition(name)]
+REFUSE_EMPTY_INPUT = {
+    "ingest_ed_extracts",
+    "standardize_landing_extracts",
+    "standardize_hospitals",
+    "standardize_measures",
+    "full_refresh_to_mart",
+    "multi_condition_fact",
+}
 
 
 @pytest.mark.parametrize("name", DEFINED)
 def test_on_sample_tables(spark, sample_dir, name):
     assert_matches_sql(QUERIES[name](spark, sample_dir), definition(name), sample_dir)
+
+
+@pytest.mark.parametrize("name", DEFINED)
+def test_on_odd_tables(spark, odd_dir, name):
+    assert assert_matches_sql(QUERIES[name](spark, odd_dir), definition(name), odd_dir) > 0
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_on_empty_tables(spark, empty_dir, name):
+    if name in REFUSE_EMPTY_INPUT:
+        with pytest.raises(ValidationError, match="is empty"):
+            QUERIES[name](spark, empty_dir)
+    elif name in DEFINED:
+        assert_matches_sql(QUERIES[name](spark, empty_dir), definition(name), empty_dir)
+    else:
+        total = [("national", None, None, 0, 0)] if name == "approx_reporting_facilities" else []
+        assert QUERIES[name](spark, empty_dir).collect() == total
