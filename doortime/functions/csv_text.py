@@ -30,17 +30,17 @@ def first_record(content: Column) -> Column:
 
 
 def split_fields(record: Column) -> Column:
-    """The fields of one record, still in their quotes."""
-    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_QUOTED}|[^,]*),"), 1)
-
-
-def unquote(field: Column) -> Column:
-    """A field's value: enclosing quotes removed and doubled quotes made single."""
-    inside = field.substr(F.lit(2), F.length(field) - 2)
-    quoted = field.startswith('"') & field.endswith('"')
-    return F.when(quoted, F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
+    """The values of one record: enclosing quotes removed and doubled quotes made single."""
+    fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_QUOTED}|[^,]*+),"), 1)
+    return F.transform(fields, _unquote)
 
 
 def is_record(text: Column, field_count: int) -> Column:
     """Whether the text is exactly one well-formed record with that many fields."""
     return text.rlike(rf"\A{_STRICT_FIELD}(?:,{_STRICT_FIELD}){{{field_count - 1}}}\z")
+
+
+def _unquote(field: Column) -> Column:
+    inside = field.substr(F.lit(2), F.length(field) - 2)
+    quoted = field.startswith('"') & field.endswith('"')
+    return F.when(quoted, F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)

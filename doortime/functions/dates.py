@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 _SOURCE_DATE = r"\A\d\d/\d\d/(?!0000)\d{4}\z"
 _ISO_DATE = r"\A(?!0000)\d{4}-\d\d-\d\d\z"
 
+# Spark keeps a date as a 32-bit number of days.
+_DAY_RANGE = 2**32
+
 
 def parse_source_date(text: Column) -> Column:
     """The day written exactly as MM/dd/yyyy; null for any other text or an impossible day."""
@@ -33,9 +36,14 @@ def period_order() -> Column:
     Unlike a struct of the two dates it has a fixed width, so "latest period" aggregates run as
     hash aggregates and need no sort.
     """
-    return F.shiftleft(F.unix_date("end_date").cast("bigint"), 32) + F.unix_date("start_date")
+    return F.unix_date("end_date") * _DAY_RANGE + F.unix_date("start_date")
+
+
+def period_end(period: str) -> Column:
+    """The ``end_date`` that went into a column of :func:`period_order`."""
+    return F.date_from_unix_date(F.rint(F.col(period) / _DAY_RANGE).cast("int"))
 
 
 def epoch_seconds(timestamp: str) -> Column:
-    """A zoneless timestamp as exact decimal seconds since 1970, whatever the session's time zone."""
+    """A zoneless timestamp as exact decimal seconds since 1970, in any session time zone."""
     return (F.col(timestamp) - F.expr("TIMESTAMP_NTZ '1970-01-01'")).cast("decimal(18, 6)")

@@ -96,7 +96,7 @@ def spelling_variant(key: Column, position: Column) -> Column:
     return F.when(is_digit, key).otherwise(F.overlay(key, F.lit(""), position, 1))
 
 
-def similarity(first: Column, second: Column) -> Column:
+def similarity(first: str, second: str) -> Column:
     """1 for equal text, falling to 0 as the edit distance nears the longer text's length."""
     longer = F.greatest(F.length(first), F.length(second))
     return 1 - F.try_divide(F.levenshtein(first, second), longer)

@@ -8,24 +8,26 @@ from doortime.measures import UNKNOWN
 ZIP_LENGTH = 5
 
 # The space and every control character below it. Wider white space, such as U+00A0, is content.
-_PADDING = "".join(map(chr, range(ord(" ") + 1)))
+_PADDING = "".join(f"\\u{code:04x}" for code in range(ord(" ") + 1))
 
 
-def null_if_empty(text: Column) -> Column:
+def null_if_empty(text: Column | str) -> Column:
     """Turn empty text into null and leave everything else as it is."""
     return F.nullif(text, F.lit(""))
 
 
-def trimmed(text: Column) -> Column:
-    """Strip spaces, tabs, line breaks and other control characters; blank text becomes null."""
+def trimmed(name: str) -> Column:
+    """A column without spaces, tabs, line breaks and other controls at its ends; blank is null."""
     # Few values are padded, and a look at the two end bytes is ten times cheaper than a trim.
-    unpadded = (text >= "!") & (text.cast("binary").substr(-1, 1) >= F.lit(b"!"))
-    return F.when(unpadded, text).otherwise(null_if_empty(F.btrim(text, F.lit(_PADDING))))
+    return F.expr(
+        f"""CASE WHEN `{name}` >= '!' AND substr(binary(`{name}`), -1) >= binary('!') THEN `{name}`
+            ELSE nullif(btrim(`{name}`, '{_PADDING}'), '') END"""
+    )
 
 
 def trimmed_columns(*names: str) -> list[Column]:
     """The named columns, trimmed, under their own names."""
-    return [trimmed(F.col(name)).alias(name) for name in names]
+    return [trimmed(name).alias(name) for name in names]
 
 
 def state_code(state: Column) -> Column:

@@ -6,23 +6,29 @@ from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from doortime.jobs.quarantine import quarantine, refuse, set_aside
+from doortime.jobs.quarantine import refuse, set_aside
 from doortime.measures import EMERGENCY
 from doortime.operators.checks import require
 from doortime.plans import landing
 from doortime.schema import HOSPITAL_COLUMNS, LANDING_MEASURE_COLUMNS, SOURCE_COLUMNS
 from doortime.session import cached, run_together
-from doortime.sources.csv_files import read_csv, read_whole_files, with_source_headers, write_csv
-from doortime.sources.deliveries import delivered_rows, unusable_headers
-from doortime.sources.files import join
+from doortime.sources import deliveries
+from doortime.sources.csv_files import read_csv, with_source_headers, write_csv
+from doortime.sources.deliveries import Deliveries
+from doortime.sources.files import join, list_files
 
 log = logging.getLogger(__name__)
 
 HOSPITAL_EXTRACT = "hospital_reference"
 MEASURE_EXTRACT = "measure_extract"
+SOURCE_FILES = "source_files"
 SOURCE_FORMATS = ("csv", "deliveries", "parquet")
 
+# Spark's CSV reader needs no shuffle but gives each file to one task. Larger files are split.
+SPLIT_ABOVE_BYTES = 512 * 1024 * 1024
+
 
 class IngestCounts(NamedTuple):
     """Rows read, rows of the wanted conditions, and what became of those."""
@@ -40,6 +46,7 @@ def run_ingest(
     landing_dir: str,
     *,
     source_format: str = "csv",
+    conditions: Sequence[str] = (EMERGENCY,),
     strict: bool = False,
     single_file: bool = False,
 ) -> IngestCounts:
@@ -48,8 +55,10 @@ def run_ingest(
     ``csv`` is for files that share one header, ``deliveries`` for CSV files that each have their
     own, and ``parquet`` for a source that is already split into its columns.
     """
-    with _open_source(spark, source_path, source_format, landing_dir, strict) as source:
-        return ingest(source, landing_dir, strict=strict, single_file=single_file)
+    with open_source(spark, source_path, source_format, landing_dir, strict=strict) as source:
+        return ingest(
+            source, landing_dir, conditions=conditions, strict=strict, single_file=single_file
+        )
 
 
 def ingest(
@@ -64,6 +73,7 @@ def ingest(
 
     Rows without a facility or measure id are set aside, or fail the checks of a strict run.
     """
+    read = source.count()
     selected = landing.condition_rows(source, conditions)
     kept = selected if strict else landing.identified_rows(selected)
     require(*landing.extract_rules(kept))
@@ -72,28 +82,25 @@ def ingest(
         path = join(landing_dir, name)
         return write_csv(with_source_headers(extract), path, single_file=single_file)
 
-    measures, hospitals, rejected, read = run_together(
+    measures, hospitals, rejected = run_together(
         source.sparkSession,
         lambda: write(landing.measure_extract(kept), MEASURE_EXTRACT),
         lambda: write(landing.hospital_extract(kept), HOSPITAL_EXTRACT),
         lambda: set_aside(landing.unidentified_rows(selected), landing_dir, MEASURE_EXTRACT),
-        source.count,
     )
     counts = IngestCounts(read, measures + rejected, rejected, measures, hospitals)
     log.info("Landed in %s: %s", landing_dir, counts)
     return counts
 
 
-def accept_deliveries(files: DataFrame, landing_dir: str, *, strict: bool = False) -> DataFrame:
+def accept_deliveries(arrived: Deliveries, landing_dir: str, *, strict: bool = False) -> DataFrame:
     """The rows of delivered files. Files with an unusable header are reported and left out."""
-    problems = unusable_headers(files).withColumnRenamed("problem", "reason")
+    problems = deliveries.unusable_headers(arrived.headers).withColumnRenamed("problem", "reason")
     if strict:
         refuse(problems, "source headers")
-    report = quarantine(files.sparkSession, landing_dir, "source_files").replace(problems)
-    skipped = report.select("file_id").distinct().count()
-    if skipped:
-        log.warning("Skipped %d file(s) with an unusable header; see %s", skipped, landing_dir)
-    return delivered_rows(files)
+    if set_aside(problems, landing_dir, SOURCE_FILES):
+        log.warning("Skipped files with an unusable header; see the quarantine in %s", landing_dir)
+    return arrived.rows
 
 
 def read_landing(spark: SparkSession, landing_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -105,18 +112,23 @@ def read_landing(spark: SparkSession, landing_dir: str) -> tuple[DataFrame, Data
 
 
 @contextmanager
-def _open_source(
-    spark: SparkSession, path: str, source_format: str, landing_dir: str, strict: bool
+def open_source(
+    spark: SparkSession, path: str, source_format: str, report_dir: str, *, strict: bool = False
 ) -> Iterator[DataFrame]:
-    """Text is parsed once and cached. Parquet is cheaper to scan again, a few columns at a time."""
+    """The source's 16 text columns. Deliveries that cannot be read are reported in ``report_dir``.
+
+    Text is parsed once and cached. Parquet is cheaper to scan again, a few columns at a time.
+    """
     if source_format not in SOURCE_FORMATS:
         raise ValueError(f"source_format must be one of {SOURCE_FORMATS}, not {source_format!r}")
     if source_format == "parquet":
         yield spark.read.parquet(path).select(*SOURCE_COLUMNS)
         return
-    if source_format == "csv":
+    one_header = source_format == "csv"
+    if one_header and list_files(spark, path).where(F.col("bytes") > SPLIT_ABOVE_BYTES).isEmpty():
         parsed = read_csv(spark, path, SOURCE_COLUMNS)
     else:
-        parsed = accept_deliveries(read_whole_files(spark, path), landing_dir, strict=strict)
+        arrived = deliveries.from_path(spark, path)
+        parsed = accept_deliveries(arrived, report_dir, strict=strict or one_header)
     with cached(parsed.select(*SOURCE_COLUMNS)) as source:
         yield source

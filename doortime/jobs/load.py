@@ -18,11 +18,11 @@ from doortime.operators.checks import KeyRules, require
 from doortime.operators.frames import stack
 from doortime.plans import warehouse
 from doortime.schema import WAREHOUSE_TABLES, TableSpec, text_schema
-from doortime.session import cached, run_together
+from doortime.session import cached, for_each, run_together
 from doortime.sources import catalog
 from doortime.sources.csv_files import READ_OPTIONS
 from doortime.sources.files import join
-from doortime.sources.stage import read_stage
+from doortime.sources.records import read_stage, ready_to_parse
 from doortime.sources.stored import StoredTable
 
 log = logging.getLogger(__name__)
@@ -37,13 +37,20 @@ def run_load(
     *,
     location: str | None = None,
     stage_format: str = "csv",
+    strict: bool = False,
 ) -> DataFrame:
-    """Load a stage: a curated folder of ``csv`` files, or a ``parquet`` table of their records."""
+    """:func:`load_files` from the stage at a path into a namespace."""
+    records = open_stage(spark, stage_path, stage_format)
+    return load_files(records, namespace, location=location, strict=strict)
+
+
+def open_stage(spark: SparkSession, path: str, stage_format: str = "csv") -> DataFrame:
+    """The records of a stage: a curated folder of ``csv`` files, or a ``parquet`` table of them."""
     if stage_format not in STAGE_FORMATS:
         raise ValueError(f"stage_format must be one of {STAGE_FORMATS}, not {stage_format!r}")
-    from_files = stage_format == "csv"
-    records = read_stage(spark, stage_path) if from_files else spark.read.parquet(stage_path)
-    return load_files(records, namespace, location=location)
+    if stage_format == "csv":
+        return read_stage(spark, path)
+    return ready_to_parse(spark.read.parquet(path))
 
 
 def load_files(
@@ -52,33 +59,44 @@ def load_files(
     *,
     location: str | None = None,
     tables: Sequence[TableSpec] = WAREHOUSE_TABLES,
+    strict: bool = False,
 ) -> DataFrame:
     """Replace the namespace's tables with the staged files that have no bad record.
 
-    The outcome of every file is kept in :func:`file_report`. Returns the audit: per table its
-    ``row_count``, counted from the loaded table, with ``files_loaded`` and ``files_aborted``.
+    A strict load stops on any bad record and replaces nothing. The outcome of every file is kept in
+    :func:`file_report`. Returns the audit: per table its ``row_count``, counted from the loaded
+    table, with ``files_loaded`` and ``files_aborted``.
     """
     spark = records.sparkSession
     warehouse_dir = catalog.create_namespace(spark, namespace, location)
 
-    def load(table: TableSpec) -> DataFrame:
+    def judge(table: TableSpec) -> DataFrame:
         report = file_report(spark, warehouse_dir, table)
-        outcomes = report.replace(warehouse.file_outcomes(records, table))
-        stored = warehouse_table(spark, warehouse_dir, table)
-        stored.replace(warehouse.loadable_rows(records, outcomes, table))
-        catalog.replace_table(spark, namespace, table, stored.folders()[0])
+        return report.replace(warehouse.file_outcomes(records, table))
 
-        files, aborted = outcomes.agg(F.count("*"), F.count_if("aborted")).first()
+    outcomes = for_each(spark, tables, judge)
+    if strict:
+        bad_files = stack(outcomes.values()).where("aborted")
+        refuse(bad_files.withColumnRenamed("target_table", "reason"), "staged files")
+
+    def replace(table: TableSpec) -> None:
+        rows = warehouse.loadable_rows(records, outcomes[table], table)
+        warehouse_table(spark, warehouse_dir, table).replace(rows)
+        declare_table(spark, warehouse_dir, table, namespace)
+
+    def load(table: TableSpec) -> DataFrame:
+        tally = outcomes[table].agg(F.count("*"), F.count_if("aborted"))
+        (files, aborted), _ = run_together(spark, tally.first, partial(replace, table))
         if aborted:
-            log.warning("Aborted %d of %d file(s); see %s", aborted, files, report.folders()[0])
-        loaded = spark.table(catalog.table_name(namespace, table))
-        return warehouse.row_count(loaded, table).select(
+            (report,) = file_report(spark, warehouse_dir, table).folders()
+            log.warning("Aborted %d of %d file(s); see %s", aborted, files, report)
+        return warehouse.row_count(spark.table(catalog.table_name(namespace, table)), table).select(
             "*",
             F.lit(files - aborted).cast("bigint").alias("files_loaded"),
             F.lit(aborted).cast("bigint").alias("files_aborted"),
         )
 
-    return stack(run_together(spark, *[partial(load, table) for table in tables]))
+    return stack(for_each(spark, tables, load).values())
 
 
 def load_rows(
@@ -88,25 +106,31 @@ def load_rows(
 
     Both tables are validated before either is written. A strict run stops on a bad row.
     """
+
+    def check(table: TableSpec) -> tuple[DataFrame, DataFrame, int]:
+        text_rows = read_typed_text(spark, join(curated_dir, table.name), table)
+        rows = caches.enter_context(cached(warehouse.with_load_fault(text_rows, table)))
+        rejected = rows.where(F.isnotnull("reason"))
+        if strict:
+            refuse(rejected, table.name)
+        loadable = warehouse.typed_rows(rows.where(F.isnull("reason")), table)
+        (count,) = require(KeyRules(table.name, loadable, table.key, allow_repeats=True))
+        return loadable, rejected, count
+
+    def publish(table: TableSpec) -> int:
+        loadable, rejected, count = checked[table]
+        refused, _ = run_together(
+            spark,
+            lambda: set_aside(rejected, warehouse_dir, table.name),
+            lambda: warehouse_table(spark, warehouse_dir, table).replace(loadable),
+        )
+        log.info("Loaded %d row(s) of %s, set aside %d", count, table.name, refused)
+        return count
+
     with ExitStack() as caches:
-        loadable, rejected, rules = {}, {}, []
-        for table in WAREHOUSE_TABLES:
-            text_rows = read_typed_text(spark, join(curated_dir, table.name), table)
-            rows = caches.enter_context(cached(warehouse.with_load_fault(text_rows, table)))
-            loadable[table] = warehouse.typed_rows(rows.where(F.isnull("reason")), table)
-            rejected[table] = rows.where(F.isnotnull("reason"))
-            if strict:
-                refuse(rejected[table], table.name)
-            rules.append(KeyRules(table.name, loadable[table], table.key, allow_repeats=True))
-        counts = require(*rules)
-
-        def publish(table: TableSpec) -> None:
-            warehouse_table(spark, warehouse_dir, table).replace(loadable[table])
-            refused = set_aside(rejected[table], warehouse_dir, table.name)
-            log.info("Loaded %d row(s) of %s, set aside %d", counts[table.name], table.name, refused)
-
-        run_together(spark, *[partial(publish, table) for table in WAREHOUSE_TABLES])
-    return counts
+        checked = for_each(spark, WAREHOUSE_TABLES, check)
+        counts = for_each(spark, WAREHOUSE_TABLES, publish)
+    return {table.name: count for table, count in counts.items()}
 
 
 def read_typed_text(spark: SparkSession, path: str, table: TableSpec) -> DataFrame:
@@ -120,6 +144,14 @@ def warehouse_table(spark: SparkSession, warehouse_dir: str, table: TableSpec) -
     return StoredTable(spark, join(warehouse_dir, table.name))
 
 
+def declare_table(
+    spark: SparkSession, warehouse_dir: str, table: TableSpec, namespace: str
+) -> None:
+    """Point a table's name in an existing namespace at the table's current files."""
+    (folder,) = warehouse_table(spark, warehouse_dir, table).folders()
+    catalog.replace_table(spark, namespace, table, folder)
+
+
 def file_report(spark: SparkSession, warehouse_dir: str, table: TableSpec) -> StoredTable:
     """The outcome of each staged file in the table's latest load."""
     return StoredTable(spark, join(warehouse_dir, "file_reports", table.name))

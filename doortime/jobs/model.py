@@ -2,32 +2,53 @@
 
 import logging
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from doortime.jobs.load import warehouse_table
 from doortime.measures import MODELLED_CONDITIONS
-from doortime.operators.checks import ValidationError, key_audit, key_profile, orphan_summary
-from doortime.operators.frames import stack
-from doortime.plans import conditions, kpis, mart, star
-from doortime.schema import HOSPITAL_KEY, MEASURE_KEY, PERIOD
-from doortime.session import run_together
-from doortime.sources.files import join
+from doortime.operators.checks import KeyRules, ValidationError, key_audit, orphan_summary
+from doortime.plans import conditions, mart, star
+from doortime.schema import HOSPITAL_KEY, MEASURE_KEY, PERIOD, WAREHOUSE_TABLES
+from doortime.session import for_each, run_together
+from doortime.sources import catalog
+from doortime.sources.files import Location, join
 from doortime.sources.stored import StoredTable
-from doortime.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
+DIM_HOSPITAL = "dim_hospital"
+DIM_MEASURE = "dim_measure"
+DIM_DATE = "dim_date"
+FACT = "fact_ed_measures"
+MART = "hospital_mart"
+MART_INPUTS = "mart_inputs"
+
 # The key that each table of the star schema is tested on.
 TABLE_KEYS = {
-    "dim_hospital": HOSPITAL_KEY,
-    "dim_measure": ("measure_id",),
-    "dim_date": ("date_key",),
-    "fact_ed_measures": MEASURE_KEY,
-    "hospital_mart": HOSPITAL_KEY,
+    DIM_HOSPITAL: HOSPITAL_KEY,
+    DIM_MEASURE: ("measure_id",),
+    DIM_DATE: ("date_key",),
+    FACT: MEASURE_KEY,
+    MART: HOSPITAL_KEY,
 }
 
 
+class TableHealth(NamedTuple):
+    """How a written table did in its tests. Only the fact can have orphans."""
+
+    table_name: str
+    row_count: int
+    null_keys: int
+    duplicate_keys: int
+    orphan_rows: int
+
+    @property
+    def passed(self) -> bool:
+        return not (self.null_keys or self.duplicate_keys or self.orphan_rows)
+
+
 class StarSchema:
     """The modelled tables below one folder. Every ``build`` method replaces one and returns it.
 
@@ -38,7 +59,7 @@ class StarSchema:
     def __init__(self, spark: SparkSession, star_dir: str, *, partition_fact: bool = False):
         self.spark = spark
         self._star_dir = star_dir
-        self._partitions = {"fact_ed_measures": ["date_key"]} if partition_fact else {}
+        self._partitions = {FACT: ["date_key"]} if partition_fact else {}
         self._tables: dict[str, StoredTable] = {}
 
     def table(self, name: str) -> StoredTable:
@@ -50,63 +71,63 @@ class StarSchema:
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()
 
+    def refresh_from(self, warehouse_dir: str, *, audited: bool = False) -> list[TableHealth]:
+        """:meth:`refresh` from the two tables that a load has left in a folder."""
+        tables = [warehouse_table(self.spark, warehouse_dir, table) for table in WAREHOUSE_TABLES]
+        return self.refresh(*[table.read() for table in tables], audited=audited)
+
     def refresh(
         self, hospitals: DataFrame, measures: DataFrame, *, audited: bool = False
-    ) -> DataFrame:
-        """Rebuild all five tables from the warehouse tables, then :meth:`test` them.
+    ) -> list[TableHealth]:
+        """Rebuild all five tables from the warehouse tables, and :meth:`test` them.
 
-        The test results are stored and returned. They only report: the new tables stay, so that a
-        failure can be looked into. With ``audited``, a hospital dimension, fact or mart that is
-        empty or has a null key is refused before it is published.
+        The tests only report: the new tables stay, so that a failure can be looked into. With
+        ``audited``, a table that is empty or has a null key is refused before it is published.
         """
+        plans = {
+            FACT: star.measure_fact(measures),
+            DIM_HOSPITAL: star.hospital_dimension(hospitals),
+            DIM_MEASURE: star.measure_dimension(measures),
+            DIM_DATE: star.date_dimension(measures),
+        }
 
         def publish(name: str, rows: DataFrame) -> DataFrame:
             audit = key_audit(name, TABLE_KEYS[name], allow_repeats=True) if audited else None
             return self.table(name).replace(rows, audit)
 
-        dimension, fact, *_ = run_together(
-            self.spark,
-            lambda: publish("dim_hospital", star.hospital_dimension(hospitals)),
-            lambda: publish("fact_ed_measures", star.measure_fact(measures)),
-            lambda: self.build_measure_dimension(measures),
-            lambda: self.build_date_dimension(measures),
-        )
-        publish("hospital_mart", _ranked_mart(dimension, fact))
-        results = self.table("test_results").replace(self.test())
-        for result in results.collect():
-            failed = result.null_keys or result.duplicate_keys or result.orphan_rows
-            log.log(logging.WARNING if failed else logging.INFO, "Tested %s", result.asDict())
+        built = for_each(self.spark, plans, lambda name: publish(name, plans[name]))
+
+        def finish_mart() -> list[TableHealth]:
+            publish(MART, self._ranked_mart(built[DIM_HOSPITAL], built[FACT]))
+            return self.test([MART])
+
+        # Ranking keeps few cores busy, so the other tables are tested in the meantime.
+        others, last = run_together(self.spark, lambda: self.test(list(built)), finish_mart)
+        return [*others, *last]
+
+    def test(self, names: Sequence[str] = tuple(TABLE_KEYS)) -> list[TableHealth]:
+        """Test written tables for null keys, repeated keys and orphans, and log the results."""
+        results = list(for_each(self.spark, names, self._test_table).values())
+        for result in results:
+            log.log(logging.INFO if result.passed else logging.WARNING, "Tested %s", result)
         return results
 
-    def test(self) -> DataFrame:
-        """Per written table: ``row_count``, ``null_keys``, ``duplicate_keys``, ``orphan_rows``."""
-        tables = {name: self.read(name) for name in TABLE_KEYS}
-        orphans = star.orphan_fact_rows(
-            tables["fact_ed_measures"],
-            tables["dim_hospital"],
-            tables["dim_measure"],
-            tables["dim_date"],
-        )
-        return stack(
-            key_profile(tables[name], key).select(
-                F.lit(name).alias("table_name"),
-                "row_count",
-                sum(F.col(f"null_{column}") for column in key).alias("null_keys"),
-                "duplicate_keys",
-                (orphans.scalar() if name == "fact_ed_measures" else F.lit(0)).alias("orphan_rows"),
-            )
-            for name, key in TABLE_KEYS.items()
-        )
+    def declare(self, namespace: str) -> None:
+        """Give SQL and dashboard users a view of the current version of each written table."""
+        catalog.create_namespace(self.spark, namespace, self._star_dir)
+        for name in Location(self.spark, self._star_dir).child_names():
+            if folders := self.table(name).folders():
+                catalog.replace_view(self.spark, namespace, name, folders)
 
     def build_hospital_dimension(self, hospitals: DataFrame) -> DataFrame:
-        return self._publish("dim_hospital", star.hospital_dimension(hospitals))
+        return self._publish(DIM_HOSPITAL, star.hospital_dimension(hospitals))
 
     def build_measure_dimension(self, measures: DataFrame) -> DataFrame:
-        return self.table("dim_measure").replace(star.measure_dimension(measures))
+        return self.table(DIM_MEASURE).replace(star.measure_dimension(measures))
 
     def build_date_dimension(self, measures: DataFrame) -> DataFrame:
         """Also stores, as ``shared_date_keys``, the keys that stand for more than one period."""
-        dates = self.table("dim_date").replace(star.date_dimension(measures))
+        dates = self.table(DIM_DATE).replace(star.date_dimension(measures))
         shared = self.table("shared_date_keys").replace(star.shared_date_keys(dates)).count()
         if shared:
             log.warning("%d date key(s) stand for several periods; see shared_date_keys", shared)
@@ -118,15 +139,16 @@ class StarSchema:
         def audit(fact: DataFrame) -> None:
             orphans = orphan_summary(fact, dates, PERIOD).first().violations
             if orphans:
-                raise ValidationError(f"{orphans} fact row(s) have a period that dim_date lacks")
+                raise ValidationError(f"{orphans} fact row(s) have a period that {DIM_DATE} lacks")
 
-        return self.table("fact_ed_measures").replace(star.measure_fact(measures), audit)
+        return self.table(FACT).replace(star.measure_fact(measures), audit)
 
     def build_mart(self, dimension: DataFrame, fact: DataFrame) -> DataFrame:
-        return self._publish("hospital_mart", _ranked_mart(dimension, fact))
+        return self._publish(MART, self._ranked_mart(dimension, fact))
 
-    def build_dashboard(self, hospital_mart: DataFrame) -> DataFrame:
-        return self.table("dashboard_cube").replace(kpis.dashboard_cube(hospital_mart))
+    def build_mart_from_inputs(self, inputs: DataFrame) -> DataFrame:
+        """Replace the mart's stored inputs, and then the mart."""
+        return self._publish(MART, mart.ranked_mart(self.table(MART_INPUTS).replace(inputs)))
 
     def build_condition_fact(
         self, source: DataFrame, names: Sequence[str] = MODELLED_CONDITIONS
@@ -141,7 +163,20 @@ class StarSchema:
     def _publish(self, name: str, rows: DataFrame) -> DataFrame:
         return self.table(name).replace(rows, key_audit(name, TABLE_KEYS[name], allow_empty=True))
 
+    def _ranked_mart(self, dimension: DataFrame, fact: DataFrame) -> DataFrame:
+        """The inputs are stored: ranking reads them twice, and later updates start from them."""
+        return mart.ranked_mart(self.table(MART_INPUTS).replace(mart.mart_inputs(dimension, fact)))
+
+    def _test_table(self, name: str) -> TableHealth:
+        rows, key = self.read(name), TABLE_KEYS[name]
+        profile, orphans = run_together(
+            self.spark,
+            KeyRules(name, rows, key).profile().first,
+            lambda: self._count_orphans(rows) if name == FACT else 0,
+        )
+        null_keys = sum(profile[f"null_{column}"] for column in key)
+        return TableHealth(name, profile.row_count, null_keys, profile.duplicate_keys, orphans)
 
-def _ranked_mart(dimension: DataFrame, fact: DataFrame) -> DataFrame:
-    """Ranking reads its input twice, so the pivot is kept and the fact scanned only once."""
-    return mart.rank_hospitals(materialize(mart.hospital_measures(dimension, fact), "unranked"))
+    def _count_orphans(self, fact: DataFrame) -> int:
+        dimensions = map(self.read, (DIM_HOSPITAL, DIM_MEASURE, DIM_DATE))
+        return star.orphan_fact_rows(fact, *dimensions).first().orphan_rows

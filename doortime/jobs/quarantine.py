@@ -17,9 +17,9 @@ def set_aside(rejected: DataFrame, layer_dir: str, table_name: str) -> int:
     return quarantine(rejected.sparkSession, layer_dir, table_name).replace(rejected).count()
 
 
-def refuse(rejected: DataFrame, table_name: str) -> None:
+def refuse(rejected: DataFrame, subject: str) -> None:
     """Raise if there are rejected rows, with their number for each ``reason``."""
     counts = sorted(rejected.groupBy("reason").count().collect())
     if counts:
         summary = ", ".join(f"{reason} ({count})" for reason, count in counts)
-        raise ValidationError(f"{table_name} has rows that a strict run refuses: {summary}")
+        raise ValidationError(f"A strict run refuses {subject}: {summary}")

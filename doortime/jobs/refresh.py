@@ -7,11 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doortime.jobs.ingest import run_ingest
-from doortime.jobs.load import load_rows, warehouse_table
-from doortime.jobs.model import StarSchema
+from doortime.jobs.load import load_rows
+from doortime.jobs.model import MART, StarSchema
 from doortime.jobs.standardize import run_standardize
-from doortime.schema import WAREHOUSE_TABLES
-from doortime.sources.files import Location, join
+from doortime.sources.files import Location, join, list_files
 
 log = logging.getLogger(__name__)
 
@@ -33,16 +32,11 @@ def full_refresh(
     """
     landing, curated, warehouse, star_dir = (join(root, layer) for layer in LAYERS)
     star = StarSchema(spark, star_dir)
-
-    def model() -> None:
-        loaded = [warehouse_table(spark, warehouse, table).read() for table in WAREHOUSE_TABLES]
-        star.refresh(*loaded, audited=True)
-
     stages: list[Callable[[], object]] = [
         lambda: run_ingest(spark, source_path, landing, source_format=source_format, strict=strict),
         lambda: run_standardize(spark, landing, curated, strict=strict),
         lambda: load_rows(spark, curated, warehouse, strict=strict),
-        model,
+        lambda: star.refresh_from(warehouse, audited=True),
     ]
     run = _open_run(spark, root, _fingerprint(spark, source_path, source_format, strict))
     for layer, stage in zip(LAYERS, stages):
@@ -51,7 +45,7 @@ def full_refresh(
             continue
         stage()
         (run / layer).create_marker()
-    return star.read("hospital_mart")
+    return star.read(MART)
 
 
 def _open_run(spark: SparkSession, root: str, fingerprint: str) -> Location:
@@ -68,6 +62,5 @@ def _open_run(spark: SparkSession, root: str, fingerprint: str) -> Location:
 
 def _fingerprint(spark: SparkSession, source_path: str, *options: object) -> str:
     """A hash of the options and of the source files' names, sizes and times. No file is opened."""
-    files = spark.read.format("binaryFile").load(source_path, recursiveFileLookup=True)
-    each = F.xxhash64("path", "length", "modificationTime", F.lit(repr(options)))
-    return files.agg(F.hex(F.zeroifnull(F.bit_xor(each)))).first()[0]
+    each = F.xxhash64("file_id", "bytes", "modified", F.lit(repr(options)))
+    return list_files(spark, source_path).agg(F.hex(F.zeroifnull(F.bit_xor(each)))).first()[0]

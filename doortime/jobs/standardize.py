@@ -1,30 +1,40 @@
 """Standardization: clean, deduplicate and type the landing extracts, as curated CSV files."""
 
 import logging
-from collections.abc import Mapping
-from functools import partial
+from collections.abc import Callable, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from doortime.jobs.ingest import read_landing
 from doortime.jobs.quarantine import refuse, set_aside
 from doortime.operators.checks import KeyRules, require
 from doortime.plans import curated
 from doortime.schema import HOSPITAL_TABLE, MEASURE_TABLE, TableSpec
-from doortime.session import cached, run_together
+from doortime.session import cached, for_each, run_together
 from doortime.sources.csv_files import READ_OPTIONS, write_csv
 from doortime.sources.files import join
 from doortime.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
-_STANDARDIZED = {
-    HOSPITAL_TABLE: curated.standardize_hospitals,
-    MEASURE_TABLE: curated.standardize_measures,
+
+class _Plans(NamedTuple):
+    """From a landing extract: its curated table, the rows left out, and all that break a rule."""
+
+    standardized: Callable[[DataFrame], DataFrame]
+    dropped: Callable[[DataFrame], DataFrame]
+    faulty: Callable[[DataFrame], DataFrame]
+
+
+_PLANS = {
+    HOSPITAL_TABLE: _Plans(
+        curated.standardize_hospitals, curated.keyless_hospitals, curated.keyless_hospitals
+    ),
+    MEASURE_TABLE: _Plans(
+        curated.standardize_measures, curated.keyless_measures, curated.faulty_measures
+    ),
 }
-_FAULTY = {HOSPITAL_TABLE: curated.faulty_hospitals, MEASURE_TABLE: curated.faulty_measures}
 
 
 class RowAccount(NamedTuple):
@@ -65,32 +75,30 @@ def standardize(
     Rows without a usable key are set aside. A strict run stops on them instead, and also on a
     time score that is no number.
     """
-    faulty = {table: _FAULTY[table](rows) for table, rows in extracts.items()}
     if strict:
-        for table, rows in faulty.items():
-            refuse(rows, table.name)
+        for table, rows in extracts.items():
+            refuse(_PLANS[table].faulty(rows), table.name)
 
     def build(table: TableSpec) -> DataFrame:
-        return materialize(_STANDARDIZED[table](extracts[table]), table.name)
+        return materialize(_PLANS[table].standardized(extracts[table]), table.name)
 
-    built = dict(zip(extracts, run_together(spark, *[partial(build, table) for table in extracts])))
+    built = for_each(spark, extracts, build)
     require(*[KeyRules(table.name, rows, table.key) for table, rows in built.items()])
 
     def publish(table: TableSpec) -> RowAccount:
-        dropped = faulty[table].where(F.col("reason") != curated.BAD_SCORE)
         written, rejected, read = run_together(
             spark,
             lambda: write_csv(built[table], join(curated_dir, table.name), single_file=single_file),
-            lambda: set_aside(dropped, curated_dir, table.name),
+            lambda: set_aside(_PLANS[table].dropped(extracts[table]), curated_dir, table.name),
             extracts[table].count,
         )
         account = RowAccount(table.name, read, rejected, read - rejected - written, written)
         log.info("Curated in %s: %s", curated_dir, account)
         return account
 
-    return run_together(spark, *[partial(publish, table) for table in extracts])
+    return list(for_each(spark, extracts, publish).values())
 
 
 def read_curated(spark: SparkSession, curated_dir: str, table: TableSpec) -> DataFrame:
     """A curated table as it was written, with its types."""
-    return spark.read.schema(table.schema).options(**READ_OPTIONS).csv(join(curated_dir, table.name))
+    return spark.read.csv(join(curated_dir, table.name), table.schema, **READ_OPTIONS)

@@ -6,12 +6,12 @@ Until a job has finished with a table, readers see the table's earlier version.
 
 from pyspark.sql import DataFrame
 
-from doortime.jobs.model import StarSchema
+from doortime.jobs.model import DIM_DATE, FACT, MART, MART_INPUTS, StarSchema
 from doortime.operators.checks import key_audit
 from doortime.operators.frames import stack
 from doortime.plans import changes
 from doortime.plans.star import date_dimension
-from doortime.schema import HOSPITAL_KEY, TableSpec
+from doortime.schema import TableSpec
 from doortime.sources.stored import StoredTable
 
 
@@ -34,19 +34,13 @@ def append_new_periods(star: StarSchema, updates: DataFrame) -> DataFrame:
     The files of loaded periods are not rewritten. The fact is appended to before the date dimension
     learns of it, so earlier appends are consulted too: one of them may have stopped in between.
     """
-    fact, dates = star.table("fact_ed_measures"), star.table("dim_date")
+    fact, dates = star.table(FACT), star.table(DIM_DATE)
     loaded = date_dimension(stack([dates.read(), *fact.parts()[1:]]))
     appended = fact.append(changes.new_period_facts(updates, loaded))
     dates.replace(date_dimension(stack([loaded, appended])))
     return appended
 
 
-def prepare_mart_updates(star: StarSchema, hospitals: DataFrame, measures: DataFrame) -> DataFrame:
-    """Store what :func:`update_mart` builds on. Run it once after each full warehouse load."""
-    loaded = map(changes.as_first_version, (hospitals, measures))
-    return star.table("mart_inputs").replace(changes.mart_inputs(*loaded))
-
-
 def update_mart(
     star: StarSchema, hospital_updates: DataFrame, measure_updates: DataFrame
 ) -> DataFrame:
@@ -55,8 +49,6 @@ def update_mart(
     The work grows with the updates and the number of hospitals; the fact is not read. All hospitals
     are ranked anew, because one changed time shifts the ranks of the others.
     """
-    inputs, mart = star.table("mart_inputs"), star.table("hospital_mart")
-    earlier = mart.read()
-    newest = inputs.replace(changes.mart_inputs(hospital_updates, measure_updates, inputs.read()))
-    audit = key_audit("hospital_mart", HOSPITAL_KEY, allow_empty=True)
-    return changes.rank_movements(mart.replace(changes.mart_from_inputs(newest), audit), earlier)
+    earlier = star.read(MART)
+    inputs = changes.fold_updates(star.read(MART_INPUTS), hospital_updates, measure_updates)
+    return changes.rank_movements(star.build_mart_from_inputs(inputs), earlier)

@@ -12,6 +12,9 @@ MODELLED_CONDITIONS = (EMERGENCY, SEPSIS, ELECTRONIC)
 # What the source writes in place of a score that it does not have. Case matters.
 MISSING_SCORE_MARKERS = ("Not Available", "N/A")
 
+# The volume labels of the source, from the smallest departments to the largest.
+VOLUME_LABELS = ("low", "medium", "high", "very high")
+
 # Stands for a county or telephone number that the source left out.
 UNKNOWN = "UNKNOWN"
 
@@ -33,6 +36,11 @@ class Measure:
     kind: ScoreKind
     category: str
 
+    @property
+    def period_column(self) -> str:
+        """The column that tells which period a pivoted value of the measure is from."""
+        return f"{self.column}_period"
+
 
 VOLUME = Measure("EDV", "ed_volume", ScoreKind.LABEL, "Volume")
 OVERALL_TIME = Measure("OP_18a", "all_patient_minutes", ScoreKind.MINUTES, "Time-Based (Minutes)")

@@ -6,8 +6,6 @@ own past, so a held-out score can influence no forecast.
 
 import math
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +13,7 @@ from doortime.functions.dates import period_order
 from doortime.measures import ED_TIME
 from doortime.operators.dedup import first_rows
 from doortime.operators.frames import lookup
-from doortime.operators.regression import INTERCEPT, cross_products, prediction
+from doortime.operators.regression import cross_products, fit_log_odds, prediction
 from doortime.plans.trends import observations
 from doortime.sources.workspace import materialize
 
@@ -31,10 +29,9 @@ _LOG_RATIO_LIMIT = math.log(2)
 
 def forecast_ed_time(fact: DataFrame) -> DataFrame:
     """The forecast of each held-out ED time, for facilities with three or more earlier ones."""
-    return (
-        _forecasts(fact)
-        .where(F.col("held_out") & (F.col("history") >= MIN_HISTORY))
-        .select("facility_id", "end_date", "previous_minutes", "actual_minutes", "predicted_minutes")
+    tested = _forecasts(fact).where(F.col("held_out") & (F.col("history") >= MIN_HISTORY))
+    return tested.select(
+        "facility_id", "end_date", "previous_minutes", "actual_minutes", "predicted_minutes"
     )
 
 
@@ -53,7 +50,7 @@ def predict_bottleneck_risk(fact: DataFrame, slow_minutes: float = SLOW_MINUTES)
             "was_slow": F.col("actual_minutes") > slow_minutes,
         }
     )
-    log_odds = prediction(_fit_risk(cases.where(~F.col("held_out")), list(inputs)))
+    log_odds = prediction(fit_log_odds(cases.where(~F.col("held_out")), "was_slow", list(inputs)))
     return cases.where("held_out").select(
         "facility_id",
         "end_date",
@@ -108,18 +105,6 @@ def _cases(fact: DataFrame) -> DataFrame:
     )
 
 
-def _fit_risk(training: DataFrame, inputs: list[str]) -> dict[str, float]:
-    """Coefficients of the log odds. Without both outcomes, only a smoothed base rate is known."""
-    slow, quick = training.agg(F.count_if("was_slow"), F.count_if(~F.col("was_slow"))).first()
-    if not slow or not quick:
-        return {INTERCEPT: math.log((slow + 1) / (quick + 1))}
-    examples = VectorAssembler(inputCols=inputs, outputCol="features").transform(training)
-    model = LogisticRegression(regParam=0.01 / (slow + quick), tol=1e-10).fit(
-        examples.select("features", F.col("was_slow").cast("double").alias("label"))
-    )
-    return {INTERCEPT: model.intercept, **dict(zip(inputs, model.coefficients.toArray().tolist()))}
-
-
 def _log_ratio(minutes: Column, base: Column) -> Column:
     ratio = F.log(F.greatest(minutes, F.lit(1)) / F.greatest(base, F.lit(1)))
     return F.greatest(F.lit(-_LOG_RATIO_LIMIT), F.least(ratio, F.lit(_LOG_RATIO_LIMIT)))

@@ -13,14 +13,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from doortime.measures import LEFT_UNSEEN, TIME_MEASURES, VOLUME, Measure
+from doortime.measures import LEFT_UNSEEN, TIME_MEASURES, VOLUME, VOLUME_LABELS, Measure
 from doortime.operators.frames import fan_out
 from doortime.operators.regression import CrossProducts, cross_products, prediction
 from doortime.sources.workspace import materialize
 
-# The volume labels of the source, from the smallest departments to the largest.
-VOLUME_LABELS = ("low", "medium", "high", "very high")
-
 _FOLDS = 5
 _MIN_TRAINING_ROWS = 30
 
@@ -36,7 +33,7 @@ def impute_missing_minutes(mart: DataFrame) -> DataFrame:
     """Four rows per hospital, with ``reported_minutes`` where there are some, and an estimate."""
     traits = _traits()
     logs = {_log_name(measure): _log_minutes(measure) for measure in TIME_MEASURES}
-    pattern = sum(F.isnotnull(_log_name(measure)).cast("int") * bit for measure, bit in _BIT.items())
+    pattern = sum(F.isnotnull(_log_name(item)).cast("int") * bit for item, bit in _BIT.items())
     reported_columns = [measure.column for measure in (VOLUME, *TIME_MEASURES, LEFT_UNSEEN)]
     hospitals = materialize(mart.select("facility_id", *reported_columns), "reported")
     hospitals = hospitals.withColumns({**traits, **logs}).withColumns(
@@ -73,7 +70,8 @@ def _fit(
 ) -> list[float]:
     """Coefficients by term, on as many reported measures as enough other hospitals also have."""
     usable = [measure for measure, bit in _BIT.items() if reported & bit and measure != target]
-    choices = [inputs for size in range(len(usable), -1, -1) for inputs in combinations(usable, size)]
+    sizes = range(len(usable), -1, -1)
+    choices = [inputs for size in sizes for inputs in combinations(usable, size)]
     for inputs in choices:
         needed = sum(_BIT[measure] for measure in (*inputs, target))
         groups = [(at, has) for at, has in sums.groups if at != fold and has & needed == needed]

@@ -78,8 +78,8 @@ def match_misspelled_facilities(hospitals: DataFrame) -> DataFrame:
         "group_id",
         F.col("first.facility_name").alias("group_name"),
         "group_size",
-        names.similarity(F.col("name_key"), F.col("first.name_key")).alias("name_similarity"),
-        names.similarity(F.col("street_key"), F.col("first.street_key")).alias("address_similarity"),
+        names.similarity("name_key", "first.name_key").alias("name_similarity"),
+        names.similarity("street_key", "first.street_key").alias("address_similarity"),
     )
 
 

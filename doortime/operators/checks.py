@@ -1,12 +1,14 @@
-"""Data-quality checks. A check yields report rows; a separate gate turns a failure into an error."""
+"""Data-quality checks. The same rules give a report to read, or a gate that stops a job."""
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import count
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doortime.operators.frames import fan_out, stack
+from doortime.session import run_together
 
 NOT_EMPTY = "not_empty"
 NOT_NULL = "not_null"
@@ -27,54 +29,60 @@ class KeyRules:
     allow_empty: bool = False
     allow_repeats: bool = False
 
-    def checks(self) -> list[tuple[str, str | None, Column]]:
-        """The rule, column and violation count of each check, in terms of :func:`key_profile`."""
-        checks = [(NOT_NULL, name, F.col(f"null_{name}")) for name in self.key]
+    def checks(self) -> list[tuple[str, str | None, str]]:
+        """Each check's rule and column, and the figure of the profile that counts its failures."""
+        checks = [(NOT_NULL, name, f"null_{name}") for name in self.key]
         if not self.allow_empty:
-            checks.insert(0, (NOT_EMPTY, None, (F.col("row_count") == 0).cast("bigint")))
+            checks.insert(0, (NOT_EMPTY, None, "empty"))
         if not self.allow_repeats:
-            checks.append((UNIQUE_KEY, None, F.col("duplicate_keys")))
+            checks.append((UNIQUE_KEY, None, "duplicate_keys"))
         return checks
 
+    def profile(self) -> DataFrame:
+        """One row: ``row_count``, ``empty``, ``null_<column>`` per key column, ``duplicate_keys``.
 
-def key_profile(rows: DataFrame, key: Sequence[str], *, count_repeats: bool = True) -> DataFrame:
-    """One row with ``row_count``, ``null_<column>`` per key column, and ``duplicate_keys``.
-
-    ``duplicate_keys`` counts key values that occur more than once, not the surplus rows. All
-    figures come from one scan of the key columns, which only ``count_repeats`` makes a shuffle.
-    """
-    keys = rows.groupBy(*key).count() if count_repeats else rows.withColumn("count", F.lit(1))
-
-    def rows_where(condition: Column) -> Column:
-        return F.zeroifnull(F.sum(F.when(condition, F.col("count"))))
+        ``duplicate_keys`` counts key values that occur more than once, not the surplus rows. All
+        figures come from one scan of the key columns, which is shuffled only to look for repeats.
+        """
+        keys = self.rows.select(*self.key)
+        counted = keys.selectExpr("*", "1 AS count")
+        if not self.allow_repeats:
+            counted = keys.groupBy(*self.key).count()
+        nulls = [F.sum(F.when(F.isnull(name), F.col("count"))) for name in self.key]
+        return counted.agg(
+            F.zeroifnull(F.sum("count")).alias("row_count"),
+            (F.count("*") == 0).cast("bigint").alias("empty"),
+            *[F.zeroifnull(rows).alias(f"null_{name}") for name, rows in zip(self.key, nulls)],
+            F.count_if(F.col("count") > 1).alias("duplicate_keys"),
+        )
 
-    return keys.agg(
-        rows_where(F.lit(True)).alias("row_count"),
-        *[rows_where(F.isnull(name)).alias(f"null_{name}") for name in key],
-        F.count_if(F.col("count") > 1).alias("duplicate_keys"),
-    )
+    def describe_failure(self, rule: str, column: str | None, violations: int) -> str:
+        failures = {
+            NOT_EMPTY: "is empty",
+            NOT_NULL: f"has {violations} row(s) with a null {column}",
+            UNIQUE_KEY: f"has {violations} repeated value(s) of the key ({', '.join(self.key)})",
+        }
+        return f"{self.table_name} {failures[rule]}"
 
 
 def check_report(*tables: KeyRules) -> DataFrame:
-    """One row per check, numbered in the order in which a gate applies them."""
-    reports, next_number = [], 1
-    for table in tables:
-        checks = table.checks()
-        lines = fan_out(
+    """One row per check, numbered in the order in which :func:`require` applies them."""
+    numbers = count(1)
+
+    def lines(table: KeyRules) -> Column:
+        return fan_out(
             {
-                "check_no": number,
+                "check_no": next(numbers),
                 "table_name": table.table_name,
                 "rule_name": rule,
                 "column_name": F.lit(column).cast("string"),
                 "rows_checked": F.col("row_count"),
-                "violations": violations,
+                "violations": F.col(figure),
             }
-            for number, (rule, column, violations) in enumerate(checks, next_number)
+            for rule, column, figure in table.checks()
         )
-        profile = key_profile(table.rows, table.key, count_repeats=not table.allow_repeats)
-        reports.append(profile.select(lines))
-        next_number += len(checks)
-    return stack(reports)
+
+    return stack(table.profile().select(lines(table)) for table in tables)
 
 
 def with_first_failure(report: DataFrame, name: str) -> DataFrame:
@@ -89,26 +97,23 @@ def with_first_failure(report: DataFrame, name: str) -> DataFrame:
     )
 
 
-def enforce(report: DataFrame) -> list[Row]:
-    """The gate: raise :class:`ValidationError` at a report's first failed check.
+def require(*tables: KeyRules) -> list[int]:
+    """The gate: raise :class:`ValidationError` at the first check that fails.
 
-    Returns the checks, a few rows per table, if all have passed.
+    Returns the tables' row counts if none does. The tables are profiled side by side.
     """
-    checks = sorted(report.collect(), key=lambda check: check.check_no)
-    for check in checks:
-        if check.violations:
-            raise ValidationError(f"{check.table_name} {_describe_failure(check, checks)}")
-    return checks
-
+    spark = tables[0].rows.sparkSession
+    profiles = run_together(spark, *[table.profile().first for table in tables])
+    for table, profile in zip(tables, profiles):
+        for rule, column, figure in table.checks():
+            if profile[figure]:
+                raise ValidationError(table.describe_failure(rule, column, profile[figure]))
+    return [profile.row_count for profile in profiles]
 
-def require(*tables: KeyRules) -> dict[str, int]:
-    """Check all tables in one Spark action, raise if one fails, and return their row counts."""
-    return {check.table_name: check.rows_checked for check in enforce(check_report(*tables))}
 
-
-def key_audit(table_name: str, key: Sequence[str], **allowed: bool) -> Callable[[DataFrame], object]:
+def key_audit(name: str, key: Sequence[str], **allowed: bool) -> Callable[[DataFrame], object]:
     """The :class:`KeyRules` of a table that is yet to be written, as a function that raises."""
-    return lambda rows: require(KeyRules(table_name, rows, key, **allowed))
+    return lambda rows: require(KeyRules(name, rows, key, **allowed))
 
 
 def orphan_summary(child: DataFrame, parent: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -124,16 +129,3 @@ def orphan_summary(child: DataFrame, parent: DataFrame, key: Sequence[str]) -> D
         .join(parent.select(*key).distinct(), list(key), "left_anti")
         .agg(F.zeroifnull(F.sum("count")).alias("violations"), F.count("*").alias("missing_keys"))
     )
-
-
-def _describe_failure(failed: Row, checks: list[Row]) -> str:
-    if failed.rule_name == NOT_EMPTY:
-        return "is empty"
-    if failed.rule_name == NOT_NULL:
-        return f"has {failed.violations} row(s) with a null {failed.column_name}"
-    key = [
-        check.column_name
-        for check in checks
-        if check.table_name == failed.table_name and check.rule_name == NOT_NULL
-    ]
-    return f"has {failed.violations} repeated value(s) of the key ({', '.join(key)})"

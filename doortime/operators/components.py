@@ -56,6 +56,6 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 def _only_stars(edges: DataFrame) -> bool:
     """Whether every node that has a parent has no other edge."""
-    ends = fan_out([{"end": F.col("node"), "child": True}, {"end": F.col("parent"), "child": False}])
+    ends = fan_out({"end": F.col(name), "child": name == "node"} for name in ("node", "parent"))
     unsettled = F.bool_or("child") & (F.count("*") > 1)
     return edges.select(ends).groupBy("end").agg(unsettled.alias("open")).where("open").isEmpty()

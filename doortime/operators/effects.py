@@ -87,7 +87,8 @@ def _solve_directly(cells: DataFrame, categories: pa.Table) -> DataFrame:
     laplacian = np.diag(links.sum(axis=1)) - links
     values, vectors = np.linalg.eigh(laplacian * np.outer(scale, scale))
     kept = values > _ZERO_EIGENVALUE
-    effects = scale * (vectors[:, kept] @ (vectors[:, kept].T @ (scale * right_side) / values[kept]))
+    basis = vectors[:, kept]
+    effects = scale * (basis @ (basis.T @ (scale * right_side) / values[kept]))
     return spark.createDataFrame(pa.table({"category": categories["category"], "effect": effects}))
 
 

@@ -2,6 +2,8 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from itertools import chain
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,19 +22,22 @@ def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "le
     several tasks. There is no hint: Spark broadcasts the table if it measures it to be small.
     """
     renamed = {name: f"_lookup_{name}" for name in key}
-    matches = [F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]
+    matches = [F.equal_null(name, other) for name, other in renamed.items()]
     return rows.join(table.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def split_by_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that have one of the ``keys``, and the rest."""
+    key = keys.columns
+    return lookup(rows, keys, key, "left_semi"), lookup(rows, keys, key, "left_anti")
+
+
 def fan_out(variants: Iterable[Mapping[str, object]]) -> Column:
     """A generator that makes one row per variant out of each input row.
 
     Every variant maps the same output names to columns or to literal values.
     """
-    structs = [
-        F.struct(*[F.lit(value).alias(name) for name, value in variant.items()])
-        for variant in variants
-    ]
+    structs = [F.named_struct(*map(F.lit, chain(*variant.items()))) for variant in variants]
     return F.inline(F.array(*structs))
 
 
@@ -47,13 +52,13 @@ def with_computed(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     return rows.select(*others, fan_out([columns])).select(*order)
 
 
-def on_all_cores(scan: DataFrame, key: str) -> DataFrame:
+def on_all_cores(scan: DataFrame, *key: Column | str) -> DataFrame:
     """Spread a plain scan by ``key`` if it has fewer partitions than there are cores.
 
     Use it ahead of work that is heavy per byte. A large input is left as it is and pays no shuffle.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, key) if scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores, *key) if scan.rdd.getNumPartitions() < cores else scan
 
 
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence[object]], schema: str) -> DataFrame:
@@ -62,6 +67,13 @@ def literal_rows(spark: SparkSession, rows: Iterable[Sequence[object]], schema:
     return spark.range(1, numPartitions=1).select(F.inline(values.cast(f"array<struct<{schema}>>")))
 
 
+def report_rows(spark: SparkSession, lines: Sequence[NamedTuple]) -> DataFrame:
+    """A job's report as a table: one or more named tuples of text and counts."""
+    kinds = ["string" if isinstance(value, str) else "bigint" for value in lines[0]]
+    schema = ", ".join(f"{name} {kind}" for name, kind in zip(lines[0]._fields, kinds))
+    return literal_rows(spark, lines, schema)
+
+
 def at_grains(rows: DataFrame, grains: Mapping[str, Sequence[str]]) -> DataFrame:
     """Repeat pre-aggregated rows once per named grain, with the other dimensions set to null.
 

@@ -47,7 +47,7 @@ def nearest_neighbours(
     return (
         lookup(points, nearest, coordinates)
         .select(id_column, F.posexplode(F.slice(others, 1, count)).alias("position", "peer"))
-        .select(id_column, (F.col("position") + 1).alias("peer_no"), "peer.peer_id", "peer.distance")
+        .selectExpr(id_column, "position + 1 AS peer_no", "peer.peer_id", "peer.distance")
     )
 
 

@@ -13,11 +13,12 @@ ladder stays balanced both when a third of the rows tie and when no two do.
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from doortime.operators.frames import lookup
-from doortime.operators.running import with_running
+from doortime.operators.dedup import first_rows
+from doortime.operators.frames import fan_out, lookup
+from doortime.operators.running import with_running_totals
 
 # Each band spans about 0.1% of its value. All doubles together fall into under 1.5 million bands,
 # and minutes up to a day into 7,500. That bounds the only step that sees a group as a whole.
@@ -43,7 +44,7 @@ def value_ladder(
     steps = rows.groupBy(*by, value).agg(count.alias("n"), *carry)
     number = F.nanvl(F.col(value).cast("double"), F.lit(math.inf))
     band = F.floor(F.signum(number) * F.log1p(F.abs(number)) * _BANDS_PER_LOG_UNIT)
-    return with_running(steps, by=by, order=[value], segment=band, totals=["n", *accumulate])
+    return with_running_totals(steps, ["n", *accumulate], by=by, order=[value], segment=band)
 
 
 def descending_rank() -> Column:
@@ -75,23 +76,44 @@ def value_count() -> Column:
 def with_ranks(rows: DataFrame, value: str, scopes: Mapping[str, Sequence[str]]) -> DataFrame:
     """Add ``<scope>_rank``, greatest value first, and ``<scope>_size`` for each scope.
 
-    A scope names the columns whose groups are ranked separately, and one scope must include the
-    columns of all others. Null forms a group. Rows without a value get null for both figures.
-    The rows are counted once and joined once, however many scopes there are.
+    A scope names the columns whose groups are ranked separately, and each scope must include the
+    columns of all coarser ones. Null forms a group. Rows without a value get null for both figures.
+    All scopes share one ladder and one join.
     """
-    finest, *coarser = sorted(scopes, key=lambda scope: -len(scopes[scope]))
-    key = [*scopes[finest], value]
-    counts = rows.where(F.isnotnull(value)).groupBy(*key).count()
-
-    def ranks(scope: str) -> DataFrame:
-        return value_ladder(counts, value, by=scopes[scope], weight=F.col("count")).select(
-            *scopes[scope],
-            value,
-            descending_rank().alias(f"{scope}_rank"),
-            F.col("n_total").alias(f"{scope}_size"),
-        )
-
-    table = ranks(finest)
-    for scope in coarser:
-        table = lookup(table, ranks(scope), [*scopes[scope], value])
-    return lookup(rows, table, key)
+    by_detail = sorted(scopes, key=lambda scope: len(scopes[scope]))
+    coarsest, finest = scopes[by_detail[0]], scopes[by_detail[-1]]
+    in_each_scope = fan_out(
+        {"scope": scope, **{name: F.col(name) if name in kept else None for name in finest}}
+        for scope, kept in scopes.items()
+    )
+    copies = rows.where(F.isnotnull(value)).select(value, in_each_scope)
+    ladder = value_ladder(copies, value, by=["scope", *finest])
+
+    def of_scope(scope: str, figure: Column) -> Column:
+        """A step of the finest scope takes the other figures from the steps of the same value."""
+        if scope == by_detail[-1]:
+            return figure
+        same_value = Window.partitionBy(*coarsest, value)
+        return F.max(F.when(F.col("scope") == scope, figure)).over(same_value)
+
+    figures = {
+        f"{scope}_{name}": of_scope(scope, figure)
+        for scope in scopes
+        for name, figure in (("rank", descending_rank()), ("size", F.col("n_total")))
+    }
+    steps = ladder.withColumns(figures).where(F.col("scope") == by_detail[-1])
+    return lookup(rows, steps.select(*finest, value, *figures), [*finest, value])
+
+
+def top_ranked(
+    rows: DataFrame, value: str, count: int, rank: str, *, by: Sequence[str] = ()
+) -> DataFrame:
+    """The rows of each group down to a rank, greatest value first, with that rank as a column.
+
+    A group's first ``count`` rows hold all the values that qualify, and a value's rank is the
+    position of its first row among them. Any number of ties then join those few values.
+    """
+    rows = rows.where(F.isnotnull(value))
+    leaders = first_rows(rows.select(*by, value), by, [F.desc(value)], count, rank)
+    ranks = leaders.groupBy(*by, value).agg(F.min(rank).cast("bigint").alias(rank))
+    return lookup(rows, ranks, [*by, value], "inner")

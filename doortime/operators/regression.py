@@ -1,4 +1,4 @@
-"""Linear regression from cross products.
+"""Linear and logistic regression on a few columns, each fitted in a single pass over the rows.
 
 The cross products of a few columns are all that least squares needs, and they add up over rows. So
 one aggregation serves every choice of target and inputs, and every union of its groups.
@@ -17,10 +17,15 @@ INTERCEPT = "intercept"
 # leaves open, and fades as the data grows.
 _RIDGE = 0.1
 
+# Just enough to keep the log odds finite when the inputs separate the outcomes perfectly.
+_LOG_ODDS_RIDGE = 0.002
+_GRID_DIGITS = 2
+_NEWTON_STEPS = 40
+
 
 @dataclass(frozen=True)
 class CrossProducts:
-    """Per group, the matrix of summed products of ``terms``, the first of which is the intercept."""
+    """Per group, the matrix of summed products of ``terms``, which begin with the intercept."""
 
     terms: list[str]
     groups: dict[tuple, np.ndarray]
@@ -41,7 +46,9 @@ class CrossProducts:
         return dict(zip(names, solution.tolist()))
 
 
-def cross_products(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> CrossProducts:
+def cross_products(
+    rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()
+) -> CrossProducts:
     """Sum the cross products in one pass. The ``by`` columns must have few possible values."""
     terms = [F.lit(1.0), *map(F.col, columns)]
     upper = np.triu_indices(len(terms))
@@ -59,3 +66,23 @@ def prediction(coefficients: Mapping[str, float | Column]) -> Column:
     inputs = {name: value for name, value in coefficients.items() if name != INTERCEPT}
     products = [F.zeroifnull(name) * value for name, value in inputs.items()]
     return sum(products, F.lit(coefficients[INTERCEPT]))
+
+
+def fit_log_odds(rows: DataFrame, outcome: str, inputs: Sequence[str]) -> dict[str, float]:
+    """Logistic regression of a boolean on one or two inputs that lie between -1 and 1.
+
+    One pass counts the outcomes on a fine grid of the inputs, whose size does not depend on the
+    number of rows. Newton's steps then need only that grid.
+    """
+    cell = [F.round(name, _GRID_DIGITS) for name in inputs]
+    counts = rows.groupBy(*cell).agg(F.count("*"), F.count_if(outcome)).collect()
+    grid = np.array(sorted(counts)).reshape(-1, len(inputs) + 2)
+    terms, trials, hits = np.insert(grid[:, :-2], 0, 1.0, axis=1), grid[:, -2], grid[:, -1]
+
+    coefficients = np.zeros(terms.shape[1])
+    for _ in range(_NEWTON_STEPS):
+        chance = (1 + np.tanh(terms @ coefficients / 2)) / 2
+        slope = terms.T @ (hits - trials * chance) - _LOG_ODDS_RIDGE * coefficients
+        curvature = terms.T * (trials * chance * (1 - chance)) @ terms
+        coefficients += np.linalg.solve(curvature + _LOG_ODDS_RIDGE * np.eye(len(slope)), slope)
+    return dict(zip([INTERCEPT, *inputs], coefficients.tolist()))

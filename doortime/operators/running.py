@@ -1,16 +1,16 @@
 """Running totals and previous values over groups that are too large for one window partition.
 
 A plain window sorts each group in a single task. Here a group is cut into *segments*: consecutive
-stretches of its order, such as the minutes of a feed. Each segment is first reduced to one summary
-row. A window over those few rows works out what each segment inherits from the ones before it,
-and that is put in front of the segment as an *opening row*. Segments are then independent.
+stretches of its order, such as the minutes of a feed. Segments are worked on in parallel, and a
+second window over a row or two of each passes on what a segment inherits from those before it.
 
-No task sees more of a group than one segment, or one row for each of its segments.
+In both operators ``order`` must be unique within a group. No task sees more of a group than one
+segment, or two rows for each of its segments.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from doortime.operators.frames import stack
@@ -21,44 +21,72 @@ _EARLIER_ROWS = (Window.unboundedPreceding, -1)
 _ALL_ROWS = (Window.unboundedPreceding, Window.unboundedFollowing)
 
 
-def with_running(
+def with_running_totals(
     rows: DataFrame,
+    columns: Sequence[str],
     *,
     by: Sequence[str],
     order: Sequence[Column | str],
     segment: Column,
-    totals: Sequence[str] = (),
-    previous: Sequence[str] = (),
 ) -> DataFrame:
-    """Walk each group in ascending ``order``, which must be unique within the group.
+    """Add ``<column>_before``, the sum over the group's earlier rows, and ``<column>_total``.
 
-    Each column in ``totals`` gains ``<column>_before``, its sum over the group's earlier rows, and
-    ``<column>_total``. Each column in ``previous`` gains ``<column>_previous``, which is null on a
-    group's first row. ``segment`` must never decrease along ``order``.
+    ``segment`` must never decrease along ``order``. What a segment inherits is put in front of it
+    as an *opening row*, which spares a join.
     """
     rows = rows.withColumn(_SEGMENT, segment)
-    summaries = rows.groupBy(*by, _SEGMENT).agg(
-        *[F.sum(name).alias(name) for name in totals],
-        *[F.max_by(name, F.struct(*order)).alias(name) for name in previous],
-    )
+    sums = rows.groupBy(*by, _SEGMENT).agg(*[F.sum(name).alias(name) for name in columns])
 
     across = Window.partitionBy(*by).orderBy(_SEGMENT)
     earlier, whole = across.rowsBetween(*_EARLIER_ROWS), across.rowsBetween(*_ALL_ROWS)
-    openings = summaries.select(
+    openings = sums.select(
         *by,
         _SEGMENT,
         F.lit(True).alias(_OPENING),
-        *[F.zeroifnull(F.sum(name).over(earlier)).alias(name) for name in totals],
-        *[F.sum(name).over(whole).alias(f"{name}_total") for name in totals],
-        *[F.lag(name).over(across).alias(name) for name in previous],
+        *[F.zeroifnull(F.sum(name).over(earlier)).alias(name) for name in columns],
+        *[F.sum(name).over(whole).alias(f"{name}_total") for name in columns],
     )
 
     within = Window.partitionBy(*by, _SEGMENT).orderBy(F.asc_nulls_last(_OPENING), *order)
     earlier = within.rowsBetween(*_EARLIER_ROWS)
-    results = {
-        **{f"{name}_before": F.sum(name).over(earlier) for name in totals},
-        **{f"{name}_total": F.first(f"{name}_total").over(earlier) for name in totals},
-        **{f"{name}_previous": F.lag(name).over(within) for name in previous},
+    totals = {
+        **{f"{name}_before": F.sum(name).over(earlier) for name in columns},
+        **{f"{name}_total": F.first(f"{name}_total").over(earlier) for name in columns},
     }
-    scanned = stack([rows, openings]).withColumns(results)
+    scanned = stack([rows, openings]).withColumns(totals)
     return scanned.where(F.isnull(_OPENING)).drop(_OPENING, _SEGMENT)
+
+
+def with_previous(
+    rows: DataFrame,
+    column: str,
+    *,
+    by: Sequence[str],
+    order: Sequence[Column | str],
+    segment: Column,
+    initial: DataFrame | None = None,
+) -> DataFrame:
+    """Add ``<column>_previous``, the value on the group's preceding row.
+
+    A group's first row gets the value that ``initial`` has for the group, or else null. Only the
+    first and the last row of each segment take part in the window across segments.
+    """
+    previous = f"{column}_previous"
+
+    def look_back(these: DataFrame, window: WindowSpec) -> DataFrame:
+        return these.withColumn(previous, F.lag(column).over(window))
+
+    within = Window.partitionBy(*by, _SEGMENT).orderBy(*order)
+    walked = look_back(rows.withColumn(_SEGMENT, segment), within).withColumns(
+        {
+            "_first": F.lag(F.lit(False), default=True).over(within),
+            "_last": F.lead(F.lit(False), default=True).over(within),
+        }
+    )
+    ends = walked.where("_first OR _last").drop(previous, _SEGMENT)
+    if initial is not None:
+        ends = stack([ends, initial.select(*by, column)])
+    across = Window.partitionBy(*by).orderBy(F.isnotnull("_first"), *order)
+    return stack([walked.where("NOT _first"), look_back(ends, across).where("_first")]).select(
+        *rows.columns, previous
+    )

@@ -17,7 +17,7 @@ GEOGRAPHY_GRAINS = {"county": ("state", "county"), "state": ("state",), "nationa
 
 
 def volume_peer_benchmark(mart: DataFrame) -> DataFrame:
-    """Each hospital's rank among those of its volume label, their quartiles, and an outlier flag."""
+    """Each hospital's rank among those of its volume label, their quartiles and an outlier flag."""
     minutes = F.col("ed_minutes")
     hospitals = mart.select("facility_id", "ed_volume", "ed_minutes").dropna()
     ladder = value_ladder(hospitals, "ed_minutes", by=["ed_volume"])

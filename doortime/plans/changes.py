@@ -7,16 +7,24 @@ Among the versions of a row, an update beats the loaded row, and the greatest ``
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from doortime.functions.dates import epoch_seconds
+from doortime.functions.dates import epoch_seconds, period_order
 from doortime.functions.scores import is_measure, reported_value
 from doortime.measures import ED_MEASURES, ED_TIME, Measure
 from doortime.operators.dedup import keep_latest
-from doortime.operators.frames import lookup, stack
-from doortime.operators.running import with_running
+from doortime.operators.frames import lookup, split_by_keys, stack
+from doortime.operators.running import with_previous, with_running_totals
 from doortime.plans.kpis import ed_time_summary
-from doortime.plans.mart import RANKS, rank_hospitals
-from doortime.plans.star import measure_fact, stage_hospitals
-from doortime.schema import HOSPITAL_ATTRIBUTES, MEASURE_KEY, PERIOD, VERSION, TableSpec
+from doortime.plans.mart import RANKS
+from doortime.plans.star import DIMENSION_COLUMNS, measure_fact, stage_hospitals
+from doortime.schema import (
+    HOSPITAL_ATTRIBUTES,
+    HOSPITAL_KEY,
+    MEASURE_KEY,
+    PERIOD,
+    VERSION,
+    TableSpec,
+)
+from doortime.sources.workspace import materialize
 
 # The history of a busy key is cut into stretches of this length, to be worked on in parallel.
 _SEGMENT_SECONDS = 60
@@ -77,67 +85,93 @@ def hospital_history(loaded: DataFrame, updates: DataFrame) -> DataFrame:
     The loaded row has no ``valid_from``, and the current one no ``valid_to``. An update that
     changes nothing opens no version; one that undoes a change does.
     """
-    entries = stack([loaded, keep_latest(updates, ["facility_id", "published_at"], ["update_id"])])
-    entries = entries.select(
-        "facility_id",
-        F.struct(*HOSPITAL_ATTRIBUTES).alias("attributes"),
-        F.col("published_at").alias("valid_from"),
+    attributes = F.struct(*HOSPITAL_ATTRIBUTES).alias("attributes")
+    first_versions = loaded.select("facility_id", attributes)
+    entries = keep_latest(updates, ["facility_id", "published_at"], ["update_id"]).select(
+        "facility_id", attributes, F.col("published_at").alias("valid_from")
     )
-    moment = epoch_seconds("valid_from")
-    versions = with_running(
+    minute = _segment_of("valid_from")
+    changed = with_previous(
         entries,
-        by=["facility_id"],
+        "attributes",
+        by=HOSPITAL_KEY,
+        order=["valid_from"],
+        segment=minute,
+        initial=first_versions,
+    ).where(~F.equal_null("attributes", "attributes_previous"))
+    changed = materialize(changed.drop("attributes_previous"), "changes")
+
+    # Most hospitals never change, and those need no further sorting.
+    superseded, unchanged = split_by_keys(first_versions, changed.select("facility_id").distinct())
+    numbered = with_running_totals(
+        stack([superseded, changed]).withColumn("versions", F.lit(1)),
+        ["versions"],
+        by=HOSPITAL_KEY,
         order=["valid_from"],
-        segment=F.floor(moment / _SEGMENT_SECONDS),
-        previous=["attributes"],
-    ).where(~F.col("attributes").eqNullSafe(F.col("attributes_previous")))
-
-    # Walking back from the newest version numbers them and finds their ends in the same pass.
-    age = F.coalesce(-moment, F.lit(10**12))
-    return with_running(
-        versions.withColumn("versions", F.lit(1)),
-        by=["facility_id"],
-        order=[age],
-        segment=F.floor(age / _SEGMENT_SECONDS),
-        totals=["versions"],
-        previous=["valid_from"],
-    ).select(
+        segment=minute,
+    )
+    ended = with_previous(
+        numbered, "valid_from", by=HOSPITAL_KEY, order=[F.desc("valid_from")], segment=minute
+    )
+    return stack([ended, unchanged]).select(
         "facility_id",
         "attributes.*",
-        (F.col("versions_total") - F.col("versions_before")).alias("version_no"),
+        (F.zeroifnull("versions_before") + 1).alias("version_no"),
         "valid_from",
         F.col("valid_from_previous").alias("valid_to"),
-        (F.col("versions_before") == 0).alias("is_current"),
+        F.isnull("valid_from_previous").alias("is_current"),
+    )
+
+
+def with_hospital_at_publication(updates: DataFrame, history: DataFrame) -> DataFrame:
+    """Each measure update once, with the hospital's version, name and state when it was published.
+
+    ``history`` is a stored :func:`hospital_history`. A range join would pair every update of a busy
+    facility with all of its versions. Instead the versions begun so far are counted along the
+    facility's timeline, and that count is the number of the version to look up.
+    """
+    published = updates.select(*VERSION, *MEASURE_KEY, "score_raw").distinct()
+    beginnings = history.select(
+        "facility_id", F.col("valid_from").alias("published_at"), F.lit(1).alias("versions")
+    )
+    timeline = with_running_totals(
+        stack([published, beginnings]),
+        ["versions"],
+        by=HOSPITAL_KEY,
+        order=VERSION,
+        segment=_segment_of("published_at"),
+    )
+    dated = timeline.where(F.isnotnull("update_id")).select(
+        *published.columns, F.nullifzero("versions_before").alias("version_no")
     )
+    key = ["facility_id", "version_no"]
+    return lookup(dated, history.select(*key, "facility_name", "state"), key)
 
 
 def restated_scores(loaded: DataFrame, updates: DataFrame) -> DataFrame:
     """Every update that changed a published score: ``withdrawn``, ``supplied`` or ``restated``."""
-    score = F.struct("score_raw", "score_available")
-    history = with_running(
-        updates.select(*VERSION, *MEASURE_KEY, score.alias("score")).distinct(),
+    score = F.struct("score_raw", "score_available").alias("score")
+    history = with_previous(
+        updates.select(*VERSION, *MEASURE_KEY, score).distinct(),
+        "score",
         by=MEASURE_KEY,
         order=VERSION,
-        segment=F.floor(epoch_seconds("published_at") / _SEGMENT_SECONDS),
-        previous=["score"],
+        segment=_segment_of("published_at"),
+        initial=loaded.select(*MEASURE_KEY, score),
     )
-    old, new = F.coalesce("score_previous", "loaded_score"), F.col("score")
+    old, new = F.col("score_previous"), F.col("score")
     change_kind = (
         F.when(old["score_available"] & ~new["score_available"], "withdrawn")
         .when(~old["score_available"] & new["score_available"], "supplied")
         .otherwise("restated")
     )
-    return (
-        lookup(history, loaded.select(*MEASURE_KEY, score.alias("loaded_score")), MEASURE_KEY)
-        .where(old.isNotNull() & ~old["score_raw"].eqNullSafe(new["score_raw"]))
-        .select(
-            "update_id",
-            "published_at",
-            *MEASURE_KEY,
-            old["score_raw"].alias("old_score"),
-            new["score_raw"].alias("new_score"),
-            change_kind.alias("change_kind"),
-        )
+    return history.where(old.isNotNull() & ~old["score_raw"].eqNullSafe(new["score_raw"])).select(
+        "update_id",
+        "published_at",
+        *MEASURE_KEY,
+        old["score_raw"].alias("old_score"),
+        new["score_raw"].alias("new_score"),
+        change_kind.alias("change_kind"),
     )
 
 
@@ -184,34 +218,39 @@ def ed_time_by_month(hospitals: DataFrame, loaded: DataFrame, updates: DataFrame
     return summary.drop("max_minutes")
 
 
-def mart_inputs(hospitals: DataFrame, measures: DataFrame, *earlier: DataFrame) -> DataFrame:
-    """Per facility: its newest attributes and its greatest :func:`reading` of each measure.
+def fold_updates(
+    inputs: DataFrame, hospital_updates: DataFrame, measure_updates: DataFrame
+) -> DataFrame:
+    """The mart's stored inputs after updates: per facility its newest attributes and scores.
 
-    This is all that the mart depends on, and it is a maximum. So new versioned rows can be folded
-    into an ``earlier`` result, in any order and any number of times, without reading the fact
-    again. Facilities that are not yet in the hospital table are kept for the day they are.
+    Each is kept with its version and is a maximum, so updates can be folded in in any order and any
+    number of times.
     """
-    attributes = F.struct(*VERSION, *HOSPITAL_ATTRIBUTES).alias("hospital")
-    readings = [F.when(is_measure([item]), reading(item)).alias(item.column) for item in ED_MEASURES]
-    rows = stack(
-        [
-            hospitals.select("facility_id", attributes),
-            measures.where(is_measure(ED_MEASURES)).select("facility_id", *readings),
-            *earlier,
-        ]
+    version = F.struct(*VERSION)
+    hospitals = stage_hospitals(hospital_updates).withColumns(
+        {"listed": F.lit(True), "listed_version": version}
     )
-    return rows.groupBy("facility_id").agg(
-        *[F.max(name).alias(name) for name in rows.columns if name != "facility_id"]
+    newest = {"hospital": ["listed", "listed_version", *DIMENSION_COLUMNS[1:]]}
+
+    period, scores = period_order(), {}
+    for measure in ED_MEASURES:
+        fields = {
+            measure.period_column: period,
+            f"{measure.column}_version": version,
+            measure.column: reported_value(measure),
+        }
+        own_row = is_measure([measure])
+        scores |= {name: F.when(own_row, field) for name, field in fields.items()}
+        newest[measure.column] = list(fields)
+    measures = measure_updates.where(is_measure(ED_MEASURES)).withColumns(scores)
+    return (
+        stack([inputs, hospitals, measures])
+        .groupBy("facility_id")
+        .agg(*[F.max(F.struct(*fields)).alias(name) for name, fields in newest.items()])
+        .select("facility_id", *[f"{name}.*" for name in newest])
     )
 
 
-def mart_from_inputs(inputs: DataFrame) -> DataFrame:
-    """The hospital mart that a result of :func:`mart_inputs` stands for."""
-    values = [F.col(measure.column)["value"].alias(measure.column) for measure in ED_MEASURES]
-    hospitals = inputs.where(F.isnotnull("hospital")).select("facility_id", "hospital.*", *values)
-    return rank_hospitals(stage_hospitals(hospitals.drop(*VERSION)))
-
-
 def rank_movements(mart: DataFrame, earlier_mart: DataFrame) -> DataFrame:
     """Each hospital's ED time and ranks beside its previous ones, which are null if it is new."""
     figures = ["ed_minutes", *RANKS]
@@ -219,3 +258,7 @@ def rank_movements(mart: DataFrame, earlier_mart: DataFrame) -> DataFrame:
     return mart.select("facility_id", "name", "state", *figures).join(
         earlier_mart.select("facility_id", *previous), "facility_id", "left"
     )
+
+
+def _segment_of(timestamp: str) -> Column:
+    return F.floor(epoch_seconds(timestamp).cast("double") / _SEGMENT_SECONDS)

@@ -1,12 +1,12 @@
 """What the indicators rest on: who reports, who does not, and why scores are missing."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doortime.functions.scores import is_measure
-from doortime.measures import ED_MEASURES, Measure
+from doortime.functions.dates import period_end
+from doortime.measures import ED_MEASURES
 from doortime.operators.frames import fan_out, lookup
-from doortime.plans.mart import latest
+from doortime.plans.mart import by_facility, latest
 
 STALE_AFTER_DAYS = 365
 
@@ -16,30 +16,17 @@ def reporting_completeness(hospitals: DataFrame, fact: DataFrame) -> DataFrame:
 
     An available score is ``stale`` if its period ended over a year before the newest in the table.
     """
-    latest_rows = (
-        fact.where(is_measure(ED_MEASURES))
-        .groupBy("facility_id")
-        .agg(
-            *[
-                latest(measure, F.col(name)).alias(f"{measure.column}_{name}")
-                for measure in ED_MEASURES
-                for name in ("score_available", "end_date")
-            ]
-        )
+    flags = [latest(item, "score_available").alias(item.column) for item in ED_MEASURES]
+    statuses = fan_out(
+        {"measure_id": item.id, "flag": F.col(item.column), "period": F.col(item.period_column)}
+        for item in ED_MEASURES
     )
-
-    def status(measure: Measure) -> dict[str, Column | str]:
-        return {
-            "measure_id": measure.id,
-            "is_available": F.col(f"{measure.column}_score_available"),
-            "age": F.datediff("newest", f"{measure.column}_end_date"),
-        }
-
-    available = F.col("is_available")
+    available = F.col("flag")
+    age = F.datediff(fact.agg(F.max("end_date")).scalar(), period_end("period"))
     return (
-        hospitals.join(latest_rows, "facility_id", "left")
-        .withColumn("newest", fact.agg(F.max("end_date")).scalar())
-        .select("state", fan_out(map(status, ED_MEASURES)))
+        hospitals.join(by_facility(fact, ED_MEASURES, *flags), "facility_id", "left")
+        .select("state", statuses)
+        .withColumn("age", age)
         .groupBy("state", "measure_id")
         .agg(
             F.count("*").alias("facilities"),

@@ -27,9 +27,6 @@ from doortime.schema import (
     PERIOD,
 )
 
-# The one fault that does not cost a row its place: it stays, without a number.
-BAD_SCORE = "bad_score"
-
 
 def standardize_hospitals(landing: DataFrame) -> DataFrame:
     """One tidy row per facility. Of several rows one is kept whole; values are never mixed."""
@@ -44,9 +41,9 @@ def standardize_hospitals(landing: DataFrame) -> DataFrame:
     )
 
 
-def faulty_hospitals(landing: DataFrame) -> DataFrame:
+def keyless_hospitals(landing: DataFrame) -> DataFrame:
     """The landing hospital rows that name no facility, unchanged, with that ``reason``."""
-    return landing.where(trimmed(F.col("facility_id")).isNull()).select(
+    return landing.where(trimmed("facility_id").isNull()).select(
         *HOSPITAL_COLUMNS, F.lit("missing_facility_id").alias("reason")
     )
 
@@ -83,18 +80,16 @@ def standardize_measures(landing: DataFrame) -> DataFrame:
     return typed_measures(distinct_measures(landing))
 
 
+def keyless_measures(landing: DataFrame) -> DataFrame:
+    """The landing measure rows that standardization drops, unchanged, with the first ``reason``."""
+    return _offending_rows(landing, _key_fault())
+
+
 def faulty_measures(landing: DataFrame) -> DataFrame:
-    """The landing measure rows that break a rule, unchanged, with the first ``reason`` found."""
+    """Those, and the rows that it keeps although their time score is no number."""
     score = F.col("score")
     unreadable = is_measure(TIME_MEASURES) & is_available(score) & parse_decimal(score).isNull()
-    reason = F.coalesce(
-        missing_id_reason(),
-        *[F.when(F.isnull(name), f"bad_{name}") for name in PERIOD],
-        F.when(unreadable, BAD_SCORE),
-    )
-    rows = tidy_measures(landing, F.struct(*LANDING_MEASURE_COLUMNS).alias("as_sent"))
-    judged = with_computed(rows, {"reason": reason})
-    return judged.where(F.isnotnull("reason")).select("as_sent.*", "reason")
+    return _offending_rows(landing, F.coalesce(_key_fault(), F.when(unreadable, "bad_score")))
 
 
 def landing_rules(
@@ -114,3 +109,19 @@ def landing_report(hospitals: DataFrame, measures: DataFrame) -> DataFrame:
     """One row per check of the :func:`landing_rules`, with whether it ``passed``."""
     report = check_report(*landing_rules(hospitals, measures))
     return report.drop("rows_checked").withColumn("passed", F.col("violations") == 0)
+
+
+def _key_fault() -> Column:
+    bad_dates = [F.when(F.isnull(name), f"bad_{name}") for name in PERIOD]
+    return F.coalesce(missing_id_reason(), *bad_dates)
+
+
+def _offending_rows(landing: DataFrame, reason: Column) -> DataFrame:
+    """Judge the rows in their tidy form, but return them as they were sent."""
+    as_sent = [F.col(name).alias(f"sent_{name}") for name in LANDING_MEASURE_COLUMNS]
+    return (
+        tidy_measures(landing, *as_sent)
+        .where(reason.isNotNull())
+        .select(*[f"sent_{name}" for name in LANDING_MEASURE_COLUMNS], reason)
+        .toDF(*LANDING_MEASURE_COLUMNS, "reason")
+    )

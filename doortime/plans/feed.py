@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doortime.functions.dates import epoch_seconds
+from doortime.functions.dates import epoch_seconds, period_end
 from doortime.functions.scores import is_measure
 from doortime.measures import ED_TIME
-from doortime.plans.mart import hospital_measures, latest
+from doortime.plans.mart import hospital_measures
 
 DAILY_KEY = ("published_day", "measure_id")
 LATE_AFTER_SECONDS = 24 * 60 * 60
@@ -37,11 +37,15 @@ def daily_counts(distinct_arrivals: DataFrame) -> DataFrame:
 
 def baselines(hospitals: DataFrame, loaded: DataFrame) -> DataFrame:
     """The latest loaded ED time, and its period's end, of each hospital that has a positive one."""
-    period_end = latest(ED_TIME, F.col("end_date")).alias("baseline_end")
     return (
-        hospital_measures(hospitals, loaded, [ED_TIME], period_end)
+        hospital_measures(hospitals, loaded, [ED_TIME])
         .where(F.col("ed_minutes") > 0)
-        .select("facility_id", "state", "baseline_end", F.col("ed_minutes").alias("baseline_minutes"))
+        .select(
+            "facility_id",
+            "state",
+            period_end(ED_TIME.period_column).alias("baseline_end"),
+            F.col("ed_minutes").alias("baseline_minutes"),
+        )
     )
 
 

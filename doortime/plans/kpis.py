@@ -9,8 +9,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doortime.measures import LEFT_UNSEEN, PSYCH_TIME, TRANSFER_TIME, Measure
-from doortime.operators.frames import at_grains
-from doortime.operators.ranking import mean, quantile, value_count, value_ladder, with_ranks
+from doortime.operators.frames import at_grains, lookup
+from doortime.operators.ranking import (
+    descending_rank,
+    mean,
+    quantile,
+    top_ranked,
+    value_count,
+    value_ladder,
+    with_ranks,
+)
 from doortime.sources.workspace import materialize
 
 TOP_COUNT = 10
@@ -75,15 +83,21 @@ def volume_mix(mart: DataFrame) -> DataFrame:
 
 def slowest_in_nation(mart: DataFrame, count: int = TOP_COUNT) -> DataFrame:
     """The hospitals down to a national rank. Ties are all kept, so there may be more rows."""
-    return mart.where(F.col("national_rank") <= count).select(
-        "national_rank", "facility_id", "name", "state", "ed_minutes"
-    )
+    hospitals = mart.select("facility_id", "name", "state", "ed_minutes")
+    slowest = top_ranked(hospitals, "ed_minutes", count, "national_rank")
+    return slowest.select("national_rank", *hospitals.columns).sort("national_rank", "facility_id")
 
 
 def slowest_in_states(mart: DataFrame, count: int = TOP_COUNT) -> DataFrame:
     """Each state's hospitals down to an in-state rank, ties included, with their national rank."""
-    return mart.where(F.col("state_rank") <= count).select(
-        "state", "state_rank", "facility_id", "name", "ed_minutes", "national_rank"
+    hospitals = mart.select("facility_id", "name", "state", "ed_minutes")
+    slowest = top_ranked(hospitals, "ed_minutes", count, "state_rank", by=["state"])
+    nation = value_ladder(hospitals.where(F.isnotnull("ed_minutes")), "ed_minutes")
+    order = ["state", "state_rank", "facility_id"]
+    return (
+        lookup(slowest, nation, ["ed_minutes"])
+        .select(*order, "name", "ed_minutes", descending_rank().alias("national_rank"))
+        .sort(order)
     )
 
 

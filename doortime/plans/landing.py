@@ -24,7 +24,7 @@ from doortime.schema import (
 def condition_rows(source: DataFrame, conditions: Sequence[str] = (EMERGENCY,)) -> DataFrame:
     """The source rows whose condition is exactly one of those given, case and padding included."""
     return source.where(F.col("condition_name").isin(*conditions)).select(
-        [null_if_empty(F.col(name)).alias(name) for name in SOURCE_COLUMNS]
+        [null_if_empty(name).alias(name) for name in SOURCE_COLUMNS]
     )
 
 

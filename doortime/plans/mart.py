@@ -7,51 +7,81 @@ from pyspark.sql import functions as F
 
 from doortime.functions.dates import period_order
 from doortime.functions.scores import case_count, is_measure, reported_value
-from doortime.measures import ED_MEASURES, ED_TIME, Measure
+from doortime.measures import ED_MEASURES, ED_TIME, Measure, ScoreKind
 from doortime.operators.ranking import with_ranks
+from doortime.plans.star import DIMENSION_COLUMNS
 
 RANKS = ("national_rank", "state_rank")
 
 
-def latest(measure: Measure, value: Column) -> Column:
-    """Aggregate over a facility's fact rows: ``value`` on the measure's most recent one.
+def latest(measure: Measure, value: Column | str) -> Column:
+    """Aggregate for :func:`by_facility`: ``value`` on the measure's most recent row.
 
     A null there stays null. An older score never stands in, as it would pass for a current one.
     """
-    of_measure = is_measure([measure])
-    return F.max_by(F.when(of_measure, value), F.when(of_measure, period_order()))
+    return F.max_by(value, measure.period_column)
 
 
-def latest_cases(measure: Measure = ED_TIME) -> Column:
-    """Aggregate over a facility's fact rows: the ``cases`` behind the measure's latest score."""
-    return latest(measure, case_count(F.col("sample_size"))).alias("cases")
+def by_facility(fact: DataFrame, measures: Sequence[Measure], *aggregates: Column) -> DataFrame:
+    """One row per facility with the aggregates, and the latest period of each of the measures.
+
+    The filter on the measures reaches the scan, and a map task passes on one row per facility,
+    however many it has read.
+    """
+    period = period_order()
+    periods = {item.period_column: F.when(is_measure([item]), period) for item in measures}
+    return (
+        fact.where(is_measure(measures))
+        .withColumns(periods)
+        .groupBy("facility_id")
+        .agg(*aggregates, *[F.max(name).alias(name) for name in periods])
+    )
 
 
 def pivot_measures(
-    fact: DataFrame, measures: Sequence[Measure] = ED_MEASURES, *extra: Column
+    fact: DataFrame, measures: Sequence[Measure] = ED_MEASURES, *, cases: bool = False
 ) -> DataFrame:
-    """One row per facility of the fact, with a column for each measure's latest value.
+    """One row per facility of the fact, with the latest value and period of each measure.
 
-    It is a single aggregation: the filter on the measures reaches the scan, and each map task
-    passes on one row per facility, however many it has read.
+    ``cases`` adds the number of cases behind the ED time.
     """
-    values = [latest(item, reported_value(item)).alias(item.column) for item in measures]
-    return fact.where(is_measure(measures)).groupBy("facility_id").agg(*values, *extra)
+    rows = fact.withColumns(
+        {item.column: F.when(is_measure([item]), reported_value(item)) for item in measures}
+    )
+    values = {item.column: latest(item, item.column).alias(item.column) for item in measures}
+    if cases:
+        values["cases"] = latest(ED_TIME, case_count(F.col("sample_size"))).alias("cases")
+    labels = [item for item in measures if item.kind is ScoreKind.LABEL]
+    if len(labels) in (0, len(measures)):
+        return by_facility(rows, measures, *values.values())
+
+    # To aggregate text Spark sorts its input. Only the few rows that hold a label should pay that.
+    texts = by_facility(rows, labels, *[values.pop(item.column) for item in labels])
+    return by_facility(rows, measures, *values.values()).join(
+        texts.select("facility_id", *[item.column for item in labels]), "facility_id", "left"
+    )
 
 
 def hospital_measures(
-    hospitals: DataFrame, fact: DataFrame, measures: Sequence[Measure] = ED_MEASURES, *extra: Column
+    hospitals: DataFrame, fact: DataFrame, measures: Sequence[Measure], *, cases: bool = False
 ) -> DataFrame:
-    """The mart before ranking: every row of the hospital dimension with its latest values."""
-    return hospitals.join(pivot_measures(fact, measures, *extra), "facility_id", "left")
+    """An unranked mart of just these measures: every hospital with its latest values."""
+    return hospitals.join(pivot_measures(fact, measures, cases=cases), "facility_id", "left")
 
 
-def rank_hospitals(hospitals: DataFrame, measure: Measure = ED_TIME) -> DataFrame:
-    """Add the national and the in-state rank. The slowest is first; no value means no rank."""
-    ranked = with_ranks(hospitals, measure.column, {"national": [], "state": ["state"]})
-    return ranked.select(*hospitals.columns, *RANKS)
+def mart_inputs(hospitals: DataFrame, fact: DataFrame) -> DataFrame:
+    """All that the mart needs of the hospital dimension and the fact, one row per facility.
+
+    Later updates can be folded into these rows without reading the fact again. A facility that is
+    not yet ``listed`` in the dimension is kept for the day that it is.
+    """
+    listed = hospitals.withColumn("listed", F.lit(True))
+    return listed.join(pivot_measures(fact), "facility_id", "full")
 
 
-def hospital_mart(hospitals: DataFrame, fact: DataFrame, rank_by: Measure = ED_TIME) -> DataFrame:
-    """The whole mart, from the hospital dimension and the fact."""
-    return rank_hospitals(hospital_measures(hospitals, fact), rank_by)
+def ranked_mart(inputs: DataFrame, rank_by: Measure = ED_TIME) -> DataFrame:
+    """The mart, from stored :func:`mart_inputs`. The slowest is first; no value means no rank."""
+    columns = [*DIMENSION_COLUMNS, *[measure.column for measure in ED_MEASURES]]
+    hospitals = inputs.where("listed").select(columns)
+    ranked = with_ranks(hospitals, rank_by.column, {"national": [], "state": ["state"]})
+    return ranked.select(*columns, *RANKS)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from doortime.functions.scores import parse_decimal
 from doortime.functions.text import state_code, trimmed, trimmed_columns
 from doortime.measures import EMERGENCY, MISSING_SCORE_MARKERS
-from doortime.operators.frames import at_grains, literal_rows, stack
+from doortime.operators.frames import at_grains, literal_rows, lookup, stack
 from doortime.plans.curated import tidy_measures
 from doortime.plans.landing import condition_rows, identified_rows
 from doortime.schema import (
@@ -19,6 +19,7 @@ from doortime.schema import (
     PERIOD,
     SOURCE_COLUMNS,
 )
+from doortime.sources.workspace import materialize
 
 DELIVERY_GRAINS = {
     "state_condition": ("state", "condition_name"),
@@ -62,7 +63,7 @@ def stage_row_counts(source: DataFrame) -> DataFrame:
         .agg(
             F.zeroifnull(F.sum("count")).alias("measure_extract"),
             F.count("*").alias("hospital_reference"),
-            F.count_distinct(trimmed(F.col("facility_id"))).alias("hospital_standardized"),
+            F.count_distinct(trimmed("facility_id")).alias("hospital_standardized"),
         )
     )
     measures = (
@@ -86,7 +87,7 @@ def column_profile(source: DataFrame) -> DataFrame:
         for columns in _REPEATING_TOGETHER
     )
     values = (
-        cells.withColumn("value", trimmed(text))
+        cells.withColumn("value", trimmed("text"))
         .groupBy("column_name", "value")
         .agg(
             F.sum("count").alias("row_count"),
@@ -172,18 +173,17 @@ def attribute_conflicts(source: DataFrame) -> DataFrame:
 def approximate_facilities(source: DataFrame) -> DataFrame:
     """Exact rows and estimated distinct facilities by state and condition, with totals.
 
-    The source is sketched once, at the finest grain. The totals merge those sketches.
+    The source is sketched once, at the finest grain, and the totals merge those sketches. Only
+    sketches are shuffled, so the cost of that does not grow with the number of facilities.
     """
     cells = (
-        source.select(trimmed(F.col("facility_id")).alias("facility_id"), "state", "condition_name")
+        source.select(trimmed_columns("facility_id", "state", "condition_name"))
         .where(F.isnotnull("facility_id"))
-        .groupBy("state", "condition_name")
+        .groupBy(state_code(F.col("state")).alias("state"), "condition_name")
         .agg(
             F.count("*").alias("row_count"),
             F.hll_sketch_agg("facility_id", SKETCH_PRECISION).alias("sketch"),
         )
-        .withColumn("state", state_code(trimmed(F.col("state"))))
-        .withColumn("condition_name", trimmed(F.col("condition_name")))
     )
     return (
         at_grains(cells, DELIVERY_GRAINS)
@@ -211,6 +211,19 @@ def heavy_submitters(source: DataFrame, share: float = HEAVY_SHARE) -> DataFrame
     )
 
 
+def resent_deliveries(files: DataFrame) -> DataFrame:
+    """Each delivered file that repeats an earlier one byte for byte, with that ``first_file_id``.
+
+    Only digests of the contents are shuffled.
+    """
+    digest = F.unhex(F.sha2("content", 256)).alias("digest")
+    size = F.octet_length("content").cast("bigint").alias("bytes")
+    digests = materialize(files.select("file_id", "file_name", size, digest), "digests")
+    originals = digests.groupBy("digest").agg(F.min("file_id").alias("first_file_id"))
+    copies = lookup(digests, originals, ["digest"])
+    return copies.where(F.col("file_id") > F.col("first_file_id")).drop("digest")
+
+
 def rule_effect(rows: DataFrame, inputs: Sequence[str], **results: Column) -> DataFrame:
     """What a rule makes of a table: each distinct input with its results and its ``row_count``."""
     counted = rows.groupBy(*inputs).agg(F.count("*").alias("row_count"))

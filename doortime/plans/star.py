@@ -14,6 +14,7 @@ from doortime.schema import HOSPITAL_COLUMNS, MEASURE_COLUMNS, PERIOD
 
 # The hospital columns that the star schema names more briefly than the warehouse does.
 HOSPITAL_RENAMES = {"facility_name": "name", "zip_code": "zip", "telephone_number": "phone"}
+DIMENSION_COLUMNS = tuple(HOSPITAL_RENAMES.get(name, name) for name in HOSPITAL_COLUMNS)
 
 
 def stage_hospitals(hospitals: DataFrame) -> DataFrame:
@@ -28,8 +29,7 @@ def stage_measures(measures: DataFrame) -> DataFrame:
 
 def hospital_dimension(hospitals: DataFrame) -> DataFrame:
     """One row per facility with its name, location and phone."""
-    columns = [HOSPITAL_RENAMES.get(name, name) for name in HOSPITAL_COLUMNS]
-    return stage_hospitals(hospitals).select(columns)
+    return stage_hospitals(hospitals).select(*DIMENSION_COLUMNS)
 
 
 def measure_dimension(measures: DataFrame) -> DataFrame:

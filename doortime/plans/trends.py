@@ -9,7 +9,7 @@ from doortime.functions.scores import is_measure
 from doortime.measures import ED_TIME, TIME_MEASURES, Measure
 from doortime.operators.frames import lookup
 from doortime.operators.ranking import with_ranks
-from doortime.operators.running import with_running
+from doortime.operators.running import with_running_totals
 from doortime.plans.kpis import ed_time_summary, in_slowest_tenth
 from doortime.schema import MEASURE_IDS, MEASURE_KEY, PERIOD
 
@@ -87,12 +87,12 @@ def persistent_bottlenecks(fact: DataFrame, streak: int = PERSISTENT_STREAK) ->
     )
     # The reports of one streak are those with the same number of breaks before them.
     runs = (
-        with_running(
+        with_running_totals(
             reports,
+            ["breaks"],
             by=["facility_id"],
             order=["end_date", "start_date"],
             segment=F.year("end_date"),
-            totals=["breaks"],
         )
         .groupBy("facility_id", "breaks_before", "breaks_total")
         .agg(F.count("*").alias("reports"), F.count_if(F.col("breaks") == 0).alias("slow"))

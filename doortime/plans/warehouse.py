@@ -5,18 +5,17 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from doortime.functions.csv_text import is_record, split_fields, unquote
+from doortime.functions.csv_text import is_record
 from doortime.functions.dates import parse_iso_date
 from doortime.functions.scores import parse_decimal
 from doortime.operators.frames import stack
 from doortime.schema import WAREHOUSE_TABLES, Field, TableSpec
-from doortime.sources.deliveries import spread_records
+from doortime.sources.records import with_fields
 
-# The field values that a load reads as null, whether quoted or not.
-NULL_TOKENS = ("", "NULL")
+# A load reads this value as null, whether quoted or not, just as it does an empty field.
+NULL_TOKEN = "NULL"
 
 _PARSERS: dict[str, Callable[[Column], Column]] = {
-    "string": lambda text: text,
     "date": parse_iso_date,
     "double": parse_decimal,
     "boolean": lambda text: F.when(F.lower(text).isin("true", "false"), text.try_cast("boolean")),
@@ -24,15 +23,16 @@ _PARSERS: dict[str, Callable[[Column], Column]] = {
 
 
 def with_null_tokens(text_rows: DataFrame, table: TableSpec) -> DataFrame:
-    """Read the null tokens in the table's columns as null."""
-    return text_rows.withColumns(
-        {name: F.when(~F.col(name).isin(*NULL_TOKENS), F.col(name)) for name in table.columns}
-    )
+    """Read the null token in the table's columns as null."""
+    token = F.lit(NULL_TOKEN)
+    return text_rows.withColumns({name: F.nullif(name, token) for name in table.columns})
 
 
 def typed_rows(text_rows: DataFrame, table: TableSpec) -> DataFrame:
-    """Give text columns the table's types."""
-    return text_rows.select([_typed(field).alias(field.name) for field in table.fields])
+    """Give text columns that have passed the load rules the table's types."""
+    return text_rows.select(
+        [F.col(field.name).try_cast(field.data_type).alias(field.name) for field in table.fields]
+    )
 
 
 def with_load_fault(text_rows: DataFrame, table: TableSpec) -> DataFrame:
@@ -43,13 +43,9 @@ def with_load_fault(text_rows: DataFrame, table: TableSpec) -> DataFrame:
 
 def staged_rows(records: DataFrame, table: TableSpec) -> DataFrame:
     """The table's staged records, with their fields as text columns under the table's names."""
-    fields = {name: unquote(F.get("fields", index)) for index, name in enumerate(table.columns)}
-    rows = (
-        spread_records(records.where(F.col("target_table") == table.target))
-        .withColumn("fields", split_fields(F.col("record_text")))
-        .withColumns(fields)
-    )
-    return with_null_tokens(rows, table)
+    parsed = with_fields(records.where(F.col("target_table") == table.target), len(table.fields))
+    values = {name: F.get("fields", index) for index, name in enumerate(table.columns)}
+    return with_null_tokens(parsed.withColumns(values), table)
 
 
 def load_errors(records: DataFrame, tables: Sequence[TableSpec] = WAREHOUSE_TABLES) -> DataFrame:
@@ -97,17 +93,13 @@ def _is_header() -> Column:
     return F.col("record_no") == 1
 
 
-def _typed(field: Field) -> Column:
-    return _PARSERS[field.data_type](F.col(field.name))
-
-
 def _broken_rule(field: Field) -> Column:
     """The name of the rule that a text column breaks, or null."""
     text = F.col(field.name)
     missing = F.when(text.isNull(), "required" if field.required else None)
     if field.max_length:
         return missing.when(F.length(text) > field.max_length, "too_long")
-    return missing.when(_typed(field).isNull(), "bad_type")
+    return missing.when(_PARSERS[field.data_type](text).isNull(), "bad_type")
 
 
 def _broken_rules(table: TableSpec) -> Column:

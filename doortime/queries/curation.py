@@ -4,24 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from doortime.jobs.quarantine import quarantine
 from doortime.jobs.standardize import read_curated, standardize
-from doortime.operators.frames import literal_rows
+from doortime.operators.frames import report_rows
 from doortime.plans import curated, profiling
 from doortime.queries.inputs import landing_tables
 from doortime.schema import HOSPITAL_TABLE, MEASURE_TABLE, WAREHOUSE_TABLES, TableSpec
 from doortime.sources.tables import read_table
 from doortime.sources.workspace import scratch_dir
 
-_ACCOUNT_SCHEMA = (
-    "table_name string, rows_read bigint, rows_rejected bigint, rows_duplicate bigint, "
-    "rows_written bigint"
-)
-
 
 def standardize_landing_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the standardization job, and account for every row of both extracts."""
     extracts = dict(zip(WAREHOUSE_TABLES, landing_tables(spark, data_dir)))
-    accounts = standardize(spark, extracts, scratch_dir(spark, "curated"))
-    return literal_rows(spark, accounts, _ACCOUNT_SCHEMA)
+    return report_rows(spark, standardize(spark, extracts, scratch_dir(spark, "curated")))
 
 
 def standardize_hospitals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from doortime.jobs.dashboard import CUBE, refresh_panel
 from doortime.jobs.model import StarSchema
 from doortime.measures import (
     DELAY_MEASURES,
@@ -13,7 +14,6 @@ from doortime.measures import (
     VOLUME,
 )
 from doortime.plans import benchmarks, coverage, kpis
-from doortime.plans.mart import rank_hospitals
 from doortime.queries.inputs import loaded_measures, loaded_tables, mart_of
 from doortime.sources.workspace import scratch_dir
 
@@ -21,7 +21,7 @@ from doortime.sources.workspace import scratch_dir
 def refresh_dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return all indicators by state and volume label, with subtotals and the total."""
     star = StarSchema(spark, scratch_dir(spark, "star"))
-    return star.build_dashboard(mart_of(spark, data_dir, VOLUME, *DELAY_MEASURES))
+    return refresh_panel(star, CUBE, mart_of(spark, data_dir, VOLUME, *DELAY_MEASURES))
 
 
 def kpi_national_ed_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,12 +62,12 @@ def kpi_volume_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_bottlenecks_national(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nation's ten slowest emergency departments, and any that tie with them."""
-    return kpis.slowest_in_nation(rank_hospitals(mart_of(spark, data_dir, ED_TIME)))
+    return kpis.slowest_in_nation(mart_of(spark, data_dir, ED_TIME))
 
 
 def top_bottlenecks_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each state's ten slowest emergency departments, and any that tie with them."""
-    return kpis.slowest_in_states(rank_hospitals(mart_of(spark, data_dir, ED_TIME)))
+    return kpis.slowest_in_states(mart_of(spark, data_dir, ED_TIME))
 
 
 def bottleneck_concentration(spark: SparkSession, data_dir: str) -> DataFrame:

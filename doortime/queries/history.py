@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from doortime.plans import trends
+from doortime.plans import plausibility, trends
 from doortime.queries.inputs import loaded_measures, loaded_tables
 
 
@@ -31,6 +31,11 @@ def facility_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.facility_trend(loaded_measures(spark, data_dir))
 
 
+def freak_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The time scores at over three times, or under a third of, the hospital's usual one."""
+    return plausibility.freak_scores(loaded_measures(spark, data_dir))
+
+
 def approx_minute_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate quartiles and 95th percentile of every time measure in every period."""
     return trends.approximate_quantiles(loaded_measures(spark, data_dir))

@@ -7,7 +7,7 @@ from doortime.jobs.ingest import accept_deliveries, ingest, read_landing
 from doortime.operators.frames import stack
 from doortime.plans import landing, profiling
 from doortime.schema import SOURCE_COLUMNS
-from doortime.sources.deliveries import header_drift
+from doortime.sources import deliveries
 from doortime.sources.tables import read_table
 from doortime.sources.workspace import scratch_dir
 
@@ -23,13 +23,19 @@ def ingest_ed_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_source_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all delivered CSV files, each file read by its own header."""
-    files = read_table(spark, data_dir, "source_files")
-    return accept_deliveries(files, scratch_dir(spark, "landing"))
+    arrived = deliveries.from_contents(read_table(spark, data_dir, "source_files"))
+    return accept_deliveries(arrived, scratch_dir(spark, "landing"))
 
 
 def source_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The header names that a delivered file lacks, repeats or adds."""
-    return header_drift(read_table(spark, data_dir, "source_files"))
+    arrived = deliveries.from_contents(read_table(spark, data_dir, "source_files"))
+    return deliveries.header_drift(arrived.headers)
+
+
+def resent_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered files that only repeat an earlier one, and so need not be ingested."""
+    return profiling.resent_deliveries(read_table(spark, data_dir, "source_files"))
 
 
 def ingest_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:

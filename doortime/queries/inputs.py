@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from doortime.jobs.load import warehouse_table
 from doortime.measures import Measure
-from doortime.plans.mart import hospital_measures, latest_cases
+from doortime.plans.mart import hospital_measures
 from doortime.plans.star import hospital_dimension
+from doortime.schema import HOSPITAL_TABLE, MEASURE_TABLE, TableSpec
 from doortime.sources.tables import read_table
 
 
@@ -17,11 +19,11 @@ def landing_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataF
 
 
 def loaded_hospitals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "warehouse_hospitals")
+    return _loaded(spark, data_dir, "warehouse_hospitals", HOSPITAL_TABLE)
 
 
 def loaded_measures(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "warehouse_measures")
+    return _loaded(spark, data_dir, "warehouse_measures", MEASURE_TABLE)
 
 
 def loaded_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -29,11 +31,20 @@ def loaded_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFr
     return loaded_hospitals(spark, data_dir), loaded_measures(spark, data_dir)
 
 
-def mart_of(spark: SparkSession, data_dir: str, *measures: Measure, cases: bool = False) -> DataFrame:
+def mart_of(
+    spark: SparkSession, data_dir: str, *measures: Measure, cases: bool = False
+) -> DataFrame:
     """The unranked mart with only these measures, so that rows of all others stay unread.
 
     ``cases`` adds the number of cases behind each hospital's ED time.
     """
     hospitals, fact = loaded_tables(spark, data_dir)
-    extra = [latest_cases()] if cases else []
-    return hospital_measures(hospital_dimension(hospitals), fact, measures, *extra)
+    return hospital_measures(hospital_dimension(hospitals), fact, measures, cases=cases)
+
+
+def _loaded(spark: SparkSession, data_dir: str, name: str, table: TableSpec) -> DataFrame:
+    """The folder that a load has written serves as a data folder too."""
+    stored = warehouse_table(spark, data_dir, table)
+    if stored.exists():
+        return stored.read().select(*table.columns)
+    return read_table(spark, data_dir, name)

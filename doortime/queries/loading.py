@@ -9,6 +9,7 @@ from doortime.jobs.load import load_files
 from doortime.plans.warehouse import load_errors
 from doortime.schema import HOSPITAL_TABLE, MEASURE_TABLE, WAREHOUSE_TABLES, TableSpec
 from doortime.sources.catalog import table_name
+from doortime.sources.records import ready_to_parse
 from doortime.sources.tables import read_table
 from doortime.sources.workspace import scratch_dir
 
@@ -30,7 +31,11 @@ def load_staged_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why files abort: each staged record and field that breaks a rule of the load."""
-    return load_errors(read_table(spark, data_dir, "staged_records"))
+    return load_errors(_staged(spark, data_dir))
+
+
+def _staged(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ready_to_parse(read_table(spark, data_dir, "staged_records"))
 
 
 def _loaded_table(spark: SparkSession, data_dir: str, table: TableSpec) -> DataFrame:
@@ -42,7 +47,7 @@ def _loaded_table(spark: SparkSession, data_dir: str, table: TableSpec) -> DataF
 def _load(
     spark: SparkSession, data_dir: str, namespace: str, tables: Sequence[TableSpec]
 ) -> DataFrame:
-    records = read_table(spark, data_dir, "staged_records")
+    records = _staged(spark, data_dir)
     return load_files(records, namespace, location=scratch_dir(spark, "warehouse"), tables=tables)
 
 

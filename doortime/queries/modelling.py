@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from doortime.jobs.model import StarSchema
 from doortime.jobs.refresh import full_refresh
-from doortime.plans import star
+from doortime.operators.frames import report_rows
+from doortime.plans import plausibility, star
 from doortime.queries.inputs import loaded_hospitals, loaded_measures, loaded_tables
 from doortime.sources.tables import read_table, table_path
 from doortime.sources.workspace import scratch_dir
@@ -18,13 +19,15 @@ def full_refresh_to_mart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the dimensions, the fact and the mart, and return how each did in its tests."""
-    return _new_star(spark).refresh(*loaded_tables(spark, data_dir)).drop("null_keys")
+    results = _new_star(spark).refresh(*loaded_tables(spark, data_dir))
+    return report_rows(spark, results).drop("null_keys")
 
 
 def hospital_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hospital's latest measures side by side, with its national and in-state rank."""
     hospitals, measures = loaded_tables(spark, data_dir)
-    return _new_star(spark).build_mart(star.hospital_dimension(hospitals), star.measure_fact(measures))
+    dimension, fact = star.hospital_dimension(hospitals), star.measure_fact(measures)
+    return _new_star(spark).build_mart(dimension, fact)
 
 
 def fact_ed_measures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,6 +65,16 @@ def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def orphan_facilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The facilities whose measures reach no mart, because the hospital table lacks them."""
+    return plausibility.orphan_facilities(*loaded_tables(spark, data_dir))
+
+
+def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many loaded states, ZIP codes, periods and scores lie outside their accepted values."""
+    return plausibility.value_report(*loaded_tables(spark, data_dir))
+
+
 def multi_condition_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """A fact for emergency care, sepsis care and the electronic quality measures together."""
     return _new_star(spark).build_condition_fact(read_table(spark, data_dir, "care_extract"))

@@ -3,11 +3,12 @@
 The query of a cleaning rule lists every distinct input with its result and number of rows.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doortime.functions import dates, scores, text
-from doortime.measures import ED_TIME
+from doortime.functions.text import trimmed
+from doortime.measures import ED_MEASURES, ED_TIME
 from doortime.operators.checks import NOT_EMPTY, NOT_NULL, UNIQUE_KEY, check_report
 from doortime.operators.frames import stack
 from doortime.operators.ranking import with_ranks
@@ -53,19 +54,19 @@ def dedup_measure_grain(spark: SparkSession, data_dir: str) -> DataFrame:
 def trim_facility_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Facility names as they landed and as they are curated."""
     rows = read_table(spark, data_dir, "landing_hospitals")
-    return rule_effect(rows, ["facility_name"], curated_name=_trimmed("facility_name"))
+    return rule_effect(rows, ["facility_name"], curated_name=trimmed("facility_name"))
 
 
 def normalize_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """States as they landed and as they are curated."""
     rows = read_table(spark, data_dir, "landing_hospitals")
-    return rule_effect(rows, ["state"], curated_state=text.state_code(_trimmed("state")))
+    return rule_effect(rows, ["state"], curated_state=text.state_code(trimmed("state")))
 
 
 def pad_zip(spark: SparkSession, data_dir: str) -> DataFrame:
     """ZIP codes as they landed, and padded or cut to five characters."""
     rows = read_table(spark, data_dir, "landing_hospitals")
-    return rule_effect(rows, ["zip_code"], curated_zip=text.five_digit_zip(_trimmed("zip_code")))
+    return rule_effect(rows, ["zip_code"], curated_zip=text.five_digit_zip(trimmed("zip_code")))
 
 
 def fill_unknown(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,15 +74,15 @@ def fill_unknown(spark: SparkSession, data_dir: str) -> DataFrame:
     return rule_effect(
         read_table(spark, data_dir, "landing_hospitals"),
         ["county", "telephone_number"],
-        curated_county=text.or_unknown(_trimmed("county")),
-        curated_telephone=text.or_unknown(_trimmed("telephone_number")),
+        curated_county=text.or_unknown(trimmed("county")),
+        curated_telephone=text.or_unknown(trimmed("telephone_number")),
     )
 
 
 def flag_score_available(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores as they landed, and whether each counts as available."""
     rows = read_table(spark, data_dir, "landing_measures")
-    return rule_effect(rows, ["score"], score_available=scores.is_available(_trimmed("score")))
+    return rule_effect(rows, ["score"], score_available=scores.is_available(trimmed("score")))
 
 
 def parse_score_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,8 +96,8 @@ def parse_period_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return rule_effect(
         read_table(spark, data_dir, "landing_measures"),
         PERIOD,
-        first_day=dates.parse_source_date(_trimmed("start_date")),
-        last_day=dates.parse_source_date(_trimmed("end_date")),
+        first_day=dates.parse_source_date(trimmed("start_date")),
+        last_day=dates.parse_source_date(trimmed("end_date")),
     )
 
 
@@ -143,7 +144,8 @@ def derive_date_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pivot_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest measures of every reporting facility, even one that the hospital table lacks."""
-    return mart.pivot_measures(loaded_measures(spark, data_dir))
+    pivoted = mart.pivot_measures(loaded_measures(spark, data_dir))
+    return pivoted.select("facility_id", *[measure.column for measure in ED_MEASURES])
 
 
 def rank_national(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,10 +160,7 @@ def rank_in_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_ranks(hospitals, "ed_minutes", {"state": ["state"]})
 
 
-def _trimmed(name: str) -> Column:
-    return text.trimmed(F.col(name))
-
-
 def _landing_checks(spark: SparkSession, data_dir: str, rule: str) -> DataFrame:
-    rules = curated.landing_rules(*landing_tables(spark, data_dir), allow_repeats=rule != UNIQUE_KEY)
+    hospitals, measures = landing_tables(spark, data_dir)
+    rules = curated.landing_rules(hospitals, measures, allow_repeats=rule != UNIQUE_KEY)
     return check_report(*rules).where(F.col("rule_name") == rule).drop("check_no")

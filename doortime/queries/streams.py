@@ -35,7 +35,8 @@ def stream_merge_measure_updates(spark: SparkSession, data_dir: str) -> DataFram
 
 def stream_state_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """ED times by state, kept current as scores are published and restated."""
-    job = StateComparisonStream(spark, scratch_dir(spark, "states"), *loaded_tables(spark, data_dir))
+    hospitals, measures = loaded_tables(spark, data_dir)
+    job = StateComparisonStream(spark, scratch_dir(spark, "states"), hospitals, measures)
     return job.catch_up(_stream(spark, data_dir, "measure_updates"))
 
 

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from doortime.jobs import update
-from doortime.jobs.model import StarSchema
+from doortime.jobs.model import DIM_DATE, FACT, StarSchema
 from doortime.plans import changes
-from doortime.plans.star import date_dimension, measure_fact
+from doortime.plans.star import date_dimension, hospital_dimension, measure_fact
 from doortime.queries.inputs import loaded_hospitals, loaded_measures, loaded_tables
 from doortime.schema import HOSPITAL_TABLE, MEASURE_TABLE, VERSION
 from doortime.session import run_together
@@ -41,8 +41,8 @@ def append_new_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     star, measures = StarSchema(spark, scratch_dir(spark, "star")), loaded_measures(spark, data_dir)
     run_together(
         spark,
-        lambda: star.table("fact_ed_measures").replace(measure_fact(measures)),
-        lambda: star.table("dim_date").replace(date_dimension(measures)),
+        lambda: star.table(FACT).replace(measure_fact(measures)),
+        lambda: star.table(DIM_DATE).replace(date_dimension(measures)),
     )
     return update.append_new_periods(star, read_table(spark, data_dir, "measure_updates"))
 
@@ -54,11 +54,17 @@ def hospital_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return StoredTable(spark, scratch_dir(spark, "hospital-history")).replace(versions)
 
 
+def hospital_at_publication(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each measure update with the name and state that its hospital had when it was published."""
+    updates = read_table(spark, data_dir, "measure_updates")
+    return changes.with_hospital_at_publication(updates, hospital_history(spark, data_dir))
+
+
 def incremental_mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the mart, fold all updates into it, and return old and new ranks side by side."""
     star = StarSchema(spark, scratch_dir(spark, "star"))
-    inputs = update.prepare_mart_updates(star, *loaded_tables(spark, data_dir))
-    star.table("hospital_mart").replace(changes.mart_from_inputs(inputs))
+    hospitals, measures = loaded_tables(spark, data_dir)
+    star.build_mart(hospital_dimension(hospitals), measure_fact(measures))
     return update.update_mart(
         star,
         read_table(spark, data_dir, "hospital_updates"),

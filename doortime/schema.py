@@ -1,5 +1,6 @@
 """Column names, keys and load rules of the tables that the jobs hand to each other."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 # The header names of the published source file, and the column that each one fills.
@@ -22,6 +23,7 @@ SOURCE_HEADERS = {
     "End Date": "end_date",
 }
 SOURCE_COLUMNS = tuple(SOURCE_HEADERS.values())
+HEADER_NAMES = {column: header for header, column in SOURCE_HEADERS.items()}
 
 PERIOD = ("start_date", "end_date")
 HOSPITAL_KEY = ("facility_id",)
@@ -120,6 +122,6 @@ HOSPITAL_ATTRIBUTES = tuple(name for name in HOSPITAL_COLUMNS if name not in HOS
 MEASURE_COLUMNS = MEASURE_TABLE.columns
 
 
-def text_schema(columns: tuple[str, ...]) -> str:
+def text_schema(columns: Sequence[str]) -> str:
     """A schema that declares every column as text, which keeps leading zeros in ids."""
     return ", ".join(f"{name} string" for name in columns)

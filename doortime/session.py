@@ -1,24 +1,48 @@
 """Starting a Spark session, and sharing one between independent steps of a job."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Collection, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from typing import Any
+from functools import partial
+from typing import Any, TypeVar
 
 from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+Item = TypeVar("Item")
+Result = TypeVar("Result")
 
-def get_session(app_name: str) -> SparkSession:
-    """The session of a command-line run. The master and resources come from ``spark-submit``."""
-    return (
-        SparkSession.builder.appName(app_name)
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .config("spark.ui.enabled", "false")
-        .getOrCreate()
-    )
+_START_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # Recording the Python call site of every column makes building a plan several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A full refresh generates more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
+# These give way to whatever the cluster or the caller has set.
+_TUNING = {
+    # The tables compress about fortyfold, so even a file of a few megabytes is worth splitting.
+    "spark.sql.files.openCostInBytes": "256k",
+    # With more groups than this Spark sorts the input of a sketch. Ours have a few hundred.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
+}
+
+
+def get_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A session set up for these jobs. The master and resources come from ``spark-submit``."""
+    builder = SparkSession.builder.appName(app_name)
+    spark = builder.config(map={**_START_SETTINGS, **(settings or {})}).getOrCreate()
+    chosen = spark.sparkContext.getConf()
+    for key, value in _TUNING.items():
+        if not chosen.contains(key):
+            spark.conf.set(key, value)
+    # Spark warns dozens of times about each window without partitions. The only such window here
+    # runs over one summary row per band of values; see doortime.operators.ranking.
+    loggers = spark._jvm.org.apache.logging.log4j.core.config.Configurator
+    loggers.setLevel("org.apache.spark.sql.execution.window.WindowExec", "ERROR")
+    return spark
 
 
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
@@ -31,6 +55,13 @@ def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     return [future.result() for future in futures]
 
 
+def for_each(
+    spark: SparkSession, items: Collection[Item], step: Callable[[Item], Result]
+) -> dict[Item, Result]:
+    """Run one step for all items at once, as :func:`run_together` does."""
+    return dict(zip(items, run_together(spark, *[partial(step, item) for item in items])))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows that are costly to read, such as parsed CSV, for the length of a block.

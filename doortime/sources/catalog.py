@@ -1,13 +1,16 @@
-"""Naming the warehouse tables in the session's catalog, so that SQL users can find them."""
+"""Naming written tables in the session's catalog, so that SQL users can find them."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
 from doortime.schema import TableSpec
+from doortime.sources.files import Location
 
 
 def create_namespace(spark: SparkSession, namespace: str, location: str | None = None) -> str:
     """Create the namespace unless it exists, and return the folder that holds its tables."""
-    place = f"LOCATION {_literal(location)}" if location else ""
+    place = f"LOCATION {_literal(Location(spark, location).uri)}" if location else ""
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {_identifier(namespace)} {place}")
     return location or spark.catalog.getDatabase(_identifier(namespace)).locationUri
 
@@ -28,8 +31,18 @@ def replace_table(spark: SparkSession, namespace: str, table: TableSpec, folder:
     spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet LOCATION {_literal(folder)}")
 
 
+def replace_view(spark: SparkSession, namespace: str, name: str, folders: Sequence[str]) -> None:
+    """Point a view at the Parquet files of some folders. Its readers switch over all at once."""
+    rows = " UNION ALL ".join(f"SELECT * FROM parquet.{_quoted(folder)}" for folder in folders)
+    spark.sql(f"CREATE OR REPLACE VIEW {_identifier(f'{namespace}.{name}')} AS {rows}")
+
+
 def _identifier(dotted_name: str) -> str:
-    return ".".join(f"`{part.replace('`', '``')}`" for part in dotted_name.split("."))
+    return ".".join(map(_quoted, dotted_name.split(".")))
+
+
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
 
 
 def _literal(text: str) -> str:

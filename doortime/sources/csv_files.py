@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from doortime.operators.checks import ValidationError
-from doortime.schema import SOURCE_HEADERS
+from doortime.schema import HEADER_NAMES, SOURCE_HEADERS
 
 # Quotes are doubled and backslashes are ordinary. Quoted fields may hold line breaks.
 READ_OPTIONS = {"header": True, "escape": '"', "multiLine": True}
@@ -59,17 +59,4 @@ def write_csv(rows: DataFrame, path: str, *, single_file: bool = False) -> int:
 
 def with_source_headers(rows: DataFrame) -> DataFrame:
     """Name the columns as the source file does."""
-    return rows.withColumnsRenamed({name: header for header, name in SOURCE_HEADERS.items()})
-
-
-def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
-    """One row per file: its URI as ``file_id``, its ``file_name`` and its text as ``content``."""
-    return (
-        spark.read.format("binaryFile")
-        .load(path)
-        .select(
-            F.col("path").alias("file_id"),
-            F.substring_index("path", "/", -1).alias("file_name"),
-            F.col("content").cast("string"),
-        )
-    )
+    return rows.withColumnsRenamed(HEADER_NAMES)

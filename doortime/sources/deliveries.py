@@ -1,61 +1,58 @@
-"""Source deliveries: whole CSV files, one per row, each read by its own header.
+"""Source deliveries: CSV files that are each read by their own header.
 
-The input has the columns ``file_id``, ``file_name`` and ``content``. It comes from a table or from
-:func:`doortime.sources.csv_files.read_whole_files`.
+Columns are found by name, in any order, and stay untrimmed text. Empty and missing fields are null
+and surplus ones are dropped. A file that does not name each column exactly once gives no rows.
 """
 
-from pyspark.sql import Column, DataFrame
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from doortime.functions.csv_text import first_record, split_fields, split_records, unquote
-from doortime.functions.text import null_if_empty
-from doortime.operators.frames import on_all_cores
+from doortime.functions.csv_text import first_record, split_fields, split_records
+from doortime.operators.frames import lookup, on_all_cores, with_computed
 from doortime.schema import SOURCE_COLUMNS, SOURCE_HEADERS
+from doortime.sources.files import list_files
+from doortime.sources.records import read_records, run_of_records, with_fields
 
-# Records travel in short runs: evenly spread, but still alike enough to compress well.
-_RECORDS_PER_RUN = 256
+# Records are parsed fastest if their header has all source columns among its first so many.
+_USUAL_WIDTH = 20
 
 
-def spread_records(records: DataFrame) -> DataFrame:
-    """Deal the records of all files out over the cluster, so a large file is parsed in parallel."""
-    return records.repartition("file_id", F.floor(F.col("record_no") / _RECORDS_PER_RUN))
+class Deliveries(NamedTuple):
+    """Each file's ``file_id``, ``file_name`` and ``header``, and the source rows of all files."""
 
+    headers: DataFrame
+    rows: DataFrame
 
-def delivered_rows(files: DataFrame) -> DataFrame:
-    """``file_id`` and the 16 source columns of every record, as untrimmed text.
 
-    Columns are found by header name, in any order. Empty and missing fields are null and surplus
-    ones are dropped. A file that does not name each column exactly once gives no rows.
-    """
-    header = F.col("header")
-    positions = F.transform(_expected_names(), lambda name: F.array_position(header, name) - 1)
-    usable = F.forall(_expected_names(), lambda name: _occurrences(name) == 1)
+def from_contents(files: DataFrame) -> Deliveries:
+    """Deliveries that a table holds, as ``file_id``, ``file_name`` and the text as ``content``."""
+    content = F.col("content")
+    header = _header_names(first_record(content))
     records = (
-        _with_header(on_all_cores(files, "file_id"))
-        .select(
-            "file_id",
-            positions.cast("array<int>").alias("positions"),
-            F.when(usable, F.col("content")).alias("content"),
-        )
-        .select(
-            "file_id",
-            "positions",
-            F.posexplode(split_records(F.col("content"))).alias("record_no", "record"),
-        )
+        _usable(on_all_cores(files, "file_id").withColumn("header", header))
+        .select("file_id", "positions", F.posexplode(split_records(content)))
+        .toDF("file_id", "positions", "record_no", "record_text")
         .where(F.col("record_no") > 0)
+        .repartition(*run_of_records())
     )
-    values = [
-        null_if_empty(unquote(F.get("fields", F.col("positions")[index]))).alias(name)
-        for index, name in enumerate(SOURCE_COLUMNS)
-    ]
-    return (
-        spread_records(records)
-        .withColumn("fields", split_fields(F.col("record")))
-        .select("file_id", *values)
+    return Deliveries(files.select("file_id", "file_name", header.alias("header")), _rows(records))
+
+
+def from_path(spark: SparkSession, path: str) -> Deliveries:
+    """The deliveries in a file, folder or glob. Even one huge file is read by all cores."""
+    records = read_records(spark, path)
+    is_header = F.col("record_no") == 1
+    headers = lookup(list_files(spark, path), records.where(is_header), ["file_id"]).select(
+        "file_id", "file_name", _header_names(F.col("record_text")).alias("header")
     )
+    layouts = _usable(headers).select("file_id", "positions")
+    placed = lookup(records.where(~is_header), layouts, ["file_id"], "inner")
+    return Deliveries(headers, _rows(placed))
 
 
-def header_drift(files: DataFrame) -> DataFrame:
+def header_drift(headers: DataFrame) -> DataFrame:
     """One row per file and header name that is ``missing``, ``repeated`` or ``unexpected``."""
     name = F.col("header_name")
     problem = (
@@ -64,21 +61,35 @@ def header_drift(files: DataFrame) -> DataFrame:
         .when(_occurrences(name) > 1, "repeated")
     )
     return (
-        _with_header(files)
-        .withColumn("header_name", F.explode(F.array_union(_expected_names(), "header")))
+        headers.withColumn("header_name", F.explode(F.array_union(_expected_names(), "header")))
         .select("file_id", "file_name", "header_name", problem.alias("problem"))
         .where(F.isnotnull("problem"))
     )
 
 
-def unusable_headers(files: DataFrame) -> DataFrame:
+def unusable_headers(headers: DataFrame) -> DataFrame:
     """The drift that keeps a file from being read. Further columns do no harm."""
-    return header_drift(files).where(F.col("problem") != "unexpected")
+    return header_drift(headers).where(F.col("problem") != "unexpected")
+
+
+def _header_names(record: Column) -> Column:
+    return F.coalesce(split_fields(record), F.array())
+
+
+def _usable(headers: DataFrame) -> DataFrame:
+    """The files whose header will do, with the ``positions`` of the source columns in it."""
+
+    def position(name: Column) -> Column:
+        return F.when(_occurrences(name) == 1, F.array_position("header", name) - 1).cast("int")
+
+    located = with_computed(headers, {"positions": F.transform(_expected_names(), position)})
+    return located.where(F.forall("positions", F.isnotnull))
 
 
-def _with_header(files: DataFrame) -> DataFrame:
-    names = F.transform(split_fields(first_record(F.col("content"))), unquote)
-    return files.withColumn("header", F.coalesce(names, F.array()))
+def _rows(records: DataFrame) -> DataFrame:
+    parsed = with_fields(records, _USUAL_WIDTH, wider=F.array_max("positions") >= _USUAL_WIDTH)
+    values = [f"get(fields, positions[{at}]) AS {name}" for at, name in enumerate(SOURCE_COLUMNS)]
+    return parsed.selectExpr("file_id", *values)
 
 
 def _expected_names() -> Column:

@@ -1,21 +1,25 @@
 """The few file-system calls that the jobs need beyond Spark's readers and writers."""
 
+import copy
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Location:
     """A file or folder on any file system that the session's Hadoop configuration can reach."""
 
     def __init__(self, spark: SparkSession, uri: str):
-        self.spark = spark
-        self.uri = uri
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(uri)
-        self._fs = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(uri)
+        self._fs = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        # The catalog would look for a relative path in another place than the readers do.
+        self._path = self._fs.makeQualified(path)
+        self.uri = self._path.toString()
 
     def __truediv__(self, name: str) -> "Location":
-        return Location(self.spark, join(self.uri, name))
+        child = copy.copy(self)
+        child.uri, child._path = join(self.uri, name), self._path.suffix(f"/{name}")
+        return child
 
     def exists(self) -> bool:
         return self._fs.exists(self._path)
@@ -44,3 +48,16 @@ class Location:
 def join(folder: str, *names: str) -> str:
     """The URI of an entry below a folder."""
     return "/".join([folder.rstrip("/"), *names])
+
+
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """The ``file_id`` (URI), ``file_name``, ``bytes`` and ``modified`` time of each file at a path.
+
+    No file is opened, and empty ones are not listed. A missing path is an error.
+    """
+    return (
+        spark.read.format("binaryFile")
+        .load(path, recursiveFileLookup=True)
+        .select("_metadata.file_path", "_metadata.file_name", "length", "modificationTime")
+        .toDF("file_id", "file_name", "bytes", "modified")
+    )

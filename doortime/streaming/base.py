@@ -6,7 +6,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from doortime.operators.frames import lookup, stack
+from doortime.operators.frames import split_by_keys, stack
+from doortime.schema import HEADER_NAMES, text_schema
 from doortime.sources.csv_files import READ_OPTIONS
 from doortime.sources.files import Location, join
 from doortime.sources.stored import StoredTable
@@ -14,29 +15,27 @@ from doortime.sources.stored import StoredTable
 # A stream's table is rewritten as one folder once this many batches have been added to it.
 COMPACT_AFTER = 64
 
+_POLL_SECONDS = 1
+
 
 def watch(
-    spark: SparkSession,
-    path: str,
-    schema: str,
-    *,
-    file_format: str = "parquet",
-    files_per_batch: int | None = None,
+    spark: SparkSession, path: str, schema: str, *, files_per_batch: int | None = None
+) -> DataFrame:
+    """The stream of the Parquet files that arrive in a folder, or of a single file."""
+    return _file_stream(spark, path, "parquet", schema, files_per_batch)
+
+
+def watch_csv(
+    spark: SparkSession, path: str, columns: Sequence[str], *, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The stream of the Parquet or CSV files that arrive in a folder, or of a single file.
+    """The stream of arriving source or landing CSV files, all columns text.
 
-    CSV columns are taken by position.
+    A file must have these columns in this order, under the source's header names. Any other header
+    stops the stream rather than fill the wrong columns.
     """
-    reader = spark.readStream.schema(schema).format(file_format)
-    if file_format == "csv":
-        reader.options(**READ_OPTIONS)
-    if files_per_batch:
-        reader.option("maxFilesPerTrigger", files_per_batch)
-    if Location(spark, path).is_file():
-        # A stream wants a folder or a glob, and the braces make a glob that matches this file only.
-        folder, separator, name = path.rpartition("/")
-        path = f"{folder}{separator}{{{name}}}"
-    return reader.load(path)
+    schema = text_schema([f"`{HEADER_NAMES[name]}`" for name in columns])
+    options = {**READ_OPTIONS, "enforceSchema": False}
+    return _file_stream(spark, path, "csv", schema, files_per_batch, **options).toDF(*columns)
 
 
 class StreamJob(ABC):
@@ -67,15 +66,20 @@ class StreamJob(ABC):
             for name, writer in self.writers(stream).items()
         ]
 
-    def catch_up(self, stream: DataFrame) -> DataFrame:
-        """Process all that has arrived, stop, and return the :meth:`result`."""
-        queries = self.start(stream)
+    def run(self, stream: DataFrame, interval: str | None = None) -> None:
+        """:meth:`start` the job and wait for its end. If one of its queries fails, all stop."""
+        queries = self.start(stream, interval)
         try:
-            for query in queries:
-                query.awaitTermination()
+            running = queries
+            while running:
+                running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
         finally:
             for query in queries:
                 query.stop()
+
+    def catch_up(self, stream: DataFrame) -> DataFrame:
+        """Process all that has arrived, stop, and return the :meth:`result`."""
+        self.run(stream)
         return self.result()
 
     def table(self, name: str) -> StoredTable:
@@ -114,12 +118,29 @@ class KeyedTable:
         if not batches:
             return settled
         recent = stack(batches)
-        touched = recent.select(*self._key)
-        contested = stack([lookup(settled, touched, self._key, "left_semi"), recent])
-        return stack([lookup(settled, touched, self._key, "left_anti"), self._winners(contested)])
+        touched, untouched = split_by_keys(settled, recent.select(*self._key))
+        return stack([untouched, self._winners(stack([touched, recent]))])
 
 
 def compact_if_due(table: StoredTable, contents: Callable[[], DataFrame]) -> None:
     """Rewrite a table from its ``contents`` when batches have left it in too many folders."""
     if len(table.folders()) > COMPACT_AFTER:
         table.replace(contents())
+
+
+def _file_stream(
+    spark: SparkSession,
+    path: str,
+    file_format: str,
+    schema: str,
+    files_per_batch: int | None,
+    **options: object,
+) -> DataFrame:
+    if files_per_batch:
+        options["maxFilesPerTrigger"] = files_per_batch
+    location = Location(spark, path)
+    if location.is_file():
+        # A stream wants a folder or a glob, and the braces make a glob that matches this file only.
+        folder, _, name = location.uri.rpartition("/")
+        path = f"{folder}/{{{name}}}"
+    return spark.readStream.load(path, file_format, schema, **options)

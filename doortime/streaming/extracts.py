@@ -3,7 +3,6 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from doortime.jobs.ingest import MEASURE_EXTRACT
@@ -53,10 +52,9 @@ class StandardizeStream(StreamJob):
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         usable = curated.tidy_measures(stream).dropna(subset=list(MEASURE_KEY))
-        dropped = curated.faulty_measures(stream).where(F.col("reason") != curated.BAD_SCORE)
         return {
             MEASURE_TABLE.name: usable.writeStream.foreachBatch(self.apply_batch),
-            REJECTED: _quarantine_writer(dropped, self.folder),
+            REJECTED: _quarantine_writer(curated.keyless_measures(stream), self.folder),
         }
 
     def apply_batch(self, rows: DataFrame, batch_id: int) -> None:

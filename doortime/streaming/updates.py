@@ -112,7 +112,8 @@ class BottleneckAlerts(StreamJob):
         self._baselines = _stored_once(self.table("baselines"), feed.baselines(hospitals, loaded))
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"alerts": feed.published_ed_times(stream).writeStream.foreachBatch(self.apply_batch)}
+        ed_times = feed.published_ed_times(stream)
+        return {"alerts": ed_times.writeStream.foreachBatch(self.apply_batch)}
 
     def apply_batch(self, ed_times: DataFrame, batch_id: int) -> None:
         alerts = feed.alerts(ed_times.distinct(), self._baselines)
@@ -126,7 +127,8 @@ class BottleneckAlerts(StreamJob):
 
 
 def _ed_time_readings(rows: DataFrame) -> DataFrame:
-    return rows.where(is_measure([ED_TIME])).select("facility_id", reading(ED_TIME).alias("reading"))
+    ed_times = rows.where(is_measure([ED_TIME]))
+    return ed_times.select("facility_id", reading(ED_TIME).alias("reading"))
 
 
 def _stored_once(table: StoredTable, rows: DataFrame) -> DataFrame:

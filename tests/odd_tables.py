@@ -64,7 +64,8 @@ def write_odd_tables(folder: Path, seed: int = 1) -> str:
         warehouse_hospitals=[_hospital_row(random, name) for name in ids[:60] + ids[-5:]],
         warehouse_measures={tuple(map(row.get, MEASURE_KEY)): row for row in loaded}.values(),
         hospital_updates=_updates(
-            random, [_hospital_row(random, random.choice(busy_ids), varied=False) for _ in range(200)]
+            random,
+            [_hospital_row(random, random.choice(busy_ids), varied=False) for _ in range(200)],
         ),
         measure_updates=_updates(
             random, [_measure_row(random, busy_ids, PERIODS[4:8] + NEW_PERIODS) for _ in range(900)]

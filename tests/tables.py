@@ -27,7 +27,8 @@ def arrow_table(schema: str, rows: Iterable[Mapping | Sequence]) -> pa.Table:
     """Rows, as dicts or tuples, under a schema that is given in DDL or by its table's name."""
     fields = [field.split() for field in SCHEMAS.get(schema, schema).split(",")]
     arrow_schema = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in fields])
-    named = [row if isinstance(row, Mapping) else dict(zip(arrow_schema.names, row)) for row in rows]
+    names = arrow_schema.names
+    named = [row if isinstance(row, Mapping) else dict(zip(names, row)) for row in rows]
     return pa.Table.from_pylist(named, arrow_schema)
 
 
