@@ -106,7 +106,7 @@ def _parser() -> argparse.ArgumentParser:
     command("dashboard", _dashboard, "star --export --namespace")
     command("conditions", _conditions, "source star --format --condition --namespace")
     command("merge", _merge, "warehouse --hospitals --measures --namespace")
-    command("append-periods", _append_periods, "star updates --partition-fact --namespace")
+    command("append-periods", _append_periods, "star updates --namespace")
     command("update-mart", _update_mart, "star --hospitals --measures --namespace")
     command(
         "stream", _stream, "stream arrivals folder --warehouse --csv --interval --files-per-batch"
@@ -210,7 +210,7 @@ def _merge(spark: SparkSession, args: Namespace) -> None:
 
 def _append_periods(spark: SparkSession, args: Namespace) -> None:
     """Append newly published reporting periods to the fact, leaving the loaded ones alone."""
-    star = StarSchema(spark, args.star, partition_fact=args.partition_fact)
+    star = StarSchema(spark, args.star)
     update.append_new_periods(star, _read_updates(spark, "measure_updates", args.updates))
     _declare_star(star, args)
 

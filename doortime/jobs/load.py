@@ -134,9 +134,13 @@ def load_rows(
 
 
 def read_typed_text(spark: SparkSession, path: str, table: TableSpec) -> DataFrame:
-    """A curated CSV as the load sees it: text columns filled by position, null tokens applied."""
-    rows = spark.read.schema(text_schema(table.columns)).options(**READ_OPTIONS).csv(path)
-    return warehouse.with_null_tokens(rows, table)
+    """A curated CSV as the load sees it: text columns filled by position, null tokens applied.
+
+    A record with too few or too many fields is also kept as it is, in ``malformed_record``.
+    """
+    schema = text_schema([*table.columns, warehouse.MALFORMED])
+    reader = spark.read.options(**READ_OPTIONS, columnNameOfCorruptRecord=warehouse.MALFORMED)
+    return warehouse.with_null_tokens(reader.csv(path, schema), table)
 
 
 def warehouse_table(spark: SparkSession, warehouse_dir: str, table: TableSpec) -> StoredTable:

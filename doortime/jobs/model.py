@@ -60,13 +60,9 @@ class StarSchema:
         self.spark = spark
         self._star_dir = star_dir
         self._partitions = {FACT: ["date_key"]} if partition_fact else {}
-        self._tables: dict[str, StoredTable] = {}
 
     def table(self, name: str) -> StoredTable:
-        if name not in self._tables:
-            path = join(self._star_dir, name)
-            self._tables[name] = StoredTable(self.spark, path, self._partitions.get(name, ()))
-        return self._tables[name]
+        return StoredTable(self.spark, join(self._star_dir, name), self._partitions.get(name, ()))
 
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()

@@ -15,6 +15,8 @@ from doortime.sources.records import with_fields
 # A load reads this value as null, whether quoted or not, just as it does an empty field.
 NULL_TOKEN = "NULL"
 
+MALFORMED = "malformed_record"
+
 _PARSERS: dict[str, Callable[[Column], Column]] = {
     "date": parse_iso_date,
     "double": parse_decimal,
@@ -38,7 +40,8 @@ def typed_rows(text_rows: DataFrame, table: TableSpec) -> DataFrame:
 def with_load_fault(text_rows: DataFrame, table: TableSpec) -> DataFrame:
     """Add ``reason``, such as ``too_long: footnote``, for the first rule that a row breaks."""
     reasons = [F.concat(_broken_rule(field), F.lit(f": {field.name}")) for field in table.fields]
-    return text_rows.withColumn("reason", F.coalesce(*reasons))
+    malformed = F.when(F.isnotnull(MALFORMED), MALFORMED)
+    return text_rows.withColumn("reason", F.coalesce(malformed, *reasons))
 
 
 def staged_rows(records: DataFrame, table: TableSpec) -> DataFrame:
@@ -106,8 +109,4 @@ def _broken_rules(table: TableSpec) -> Column:
     """An array of :func:`_broken_rule` by field number; null for a header, which is not loaded."""
     well_formed = is_record(F.col("record_text"), len(table.fields))
     by_field = F.array(F.lit(None), *map(_broken_rule, table.fields))
-    return (
-        F.when(_is_header(), None)
-        .when(well_formed, by_field)
-        .otherwise(F.lit(["malformed_record"]))
-    )
+    return F.when(_is_header(), None).when(well_formed, by_field).otherwise(F.lit([MALFORMED]))

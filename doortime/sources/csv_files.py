@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from doortime.operators.checks import ValidationError
 from doortime.schema import HEADER_NAMES, SOURCE_HEADERS
 
-# Quotes are doubled and backslashes are ordinary. Quoted fields may hold line breaks.
-READ_OPTIONS = {"header": True, "escape": '"', "multiLine": True}
+# Quotes are doubled and backslashes are ordinary. Without the second option NUL would be dropped.
+QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+READ_OPTIONS = {**QUOTING, "header": True, "multiLine": True}
 
 # A file with line breaks in its fields cannot be split, so its length bounds a reading task.
 RECORDS_PER_FILE = 500_000

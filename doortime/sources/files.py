@@ -2,6 +2,7 @@
 
 import copy
 import uuid
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,6 +38,14 @@ class Location:
         """Create an empty file. Having no content, it can never be seen half written."""
         self._fs.create(self._path, False).close()
 
+    def write_text(self, text: str) -> None:
+        with closing(self._fs.create(self._path, False)) as stream:
+            stream.write(text.encode())
+
+    def read_text(self) -> str:
+        with closing(self._fs.open(self._path)) as stream:
+            return stream.readAllBytes().decode()
+
     def make_temporary_child(self, prefix: str) -> "Location":
         """Create a folder with a new random name in this one, to be removed when the JVM exits."""
         child = self / f"{prefix}-{uuid.uuid4().hex}"

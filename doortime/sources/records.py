@@ -15,12 +15,16 @@ from doortime.functions.text import null_if_empty
 from doortime.operators.frames import lookup, on_all_cores, stack
 from doortime.operators.running import with_running_totals
 from doortime.schema import WAREHOUSE_TABLES, TableSpec, text_schema
+from doortime.sources.csv_files import QUOTING
 from doortime.sources.files import join
 from doortime.sources.workspace import materialize
 
 # A quote that is not closed within this many bytes is taken for a stray one and joins no lines.
 MAX_RECORD_BYTES = 16 * 1024 * 1024
 
+# A longer record might have more fields than Spark's parser accepts.
+_PLAIN_BYTES = 20_000
+
 # Records travel in short runs: evenly spread, but still alike enough to compress well.
 _RECORDS_PER_RUN = 256
 
@@ -62,16 +66,21 @@ def ready_to_parse(records: DataFrame) -> DataFrame:
 def with_fields(records: DataFrame, width: int, wider: Column | bool = False) -> DataFrame:
     """Add ``fields``: the first ``width`` values of each record, or all where it may be ``wider``.
 
-    An empty value is null. Spark's own parser is several times faster than a pattern, but it needs
-    a fixed width, drops a leading U+FEFF and takes U+FFFF for the end of the record.
+    An empty value is null. Spark's own parser is several times faster than a pattern, but it is
+    only given plain records: it can take a line feed or U+FFFF for the end of one, and then puts
+    the rest in front of the next. The leading field keeps it from dropping a U+FEFF.
     """
     text = F.col("record_text")
+    unusual = text.contains("\n") | text.contains("\uffff") | (F.octet_length(text) > _PLAIN_BYTES)
+    plain_text = F.when(~(unusual | wider), F.concat(F.lit("-,"), text))
     names = [f"field_{number}" for number in range(width + 1)]
-    parsed = F.from_csv(F.concat(F.lit("-,"), text), text_schema(names), {"escape": '"'})
-    by_parser = F.array(*[f"parsed.{name}" for name in names[1:]])
+    by_parser = F.when(F.isnotnull("parsed"), F.array(*[f"parsed.{name}" for name in names[1:]]))
     by_pattern = F.transform(split_fields(text), null_if_empty)
-    fields = F.when(text.contains("\uffff") | wider, by_pattern).otherwise(by_parser)
-    return records.withColumn("parsed", parsed).withColumn("fields", fields).drop("parsed")
+    return (
+        records.withColumn("parsed", F.from_csv(plain_text, text_schema(names), QUOTING))
+        .withColumn("fields", F.coalesce(by_parser, by_pattern))
+        .drop("parsed")
+    )
 
 
 def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -103,7 +112,8 @@ def _join_spans(lines: DataFrame, max_bytes: int) -> DataFrame:
     span = ["file_id", "span"]
     sizes = lines.groupBy(*span).agg(F.sum(F.octet_length("value") + 1).alias("bytes"))
     in_order = F.sort_array(F.collect_list(F.struct("block", "position", "value")))
-    text = F.concat(F.array_join(in_order["value"], "\n"), F.lit("\n"))
+    # Between two line ends, no part of a span is taken for the start or the end of a file.
+    text = F.concat_ws("\n", F.lit(""), in_order["value"], F.lit(""))
     return (
         lookup(lines, sizes, span)
         .groupBy(*span, F.when(F.col("bytes") > max_bytes, F.col("position")))

@@ -13,6 +13,7 @@ Readers of an older version are never disturbed, because nothing is deleted here
 writer at a time.
 """
 
+import json
 import re
 from collections.abc import Callable, Sequence
 
@@ -25,41 +26,33 @@ from doortime.sources.files import Location
 Audit = Callable[[DataFrame], object]
 
 _PUBLISHED = "_PUBLISHED"
+_SCHEMA = "_schema.json"
 _FULL, _ADDED = "full", "added"
 _FOLDER = re.compile(rf"(\d{{8}})-(?:{_FULL}|{_ADDED})")
 
 
 class StoredTable:
-    """The table kept below ``path``, optionally in one subfolder per value of some columns."""
+    """The table kept below ``path``. A full version may have a subfolder per value of a column."""
 
     def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
         self.spark = spark
         self._root = Location(spark, path)
         self._partition_by = list(partition_by)
-        self._schemas: dict[str, StructType] = {}
 
     def exists(self) -> bool:
-        return bool(self.folders())
+        return bool(self._current())
 
     def folders(self) -> list[str]:
         """The folders of the current version: the last full one, then those appended to it."""
-        current = []
-        for name in reversed(self._folder_names()):
-            folder = self._root / name
-            if (folder / _PUBLISHED).exists():
-                current.insert(0, folder.uri)
-                if name.endswith(_FULL):
-                    break
-        return current
+        return [folder.uri for folder in self._current()]
 
     def parts(self) -> list[DataFrame]:
         """The rows of each of the :meth:`folders`."""
-        folders = self.folders()
+        folders = self._current()
         if not folders:
             raise FileNotFoundError(f"No table has been published at {self._root.uri}")
-        if folders[0] not in self._schemas:
-            self._schemas[folders[0]] = self.spark.read.parquet(folders[0]).schema
-        return [self._read_folder(folder, self._schemas[folders[0]]) for folder in folders]
+        schema = StructType.fromJson(json.loads((folders[0] / _SCHEMA).read_text()))
+        return [self._read_folder(folder, schema) for folder in folders]
 
     def read(self) -> DataFrame:
         """The current version. The result stays the same when a later version is published."""
@@ -70,25 +63,37 @@ class StoredTable:
 
         ``audit`` is given the written rows first. If it raises, the old version stays current.
         """
-        return self._publish(rows, _FULL, audit)
+        return self._publish(rows, _FULL, self._partition_by, audit)
 
     def append(self, rows: DataFrame, audit: Audit | None = None) -> DataFrame:
         """Publish further rows, leaving the existing files alone, and return them as written."""
-        return self._publish(rows, _ADDED, audit)
+        return self._publish(rows, _ADDED, [], audit)
 
-    def _publish(self, rows: DataFrame, kind: str, audit: Audit | None) -> DataFrame:
+    def _publish(
+        self, rows: DataFrame, kind: str, partition_by: list[str], audit: Audit | None
+    ) -> DataFrame:
         numbers = [int(_FOLDER.fullmatch(name)[1]) for name in self._folder_names()]
         folder = self._root / f"{max(numbers, default=0) + 1:08d}-{kind}"
-        rows.write.parquet(folder.uri, mode="errorifexists", partitionBy=self._partition_by)
-        self._schemas[folder.uri] = rows.schema
-        written = self._read_folder(folder.uri, rows.schema)
+        rows.write.parquet(folder.uri, mode="errorifexists", partitionBy=partition_by)
+        (folder / _SCHEMA).write_text(rows.schema.json())
+        written = self._read_folder(folder, rows.schema)
         if audit:
             audit(written)
         (folder / _PUBLISHED).create_marker()
         return written
 
-    def _read_folder(self, folder: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(folder).select(schema.names)
+    def _current(self) -> list[Location]:
+        current = []
+        for name in reversed(self._folder_names()):
+            folder = self._root / name
+            if (folder / _PUBLISHED).exists():
+                current.insert(0, folder)
+                if name.endswith(_FULL):
+                    break
+        return current
+
+    def _read_folder(self, folder: Location, schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(folder.uri)
 
     def _folder_names(self) -> list[str]:
         return [name for name in self._root.child_names() if _FOLDER.fullmatch(name)]

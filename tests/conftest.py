@@ -1,9 +1,12 @@
 import os
+import uuid
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 
 from doortime.session import get_session
+from doortime.sources.files import Location
 from tests.odd_tables import write_odd_tables
 from tests.tables import write_data_dir
 
@@ -51,7 +54,7 @@ def empty_dir(tmp_path_factory) -> str:
 
 
 @pytest.fixture
-def settings(spark):
+def configure(spark):
     """A function that changes session settings until the end of the test."""
     earlier = {}
 
@@ -63,3 +66,28 @@ def settings(spark):
     yield change
     for key, value in earlier.items():
         spark.conf.set(key, value)
+
+
+@pytest.fixture
+def stop_before_publishing(monkeypatch):
+    """A context in which a job dies after writing the named table's files, before they count."""
+
+    @contextmanager
+    def stopping(table_name: str):
+        create_marker = Location.create_marker
+
+        def fail(location: Location) -> None:
+            if location.uri.split("/")[-3] == table_name:
+                raise InterruptedError("stopped by the test")
+            create_marker(location)
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+            patch.setattr(Location, "create_marker", fail)
+            yield
+
+    return stopping
+
+
+@pytest.fixture
+def namespace() -> str:
+    return f"test_{uuid.uuid4().hex}"
