@@ -13,17 +13,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from doortime.jobs import load, update
 from doortime.jobs.dashboard import refresh_dashboard
-from doortime.jobs.ingest import SOURCE_FORMATS, open_source, run_ingest
+from doortime.jobs.ingest import SOURCE_FORMATS, open_source, read_landing, run_ingest
 from doortime.jobs.model import StarSchema
 from doortime.jobs.refresh import full_refresh
 from doortime.jobs.standardize import run_standardize
 from doortime.measures import EMERGENCY, MODELLED_CONDITIONS
 from doortime.operators.checks import ValidationError
+from doortime.plans.curated import require_sound_landing
+from doortime.plans.landing import require_sound_source
 from doortime.plans.warehouse import load_errors
 from doortime.queries.catalogue import all_queries
-from doortime.schema import HOSPITAL_TABLE, MEASURE_TABLE, WAREHOUSE_TABLES
+from doortime.schema import HOSPITAL_TABLE, MEASURE_TABLE, SOURCE_COLUMNS, WAREHOUSE_TABLES
 from doortime.session import get_session
 from doortime.sources.catalog import create_namespace
+from doortime.sources.csv_files import read_csv
 from doortime.sources.tables import SCHEMAS
 from doortime.streaming.catalogue import STREAMS, run_stream
 
@@ -96,6 +99,8 @@ def _parser() -> argparse.ArgumentParser:
             subparser.add_argument(argument, **_ARGUMENTS[argument])
 
     command("refresh", _refresh, "source root --format --strict")
+    command("check-source", _check_source, "source")
+    command("check-landing", _check_landing, "landing")
     command("ingest", _ingest, "source landing --format --condition --strict --single-file")
     command("standardize", _standardize, "landing curated --strict --single-file")
     command("load", _load, "stage namespace --warehouse --stage-format --strict")
@@ -109,7 +114,9 @@ def _parser() -> argparse.ArgumentParser:
     command("append-periods", _append_periods, "star updates --namespace")
     command("update-mart", _update_mart, "star --hospitals --measures --namespace")
     command(
-        "stream", _stream, "stream arrivals folder --warehouse --csv --interval --files-per-batch"
+        "stream",
+        _stream,
+        "stream arrivals folder --warehouse --csv --interval --files-per-batch --output",
     )
     command("query", _query, "query data --output")
     commands.add_parser("list", help="Name and describe all queries.")
@@ -121,6 +128,16 @@ def _refresh(spark: SparkSession, args: Namespace) -> None:
     full_refresh(spark, args.source, args.root, source_format=args.format, strict=args.strict)
 
 
+def _check_source(spark: SparkSession, args: Namespace) -> None:
+    """Fail if a source CSV has no emergency rows, or some without an id. Nothing is written."""
+    require_sound_source(read_csv(spark, args.source, SOURCE_COLUMNS))
+
+
+def _check_landing(spark: SparkSession, args: Namespace) -> None:
+    """Fail if a landing extract is empty or has a missing or repeated key. Nothing is written."""
+    require_sound_landing(*read_landing(spark, args.landing))
+
+
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Split the source into a hospital extract and a measure extract."""
     run_ingest(
@@ -228,8 +245,8 @@ def _update_mart(spark: SparkSession, args: Namespace) -> None:
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
-    """Run a streaming job over the files that have arrived, or keep it running."""
-    run_stream(
+    """Run a streaming job over the files that have arrived and show its table, or keep it going."""
+    job = run_stream(
         spark,
         args.stream,
         args.arrivals,
@@ -239,6 +256,7 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
         interval=args.interval,
         files_per_batch=args.files_per_batch,
     )
+    _deliver(job.result(), args)
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:

@@ -74,6 +74,7 @@ def ingest(
     Rows without a facility or measure id are set aside, or fail the checks of a strict run.
     """
     read = source.count()
+    log.info("Read %d source row(s)", read)
     selected = landing.condition_rows(source, conditions)
     kept = selected if strict else landing.identified_rows(selected)
     require(*landing.extract_rules(kept))

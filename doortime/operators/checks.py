@@ -7,7 +7,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from doortime.operators.frames import fan_out, stack
+from doortime.operators.frames import fan_out, stack, unmatched
 from doortime.session import run_together
 
 NOT_EMPTY = "not_empty"
@@ -122,10 +122,7 @@ def orphan_summary(child: DataFrame, parent: DataFrame, key: Sequence[str]) -> D
     Child rows are counted per key first, so a hot key reaches the join as a single row. A key
     with a null in it refers to nothing and is no orphan.
     """
-    return (
-        child.dropna(subset=list(key))
-        .groupBy(*key)
-        .count()
-        .join(parent.select(*key).distinct(), list(key), "left_anti")
-        .agg(F.zeroifnull(F.sum("count")).alias("violations"), F.count("*").alias("missing_keys"))
+    uses = child.dropna(subset=list(key)).groupBy(*key).count()
+    return unmatched(uses, parent.select(*key).distinct()).agg(
+        F.zeroifnull(F.sum("count")).alias("violations"), F.count("*").alias("missing_keys")
     )

@@ -17,8 +17,8 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
 def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to the ``table`` row of the same key, where null is a key like any other.
 
-    This is also the way to join rows to an aggregate of themselves. A null-safe join does not
-    reuse the aggregate's partitioning, and only then can adaptive execution split a hot key over
+    This is also the way to join on a key that may be hot. A null-safe join shares no partitioning
+    with an aggregate or window next to it, and only then can adaptive execution split the key over
     several tasks. There is no hint: Spark broadcasts the table if it measures it to be small.
     """
     renamed = {name: f"_lookup_{name}" for name in key}
@@ -26,6 +26,15 @@ def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "le
     return rows.join(table.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def unmatched(summary: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of an aggregate that have none of the ``keys``, which must be distinct.
+
+    Spark would move an anti join below the aggregation, and shuffle every row of a hot key.
+    """
+    marked = lookup(summary, keys.withColumn("_matched", F.lit(True)), keys.columns)
+    return marked.where(F.isnull("_matched")).drop("_matched")
+
+
 def split_by_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows that have one of the ``keys``, and the rest."""
     key = keys.columns

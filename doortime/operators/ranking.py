@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from doortime.operators.dedup import first_rows
 from doortime.operators.frames import fan_out, lookup
 from doortime.operators.running import with_running_totals
+from doortime.sources.workspace import materialize
 
 # Each band spans about 0.1% of its value. All doubles together fall into under 1.5 million bands,
 # and minutes up to a day into 7,500. That bounds the only step that sees a group as a whole.
@@ -78,7 +79,9 @@ def with_ranks(rows: DataFrame, value: str, scopes: Mapping[str, Sequence[str]])
 
     A scope names the columns whose groups are ranked separately, and each scope must include the
     columns of all coarser ones. Null forms a group. Rows without a value get null for both figures.
-    All scopes share one ladder and one join.
+
+    All scopes share one ladder. It is stored, so that Spark knows its size before the join and
+    leaves the rows unshuffled unless nearly all their values differ.
     """
     by_detail = sorted(scopes, key=lambda scope: len(scopes[scope]))
     coarsest, finest = scopes[by_detail[0]], scopes[by_detail[-1]]
@@ -102,7 +105,8 @@ def with_ranks(rows: DataFrame, value: str, scopes: Mapping[str, Sequence[str]])
         for name, figure in (("rank", descending_rank()), ("size", F.col("n_total")))
     }
     steps = ladder.withColumns(figures).where(F.col("scope") == by_detail[-1])
-    return lookup(rows, steps.select(*finest, value, *figures), [*finest, value])
+    key = [*finest, value]
+    return lookup(rows, materialize(steps.select(*key, *figures), "ranks"), key)
 
 
 def top_ranked(

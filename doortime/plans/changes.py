@@ -75,7 +75,7 @@ def merge_updates(current: DataFrame, updates: DataFrame, table: TableSpec) -> D
 
 def new_period_facts(updates: DataFrame, loaded_periods: DataFrame) -> DataFrame:
     """Fact rows for the updates whose reporting period is not yet loaded, newest version each."""
-    arrivals = updates.join(loaded_periods, list(PERIOD), "left_anti")
+    arrivals = lookup(updates, loaded_periods, PERIOD, "left_anti")
     return measure_fact(keep_latest(arrivals, MEASURE_KEY, VERSION))
 
 
@@ -195,7 +195,7 @@ def ed_time_by_month(hospitals: DataFrame, loaded: DataFrame, updates: DataFrame
         .where(is_measure([ED_TIME]))
         .groupBy("facility_id", month.alias("since"))
         .agg(F.max(reading(ED_TIME)).alias("reading"))
-        .join(hospitals, "facility_id", "left_semi")
+        .join(hospitals.select("facility_id"), "facility_id")
     )
     timeline = Window.partitionBy("facility_id").orderBy("since")
     spans = (

@@ -15,7 +15,7 @@ from doortime.functions.text import (
     trimmed_columns,
 )
 from doortime.measures import TIME_MEASURES
-from doortime.operators.checks import KeyRules, check_report
+from doortime.operators.checks import KeyRules, check_report, require
 from doortime.operators.dedup import keep_first
 from doortime.operators.frames import with_computed
 from doortime.plans.landing import missing_id_reason
@@ -59,7 +59,7 @@ def distinct_measures(landing: DataFrame, key: Sequence[str] = MEASURE_KEY) -> D
     return keep_first(tidy_measures(landing).dropna(subset=list(key)), key)
 
 
-def typed_measures(rows: DataFrame) -> DataFrame:
+def typed_measures(rows: DataFrame, *extra: str) -> DataFrame:
     """Tidy measure rows in the curated layout, with the score read as minutes where it is some."""
     score = F.col("score")
     return rows.select(
@@ -72,6 +72,7 @@ def typed_measures(rows: DataFrame) -> DataFrame:
         is_available(score).alias("score_available"),
         "sample_size",
         "footnote",
+        *extra,
     )
 
 
@@ -111,6 +112,11 @@ def landing_report(hospitals: DataFrame, measures: DataFrame) -> DataFrame:
     return report.drop("rows_checked").withColumn("passed", F.col("violations") == 0)
 
 
+def require_sound_landing(hospitals: DataFrame, measures: DataFrame) -> None:
+    """The gate for :func:`landing_report`: raise at its first failure, with columns and count."""
+    require(*landing_rules(hospitals, measures))
+
+
 def _key_fault() -> Column:
     bad_dates = [F.when(F.isnull(name), f"bad_{name}") for name in PERIOD]
     return F.coalesce(missing_id_reason(), *bad_dates)

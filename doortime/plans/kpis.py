@@ -17,7 +17,6 @@ from doortime.operators.ranking import (
     top_ranked,
     value_count,
     value_ladder,
-    with_ranks,
 )
 from doortime.sources.workspace import materialize
 
@@ -101,23 +100,27 @@ def slowest_in_states(mart: DataFrame, count: int = TOP_COUNT) -> DataFrame:
     )
 
 
-def in_slowest_tenth(scope: str) -> Column:
-    """Whether a row ranked within ``scope`` is in its slowest tenth. Ties fall together."""
-    return F.col(f"{scope}_rank") * 10 <= F.col(f"{scope}_size")
+def in_slowest_tenth(rank: Column, ranked: Column) -> Column:
+    """Whether a rank is in the slowest tenth of so many ranked rows. Ties fall together."""
+    return rank * 10 <= ranked
 
 
 def bottleneck_concentration(mart: DataFrame) -> DataFrame:
     """Per state: how many of its hospitals are in the nation's slowest tenth, and its share."""
-    timed = mart.select("state", "ed_minutes").where(F.isnotnull("ed_minutes"))
+    count, is_slow = F.col("count"), F.col("is_slow")
+    cells = mart.where(F.isnotnull("ed_minutes")).groupBy("state", "ed_minutes").count()
+    nation = value_ladder(cells, "ed_minutes", weight=count).withColumn(
+        "is_slow", in_slowest_tenth(descending_rank(), F.col("n_total"))
+    )
     states = (
-        with_ranks(timed, "ed_minutes", {"national": []})
+        lookup(cells, nation, ["ed_minutes"])
         .groupBy("state")
         .agg(
-            F.count("*").alias("facilities"),
-            F.count_if(in_slowest_tenth("national")).alias("slow_facilities"),
+            F.sum(count).alias("facilities"),
+            F.sum(F.when(is_slow, count).otherwise(0)).alias("slow_facilities"),
         )
     )
-    slow = F.col("slow_facilities")
+    states, slow = materialize(states, "states"), F.col("slow_facilities")
     return states.withColumns(
         {
             "slow_rate": slow / F.col("facilities"),

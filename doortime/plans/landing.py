@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from doortime.functions.text import null_if_empty
 from doortime.measures import EMERGENCY
-from doortime.operators.checks import KeyRules, check_report, with_first_failure
+from doortime.operators.checks import KeyRules, check_report, require, with_first_failure
 from doortime.operators.dedup import keep_first
 from doortime.schema import (
     HOSPITAL_COLUMNS,
@@ -65,3 +65,8 @@ def extract_rules(rows: DataFrame) -> list[KeyRules]:
 def ingest_report(source: DataFrame) -> DataFrame:
     """The ingest checks on the source as delivered; ``stops_job`` marks where a strict run ends."""
     return with_first_failure(check_report(*extract_rules(condition_rows(source))), "stops_job")
+
+
+def require_sound_source(source: DataFrame) -> None:
+    """The gate for :func:`ingest_report`: raise at its first failure, with the column and count."""
+    require(*extract_rules(condition_rows(source)))

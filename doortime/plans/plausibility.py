@@ -14,7 +14,7 @@ from doortime.measures import (
     VOLUME,
     VOLUME_LABELS,
 )
-from doortime.operators.frames import fan_out, lookup, stack
+from doortime.operators.frames import fan_out, lookup, stack, unmatched
 from doortime.plans.trends import observations
 from doortime.schema import MEASURE_IDS
 
@@ -90,16 +90,13 @@ def freak_scores(fact: DataFrame, factor: float = FREAK_FACTOR) -> DataFrame:
 
 def orphan_facilities(hospitals: DataFrame, fact: DataFrame) -> DataFrame:
     """The facilities that report measures but are not in the hospital table, and so in no mart."""
-    return (
-        fact.groupBy("facility_id")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count_if("score_available").alias("available_rows"),
-            F.min("end_date").alias("first_end_date"),
-            F.max("end_date").alias("last_end_date"),
-        )
-        .join(hospitals, "facility_id", "left_anti")
+    reporting = fact.groupBy("facility_id").agg(
+        F.count("*").alias("row_count"),
+        F.count_if("score_available").alias("available_rows"),
+        F.min("end_date").alias("first_end_date"),
+        F.max("end_date").alias("last_end_date"),
     )
+    return unmatched(reporting, hospitals.select("facility_id"))
 
 
 def _apply_rules(table_name: str, rows: DataFrame, rules: Mapping[str, Column]) -> DataFrame:

@@ -82,13 +82,13 @@ def orphan_fact_rows(
 
 
 def relationship_report(
-    tables: Mapping[str, DataFrame], dimensions: Mapping[str, DataFrame]
+    facts: Mapping[str, DataFrame], parents: Mapping[str, DataFrame]
 ) -> DataFrame:
-    """Per named measure table and dimension key: the rows and keys that the dimension lacks."""
+    """Per named fact and key column: the rows and keys that the key's parent table lacks."""
     return stack(
-        orphan_summary(measure_fact(rows), dimension, [key]).select(
+        orphan_summary(rows, parent, [key]).select(
             F.lit(name).alias("table_name"), F.lit(key).alias("column_name"), "*"
         )
-        for name, rows in tables.items()
-        for key, dimension in dimensions.items()
+        for name, rows in facts.items()
+        for key, parent in parents.items()
     )

@@ -82,9 +82,9 @@ def persistent_bottlenecks(fact: DataFrame, streak: int = PERSISTENT_STREAK) ->
 
     A period without a score does not end a streak; only a report outside the slowest tenth does.
     """
-    reports = with_ranks(observations(fact, [ED_TIME]), "score_minutes", {"period": PERIOD}).select(
-        "facility_id", *PERIOD, (~in_slowest_tenth("period")).cast("bigint").alias("breaks")
-    )
+    ranked = with_ranks(observations(fact, [ED_TIME]), "score_minutes", {"period": PERIOD})
+    is_slow = in_slowest_tenth(F.col("period_rank"), F.col("period_size"))
+    reports = ranked.select("facility_id", *PERIOD, (~is_slow).cast("bigint").alias("breaks"))
     # The reports of one streak are those with the same number of breaks before them.
     runs = (
         with_running_totals(

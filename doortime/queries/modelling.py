@@ -55,13 +55,10 @@ def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loaded and the incoming measure rows whose facility, measure or period is unknown."""
     hospitals, measures = loaded_tables(spark, data_dir)
     updates = read_table(spark, data_dir, "measure_updates")
+    fact = star.measure_fact(measures)
     return star.relationship_report(
-        {"warehouse_measures": measures, "measure_updates": updates},
-        {
-            "facility_id": star.hospital_dimension(hospitals),
-            "measure_id": star.measure_dimension(measures),
-            "date_key": star.date_dimension(measures),
-        },
+        {"warehouse_measures": fact, "measure_updates": star.measure_fact(updates)},
+        {"facility_id": hospitals, "measure_id": fact, "date_key": fact},
     )
 
 

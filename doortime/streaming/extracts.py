@@ -3,10 +3,11 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from doortime.jobs.ingest import MEASURE_EXTRACT
-from doortime.operators.dedup import keep_first
+from doortime.operators.dedup import keep_best
 from doortime.plans import curated, landing
 from doortime.schema import LANDING_MEASURE_COLUMNS, MEASURE_KEY, MEASURE_TABLE, text_schema
 from doortime.sources.csv_files import READ_OPTIONS, WRITE_OPTIONS, with_source_headers
@@ -15,6 +16,9 @@ from doortime.streaming.base import KeyedTable, StreamJob
 
 REJECTED = "rejected_rows"
 
+# The columns that decide between a key's rows. The condition is stored only for this purpose.
+_PRECEDENCE = ("condition_name", "measure_name", "score_raw", "sample_size", "footnote")
+
 
 class IngestStream(StreamJob):
     """Appends the emergency rows of arriving source files to the landing measure extract.
@@ -47,7 +51,8 @@ class StandardizeStream(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        winners = partial(keep_first, key=MEASURE_KEY)
+        order = [F.asc_nulls_last(name) for name in _PRECEDENCE]
+        winners = partial(keep_best, key=MEASURE_KEY, order=order)
         self._measures = KeyedTable(self.table(MEASURE_TABLE.name), MEASURE_KEY, winners)
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
@@ -58,10 +63,10 @@ class StandardizeStream(StreamJob):
         }
 
     def apply_batch(self, rows: DataFrame, batch_id: int) -> None:
-        self._measures.upsert(rows)
+        self._measures.upsert(curated.typed_measures(rows, "condition_name"))
 
     def result(self) -> DataFrame:
-        return curated.typed_measures(self._measures.read())
+        return self._measures.read().drop("condition_name")
 
 
 def _quarantine_writer(rejected: DataFrame, folder: str) -> DataStreamWriter:

@@ -14,6 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from doortime.functions.scores import is_measure
 from doortime.measures import ED_TIME
 from doortime.operators.dedup import keep_latest
+from doortime.operators.frames import unmatched
 from doortime.plans import feed
 from doortime.plans.changes import as_first_version, reading
 from doortime.plans.kpis import state_comparison
@@ -94,7 +95,7 @@ class FeedMonitor(StreamJob):
         covered = day.between(*arrivals.agg(F.min(day), F.max(day)).first())
         fresh = arrivals.distinct()
         if self._ledger.exists():
-            fresh = fresh.join(self._ledger.read().where(covered), "update_id", "left_anti")
+            fresh = unmatched(fresh, self._ledger.read().where(covered).select("update_id"))
         self._ledger.append(fresh.sortWithinPartitions(day))
         self._counts.upsert(feed.daily_counts(self._ledger.read().where(covered)))
         compact_if_due(self._ledger, lambda: self._ledger.read().orderBy(day))
@@ -118,7 +119,7 @@ class BottleneckAlerts(StreamJob):
     def apply_batch(self, ed_times: DataFrame, batch_id: int) -> None:
         alerts = feed.alerts(ed_times.distinct(), self._baselines)
         if self._alerts.exists():
-            alerts = alerts.join(self._alerts.read(), "update_id", "left_anti")
+            alerts = unmatched(alerts, self._alerts.read().select("update_id"))
         self._alerts.append(alerts)
         compact_if_due(self._alerts, self._alerts.read)
 

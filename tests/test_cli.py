@@ -46,6 +46,16 @@ def test_from_the_source_to_an_updated_mart(spark, tmp_path, namespace):
     assert values(spark.read.parquet(str(result))) == [(3, 200.0, 200.0)]
 
 
+def test_the_gates_name_table_columns_and_count(spark, tmp_path, caplog):
+    source, landing = tmp_path / "source.csv", tmp_path / "landing"
+    source.write_text(source_csv([source_row("01"), source_row("01", measure_id=None)] * 2))
+    assert run("check-source", source) == 1
+    assert "measure has 2 row(s) with a null measure_id" in caplog.text
+    assert run("ingest", source, landing) == 0
+    assert run("check-landing", landing) == 1
+    assert "landing_measures has 1 repeated value(s) of the key (facility_id, " in caplog.text
+
+
 @pytest.mark.parametrize("command", ["refresh", "ingest", "standardize", "load-rows", "model"])
 def test_a_missing_input_gives_a_message_and_a_status(spark, tmp_path, caplog, command):
     assert run(command, tmp_path / "absent", tmp_path / "output") == 1

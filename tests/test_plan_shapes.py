@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doortime.operators.ranking import with_ranks
-from doortime.plans.star import measure_fact
-from doortime.queries import dashboard, history, ingestion, steps, updating
+from doortime.plans.changes import new_period_facts
+from doortime.plans.star import date_dimension, measure_fact
+from doortime.queries import dashboard, history, ingestion, modelling, steps, updating
 from doortime.queries.inputs import loaded_measures
+from doortime.sources.tables import read_table
 
 
 @pytest.fixture
@@ -49,6 +51,25 @@ def test_deduplication_thins_out_a_hot_key_before_its_one_shuffle(spark, sample_
     assert re.search("WindowGroupLimit.*Partial", before_shuffle)
 
 
+def test_new_periods_are_not_deduplicated_in_one_task_each(spark, sample_dir, plan):
+    updates = read_table(spark, sample_dir, "measure_updates")
+    text = plan(new_period_facts(updates, date_dimension(loaded_measures(spark, sample_dir))))
+    assert "Exchange hashpartitioning(facility_id" in text
+
+
+@pytest.mark.parametrize(
+    "query",
+    [modelling.check_relationships, modelling.orphan_facilities, updating.kpi_as_of_month_end],
+)
+def test_measure_rows_are_aggregated_before_they_meet_the_hospitals(spark, sample_dir, plan, query):
+    lines = plan(query(spark, sample_dir)).splitlines()
+    scans = [at for at, line in enumerate(lines) if re.search(r"measure\w*\.parquet", line)]
+    assert scans
+    for scan in scans:
+        steps_above = re.findall("Exchange|Aggregate", "".join(lines[:scan]))
+        assert steps_above[-1] == "Aggregate"
+
+
 def test_the_pivot_sorts_only_the_volume_labels(spark, sample_dir, plan):
     sorted_steps = re.findall("SortAggregate.*", plan(steps.pivot_measures(spark, sample_dir)))
     assert sorted_steps and not any("minutes" in step for step in sorted_steps)
