@@ -70,11 +70,11 @@ def load_files(
     spark = records.sparkSession
     warehouse_dir = catalog.create_namespace(spark, namespace, location)
 
-    def judge(table: TableSpec) -> DataFrame:
+    def inspect(table: TableSpec) -> DataFrame:
         report = file_report(spark, warehouse_dir, table)
         return report.replace(warehouse.file_outcomes(records, table))
 
-    outcomes = for_each(spark, tables, judge)
+    outcomes = for_each(spark, tables, inspect)
     if strict:
         bad_files = stack(outcomes.values()).where("aborted")
         refuse(bad_files.withColumnRenamed("target_table", "reason"), "staged files")

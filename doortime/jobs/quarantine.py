@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from doortime.operators.checks import ValidationError
+from doortime.operators.frames import count_written
 from doortime.sources.files import join
 from doortime.sources.stored import StoredTable
 
@@ -14,7 +15,7 @@ def quarantine(spark: SparkSession, layer_dir: str, table_name: str) -> StoredTa
 
 def set_aside(rejected: DataFrame, layer_dir: str, table_name: str) -> int:
     """Replace a table's quarantine with this run's rejected rows, and count them."""
-    return quarantine(rejected.sparkSession, layer_dir, table_name).replace(rejected).count()
+    return count_written(rejected, quarantine(rejected.sparkSession, layer_dir, table_name).replace)
 
 
 def refuse(rejected: DataFrame, subject: str) -> None:

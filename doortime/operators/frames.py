@@ -1,11 +1,11 @@
 """Small helpers for combining DataFrames."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 from itertools import chain
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -70,6 +70,16 @@ def on_all_cores(scan: DataFrame, *key: Column | str) -> DataFrame:
     return scan.repartition(cores, *key) if scan.rdd.getNumPartitions() < cores else scan
 
 
+def count_written(rows: DataFrame, write: Callable[[DataFrame], object]) -> int:
+    """Write rows and return their number, without a second pass.
+
+    They are counted in the writing stage, the only one whose repeated tasks never count twice.
+    """
+    seen = Observation()
+    write(rows.observe(seen, F.count(F.lit(1)).alias("rows")))
+    return seen.get["rows"]
+
+
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence[object]], schema: str) -> DataFrame:
     """A handful of constant rows. Unlike ``createDataFrame`` this starts no Python workers."""
     values = F.array(*[F.struct(*map(F.lit, row)) for row in rows])

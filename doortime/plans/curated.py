@@ -123,7 +123,7 @@ def _key_fault() -> Column:
 
 
 def _offending_rows(landing: DataFrame, reason: Column) -> DataFrame:
-    """Judge the rows in their tidy form, but return them as they were sent."""
+    """Check the rows in their tidy form, but return them as they were sent."""
     as_sent = [F.col(name).alias(f"sent_{name}") for name in LANDING_MEASURE_COLUMNS]
     return (
         tidy_measures(landing, *as_sent)

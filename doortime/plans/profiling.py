@@ -38,7 +38,7 @@ _REPEATING_TOGETHER = (
 # 2^14 HyperLogLog registers give a standard error of 0.8%.
 SKETCH_PRECISION = 14
 
-# A frequent-items sketch of this size misjudges a count by less than 0.1% of all rows.
+# A frequent-items sketch of this size miscounts an item by less than 0.1% of all rows.
 TRACKED_FACILITIES = 4096
 HEAVY_SHARE = 0.015
 

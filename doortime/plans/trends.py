@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from doortime.functions.scores import is_measure
@@ -20,6 +20,9 @@ PERSISTENT_STREAK = 3
 QUANTILE_ACCURACY = 1000
 QUANTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
 
+# 29 February, as the number MMdd.
+_LEAP_DAY = 229
+
 
 def observations(fact: DataFrame, measures: Sequence[Measure] = TIME_MEASURES) -> DataFrame:
     """The key and ``score_minutes`` of the rows in which these time measures have a value."""
@@ -43,22 +46,26 @@ def rank_history(hospitals: DataFrame, fact: DataFrame) -> DataFrame:
 
 
 def year_over_year_change(fact: DataFrame) -> DataFrame:
-    """Each time score against that of the period exactly one calendar year earlier, if any."""
-    scores = observations(fact)
-    now, prior = F.col("now.score_minutes"), F.col("prior.score_minutes")
-    a_year_earlier = [
-        *[F.col(f"now.{name}") == F.col(f"prior.{name}") for name in MEASURE_IDS],
-        *[F.add_months(f"now.{name}", -12) == F.col(f"prior.{name}") for name in PERIOD],
-    ]
+    """Each time score against that of the period exactly one calendar year earlier, if any.
+
+    Periods that differ only by whole years share a window, which thus holds about a row per year.
+    A period with a 29 February looks back to the 28th, and no period looks back to it.
+    """
+    days = [F.month(name) * 100 + F.dayofmonth(name) for name in PERIOD]
+    anniversaries = Window.partitionBy(
+        *MEASURE_IDS,
+        *[F.when(day == _LEAP_DAY, _LEAP_DAY - 1).otherwise(day) for day in days],
+        F.year("end_date") - F.year("start_date"),
+    )
+    last_year = anniversaries.orderBy(F.year("end_date")).rangeBetween(-1, -1)
+    now, prior = F.col("score_minutes"), F.col("prior_minutes")
+    comparable = F.when(~F.lit(_LEAP_DAY).isin(days), now)
     return (
-        scores.alias("now")
-        .join(scores.alias("prior"), a_year_earlier)
-        .select(
-            "now.*",
-            prior.alias("prior_minutes"),
-            (now - prior).alias("change_minutes"),
-            F.try_divide(100 * (now - prior), prior).alias("change_pct"),
-        )
+        observations(fact)
+        .withColumn("prior_minutes", F.max(comparable).over(last_year))
+        .where(prior.isNotNull())
+        .withColumn("change_minutes", now - prior)
+        .withColumn("change_pct", F.try_divide(100 * (now - prior), prior))
     )
 
 

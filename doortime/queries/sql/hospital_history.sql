@@ -1,5 +1,6 @@
 WITH entries AS (
-    SELECT *, [facility_name, address, city, state, zip_code, county, telephone_number] AS attributes
+    SELECT *,
+           [facility_name, address, city, state, zip_code, county, telephone_number] AS attributes
     FROM (FROM warehouse_hospitals UNION ALL BY NAME FROM hospital_updates)
     QUALIFY row_number() OVER (PARTITION BY facility_id, published_at ORDER BY update_id DESC) = 1
 ), versions AS (

@@ -2,7 +2,8 @@ WITH earlier AS (FROM {{hospital_mart}}),
 merged_hospitals AS (FROM {{merge_hospital_updates}}),
 merged_measures AS (FROM {{stream_merge_measure_updates}}),
 rebuilt AS (
-    WITH warehouse_hospitals AS (FROM merged_hospitals), warehouse_measures AS (FROM merged_measures)
+    WITH warehouse_hospitals AS (FROM merged_hospitals),
+         warehouse_measures AS (FROM merged_measures)
     FROM {{hospital_mart}}
 )
 SELECT facility_id, r.name, r.state, r.ed_minutes, r.national_rank, r.state_rank,

@@ -3,7 +3,8 @@ SELECT state, measure_id, count(*) AS facilities,
        count(*) FILTER (NOT score_available) AS unavailable,
        count(*) FILTER (score_available IS NULL) AS never_reported,
        count(*) FILTER (score_available
-                        AND (SELECT max(end_date) FROM warehouse_measures) - end_date > 365) AS stale,
+                        AND (SELECT max(end_date) FROM warehouse_measures) - end_date > 365)
+           AS stale,
        available / facilities AS available_share
 FROM (
     SELECT facility_id, state,

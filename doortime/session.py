@@ -23,10 +23,12 @@ _START_SETTINGS = {
 
 # These give way to whatever the cluster or the caller has set.
 _TUNING = {
-    # The tables compress about fortyfold, so even a file of a few megabytes is worth splitting.
+    # The tables compress so well that even a file of a few megabytes is worth splitting.
     "spark.sql.files.openCostInBytes": "256k",
     # With more groups than this Spark sorts the input of a sketch. Ours have a few hundred.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
+    # A join need not sort the large table once the other side's partitions are measured this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }
 
 

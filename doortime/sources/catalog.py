@@ -26,6 +26,8 @@ def replace_table(spark: SparkSession, namespace: str, table: TableSpec, folder:
     The table is external, so dropping the earlier declaration leaves the earlier files alone.
     """
     name = table_name(namespace, table)
+    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType == "MANAGED":
+        raise ValueError(f"{name} is a managed table, and replacing it would delete its files")
     columns = ", ".join(field.definition for field in table.fields)
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet LOCATION {_literal(folder)}")

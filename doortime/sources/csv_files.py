@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from doortime.operators.checks import ValidationError
+from doortime.operators.frames import count_written
 from doortime.schema import HEADER_NAMES, SOURCE_HEADERS
 
 # Quotes are doubled and backslashes are ordinary. Without the second option NUL would be dropped.
@@ -46,16 +46,10 @@ def write_csv(rows: DataFrame, path: str, *, single_file: bool = False) -> int:
 
     ``single_file`` is for extracts small enough to be passed around by hand: one task writes it.
     """
-    written = Observation()
-    writer = (
-        (rows.repartition(1) if single_file else rows)
-        .observe(written, F.count(F.lit(1)).alias("rows"))
-        .write.options(**WRITE_OPTIONS)
-    )
+    options = WRITE_OPTIONS
     if single_file:
-        writer.option("maxRecordsPerFile", 0)
-    writer.csv(path, mode="overwrite")
-    return written.get["rows"]
+        rows, options = rows.repartition(1), {**options, "maxRecordsPerFile": 0}
+    return count_written(rows, lambda seen: seen.write.save(path, "csv", "overwrite", **options))
 
 
 def with_source_headers(rows: DataFrame) -> DataFrame:

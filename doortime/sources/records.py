@@ -5,8 +5,6 @@ files are read as plain lines, block by block. A line starts inside a quoted fie
 of quotes come before it in its file, and that is a running total.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +13,7 @@ from doortime.functions.text import null_if_empty
 from doortime.operators.frames import lookup, on_all_cores, stack
 from doortime.operators.running import with_running_totals
 from doortime.schema import WAREHOUSE_TABLES, TableSpec, text_schema
+from doortime.session import for_each
 from doortime.sources.csv_files import QUOTING
 from doortime.sources.files import join
 from doortime.sources.workspace import materialize
@@ -41,16 +40,14 @@ def read_records(spark: SparkSession, path: str, max_bytes: int = MAX_RECORD_BYT
     return stack([one_line, _join_spans(lines.where(F.isnotnull("span")), max_bytes)])
 
 
-def read_stage(
-    spark: SparkSession, stage_dir: str, tables: Sequence[TableSpec] = WAREHOUSE_TABLES
-) -> DataFrame:
-    """The records in each table's subfolder of a curated layer, with their ``target_table``."""
-    return stack(
-        read_records(spark, join(stage_dir, table.name)).select(
-            "*", F.lit(table.target).alias("target_table")
-        )
-        for table in tables
-    )
+def read_stage(spark: SparkSession, stage_dir: str) -> DataFrame:
+    """The records of each warehouse table's subfolder or ``.csv`` file, with ``target_table``."""
+
+    def staged(table: TableSpec) -> DataFrame:
+        folder_or_file = join(stage_dir, f"{{{table.name},{table.name}.csv}}")
+        return read_records(spark, folder_or_file).withColumn("target_table", F.lit(table.target))
+
+    return stack(for_each(spark, WAREHOUSE_TABLES, staged).values())
 
 
 def run_of_records() -> list[Column]:

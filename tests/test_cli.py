@@ -31,6 +31,7 @@ def test_from_the_source_to_an_updated_mart(spark, tmp_path, namespace):
     assert run("model", warehouse, star) == 0
     assert run("test", star) == 0
     assert run("conditions", source, star) == 0
+    assert run("dashboard", star, "--export", tmp_path / "export") == 0
 
     assert run("append-periods", star, measures) == 0
     assert run("test", star) == 1
@@ -46,6 +47,22 @@ def test_from_the_source_to_an_updated_mart(spark, tmp_path, namespace):
     assert values(spark.read.parquet(str(result))) == [(3, 200.0, 200.0)]
 
 
+def test_load_errors_are_listed_for_single_staged_files(spark, tmp_path):
+    (tmp_path / "hospital_standardized.csv").write_text("header\n01,Alder,,,QAA,,,\n")
+    (tmp_path / "ed_throughput_standardized.csv").write_text("header\n01,OP_18b\n")
+    assert run("load-errors", tmp_path, "--output", tmp_path / "errors") == 0
+    errors = spark.read.parquet(str(tmp_path / "errors"))
+    assert values(errors, "field_no", "rule_name") == [(0, "malformed_record"), (5, "too_long")]
+
+
+def test_a_stream_shows_its_table(spark, tmp_path, capsys):
+    arrivals = tmp_path / "updates.parquet"
+    late = update(1, "2026-01-01", measure("01", 90), received="2026-01-03")
+    pq.write_table(arrow_table("measure_updates", [late]), arrivals)
+    assert run("stream", "monitor", arrivals, tmp_path / "job") == 0
+    assert "172800.0" in capsys.readouterr().out
+
+
 def test_the_gates_name_table_columns_and_count(spark, tmp_path, caplog):
     source, landing = tmp_path / "source.csv", tmp_path / "landing"
     source.write_text(source_csv([source_row("01"), source_row("01", measure_id=None)] * 2))

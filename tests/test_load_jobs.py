@@ -72,6 +72,14 @@ def test_a_stopped_or_refused_load_keeps_the_earlier_rows_and_a_rerun_doubles_no
     assert loaded_rows() == 3
 
 
+def test_a_managed_table_of_the_same_name_is_not_dropped(spark, stage, warehouse, namespace):
+    spark.sql(f"CREATE NAMESPACE {namespace}")
+    spark.range(3).write.saveAsTable(f"{namespace}.{MEASURE_TABLE.name}")
+    with pytest.raises(ValueError, match="is a managed table"):
+        load.run_load(spark, stage(MEASURE_TABLE, "more"), namespace, location=warehouse)
+    assert spark.table(f"{namespace}.{MEASURE_TABLE.name}").count() == 3
+
+
 def test_a_load_by_rows_sets_aside_only_the_bad_ones(spark, stage, warehouse):
     records = ["002,NULL,,,,,,", "003,Cedar,,,QAA,,,", "004,Dogwood,,,,,,"]
     stage_dir = stage(HOSPITAL_TABLE, "mixed", *records)
