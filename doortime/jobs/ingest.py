@@ -77,13 +77,12 @@ def ingest(
     log.info("Read %d source row(s)", read)
     selected = landing.condition_rows(source, conditions)
     kept = selected if strict else landing.identified_rows(selected)
-    require(*landing.extract_rules(kept))
+    hospitals, measures = require(*landing.extract_rules(kept))
 
-    def write(extract: DataFrame, name: str) -> int:
-        path = join(landing_dir, name)
-        return write_csv(with_source_headers(extract), path, single_file=single_file)
+    def write(extract: DataFrame, name: str) -> None:
+        write_csv(with_source_headers(extract), join(landing_dir, name), single_file=single_file)
 
-    measures, hospitals, rejected = run_together(
+    *_, rejected = run_together(
         source.sparkSession,
         lambda: write(landing.measure_extract(kept), MEASURE_EXTRACT),
         lambda: write(landing.hospital_extract(kept), HOSPITAL_EXTRACT),

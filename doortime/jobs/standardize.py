@@ -83,10 +83,12 @@ def standardize(
         return materialize(_PLANS[table].standardized(extracts[table]), table.name)
 
     built = for_each(spark, extracts, build)
-    require(*[KeyRules(table.name, rows, table.key) for table, rows in built.items()])
+    rules = [KeyRules(table.name, rows, table.key) for table, rows in built.items()]
+    row_counts = dict(zip(built, require(*rules)))
 
     def publish(table: TableSpec) -> RowAccount:
-        written, rejected, read = run_together(
+        written = row_counts[table]
+        _, rejected, read = run_together(
             spark,
             lambda: write_csv(built[table], join(curated_dir, table.name), single_file=single_file),
             lambda: set_aside(_PLANS[table].dropped(extracts[table]), curated_dir, table.name),

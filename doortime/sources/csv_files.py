@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from doortime.operators.checks import ValidationError
-from doortime.operators.frames import count_written
 from doortime.schema import HEADER_NAMES, SOURCE_HEADERS
 
 # Quotes are doubled and backslashes are ordinary. Without the second option NUL would be dropped.
@@ -41,15 +40,15 @@ def read_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFram
     return rows.select([rows[names.index(name)].alias(name) for name in columns])
 
 
-def write_csv(rows: DataFrame, path: str, *, single_file: bool = False) -> int:
-    """Replace a folder of CSV files and return the number of rows written.
+def write_csv(rows: DataFrame, path: str, *, single_file: bool = False) -> None:
+    """Replace a folder of CSV files.
 
     ``single_file`` is for extracts small enough to be passed around by hand: one task writes it.
     """
     options = WRITE_OPTIONS
     if single_file:
         rows, options = rows.repartition(1), {**options, "maxRecordsPerFile": 0}
-    return count_written(rows, lambda seen: seen.write.save(path, "csv", "overwrite", **options))
+    rows.write.options(**options).csv(path, mode="overwrite")
 
 
 def with_source_headers(rows: DataFrame) -> DataFrame:

@@ -35,7 +35,7 @@ def same_rows(found, expected) -> bool:
 def test_values_survive_a_write_and_a_read(spark, tmp_path, single_file):
     rows = awkward_rows(2000, 3, PIECES + PARSER_SIGNALS)
     table = frame(spark, "a string, b string, c string", rows).repartition(3)
-    assert write_csv(table, str(tmp_path), single_file=single_file) == len(rows)
+    write_csv(table, str(tmp_path), single_file=single_file)
     assert len(list(tmp_path.glob("*.csv"))) == (1 if single_file else 3)
     assert same_rows(read_csv(spark, str(tmp_path), "abc"), rows)
 
