@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doortime.operators.frames import fan_out, lookup
-from doortime.sources.workspace import materialize
+from doortime.sources.workspace import materialize, supersede
 
 
 def group_by_shared_tokens(tokens: DataFrame) -> DataFrame:
@@ -27,9 +27,9 @@ def group_by_shared_tokens(tokens: DataFrame) -> DataFrame:
         .where(F.col("holders") > 1)
     )
     linked = lookup(tokens, hubs, token, "inner").where(F.col("node") != F.col("parent"))
-    edges = materialize(linked.select("node", "parent").distinct(), "edges")
-    while not _only_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)).distinct(), "edges")
+    edges = supersede(tokens, linked.select("node", "parent").distinct(), "edges")
+    while not only_stars(edges):
+        edges = supersede(edges, _small_star(large_star(edges)).distinct(), "edges")
     return edges.withColumnRenamed("parent", "root")
 
 
@@ -38,7 +38,7 @@ def _lowest_parents(edges: DataFrame) -> DataFrame:
     return edges.groupBy("node").agg(F.min("parent").alias("lowest"))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def large_star(edges: DataFrame) -> DataFrame:
     """Move each edge on from its parent to that parent's lowest parent, if it has one."""
     above = _lowest_parents(edges).withColumnRenamed("node", "parent")
     return lookup(edges, above, ["parent"]).select(
@@ -54,7 +54,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     )
 
 
-def _only_stars(edges: DataFrame) -> bool:
+def only_stars(edges: DataFrame) -> bool:
     """Whether every node that has a parent has no other edge."""
     ends = fan_out({"end": F.col(name), "child": name == "node"} for name in ("node", "parent"))
     unsettled = F.bool_or("child") & (F.count("*") > 1)

@@ -40,10 +40,6 @@ def get_session(app_name: str, settings: Mapping[str, str] | None = None) -> Spa
     for key, value in _TUNING.items():
         if not chosen.contains(key):
             spark.conf.set(key, value)
-    # Spark warns dozens of times about each window without partitions. The only such window here
-    # runs over one summary row per band of values; see doortime.operators.ranking.
-    loggers = spark._jvm.org.apache.logging.log4j.core.config.Configurator
-    loggers.setLevel("org.apache.spark.sql.execution.window.WindowExec", "ERROR")
     return spark
 
 

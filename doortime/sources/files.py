@@ -46,12 +46,18 @@ class Location:
         with closing(self._fs.open(self._path)) as stream:
             return stream.readAllBytes().decode()
 
-    def make_temporary_child(self, prefix: str) -> "Location":
-        """Create a folder with a new random name in this one, to be removed when the JVM exits."""
-        child = self / f"{prefix}-{uuid.uuid4().hex}"
-        child._fs.mkdirs(child._path)
-        child._fs.deleteOnExit(child._path)
-        return child
+
+class TemporaryFolder(Location):
+    """A new folder with a random name, removed on request or else when the JVM exits."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        super().__init__(spark, join(parent, f"{prefix}-{uuid.uuid4().hex}"))
+        self._fs.mkdirs(self._path)
+        self._fs.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._fs.delete(self._path, True)
+        self._fs.cancelDeleteOnExit(self._path)
 
 
 def join(folder: str, *names: str) -> str:

@@ -1,29 +1,52 @@
 """Scratch space on storage that all executors share and that outlives any of them."""
 
 import tempfile
+from collections.abc import Sequence
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
-from doortime.sources.files import Location
+from doortime.sources.files import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_FOLDERS: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
+
 
 def scratch_dir(spark: SparkSession, label: str) -> str:
     """A new, empty folder below ``spark.checkpoint.dir`` that lasts until the application ends."""
-    return Location(spark, _shared_root(spark)).make_temporary_child(f"doortime-{label}").uri
+    return _new_folder(spark, label).uri
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write rows to scratch space and return them as read from there.
 
     This cuts the lineage in a way that survives lost executors. It also gives Spark the true size
     of the rows, from which it decides whether a later join may broadcast them.
     """
     spark = rows.sparkSession
-    path = scratch_dir(spark, label)
-    rows.write.mode("append").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = _new_folder(spark, label)
+    rows.write.mode("append").partitionBy(*partition_by).parquet(folder.uri)
+    stored = spark.read.schema(rows.schema).parquet(folder.uri)
+    _FOLDERS[stored] = folder
+    return stored
+
+
+def release(*frames: DataFrame) -> None:
+    """Free the scratch space of results of :func:`materialize` that nothing will read again."""
+    for rows in frames:
+        _FOLDERS.pop(rows).remove()
+
+
+def supersede(earlier: DataFrame, rows: DataFrame, label: str) -> DataFrame:
+    """Materialize the next state of a loop, and release the state that it was computed from."""
+    stored = materialize(rows, label)
+    release(earlier)
+    return stored
+
+
+def _new_folder(spark: SparkSession, label: str) -> TemporaryFolder:
+    return TemporaryFolder(spark, _shared_root(spark), f"doortime-{label}")
 
 
 def _shared_root(spark: SparkSession) -> str:
