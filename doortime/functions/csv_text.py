@@ -35,6 +35,12 @@ def split_fields(record: Column) -> Column:
     return F.transform(fields, _unquote)
 
 
+def ends_in_quotes(line: Column) -> Column:
+    """Whether a line that starts a record leaves a quoted field open, so that the record goes on."""
+    content = '(?>[^"]+|"")*+'
+    return line.rlike(rf'\A(?>(?:"{content}"|(?!"))[^,]*+,)*+"{content}\z')
+
+
 def is_record(text: Column, field_count: int) -> Column:
     """Whether the text is exactly one well-formed record with that many fields."""
     return text.rlike(rf"\A{_STRICT_FIELD}(?:,{_STRICT_FIELD}){{{field_count - 1}}}\z")

@@ -1,12 +1,11 @@
 """Ingest: split the source into a hospital extract and a measure extract, as landing CSV files."""
 
 import logging
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
+from contextlib import nullcontext
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from doortime.jobs.quarantine import refuse, set_aside
 from doortime.measures import EMERGENCY
@@ -17,7 +16,7 @@ from doortime.session import cached, run_together
 from doortime.sources import deliveries
 from doortime.sources.csv_files import read_csv, with_source_headers, write_csv
 from doortime.sources.deliveries import Deliveries
-from doortime.sources.files import join, list_files
+from doortime.sources.files import join
 
 log = logging.getLogger(__name__)
 
@@ -26,9 +25,6 @@ MEASURE_EXTRACT = "measure_extract"
 SOURCE_FILES = "source_files"
 SOURCE_FORMATS = ("csv", "deliveries", "parquet")
 
-# Spark's CSV reader needs no shuffle but gives each file to one task. Larger files are split.
-SPLIT_ABOVE_BYTES = 512 * 1024 * 1024
-
 
 class IngestCounts(NamedTuple):
     """Rows read, rows of the wanted conditions, and what became of those."""
@@ -50,15 +46,15 @@ def run_ingest(
     strict: bool = False,
     single_file: bool = False,
 ) -> IngestCounts:
-    """Ingest the source at a path. A missing source is an error.
-
-    ``csv`` is for files that share one header, ``deliveries`` for CSV files that each have their
-    own, and ``parquet`` for a source that is already split into its columns.
-    """
-    with open_source(spark, source_path, source_format, landing_dir, strict=strict) as source:
-        return ingest(
-            source, landing_dir, conditions=conditions, strict=strict, single_file=single_file
-        )
+    """Ingest the source at a path, in a format of :func:`open_source`. A missing one is an error."""
+    return ingest(
+        open_source(spark, source_path, source_format, landing_dir, strict=strict),
+        landing_dir,
+        conditions=conditions,
+        strict=strict,
+        single_file=single_file,
+        cache_selection=source_format != "parquet",
+    )
 
 
 def ingest(
@@ -68,38 +64,42 @@ def ingest(
     conditions: Sequence[str] = (EMERGENCY,),
     strict: bool = False,
     single_file: bool = False,
+    cache_selection: bool = False,
 ) -> IngestCounts:
     """Validate both extracts, then overwrite both. If a check fails, nothing is written.
 
-    Rows without a facility or measure id are set aside, or fail the checks of a strict run.
+    Rows without a facility or measure id are set aside, or fail the checks of a strict run. All
+    counts and checks come from one aggregate. ``cache_selection`` lets the three writes share the rows
+    of the wanted conditions, for a source that is costly to parse.
     """
-    read = source.count()
-    log.info("Read %d source row(s)", read)
+    counts = IngestCounts(*landing.ingest_counts(source, conditions).first())
+    log.info("Read %d source row(s)", counts.source)
     selected = landing.condition_rows(source, conditions)
-    kept = selected if strict else landing.identified_rows(selected)
-    hospitals, measures = require(*landing.extract_rules(kept))
+    if not counts.measure_extract or (strict and counts.rejected):
+        require(*landing.extract_rules(selected if strict else landing.identified_rows(selected)))
 
     def write(extract: DataFrame, name: str) -> None:
         write_csv(with_source_headers(extract), join(landing_dir, name), single_file=single_file)
 
-    *_, rejected = run_together(
-        source.sparkSession,
-        lambda: write(landing.measure_extract(kept), MEASURE_EXTRACT),
-        lambda: write(landing.hospital_extract(kept), HOSPITAL_EXTRACT),
-        lambda: set_aside(landing.unidentified_rows(selected), landing_dir, MEASURE_EXTRACT),
-    )
-    counts = IngestCounts(read, measures + rejected, rejected, measures, hospitals)
+    with cached(selected) if cache_selection else nullcontext():
+        kept = landing.identified_rows(selected)
+        run_together(
+            source.sparkSession,
+            lambda: write(landing.measure_extract(kept), MEASURE_EXTRACT),
+            lambda: write(landing.hospital_extract(kept), HOSPITAL_EXTRACT),
+            lambda: set_aside(landing.unidentified_rows(selected), landing_dir, MEASURE_EXTRACT),
+        )
     log.info("Landed in %s: %s", landing_dir, counts)
     return counts
 
 
 def accept_deliveries(arrived: Deliveries, landing_dir: str, *, strict: bool = False) -> DataFrame:
-    """The rows of delivered files. Files with an unusable header are reported and left out."""
-    problems = deliveries.unusable_headers(arrived.headers).withColumnRenamed("problem", "reason")
+    """The rows of delivered files. Files that cannot be read are reported and left out."""
+    problems = deliveries.unusable_files(arrived)
     if strict:
-        refuse(problems, "source headers")
-    if set_aside(problems, landing_dir, SOURCE_FILES):
-        log.warning("Skipped files with an unusable header; see the quarantine in %s", landing_dir)
+        refuse(problems, "source files")
+    if not set_aside(problems, landing_dir, SOURCE_FILES).isEmpty():
+        log.warning("Skipped files that cannot be read; see the quarantine in %s", landing_dir)
     return arrived.rows
 
 
@@ -111,24 +111,20 @@ def read_landing(spark: SparkSession, landing_dir: str) -> tuple[DataFrame, Data
     )
 
 
-@contextmanager
 def open_source(
     spark: SparkSession, path: str, source_format: str, report_dir: str, *, strict: bool = False
-) -> Iterator[DataFrame]:
-    """The source's 16 text columns. Deliveries that cannot be read are reported in ``report_dir``.
+) -> DataFrame:
+    """The source's 16 text columns. Each format has one reader, whatever the size of the files.
 
-    Text is parsed once and cached. Parquet is cheaper to scan again, a few columns at a time.
+    ``csv`` is for files that share one header: there is no shuffle, and a task per file.
+    ``deliveries`` is for CSV files that each have their own header or are too large for one task;
+    those that cannot be read are reported in ``report_dir``. ``parquet`` is already in columns.
     """
     if source_format not in SOURCE_FORMATS:
         raise ValueError(f"source_format must be one of {SOURCE_FORMATS}, not {source_format!r}")
+    if source_format == "csv":
+        return read_csv(spark, path, SOURCE_COLUMNS)
     if source_format == "parquet":
-        yield spark.read.parquet(path).select(*SOURCE_COLUMNS)
-        return
-    one_header = source_format == "csv"
-    if one_header and list_files(spark, path).where(F.col("bytes") > SPLIT_ABOVE_BYTES).isEmpty():
-        parsed = read_csv(spark, path, SOURCE_COLUMNS)
-    else:
-        arrived = deliveries.from_path(spark, path)
-        parsed = accept_deliveries(arrived, report_dir, strict=strict or one_header)
-    with cached(parsed.select(*SOURCE_COLUMNS)) as source:
-        yield source
+        return spark.read.parquet(path).select(*SOURCE_COLUMNS)
+    arrived = deliveries.from_path(spark, path)
+    return accept_deliveries(arrived, report_dir, strict=strict).select(*SOURCE_COLUMNS)

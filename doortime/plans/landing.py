@@ -21,13 +21,27 @@ from doortime.schema import (
 )
 
 
-def condition_rows(source: DataFrame, conditions: Sequence[str] = (EMERGENCY,)) -> DataFrame:
+def condition_rows(
+    source: DataFrame, conditions: Sequence[str] = (EMERGENCY,), extra: Sequence[str] = ()
+) -> DataFrame:
     """The source rows whose condition is exactly one of those given, case and padding included."""
     return source.where(F.col("condition_name").isin(*conditions)).select(
-        [null_if_empty(name).alias(name) for name in SOURCE_COLUMNS]
+        *[null_if_empty(name).alias(name) for name in SOURCE_COLUMNS], *extra
     )
 
 
+def ingest_counts(source: DataFrame, conditions: Sequence[str]) -> DataFrame:
+    """One row from one scan: the rows read, selected and rejected, and those of each extract."""
+    wanted = F.col("condition_name").isin(*conditions)
+    lands = wanted & F.isnotnull(null_if_empty("measure_id"))
+    facilities = source.groupBy(F.when(lands, null_if_empty("facility_id")).alias("facility_id")).agg(
+        F.count("*").alias("source"), F.count_if(wanted).alias("selected")
+    )
+    selected, is_named = F.col("selected"), F.isnotnull("facility_id")
+    rows = ["source", selected, F.when(~is_named, selected), F.when(is_named, selected)]
+    return facilities.agg(*[F.zeroifnull(F.sum(count)) for count in rows], F.count("facility_id"))
+
+
 def identified_rows(rows: DataFrame) -> DataFrame:
     """The rows that name both their facility and their measure."""
     return rows.where(F.isnotnull("facility_id") & F.isnotnull("measure_id"))
@@ -43,9 +57,12 @@ def missing_id_reason() -> Column:
     return F.coalesce(*[F.when(F.isnull(name), f"missing_{name}") for name in MEASURE_IDS])
 
 
-def hospital_extract(rows: DataFrame) -> DataFrame:
-    """One row per facility id. The source repeats a facility's attributes on all of its rows."""
-    return keep_first(rows.select(*HOSPITAL_COLUMNS).distinct(), HOSPITAL_KEY)
+def hospital_extract(rows: DataFrame, *per: str) -> DataFrame:
+    """One row per facility id, within each value of any ``per`` columns.
+
+    The source repeats a facility's attributes on all of its rows.
+    """
+    return keep_first(rows.select(*HOSPITAL_COLUMNS, *per).distinct(), [*HOSPITAL_KEY, *per])
 
 
 def measure_extract(rows: DataFrame) -> DataFrame:

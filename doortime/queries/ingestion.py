@@ -27,6 +27,13 @@ def read_source_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return accept_deliveries(arrived, scratch_dir(spark, "landing"))
 
 
+def read_source_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records of the CSV files that arrive in blocks, read by all cores however large."""
+    arrived = deliveries.from_blocks(read_table(spark, data_dir, "source_blocks"))
+    rows = accept_deliveries(arrived, scratch_dir(spark, "landing"))
+    return rows.withColumnRenamed("file_id", "file_name")
+
+
 def source_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The header names that a delivered file lacks, repeats or adds."""
     arrived = deliveries.from_contents(read_table(spark, data_dir, "source_files"))

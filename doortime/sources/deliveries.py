@@ -1,7 +1,8 @@
 """Source deliveries: CSV files that are each read by their own header.
 
 Columns are found by name, in any order, and stay untrimmed text. Empty and missing fields are null
-and surplus ones are dropped. A file that does not name each column exactly once gives no rows.
+and surplus ones are dropped. A file that does not name each column exactly once gives no rows, and
+neither does one that is read in blocks and ends inside a quoted field. Both are reported.
 """
 
 from typing import NamedTuple
@@ -10,17 +11,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doortime.functions.csv_text import first_record, split_fields, split_records
-from doortime.operators.frames import lookup, on_all_cores, with_computed
+from doortime.operators.frames import lookup, on_all_cores, stack, with_computed
 from doortime.schema import SOURCE_COLUMNS, SOURCE_HEADERS
 from doortime.sources.files import list_files
-from doortime.sources.records import read_records, run_of_records, with_fields
-
-# Records are parsed fastest if their header has all source columns among its first so many.
-_USUAL_WIDTH = 20
+from doortime.sources.records import read_records, records_of_blocks, run_of_records, with_fields
+from doortime.sources.workspace import materialize
 
 
 class Deliveries(NamedTuple):
-    """Each file's ``file_id``, ``file_name`` and ``header``, and the source rows of all files."""
+    """Each file's ``file_id``, ``file_name``, ``header`` and ``unclosed``, and all source rows."""
 
     headers: DataFrame
     rows: DataFrame
@@ -37,19 +36,20 @@ def from_contents(files: DataFrame) -> Deliveries:
         .where(F.col("record_no") > 0)
         .repartition(*run_of_records())
     )
-    return Deliveries(files.select("file_id", "file_name", header.alias("header")), _rows(records))
+    headers = files.withColumns({"header": header, "unclosed": F.lit(False)}).drop("content")
+    return Deliveries(headers, _rows(records))
 
 
 def from_path(spark: SparkSession, path: str) -> Deliveries:
     """The deliveries in a file, folder or glob. Even one huge file is read by all cores."""
-    records = read_records(spark, path)
-    is_header = F.col("record_no") == 1
-    headers = lookup(list_files(spark, path), records.where(is_header), ["file_id"]).select(
-        "file_id", "file_name", _header_names(F.col("record_text")).alias("header")
-    )
-    layouts = _usable(headers).select("file_id", "positions")
-    placed = lookup(records.where(~is_header), layouts, ["file_id"], "inner")
-    return Deliveries(headers, _rows(placed))
+    return _from_records(list_files(spark, path), read_records(spark, path))
+
+
+def from_blocks(blocks: DataFrame) -> Deliveries:
+    """Deliveries too large for one row: each ``file_name``'s ``content`` in order of ``block_id``."""
+    blocks = blocks.withColumnRenamed("file_name", "file_id")
+    files = blocks.selectExpr("file_id", "file_id AS file_name").distinct()
+    return _from_records(files, records_of_blocks(blocks))
 
 
 def header_drift(headers: DataFrame) -> DataFrame:
@@ -67,9 +67,29 @@ def header_drift(headers: DataFrame) -> DataFrame:
     )
 
 
-def unusable_headers(headers: DataFrame) -> DataFrame:
-    """The drift that keeps a file from being read. Further columns do no harm."""
-    return header_drift(headers).where(F.col("problem") != "unexpected")
+def unusable_files(arrived: Deliveries) -> DataFrame:
+    """Each ``reason`` why a file was not read. Further columns in a header do no harm."""
+    drift = header_drift(arrived.headers).where(F.col("problem") != "unexpected")
+    unclosed = arrived.headers.where("unclosed").select(
+        "file_id", "file_name", F.lit("unclosed_quote").alias("problem")
+    )
+    return stack([drift, unclosed]).withColumnRenamed("problem", "reason")
+
+
+def _from_records(files: DataFrame, records: DataFrame) -> Deliveries:
+    is_header = F.col("record_no") == 1
+    ends = (
+        records.where(is_header | F.col("unclosed"))
+        .groupBy("file_id")
+        .agg(F.min_by("record_text", "record_no").alias("first"), F.max("unclosed").alias("unclosed"))
+    )
+    headers = lookup(files, ends, ["file_id"]).select(
+        "file_id", "file_name", _header_names(F.col("first")).alias("header"), "unclosed"
+    )
+    headers = materialize(headers, "headers")
+    layouts = _usable(headers.where("NOT unclosed")).select("file_id", "positions")
+    placed = lookup(records.where(~is_header), layouts, ["file_id"], "inner")
+    return Deliveries(headers, _rows(placed))
 
 
 def _header_names(record: Column) -> Column:
@@ -87,7 +107,7 @@ def _usable(headers: DataFrame) -> DataFrame:
 
 
 def _rows(records: DataFrame) -> DataFrame:
-    parsed = with_fields(records, _USUAL_WIDTH, wider=F.array_max("positions") >= _USUAL_WIDTH)
+    parsed = with_fields(records, len(SOURCE_COLUMNS))
     values = [f"get(fields, positions[{at}]) AS {name}" for at, name in enumerate(SOURCE_COLUMNS)]
     return parsed.selectExpr("file_id", *values)
 

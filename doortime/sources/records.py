@@ -1,14 +1,15 @@
-"""CSV files of any size, read in parallel as numbered records that are not yet parsed.
+"""CSV text of any size, read in parallel as numbered records that are not yet parsed.
 
-A quoted field may hold line breaks, so Spark's own reader gives a whole file to one task. Here
-files are read as plain lines, block by block. A line starts inside a quoted field if an odd number
-of quotes come before it in its file, and that is a running total.
+A quoted field may hold line breaks, so Spark's own reader gives a whole file to one task. Here a file
+is read as plain lines, block by block. A line begins either inside a quoted field or outside, so each
+block is worked through for both cases, and one row per block then tells which case holds. As for
+Spark's reader, only a quote at the start of a field opens one: ``5" pipe`` joins no lines.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from doortime.functions.csv_text import split_fields, split_records
+from doortime.functions.csv_text import ends_in_quotes, is_record, split_fields
 from doortime.functions.text import null_if_empty
 from doortime.operators.frames import lookup, on_all_cores, stack
 from doortime.operators.running import with_running_totals
@@ -18,26 +19,59 @@ from doortime.sources.csv_files import QUOTING
 from doortime.sources.files import join
 from doortime.sources.workspace import materialize
 
-# A quote that is not closed within this many bytes is taken for a stray one and joins no lines.
-MAX_RECORD_BYTES = 16 * 1024 * 1024
-
-# A longer record might have more fields than Spark's parser accepts.
-_PLAIN_BYTES = 20_000
-
 # Records travel in short runs: evenly spread, but still alike enough to compress well.
 _RECORDS_PER_RUN = 256
 
+# Text that a table holds is worked on in blocks of this many lines, or of this many of its rows.
+_LINES_PER_BLOCK = 16_384
+_ROWS_PER_BLOCK = 4096
+
+_EARLIER_ROWS = (Window.unboundedPreceding, -1)
+_CASES = {"if_outside": False, "if_inside": True}
 
-def read_records(spark: SparkSession, path: str, max_bytes: int = MAX_RECORD_BYTES) -> DataFrame:
+
+def read_records(spark: SparkSession, path: str) -> DataFrame:
     """``file_id`` (the file's URI), ``record_no`` and ``record_text`` of every record at a path.
 
-    A record's number is that of its first line, not counting empty lines. So a header is record 1.
+    A header is record 1, and empty lines are no records. A record is never cut, however long. The
+    exception is one whose quote is still open at the end of its file: it is marked ``unclosed`` and
+    has only its first line, so that the caller can refuse the file.
+    """
+    lines = spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file_id"),
+        F.col("_metadata.file_block_start").alias("block"),
+        # A block is always read from its start, so a repeated task numbers it the same way.
+        F.monotonically_increasing_id().alias("position"),
+        "value",
+    )
+    return _records(lines)
+
+
+def records_of_blocks(blocks: DataFrame) -> DataFrame:
+    """:func:`read_records` for files that a table holds as ``content`` cut at arbitrary places.
+
+    ``block_id`` ascends through each ``file_id``.
     """
-    lines = _numbered_lines(spark, path)
-    one_line = lines.where(F.isnull("span") & (F.col("filled") == 1)).select(
-        "file_id", "record_no", _without_carriage_return(F.col("value")).alias("record_text")
+    counted = with_running_totals(
+        blocks.withColumn("breaks", F.regexp_count("content", F.lit("\n"))),
+        ["breaks"],
+        by=["file_id"],
+        order=["block_id"],
+        segment=F.expr(f"block_id div {_ROWS_PER_BLOCK}"),
+    )
+    pieces = counted.select("*", F.posexplode(F.split("content", "\n")).alias("at", "value")).select(
+        "file_id", "block_id", "value", (F.col("breaks_before") + F.col("at")).alias("position")
     )
-    return stack([one_line, _join_spans(lines.where(F.isnotnull("span")), max_bytes)])
+    line = F.concat_ws("", F.sort_array(F.collect_list(F.struct("block_id", "value")))["value"])
+    lines = (
+        pieces.withColumn("block", F.expr(f"position div {_LINES_PER_BLOCK}"))
+        .repartition("file_id", "block")
+        .groupBy("file_id", "block", "position")
+        .agg(line.alias("value"))
+    )
+    unmarked = F.regexp_replace("value", r"\A\x{FEFF}", "")
+    first_line = F.when(F.col("position") == 0, unmarked).otherwise(F.col("value"))
+    return _records(lines.withColumn("value", first_line))
 
 
 def read_stage(spark: SparkSession, stage_dir: str) -> DataFrame:
@@ -60,16 +94,16 @@ def ready_to_parse(records: DataFrame) -> DataFrame:
     return on_all_cores(records, *run_of_records())
 
 
-def with_fields(records: DataFrame, width: int, wider: Column | bool = False) -> DataFrame:
-    """Add ``fields``: the first ``width`` values of each record, or all where it may be ``wider``.
+def with_fields(records: DataFrame, width: int) -> DataFrame:
+    """Add ``fields``: all values of each record, an empty one as null.
 
-    An empty value is null. Spark's own parser is several times faster than a pattern, but it is
-    only given plain records: it can take a line feed or U+FFFF for the end of one, and then puts
-    the rest in front of the next. The leading field keeps it from dropping a U+FEFF.
+    Spark's own parser is several times faster than the pattern. It is given only the records on which
+    the two agree: well-formed ones of the expected ``width``, without a line feed or U+FFFF, which it
+    can take for a record's end. The leading field keeps it from dropping a U+FEFF.
     """
     text = F.col("record_text")
-    unusual = text.contains("\n") | text.contains("\uffff") | (F.octet_length(text) > _PLAIN_BYTES)
-    plain_text = F.when(~(unusual | wider), F.concat(F.lit("-,"), text))
+    is_plain = ~text.contains("\n") & ~text.contains("￿") & is_record(text, width)
+    plain_text = F.when(is_plain, F.concat(F.lit("-,"), text))
     names = [f"field_{number}" for number in range(width + 1)]
     by_parser = F.when(F.isnotnull("parsed"), F.array(*[f"parsed.{name}" for name in names[1:]]))
     by_pattern = F.transform(split_fields(text), null_if_empty)
@@ -80,45 +114,91 @@ def with_fields(records: DataFrame, width: int, wider: Column | bool = False) ->
     )
 
 
-def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every line with its ``record_no``. Lines that quotes hold together share a ``span``."""
-    text = F.col("value")
-    quotes = F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))
-    lines = spark.read.text(path, lineSep="\n").select(
-        F.col("_metadata.file_path").alias("file_id"),
-        F.col("_metadata.file_block_start").alias("block"),
-        # A block is always read from its start, so a repeated task numbers it the same way.
-        F.monotonically_increasing_id().alias("position"),
-        text,
-        (quotes % 2).alias("unpaired"),
-        (~text.isin("", "\r")).cast("int").alias("filled"),
+def _records(lines: DataFrame) -> DataFrame:
+    lines = materialize(_walk_blocks(lines), "lines")
+    blocks = materialize(_block_starts(lines), "blocks")
+
+    def actual(name: str) -> Column:
+        return F.when(F.col("starts_inside"), F.col(f"{name}_if_inside")).otherwise(
+            F.col(f"{name}_if_outside")
+        )
+
+    numbered = lines.join(blocks, ["file_id", "block"]).withColumns(
+        {"inside": actual("inside"), "record_no": F.col("records_before") + actual("begun")}
     )
-    counted = with_running_totals(
-        lines, ["unpaired", "filled"], by=["file_id"], order=["position"], segment=F.col("block")
+    numbered = numbered.withColumn("unclosed", F.equal_null("record_no", "unclosed_no"))
+    is_alone = ~F.col("inside") & (~F.col("opens") | F.col("unclosed")) & _is_filled()
+    in_order = F.sort_array(F.collect_list(F.struct("block", "position", "value")))
+    multi_line = (
+        numbered.where("(inside OR opens) AND NOT unclosed")
+        .groupBy("file_id", "record_no", "unclosed")
+        .agg(F.concat_ws("\n", in_order["value"]).alias("value"))
     )
-    earlier = F.col("unpaired_before")
-    span = F.when((F.col("unpaired") == 1) | (earlier % 2 == 1), F.shiftright(earlier, 1))
-    numbered = counted.select(
-        *lines.columns, span.alias("span"), (F.col("filled_before") + 1).alias("record_no")
+    line = F.col("value")
+    text = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+    return stack([numbered.where(is_alone), multi_line]).select(
+        "file_id", "record_no", text.alias("record_text"), "unclosed"
     )
-    return materialize(numbered, "lines")
 
 
-def _join_spans(lines: DataFrame, max_bytes: int) -> DataFrame:
-    """The records in each span. It holds several only if it lies between two stray quotes."""
-    span = ["file_id", "span"]
-    sizes = lines.groupBy(*span).agg(F.sum(F.octet_length("value") + 1).alias("bytes"))
-    in_order = F.sort_array(F.collect_list(F.struct("block", "position", "value")))
-    # Between two line ends, no part of a span is taken for the start or the end of a file.
-    text = F.concat_ws("\n", F.lit(""), in_order["value"], F.lit(""))
-    return (
-        lookup(lines, sizes, span)
-        .groupBy(*span, F.when(F.col("bytes") > max_bytes, F.col("position")))
-        .agg(F.min("record_no").alias("first_no"), split_records(text).alias("records"))
-        .select("file_id", "first_no", F.posexplode("records").alias("offset", "record_text"))
-        .select("file_id", (F.col("first_no") + F.col("offset")).alias("record_no"), "record_text")
+def _walk_blocks(lines: DataFrame) -> DataFrame:
+    """For both cases: whether each line begins ``inside`` quotes, and the records ``begun`` so far."""
+    line = F.col("value")
+    has_quote = line.contains('"')
+    lines = lines.withColumns(
+        {
+            "opens": has_quote & ends_in_quotes(line),
+            "stays": ~has_quote | ends_in_quotes(F.concat(F.lit('"'), line)),
+        }
     )
+    block = Window.partitionBy("file_id", "block").orderBy("position")
+    begun = {
+        f"begun_{case}": F.count_if(~F.col(f"inside_{case}") & _is_filled()).over(block)
+        for case in _CASES
+    }
+    is_last = F.lead("position").over(block).isNull()
+    return _with_states(lines, block).withColumns({**begun, "is_last": is_last})
+
+
+def _block_starts(lines: DataFrame) -> DataFrame:
+    """Whether each block ``starts_inside`` quotes, the ``records_before`` it, and ``unclosed_no``."""
 
+    def ends_inside(case: str) -> Column:
+        return F.when(F.col(f"inside_{case}"), F.col("stays")).otherwise(F.col("opens"))
 
-def _without_carriage_return(line: Column) -> Column:
-    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+    blocks = lines.where("is_last").withColumns(
+        {"opens": ends_inside("if_outside"), "stays": ends_inside("if_inside")}
+    )
+    file = Window.partitionBy("file_id").orderBy("block")
+    whole = file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    inside = F.col("inside_if_outside")
+    begun = F.when(inside, F.col("begun_if_inside")).otherwise(F.col("begun_if_outside"))
+    left_open = F.last(ends_inside("if_outside")).over(whole)
+    return _with_states(blocks, file).select(
+        "file_id",
+        "block",
+        inside.alias("starts_inside"),
+        (F.sum(begun).over(file) - begun).alias("records_before"),
+        F.when(left_open, F.sum(begun).over(whole)).alias("unclosed_no"),
+    )
+
+
+def _with_states(rows: DataFrame, window: WindowSpec) -> DataFrame:
+    """Whether each row begins ``inside`` quotes, for both cases of how the window's first one does.
+
+    A row ends inside if it began outside and ``opens``, or began inside and ``stays``. Where the two
+    are equal it settles the state; from there on, every row that opens flips it.
+    """
+    earlier = window.rowsBetween(*_EARLIER_ROWS)
+    rows = rows.withColumn("flips", F.count_if("opens").over(earlier))
+    settled_at = F.max(F.when(F.col("opens") == F.col("stays"), F.col("flips"))).over(earlier)
+    return rows.withColumns(
+        {
+            f"inside_{case}": (F.col("flips") + F.coalesce(settled_at, F.lit(int(start)))) % 2 == 1
+            for case, start in _CASES.items()
+        }
+    ).drop("flips")
+
+
+def _is_filled() -> Column:
+    return ~F.col("value").isin("", "\r")

@@ -15,11 +15,13 @@ _UPDATE_STAMPS = "update_id bigint, published_at timestamp_ntz, received_at time
 
 SCHEMAS = {
     "source_files": "file_id bigint, file_name string, content string",
+    "source_blocks": "block_id bigint, file_name string, content string",
     "care_extract": text_schema(SOURCE_COLUMNS),
     "landing_hospitals": HOSPITAL_TABLE.schema,
     "landing_measures": text_schema(LANDING_MEASURE_COLUMNS),
     "staged_records": "file_id bigint, record_no bigint, target_table string, record_text string",
     "warehouse_hospitals": HOSPITAL_TABLE.schema,
+    "hospital_listings": HOSPITAL_TABLE.schema,
     "warehouse_measures": MEASURE_TABLE.schema,
     "hospital_updates": f"{_UPDATE_STAMPS}, {HOSPITAL_TABLE.schema}",
     "measure_updates": f"{_UPDATE_STAMPS}, {MEASURE_TABLE.schema}",

@@ -1,18 +1,23 @@
 """Every CSV reader against Python's own writer. The text is made up, and awkward on purpose."""
 
 import csv
+import io
+from itertools import pairwise
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
 
 from doortime.operators.checks import ValidationError
+from doortime.queries.ingestion import read_source_blocks
 from doortime.schema import SOURCE_COLUMNS, SOURCE_HEADERS
 from doortime.sources import deliveries
 from doortime.sources.csv_files import read_csv, write_csv
-from doortime.sources.records import read_records, with_fields
+from doortime.sources.records import read_records, records_of_blocks, with_fields
+from doortime.sources.tables import table_path
 from tests.tables import csv_text, frame, source_csv, source_row, values
 
 PIECES = ["a", "007", " ", "\t", ",", '"', "\\", "\n", "\r\n", "\r", "#", "NULL", "é", "\U0001f3e5"]
@@ -98,9 +103,61 @@ def test_a_delivery_with_a_drifted_header_is_reported_and_not_read(spark, tmp_pa
     ]
 
 
-@pytest.mark.parametrize("max_bytes", [10, 1000])
-def test_stray_quotes_swallow_no_records(spark, tmp_path, max_bytes):
-    lines = ["id,part", '1,5" pipe', "2,valve", '3,7" pipe', "4,tap", '5,9" pipe', "6,hose"]
+def test_stray_quotes_swallow_no_records(spark, tmp_path):
+    lines = ["id,part", '1,5" pipe', '2,"val\nve"', '3,7" pipe', '4,"t\n\nap"', '5,9" pipe', "6,hose"]
     (tmp_path / "parts.csv").write_text("\n".join(lines))
-    records = read_records(spark, str(tmp_path), max_bytes)
+    records = read_records(spark, str(tmp_path))
     assert values(records, "record_no", "record_text") == list(enumerate(lines, 1))
+
+
+def test_blocks_may_end_anywhere(spark, tmp_path, configure, monkeypatch):
+    random = Random(3)
+    fields = ["a", '5" pipe', '"b,c"', '"d""\r\n"', '"\n\n1,2\n"', '"e"f"', '"' + "g,h\n" * 60 + '"']
+    texts = [",".join(random.choices(fields, k=3)) for _ in range(150)]
+    content = "\ufeff" + "".join(text + random.choice(["\n", "\r\n", "\n\n"]) for text in texts)
+    (tmp_path / "parts.csv").write_text(content, newline="")
+    configure({"spark.sql.files.maxPartitionBytes": "200"})
+    monkeypatch.setattr("doortime.sources.records._LINES_PER_BLOCK", 7)
+
+    cuts = [0, *sorted(random.sample(range(1, len(content)), 900)), len(content)]
+    pieces = [("parts", start * 50, content[start:stop]) for start, stop in pairwise(cuts)]
+    blocks = frame(spark, "file_id string, block_id bigint, content string", pieces[::-1])
+    for records in (read_records(spark, str(tmp_path)), records_of_blocks(blocks)):
+        assert values(records, "record_no", "record_text") == list(enumerate(texts, 1))
+
+
+def test_the_sample_blocks_read_as_python_reads_their_files(spark, sample_dir):
+    blocks = pq.read_table(table_path(sample_dir, "source_blocks")).sort_by("block_id").to_pandas()
+    expected = []
+    for name, content in blocks.groupby("file_name").content.agg("".join).items():
+        csv.field_size_limit(len(content) + 1)
+        reader = csv.DictReader(io.StringIO(content.lstrip("\ufeff\r\n"), newline=""))
+        if all(reader.fieldnames.count(header) == 1 for header in SOURCE_HEADERS):
+            expected += [(name, *[row[header] or None for header in SOURCE_HEADERS]) for row in reader]
+    assert expected and same_rows(read_source_blocks(spark, sample_dir), expected)
+
+
+def test_a_record_is_never_cut(spark, tmp_path):
+    address = ("x" * 1023 + "\n") * 17 * 1024
+    rows = [source_row("01"), source_row("02", address=address), source_row("03")]
+    (tmp_path / "long.csv").write_text(source_csv(rows), newline="")
+    arrived = deliveries.from_path(spark, str(tmp_path)).rows
+    found = values(arrived.selectExpr("facility_id", "length(address)"))
+    assert found == [("01", 12), ("02", len(address)), ("03", 12)]
+
+
+def test_a_file_that_ends_inside_quotes_is_reported_and_not_read(spark, tmp_path):
+    (tmp_path / "sound.csv").write_text(source_csv([source_row("01")]))
+    rows = [source_row("02"), source_row("03"), source_row("04")]
+    (tmp_path / "open.csv").write_text(source_csv(rows).replace("\n03", '\n"03'))
+    arrived = deliveries.from_path(spark, str(tmp_path))
+    assert values(arrived.rows, "facility_id") == [("01",)]
+    report = deliveries.unusable_files(arrived)
+    assert values(report, "file_name", "reason") == [("open.csv", "unclosed_quote")]
+
+
+def test_the_length_of_a_record_does_not_decide_its_fields(spark):
+    texts = [start + "x" * length for start in ('"ab"c,"d,e"f,', '"a,b",,') for length in (1, 30_000)]
+    parsed = with_fields(frame(spark, "record_text string", zip(texts)), 3).collect()
+    broken, long_broken, sound, long_sound = (row.fields[:-1] for row in parsed)
+    assert broken == long_broken and sound == long_sound == ["a,b", None]
