@@ -31,24 +31,18 @@ STREET_ABBREVIATIONS = {
     "ln": "lane",
     "n": "north",
     "pkwy": "parkway",
+    "pky": "parkway",
     "rd": "road",
     "s": "south",
     "st": "street",
     "w": "west",
 }
 
-# Words that do not tell hospitals apart, and so are the first to go when a name is shortened.
-FILLER_WORDS = ("and", "inc", "llc", "of", "the")
-INSTITUTION_WORDS = ("campus", "center", "centre", "health", "hospital", "medical")
-
-# One letter's difference between names shorter than this is more likely another name than a typo.
-MIN_FUZZY_LENGTH = 6
+# A character that a shortened text lacks at its end counts as this share of a wrong one.
+_CUT_OFF_COST = 0.25
 
 _ACCENTED, _PLAIN = "áàâäãåçéèêëíìîïñóòôöõúùûü", "aaaaaaceeeeiiiinooooouuuu"
 
-# A wing, suite or legal form: in brackets or quotes, or after a comma, dash, "c/o" or line break.
-_ADDITION = r'(?s)\(.*?\)|(?<=\s)".*?"|(?:,|\s\p{Pd}\s|\sc[/\\]o\s|\n).*'
-
 
 def phone_digits(telephone: Column) -> Column:
     """A telephone number's ten digits; null if it has more or fewer."""
@@ -63,47 +57,38 @@ def ascii_lower(text: Column) -> Column:
     return F.when(is_ascii, F.lower(text)).otherwise(letter_by_letter)
 
 
-def name_key(name: Column) -> Column:
-    """The distinctive words of a hospital's name, spelled out and run together; null if none."""
-
-    def distinctive(word: Column) -> Column:
-        institution = F.lit(list(INSTITUTION_WORDS))
-        generic = F.exists(institution, lambda other: F.levenshtein(word, other, 1) >= 0)
-        return ~word.isin(*FILLER_WORDS) & ~generic
-
-    words = F.filter(_words(name, NAME_ABBREVIATIONS), distinctive)
-    return F.nullif(F.array_join(words, ""), F.lit(""))
-
-
-def street_key(address: Column) -> Column:
-    """An address's house number and street, spelled out; null if it has no words."""
-    return F.nullif(F.array_join(_words(address, STREET_ABBREVIATIONS), " "), F.lit(""))
+def words(text: Column | str) -> Column:
+    """The words and numbers of a text, without case, accents and punctuation."""
+    plain = F.translate(F.lower(text), _ACCENTED + "'’", _PLAIN)
+    return F.regexp_extract_all(plain, F.lit(r"[\p{L}\p{N}]+"), 0)
 
 
-def variant_positions(key: Column) -> Column:
-    """The positions to give :func:`spelling_variant`. The last one leaves the key as it is."""
-    beyond = F.length(key) + 1
-    return F.sequence(F.when(beyond > MIN_FUZZY_LENGTH, 1).otherwise(beyond), beyond)
+def spellings(text_words: Column | str, abbreviations: Mapping[str, str]) -> Column:
+    """All of some :func:`words` run together, ``as_written`` and ``in_full``; null if there are none.
 
-
-def spelling_variant(key: Column, position: Column) -> Column:
-    """A name key without the letter at a position.
-
-    Two keys share a variant if a letter was added, dropped, replaced or swapped with its neighbour.
-    Digits are never dropped: district 1 is not a misspelling of district 2.
+    Both are kept because a word that was cut off can look like the short form of another.
     """
-    is_digit = F.substr(key, position, F.lit(1)).between("0", "9")
-    return F.when(is_digit, key).otherwise(F.overlay(key, F.lit(""), position, 1))
-
+    full_forms = F.map_from_arrays(F.lit(list(abbreviations)), F.lit(list(abbreviations.values())))
+    in_full = F.transform(text_words, lambda word: F.coalesce(F.try_element_at(full_forms, word), word))
+    both = F.array_join(text_words, "").alias("as_written"), F.array_join(in_full, "").alias("in_full")
+    return F.when(F.size(text_words) > 0, F.struct(*both))
 
-def similarity(first: str, second: str) -> Column:
-    """1 for equal text, falling to 0 as the edit distance nears the longer text's length."""
-    longer = F.greatest(F.length(first), F.length(second))
-    return 1 - F.try_divide(F.levenshtein(first, second), longer)
 
+def resemblance(first: Column, second: Column) -> Column:
+    """The ``similarity`` from 0 to 1 of two whole :func:`spellings`, and the ``typos`` between them.
 
-def _words(text: Column, abbreviations: Mapping[str, str]) -> Column:
-    plain = F.regexp_replace(F.translate(F.lower(text), _ACCENTED + "'’", _PLAIN), _ADDITION, " ")
-    full_forms = F.map_from_arrays(F.lit(list(abbreviations)), F.lit(list(abbreviations.values())))
-    words = F.regexp_extract_all(plain, F.lit(r"[\p{L}\p{N}]+"), 0)
-    return F.transform(words, lambda word: F.coalesce(F.try_element_at(full_forms, word), word))
+    The shorter text may be the longer one cut off. What it lacks then lowers the similarity a little,
+    but is no typo. Both fields are null if a text is.
+    """
+    options = []
+    for form in ("as_written", "in_full"):
+        one, other = first[form], second[form]
+        shorter, longer = (pick(F.length(one), F.length(other)) for pick in (F.least, F.greatest))
+
+        def when_cut_at(length: Column) -> Column:
+            typos = F.levenshtein(F.left(one, length), F.left(other, length))
+            cost = typos + F.greatest(longer - length, F.lit(0)) * _CUT_OFF_COST
+            return F.struct((1 - cost / longer).alias("similarity"), typos.alias("typos"))
+
+        options.append(F.transform(F.array(shorter, shorter + 1, shorter + 2, longer), when_cut_at))
+    return F.array_max(F.concat(*options))

@@ -1,7 +1,7 @@
 """Forecasts of a hospital's next ED time, each tested on the hospital's most recent report.
 
-That report is held out. The models learn from the two reports before it, each predicted from its
-own past, so a held-out score can influence no forecast.
+That report is held out. The models learn from every report before it, each predicted from its own
+past, so a held-out score can influence no forecast.
 """
 
 import math
@@ -11,16 +11,15 @@ from pyspark.sql import functions as F
 
 from doortime.functions.dates import period_order
 from doortime.measures import ED_TIME
-from doortime.operators.dedup import first_rows
 from doortime.operators.frames import lookup
 from doortime.operators.regression import cross_products, fit_log_odds, prediction
+from doortime.operators.running import with_previous, with_running_totals
 from doortime.plans.trends import observations
 from doortime.sources.workspace import materialize
 
 SLOW_MINUTES = 240
 MIN_HISTORY = 3
 
-_TRAINING_REPORTS = 2
 _HALF_LIFE_DAYS = 180
 
 # Ratios are limited to a factor of two either way, so that a freak score cannot steer a fit.
@@ -60,6 +59,42 @@ def predict_bottleneck_risk(fact: DataFrame, slow_minutes: float = SLOW_MINUTES)
     )
 
 
+def forecast_cases(fact: DataFrame) -> DataFrame:
+    """Every report but a facility's first, with a summary of all of its reports before it.
+
+    Summaries are running sums, which are taken year by year side by side.
+    """
+    reports = observations(fact, [ED_TIME]).select(
+        "facility_id", "end_date", period_order().alias("period"), "score_minutes"
+    )
+    lasts = reports.groupBy("facility_id").agg(
+        F.max("period").alias("last_period"), F.max("end_date").alias("last_end")
+    )
+    # Only ratios of weights matter. The floor keeps a history from centuries back above zero.
+    weight = F.pow(0.5, F.datediff("last_end", "end_date") / _HALF_LIFE_DAYS) + 1e-200
+    terms = {"reports": F.lit(1), "weight": weight, "weighted": weight * F.col("score_minutes")}
+    timeline = {"by": ["facility_id"], "order": ["period"], "segment": F.year("end_date")}
+    summed = with_running_totals(
+        materialize(lookup(reports, lasts, ["facility_id"]).withColumns(terms), "reports"),
+        [*terms, "score_minutes"],
+        **timeline,
+    )
+    return (
+        with_previous(materialize(summed, "reports"), "score_minutes", **timeline)
+        .where(F.col("reports_before") > 0)
+        .select(
+            "facility_id",
+            "end_date",
+            F.col("score_minutes").alias("actual_minutes"),
+            (F.col("period") == F.col("last_period")).alias("held_out"),
+            F.col("reports_before").alias("history"),
+            F.col("score_minutes_previous").alias("previous_minutes"),
+            (F.col("score_minutes_before") / F.col("reports_before")).alias("mean_minutes"),
+            (F.col("weighted_before") / F.col("weight_before")).alias("recent_minutes"),
+        )
+    )
+
+
 def _forecasts(fact: DataFrame) -> DataFrame:
     """Every case with ``predicted_minutes``: its recent level, times a learned correction."""
     level = F.col("recent_minutes")
@@ -67,7 +102,7 @@ def _forecasts(fact: DataFrame) -> DataFrame:
         "last_step": _log_ratio(F.col("previous_minutes"), level),
         "long_run": _log_ratio(F.col("mean_minutes"), level),
     }
-    cases = materialize(_cases(fact), "cases").withColumns(
+    cases = materialize(forecast_cases(fact), "cases").withColumns(
         {**inputs, "change": _log_ratio(F.col("actual_minutes"), level)}
     )
     training = cross_products(cases.where(~F.col("held_out")), [*inputs, "change"])
@@ -75,36 +110,6 @@ def _forecasts(fact: DataFrame) -> DataFrame:
     return cases.withColumn("predicted_minutes", level * correction)
 
 
-def _cases(fact: DataFrame) -> DataFrame:
-    """Each facility's last few reports, each with a summary of all reports before it.
-
-    Summaries are sums, so no history is ever sorted or gathered in one place.
-    """
-    reports = observations(fact, [ED_TIME]).withColumn("period", period_order())
-    targets = first_rows(reports, ["facility_id"], [F.desc("period")], 1 + _TRAINING_REPORTS, "age")
-    targets = targets.select(
-        "facility_id",
-        F.col("period").alias("target_period"),
-        F.col("end_date").alias("target_end"),
-        F.col("score_minutes").alias("actual_minutes"),
-        (F.col("age") == 1).alias("held_out"),
-    )
-    # The floor keeps a history that lies centuries back from having no weight at all.
-    weight = F.pow(0.5, F.datediff("target_end", "end_date") / _HALF_LIFE_DAYS) + 1e-12
-    return (
-        lookup(reports, targets, ["facility_id"], "inner")
-        .where(F.col("period") < F.col("target_period"))
-        .groupBy(*targets.columns)
-        .agg(
-            F.count("*").alias("history"),
-            F.max_by("score_minutes", "period").alias("previous_minutes"),
-            F.avg("score_minutes").alias("mean_minutes"),
-            (F.sum(weight * F.col("score_minutes")) / F.sum(weight)).alias("recent_minutes"),
-        )
-        .withColumnRenamed("target_end", "end_date")
-    )
-
-
 def _log_ratio(minutes: Column, base: Column) -> Column:
     ratio = F.log(F.greatest(minutes, F.lit(1)) / F.greatest(base, F.lit(1)))
     return F.greatest(F.lit(-_LOG_RATIO_LIMIT), F.least(ratio, F.lit(_LOG_RATIO_LIMIT)))

@@ -6,8 +6,7 @@ models fitted on the other folds: its own score of a measure plays no part in it
 All of these models come from a single aggregation.
 """
 
-import math
-from itertools import combinations, product
+from itertools import product
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -19,12 +18,11 @@ from doortime.operators.regression import CrossProducts, cross_products, predict
 from doortime.sources.workspace import materialize
 
 _FOLDS = 5
-_MIN_TRAINING_ROWS = 30
 
 # Times are modelled as multiples of a typical stay. One that is further from it than this factor,
-# such as zero minutes, is taken for an error and is neither learned from nor used as an input.
+# such as zero minutes, counts as if it were at that limit, so that an error cannot steer a fit.
 _TYPICAL_MINUTES = 200
-_PLAUSIBLE_FACTOR = 20
+_PLAUSIBLE_FACTOR = 6
 
 _BIT = {measure: 1 << index for index, measure in enumerate(TIME_MEASURES)}
 
@@ -68,15 +66,13 @@ def impute_missing_minutes(mart: DataFrame) -> DataFrame:
 def _fit(
     sums: CrossProducts, traits: list[str], fold: int, reported: int, target: Measure
 ) -> list[float]:
-    """Coefficients by term, on as many reported measures as enough other hospitals also have."""
-    usable = [measure for measure, bit in _BIT.items() if reported & bit and measure != target]
-    sizes = range(len(usable), -1, -1)
-    choices = [inputs for size in sizes for inputs in combinations(usable, size)]
-    for inputs in choices:
-        needed = sum(_BIT[measure] for measure in (*inputs, target))
-        groups = [(at, has) for at, has in sums.groups if at != fold and has & needed == needed]
-        if sums.row_count(groups) >= _MIN_TRAINING_ROWS:
-            break
+    """Coefficients by term, from the other folds' hospitals that report the same measures or more.
+
+    Where those are few, the ridge pulls the estimate toward the typical stay.
+    """
+    inputs = [measure for measure, bit in _BIT.items() if reported & bit and measure != target]
+    needed = reported | _BIT[target]
+    groups = [(at, has) for at, has in sums.groups if at != fold and has & needed == needed]
     coefficients = sums.fit(_log_name(target), [*traits, *map(_log_name, inputs)], groups)
     return [coefficients.get(term, 0.0) for term in sums.terms]
 
@@ -96,8 +92,9 @@ def _traits() -> dict[str, Column]:
 
 
 def _log_minutes(measure: Measure) -> Column:
-    log = F.log(F.col(measure.column) / _TYPICAL_MINUTES)
-    return F.when(F.abs(log) <= math.log(_PLAUSIBLE_FACTOR), log)
+    ratio = F.col(measure.column) / _TYPICAL_MINUTES
+    clipped = F.least(F.greatest(ratio, F.lit(1 / _PLAUSIBLE_FACTOR)), F.lit(_PLAUSIBLE_FACTOR))
+    return F.when(ratio.isNotNull(), F.log(clipped))
 
 
 def _log_name(measure: Measure) -> str:

@@ -1,17 +1,33 @@
 """Finding the facility ids that stand for one hospital.
 
-Both methods give each facility a few *tokens* and group the facilities that share one. No two
-facilities are ever compared, so a switchboard number or a ZIP code with millions of facilities
-costs no more per facility than any other.
+A switchboard number or a ZIP code may be shared by millions of facilities, so neither method ever
+pairs all that share something.
 """
 
+import operator
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doortime.functions import names
-from doortime.operators.components import group_by_shared_tokens
-from doortime.operators.frames import lookup, on_all_cores
-from doortime.sources.workspace import materialize
+from doortime.operators.components import group_by_shared_tokens, group_linked
+from doortime.operators.dedup import keep_best
+from doortime.operators.frames import lookup, on_all_cores, stack, with_computed
+from doortime.sources.workspace import materialize, supersede
+
+#: Listings are compared in blocks of at most this many. A larger block is split, not cut short.
+BLOCK_LISTINGS = 32
+
+_MIN_SIMILARITY = 0.75
+_SURE_SIMILARITY = 0.9
+_MAX_TYPOS = 3
+_CHARACTERS_PER_TYPO = 6
+
+# What a comparison looks at. Listings that agree in all of it are compared as one.
+_TRAITS = ("name", "street", "house_number", "phone", "zip_code", "state")
+
+# An overfull block is split by two tokens side by side, so that a typo in one of them loses no pair.
+_SPLITS = (("house_number", "name_sound"), ("street_sound", "name"), ("street", "name"), ("street",))
 
 
 def link_renumbered_facilities(hospitals: DataFrame) -> DataFrame:
@@ -25,52 +41,34 @@ def link_renumbered_facilities(hospitals: DataFrame) -> DataFrame:
         address=[F.col("zip_code"), names.ascii_lower(F.col("address"))],
     )
     tokens = hospitals.select(F.col("facility_id").alias("node"), F.explode(contacts))
-    return _with_groups(hospitals.select("facility_id"), tokens)
+    return _with_groups(hospitals.select("facility_id"), group_by_shared_tokens(tokens))
 
 
 def match_misspelled_facilities(hospitals: DataFrame) -> DataFrame:
     """The facilities that are listed more than once, grouped under their smallest id.
 
-    Two listings match if their names agree but for case, accents, short forms, generic words, an
-    addition such as a wing, and one typo, and if they also are in the same place. That is the same
-    ZIP code, however the address is spelled, or the same telephone number, or within a state the
-    same house number in a street that sounds the same.
+    Listings that share a place are candidates, and their whole names and addresses are compared. They
+    match if both agree but for case, accents, punctuation, short forms, a few typos and a missing end.
+    With the same telephone number, a nearly identical name is enough. Namesakes in one ZIP code, the
+    units of a network and the tenants of one building stay apart.
 
     ``name_similarity`` and ``address_similarity`` compare a listing with the one that its group is
     named after, from 0 to 1, so that doubtful matches can be looked at first.
     """
-    house_number = F.regexp_substr("street_key", F.lit(r"\A\d+"))
-    street_sound = F.soundex(F.regexp_replace("street_key", r"\A\S+ ", ""))
-    places = _tokens(
-        zip_code=[F.col("zip_code")],
-        phone=[names.phone_digits(F.col("telephone_number"))],
-        street=[house_number, street_sound, F.col("state")],
-    )
-    listings = (
-        on_all_cores(hospitals, "facility_id")
-        .withColumn("name_key", names.name_key(F.col("facility_name")))
-        .withColumn("street_key", names.street_key(F.col("address")))
-        .withColumn("places", places)
-        .select("facility_id", "facility_name", "address", "name_key", "street_key", "places")
-    )
-    listings = materialize(listings, "listings")
-
-    # Only a listing that shares a place with another one needs its name spelled in every way.
-    key = F.col("name_key")
-    placed = listings.where(key.isNotNull()).withColumn("place", F.explode("places"))
-    shared = placed.groupBy("place").count().where(F.col("count") > 1)
-    variant = F.xxhash64(names.spelling_variant(key, F.col("position")))
-    tokens = (
-        lookup(placed, shared, ["place"], "left_semi")
-        .withColumn("position", F.explode(names.variant_positions(key)))
-        .select(F.col("facility_id").alias("node"), variant.alias("variant"), "place")
-    )
+    listings = materialize(_comparable(hospitals), "listings")
+    distinct = materialize(keep_best(listings, _TRAITS, ["facility_id"]), "listings")
+    originals = distinct.select(*_TRAITS, F.col("facility_id").alias("parent"))
+    copies = lookup(listings, originals, _TRAITS).selectExpr("facility_id AS node", "parent")
+    edges = stack([copies.where("parent < node"), _matching(candidate_pairs(distinct), distinct)])
 
     firsts = listings.select(
-        F.col("facility_id").alias("group_id"),
-        F.struct("facility_name", "name_key", "street_key").alias("first"),
+        F.col("facility_id").alias("group_id"), F.struct("facility_name", "name", "street").alias("first")
     )
-    repeated = _with_groups(listings, tokens).where(F.col("group_size") > 1)
+    repeated = _with_groups(listings, group_linked(edges)).where(F.col("group_size") > 1)
+
+    def similarity(trait: str) -> Column:
+        return names.resemblance(F.col(trait), F.col(f"first.{trait}"))["similarity"]
+
     return lookup(repeated, firsts, ["group_id"], "inner").select(
         "facility_id",
         "facility_name",
@@ -78,11 +76,87 @@ def match_misspelled_facilities(hospitals: DataFrame) -> DataFrame:
         "group_id",
         F.col("first.facility_name").alias("group_name"),
         "group_size",
-        names.similarity("name_key", "first.name_key").alias("name_similarity"),
-        names.similarity("street_key", "first.street_key").alias("address_similarity"),
+        similarity("name").alias("name_similarity"),
+        similarity("street").alias("address_similarity"),
     )
 
 
+def candidate_pairs(listings: DataFrame) -> DataFrame:
+    """The pairs of ``node`` and smaller ``parent`` that share a block.
+
+    A block that no token splits holds listings of one street address. They are compared with its
+    smallest id, not with each other.
+    """
+    places = _tokens(
+        zip_code=[F.col("zip_code")],
+        phone=[F.col("phone")],
+        house=[F.col("state"), F.col("house_number")],
+        sounds=[F.col("state"), F.col("street_sound"), F.col("name_sound")],
+    )
+    members = materialize(listings.withColumn("block", F.explode(places)), "blocks")
+    for tokens in _SPLITS:
+        overfull = members.groupBy("block").count().where(F.col("count") > BLOCK_LISTINGS)
+        if overfull.isEmpty():
+            break
+        parts = F.array(*[F.hex(F.xxhash64("block", F.lit(token), token)) for token in tokens])
+        blocks = F.when(F.isnotnull("count"), parts).otherwise(F.array("block"))
+        split = lookup(members, overfull, ["block"]).withColumn("block", F.explode(blocks))
+        members = supersede(members, split.drop("count"), "blocks")
+
+    nodes = members.select("block", F.col("facility_id").alias("node"))
+    sizes = nodes.groupBy("block").agg(F.count("*").alias("size"), F.min("node").alias("smallest"))
+    parents = (
+        lookup(nodes, sizes.where("size > 1"), ["block"], "inner")
+        .where((F.col("size") <= BLOCK_LISTINGS) | (F.col("node") == F.col("smallest")))
+        .select("block", F.col("node").alias("parent"))
+    )
+    return lookup(nodes, parents, ["block"], "inner").where("parent < node").drop("block").distinct()
+
+
+def _comparable(hospitals: DataFrame) -> DataFrame:
+    worded = with_computed(
+        on_all_cores(hospitals, "facility_id"),
+        {"name_words": names.words("facility_name"), "street_words": names.words("address")},
+    )
+    return worded.select(
+        *["facility_id", "facility_name", "address", "zip_code", "state"],
+        names.spellings("name_words", names.NAME_ABBREVIATIONS).alias("name"),
+        names.spellings("street_words", names.STREET_ABBREVIATIONS).alias("street"),
+        F.regexp_substr("address", F.lit("[0-9]+")).alias("house_number"),
+        names.phone_digits(F.col("telephone_number")).alias("phone"),
+        F.soundex(F.array_join("name_words", "")).alias("name_sound"),
+        F.soundex(F.get("street_words", 1)).alias("street_sound"),
+    )
+
+
+def _matching(pairs: DataFrame, listings: DataFrame) -> DataFrame:
+    """The candidate pairs whose whole names and addresses pass."""
+    for end in ("node", "parent"):
+        traits = listings.select(F.col("facility_id").alias(end), F.struct(*_TRAITS).alias(f"of_{end}"))
+        pairs = lookup(pairs, traits, [end], "inner")
+
+    def both(trait: str) -> list[Column]:
+        return [F.col(f"of_node.{trait}"), F.col(f"of_parent.{trait}")]
+
+    same_phone = F.coalesce(operator.eq(*both("phone")), F.lit(False))
+
+    def agrees(trait: str, wrong_digits: int) -> Column:
+        texts = both(f"{trait}.in_full")
+        allowed = F.least(*[F.length(text) / _CHARACTERS_PER_TYPO for text in texts], F.lit(_MAX_TYPOS))
+        # District 1 is no misspelling of district 2, but a cut can take a number with it.
+        digits = [F.regexp_replace(text, "[^0-9]+", "") for text in texts]
+        shared = [F.left(found, F.least(*map(F.length, digits))) for found in digits]
+        return (
+            (F.col(f"{trait}.similarity") >= _MIN_SIMILARITY)
+            & (F.col(f"{trait}.typos") <= allowed + same_phone.cast("int"))
+            & (F.least(F.levenshtein(*digits), F.levenshtein(*shared)) <= wrong_digits)
+        )
+
+    compared = with_computed(pairs, {trait: names.resemblance(*both(trait)) for trait in ("name", "street")})
+    by_phone = same_phone & (F.col("name.similarity") >= _SURE_SIMILARITY)
+    return compared.where(agrees("name", 0) & (agrees("street", 1) | by_phone)).select("node", "parent")
+
+
 def _tokens(**kinds: list[Column]) -> Column:
     """An array of one token per kind whose parts are all known. Lengths keep the parts apart."""
     tokens = [
@@ -92,9 +166,9 @@ def _tokens(**kinds: list[Column]) -> Column:
     return F.array_compact(F.array(*tokens))
 
 
-def _with_groups(facilities: DataFrame, tokens: DataFrame) -> DataFrame:
-    """Add ``group_id`` and ``group_size``. A facility that shares no token is a group of one."""
-    members = group_by_shared_tokens(tokens).toDF("facility_id", "group_id")
+def _with_groups(facilities: DataFrame, roots: DataFrame) -> DataFrame:
+    """Add ``group_id`` and ``group_size``. A facility that is linked to none is a group of one."""
+    members = roots.toDF("facility_id", "group_id")
     sizes = members.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))
     grouped = facilities.join(members, "facility_id", "left").withColumn(
         "group_id", F.coalesce("group_id", "facility_id")

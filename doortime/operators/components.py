@@ -27,7 +27,15 @@ def group_by_shared_tokens(tokens: DataFrame) -> DataFrame:
         .where(F.col("holders") > 1)
     )
     linked = lookup(tokens, hubs, token, "inner").where(F.col("node") != F.col("parent"))
-    edges = supersede(tokens, linked.select("node", "parent").distinct(), "edges")
+    return _settle(supersede(tokens, linked.select("node", "parent").distinct(), "edges"))
+
+
+def group_linked(edges: DataFrame) -> DataFrame:
+    """The same for edges that each lead from a ``node`` to a smaller ``parent``."""
+    return _settle(materialize(edges.distinct(), "edges"))
+
+
+def _settle(edges: DataFrame) -> DataFrame:
     while not only_stars(edges):
         edges = supersede(edges, _small_star(large_star(edges)).distinct(), "edges")
     return edges.withColumnRenamed("parent", "root")

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doortime.operators.frames import lookup
-from doortime.sources.workspace import materialize
+from doortime.sources.workspace import materialize, supersede
 
 # Up to this many categories the system is summed in one pass and solved directly.
 DIRECT_LIMIT = 512
@@ -96,7 +96,7 @@ def _solve_iteratively(cells: DataFrame) -> DataFrame:
     """Preconditioned conjugate gradients, with all vectors as columns of a distributed table."""
     weight, residual, direction = F.col("weight"), F.col("residual"), F.col("direction")
     product = F.col("excess")
-    state = materialize(
+    state = stored = materialize(
         _excess_over_units(cells).select(
             "category",
             weight,
@@ -115,7 +115,7 @@ def _solve_iteratively(cells: DataFrame) -> DataFrame:
             return state.select("category", "effect")
         moved = lookup(cells, state, ["category"]).withColumn("total", F.col("n") * direction)
         products = _excess_over_units(moved).drop("weight")
-        state = materialize(lookup(state, products, ["category"]), "effects")
+        state = stored = supersede(stored, lookup(state, products, ["category"]), "effects")
         step = error / state.agg(F.sum(direction * product)).first()[0]
         state = state.withColumns(
             {"effect": F.col("effect") + step * direction, "residual": residual - step * product}

@@ -18,7 +18,7 @@ _CELLS_PER_UNIT = 4
 _OUTERMOST_CELL = 20
 
 _RESTARTS = 24
-_MAX_STEPS = 100
+_MAX_STEPS = 1000
 _SETTLED_SHARE = 0.005
 _SAME_POINT = 1e-18
 
@@ -77,8 +77,8 @@ def _cluster_cells(
         members = sizes * (nearest == np.unique(nearest)[:, None])
         previous, centres = centres, members @ means / members.sum(axis=1, keepdims=True)
         if np.array_equal(previous, centres):
-            break
-    return sizes @ distances(centres).min(axis=1), centres
+            return sizes @ distances(centres).min(axis=1), centres
+    raise ArithmeticError(f"The clusters of the grid did not settle in {_MAX_STEPS} steps")
 
 
 def _polish(rows: DataFrame, features: list[Column], centres: np.ndarray, count: int) -> np.ndarray:
@@ -103,7 +103,7 @@ def _polish(rows: DataFrame, features: list[Column], centres: np.ndarray, count:
         if not spare and moved <= _SETTLED_SHARE * sum(cluster.size for cluster in clusters):
             return previous
         previous, centres = None if spare else centres, np.array(means + spare)
-    return centres
+    raise ArithmeticError(f"The clusters did not settle in {_MAX_STEPS} steps")
 
 
 def _farthest_point(rows: DataFrame, features: list[Column], centres: np.ndarray) -> list[list]:

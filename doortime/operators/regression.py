@@ -20,7 +20,8 @@ _RIDGE = 0.1
 # Just enough to keep the log odds finite when the inputs separate the outcomes perfectly.
 _LOG_ODDS_RIDGE = 0.002
 _GRID_DIGITS = 2
-_NEWTON_STEPS = 40
+_NEWTON_STEPS = 100
+_NEWTON_TOLERANCE = 1e-8
 
 
 @dataclass(frozen=True)
@@ -30,9 +31,6 @@ class CrossProducts:
     terms: list[str]
     groups: dict[tuple, np.ndarray]
 
-    def row_count(self, groups: Sequence[tuple]) -> int:
-        return int(sum(self.groups[group][0, 0] for group in groups))
-
     def fit(
         self, target: str, inputs: Sequence[str], groups: Sequence[tuple] | None = None
     ) -> dict[str, float]:
@@ -84,5 +82,8 @@ def fit_log_odds(rows: DataFrame, outcome: str, inputs: Sequence[str]) -> dict[s
         chance = (1 + np.tanh(terms @ coefficients / 2)) / 2
         slope = terms.T @ (hits - trials * chance) - _LOG_ODDS_RIDGE * coefficients
         curvature = terms.T * (trials * chance * (1 - chance)) @ terms
-        coefficients += np.linalg.solve(curvature + _LOG_ODDS_RIDGE * np.eye(len(slope)), slope)
-    return dict(zip([INTERCEPT, *inputs], coefficients.tolist()))
+        step = np.linalg.solve(curvature + _LOG_ODDS_RIDGE * np.eye(len(slope)), slope)
+        coefficients += step
+        if np.abs(step).max() < _NEWTON_TOLERANCE:
+            return dict(zip([INTERCEPT, *inputs], coefficients.tolist()))
+    raise ArithmeticError(f"The logistic fit did not converge in {_NEWTON_STEPS} steps")

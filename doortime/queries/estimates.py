@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from doortime.measures import ED_TIME, LEFT_UNSEEN, PROFILE_MEASURES, TIME_MEASURES, VOLUME
 from doortime.models import adjustment, forecast, imputation, linkage, profiles
 from doortime.queries.inputs import loaded_hospitals, loaded_measures, mart_of
+from doortime.sources.tables import read_table
 
 
 def period_adjusted_ed_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,3 +57,9 @@ def link_renumbered_facilities(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_misspelled_facilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hospitals listed under several ids, with names or addresses that are spelled apart."""
     return linkage.match_misspelled_facilities(loaded_hospitals(spark, data_dir))
+
+
+def match_hospital_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hand-typed listings that repeat a loaded hospital or each other, grouped with it."""
+    listings = read_table(spark, data_dir, "hospital_listings")
+    return linkage.match_misspelled_facilities(loaded_hospitals(spark, data_dir).unionByName(listings))

@@ -11,8 +11,10 @@ import pandas as pd
 import pytest
 
 from doortime.measures import TIME_MEASURES, VOLUME_LABELS
+from doortime.models.forecast import forecast_cases
 from doortime.queries import estimates, history, ingestion
 from doortime.queries.definitions import definition
+from doortime.queries.inputs import loaded_measures
 from tests.comparison import run_sql
 from tests.tables import hospital, measure, source_row, values, write_data_dir
 
@@ -133,6 +135,12 @@ def test_forecasts_hold_out_each_last_report(spark, any_dir):
     assert risks.risk.between(0, 1).all()
 
 
+def test_every_report_with_a_past_is_a_training_case(spark, any_dir):
+    reports = ed_times(any_dir).groupby("facility_id").size()
+    cases = forecast_cases(loaded_measures(spark, any_dir))
+    assert cases.where("NOT held_out").count() == (reports - 2).clip(lower=0).sum()
+
+
 def test_the_forecast_beats_the_previous_report(spark, realistic_dir):
     found = by_facility(estimates.forecast_ed_time(spark, realistic_dir))
     error = (found.predicted_minutes - found.actual_minutes).abs().mean()
