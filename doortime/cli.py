@@ -12,22 +12,27 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from doortime.jobs import load, update
+from doortime.jobs.conditions import refresh_condition_star
 from doortime.jobs.dashboard import refresh_dashboard
+from doortime.jobs.health import BLOCKING_TESTS, gate
 from doortime.jobs.ingest import SOURCE_FORMATS, open_source, read_landing, run_ingest
 from doortime.jobs.model import StarSchema
+from doortime.jobs.quarantine import OnFault
 from doortime.jobs.refresh import full_refresh
 from doortime.jobs.standardize import run_standardize
 from doortime.measures import EMERGENCY, MODELLED_CONDITIONS
 from doortime.operators.checks import ValidationError
+from doortime.operators.frames import no_rows
 from doortime.plans.curated import require_sound_landing
 from doortime.plans.landing import require_sound_source
 from doortime.plans.warehouse import load_errors
 from doortime.queries.catalogue import all_queries
-from doortime.schema import HOSPITAL_TABLE, MEASURE_TABLE, SOURCE_COLUMNS, WAREHOUSE_TABLES
+from doortime.queries.inputs import loaded_tables
+from doortime.schema import HOSPITAL_TABLE, MEASURE_TABLE, WAREHOUSE_TABLES
 from doortime.session import get_session
 from doortime.sources.catalog import create_namespace
-from doortime.sources.csv_files import read_csv
 from doortime.sources.tables import SCHEMAS
+from doortime.sources.workspace import scratch_dir
 from doortime.streaming.catalogue import STREAMS, run_stream
 
 log = logging.getLogger("doortime")
@@ -99,7 +104,8 @@ def _parser() -> argparse.ArgumentParser:
             subparser.add_argument(argument, **_ARGUMENTS[argument])
 
     command("refresh", _refresh, "source root --format --strict")
-    command("check-source", _check_source, "source")
+    command("update", _update, "root --hospitals --measures --strict")
+    command("check-source", _check_source, "source --format")
     command("check-landing", _check_landing, "landing")
     command("ingest", _ingest, "source landing --format --condition --strict --single-file")
     command("standardize", _standardize, "landing curated --strict --single-file")
@@ -107,16 +113,17 @@ def _parser() -> argparse.ArgumentParser:
     command("load-rows", _load_rows, "curated warehouse --namespace --strict")
     command("load-errors", _load_errors, "stage --stage-format --output")
     command("model", _model, "warehouse star --partition-fact --namespace")
+    command("publish", _publish, "warehouse star --strict --partition-fact --namespace")
     command("test", _test, "star")
     command("dashboard", _dashboard, "star --export --namespace")
     command("conditions", _conditions, "source star --format --condition --namespace")
-    command("merge", _merge, "warehouse --hospitals --measures --namespace")
+    command("merge", _merge, "warehouse --hospitals --measures --strict --namespace")
     command("append-periods", _append_periods, "star updates --namespace")
     command("update-mart", _update_mart, "star --hospitals --measures --namespace")
     command(
         "stream",
         _stream,
-        "stream arrivals folder --warehouse --csv --interval --files-per-batch --output",
+        "stream arrivals folder --warehouse --csv --strict --interval --files-per-batch --output",
     )
     command("query", _query, "query data --output")
     commands.add_parser("list", help="Name and describe all queries.")
@@ -128,9 +135,20 @@ def _refresh(spark: SparkSession, args: Namespace) -> None:
     full_refresh(spark, args.source, args.root, source_format=args.format, strict=args.strict)
 
 
+def _update(spark: SparkSession, args: Namespace) -> None:
+    """Apply newly published rows to warehouse, star schema, mart and dashboard, all at once."""
+    update.refresh_incrementally(
+        args.root,
+        _read_updates(spark, "hospital_updates", args.hospitals),
+        _read_updates(spark, "measure_updates", args.measures),
+        strict=args.strict,
+    )
+
+
 def _check_source(spark: SparkSession, args: Namespace) -> None:
     """Fail if a source CSV has no emergency rows, or some without an id. Nothing is written."""
-    require_sound_source(read_csv(spark, args.source, SOURCE_COLUMNS))
+    report_dir = scratch_dir(spark, "source-check")
+    require_sound_source(open_source(spark, args.source, args.format, report_dir, strict=True))
 
 
 def _check_landing(spark: SparkSession, args: Namespace) -> None:
@@ -189,12 +207,16 @@ def _model(spark: SparkSession, args: Namespace) -> None:
     _declare_star(star, args)
 
 
+def _publish(spark: SparkSession, args: Namespace) -> None:
+    """Rebuild the star schema and the mart, and publish them only if they pass every test."""
+    star = StarSchema(spark, args.star, partition_fact=args.partition_fact)
+    star.publish_if_sound(*loaded_tables(spark, args.warehouse), strict=args.strict)
+    _declare_star(star, args)
+
+
 def _test(spark: SparkSession, args: Namespace) -> None:
     """Test the star schema's keys and relationships, and fail if any is broken."""
-    results = StarSchema(spark, args.star).test()
-    failed = [result.table_name for result in results if not result.passed]
-    if failed:
-        raise ValidationError(f"Tests failed for {', '.join(failed)}")
+    gate(StarSchema(spark, args.star).test(), BLOCKING_TESTS)
 
 
 def _dashboard(spark: SparkSession, args: Namespace) -> None:
@@ -205,23 +227,22 @@ def _dashboard(spark: SparkSession, args: Namespace) -> None:
 
 
 def _conditions(spark: SparkSession, args: Namespace) -> None:
-    """Build the fact and the mart that also cover sepsis care and electronic quality measures."""
+    """Build a star schema and mart that also cover sepsis care and electronic quality measures."""
     star = StarSchema(spark, args.star)
-    with open_source(spark, args.source, args.format, args.star) as source:
-        star.build_condition_fact(source, args.condition or MODELLED_CONDITIONS)
-        star.build_condition_mart(source)
+    source = open_source(spark, args.source, args.format, args.star)
+    refresh_condition_star(star, source, args.condition or MODELLED_CONDITIONS)
     _declare_star(star, args)
 
 
 def _merge(spark: SparkSession, args: Namespace) -> None:
     """Upsert newly published rows into the warehouse tables."""
+    on_fault = OnFault.STOP if args.strict else OnFault.SET_ASIDE
     for table, name, path in (
         (HOSPITAL_TABLE, "hospital_updates", args.hospitals),
         (MEASURE_TABLE, "measure_updates", args.measures),
     ):
         if path:
-            updates = _read_updates(spark, name, path)
-            update.merge_into(load.warehouse_table(spark, args.warehouse, table), updates, table)
+            update.merge_into(args.warehouse, _read_updates(spark, name, path), table, on_fault)
     _declare_warehouse(spark, args)
 
 
@@ -253,6 +274,7 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
         args.folder,
         warehouse_dir=args.warehouse,
         csv=args.csv,
+        strict=args.strict,
         interval=args.interval,
         files_per_batch=args.files_per_batch,
     )
@@ -273,7 +295,7 @@ def _deliver(result: DataFrame, args: Namespace) -> None:
 
 def _read_updates(spark: SparkSession, name: str, path: str | None) -> DataFrame:
     if path is None:
-        return spark.createDataFrame([], SCHEMAS[name])
+        return no_rows(spark, SCHEMAS[name])
     return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 

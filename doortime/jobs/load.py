@@ -10,11 +10,11 @@ from collections.abc import Sequence
 from contextlib import ExitStack
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from doortime.jobs.quarantine import refuse, set_aside
-from doortime.operators.checks import KeyRules, require
+from doortime.operators.checks import KeyRules
 from doortime.operators.frames import stack
 from doortime.plans import warehouse
 from doortime.schema import WAREHOUSE_TABLES, TableSpec, text_schema
@@ -23,7 +23,7 @@ from doortime.sources import catalog
 from doortime.sources.csv_files import READ_OPTIONS
 from doortime.sources.files import join
 from doortime.sources.records import read_stage, ready_to_parse
-from doortime.sources.stored import StoredTable
+from doortime.sources.stored import Release, StoredTable
 
 log = logging.getLogger(__name__)
 
@@ -107,19 +107,22 @@ def load_rows(
     Both tables are validated before either is written. A strict run stops on a bad row.
     """
 
-    def check(table: TableSpec) -> tuple[DataFrame, DataFrame, int]:
+    def check(table: TableSpec) -> tuple[DataFrame, DataFrame, Row]:
         text_rows = read_typed_text(spark, join(curated_dir, table.name), table)
         rows = caches.enter_context(cached(warehouse.with_load_fault(text_rows, table)))
-        rejected = rows.where(F.isnotnull("reason"))
+        is_sound = F.isnull("reason")
         if strict:
-            refuse(rejected, table.name)
-        loadable = warehouse.typed_rows(rows.where(F.isnull("reason")), table)
-        (count,) = require(KeyRules(table.name, loadable, table.key, allow_repeats=True))
-        return loadable, rejected, count
+            refuse(rows.where(~is_sound), table.name)
+        loadable = warehouse.typed_rows(rows.where(is_sound), table)
+        rules = KeyRules(table.name, loadable, table.key, allow_repeats=True)
+        counted = rows.withColumn("count", is_sound.cast("int"))
+        profile = counted.agg(F.count_if(~is_sound).alias("refused"), *rules.figures()).first()
+        rules.enforce(profile)
+        return loadable, rows.where(~is_sound), profile
 
     def publish(table: TableSpec) -> int:
-        loadable, rejected, count = checked[table]
-        refused, _ = run_together(
+        loadable, rejected, (refused, count, *_) = checked[table]
+        run_together(
             spark,
             lambda: set_aside(rejected, warehouse_dir, table.name),
             lambda: warehouse_table(spark, warehouse_dir, table).replace(loadable),
@@ -143,17 +146,26 @@ def read_typed_text(spark: SparkSession, path: str, table: TableSpec) -> DataFra
     return warehouse.with_null_tokens(reader.csv(path, schema), table)
 
 
-def warehouse_table(spark: SparkSession, warehouse_dir: str, table: TableSpec) -> StoredTable:
+def warehouse_table(
+    spark: SparkSession, warehouse_dir: str, table: TableSpec, release: Release | None = None
+) -> StoredTable:
     """The files behind a loaded table."""
-    return StoredTable(spark, join(warehouse_dir, table.name))
+    return StoredTable(spark, join(warehouse_dir, table.name), table.partition, release)
 
 
 def declare_table(
     spark: SparkSession, warehouse_dir: str, table: TableSpec, namespace: str
 ) -> None:
-    """Point a table's name in an existing namespace at the table's current files."""
-    (folder,) = warehouse_table(spark, warehouse_dir, table).folders()
-    catalog.replace_table(spark, namespace, table, folder)
+    """Point a table's name in an existing namespace at the table's current files.
+
+    A table that has had rows merged into it is more than one folder, and is declared as a view.
+    """
+    stored = warehouse_table(spark, warehouse_dir, table)
+    first, *others = stored.folders()
+    if others:
+        catalog.replace_view(spark, namespace, table.name, stored.as_sql())
+    else:
+        catalog.replace_table(spark, namespace, table, first)
 
 
 def file_report(spark: SparkSession, warehouse_dir: str, table: TableSpec) -> StoredTable:

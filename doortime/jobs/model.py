@@ -1,20 +1,23 @@
-"""Modelling: rebuild the star schema and the marts from the warehouse tables, and test them."""
+"""Modelling: rebuild the star schema and the mart from the warehouse tables, and test them."""
 
+import hashlib
 import logging
-from collections.abc import Sequence
-from typing import NamedTuple
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from doortime.jobs.health import BLOCKING_TESTS, TableHealth, gate, outcomes
 from doortime.jobs.load import warehouse_table
-from doortime.measures import MODELLED_CONDITIONS
-from doortime.operators.checks import KeyRules, ValidationError, key_audit, orphan_summary
-from doortime.plans import conditions, mart, star
-from doortime.schema import HOSPITAL_KEY, MEASURE_KEY, PERIOD, WAREHOUSE_TABLES
+from doortime.jobs.quarantine import set_aside
+from doortime.operators.checks import ValidationError, key_audit, orphan_summary
+from doortime.operators.frames import report_rows, split_by_keys
+from doortime.plans import mart, star
+from doortime.schema import BY_PERIOD, HOSPITAL_KEY, MEASURE_KEY, PERIOD, WAREHOUSE_TABLES
 from doortime.session import for_each, run_together
 from doortime.sources import catalog
 from doortime.sources.files import Location, join
-from doortime.sources.stored import StoredTable
+from doortime.sources.stored import Release, StoredTable
 
 log = logging.getLogger(__name__)
 
@@ -24,96 +27,108 @@ DIM_DATE = "dim_date"
 FACT = "fact_ed_measures"
 MART = "hospital_mart"
 MART_INPUTS = "mart_inputs"
+MEASURE_USAGE = "measure_usage"
+TEST_REPORT = "test_report"
 
 # The key that each table of the star schema is tested on.
 TABLE_KEYS = {
     DIM_HOSPITAL: HOSPITAL_KEY,
     DIM_MEASURE: ("measure_id",),
-    DIM_DATE: ("date_key",),
+    DIM_DATE: PERIOD,
     FACT: MEASURE_KEY,
     MART: HOSPITAL_KEY,
 }
 
 
-class TableHealth(NamedTuple):
-    """How a written table did in its tests. Only the fact can have orphans."""
-
-    table_name: str
-    row_count: int
-    null_keys: int
-    duplicate_keys: int
-    orphan_rows: int
-
-    @property
-    def passed(self) -> bool:
-        return not (self.null_keys or self.duplicate_keys or self.orphan_rows)
-
-
 class StarSchema:
     """The modelled tables below one folder. Every ``build`` method replaces one and returns it.
 
-    ``partition_fact`` stores the fact in one subfolder per ``date_key``, for readers that ask for
-    single periods.
+    ``partition_fact`` stores the fact in one subfolder per month in which periods start.
     """
 
-    def __init__(self, spark: SparkSession, star_dir: str, *, partition_fact: bool = False):
+    def __init__(
+        self,
+        spark: SparkSession,
+        star_dir: str,
+        *,
+        partition_fact: bool = False,
+        release: Release | None = None,
+    ):
         self.spark = spark
         self._star_dir = star_dir
-        self._partitions = {FACT: ["date_key"]} if partition_fact else {}
+        self._partition_fact = partition_fact
+        self._release = release
 
     def table(self, name: str) -> StoredTable:
-        return StoredTable(self.spark, join(self._star_dir, name), self._partitions.get(name, ()))
+        partition = BY_PERIOD if name == FACT and self._partition_fact else None
+        return StoredTable(self.spark, join(self._star_dir, name), partition, self._release)
 
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()
 
-    def refresh_from(self, warehouse_dir: str, *, audited: bool = False) -> list[TableHealth]:
+    @contextmanager
+    def candidate(self) -> Iterator["StarSchema"]:
+        """The same tables, with writes that readers see all together when the block has ended."""
+        with Release(self.spark, self._star_dir) as release:
+            yield StarSchema(
+                self.spark,
+                self._star_dir,
+                partition_fact=self._partition_fact,
+                release=self._release or release,
+            )
+
+    def refresh_from(self, warehouse_dir: str, *, blocking: Collection[str] = ()) -> list[TableHealth]:
         """:meth:`refresh` from the two tables that a load has left in a folder."""
-        tables = [warehouse_table(self.spark, warehouse_dir, table) for table in WAREHOUSE_TABLES]
-        return self.refresh(*[table.read() for table in tables], audited=audited)
+        tables = self._warehouse_tables(warehouse_dir)
+        results = self.refresh(*[table.read() for table in tables], blocking=blocking)
+        self.agreement(warehouse_dir).create_marker()
+        return results
 
     def refresh(
-        self, hospitals: DataFrame, measures: DataFrame, *, audited: bool = False
+        self, hospitals: DataFrame, measures: DataFrame, *, blocking: Collection[str] = ()
     ) -> list[TableHealth]:
-        """Rebuild all five tables from the warehouse tables, and :meth:`test` them.
+        """Rebuild all five tables from the warehouse tables, test them, and publish them together.
 
-        The tests only report: the new tables stay, so that a failure can be looked into. With
-        ``audited``, a table that is empty or has a null key is refused before it is published.
+        A failure of one of the ``blocking`` tests raises, and the earlier tables stay. Other failures
+        are only reported.
         """
-        plans = {
-            FACT: star.measure_fact(measures),
-            DIM_HOSPITAL: star.hospital_dimension(hospitals),
-            DIM_MEASURE: star.measure_dimension(measures),
-            DIM_DATE: star.date_dimension(measures),
-        }
-
-        def publish(name: str, rows: DataFrame) -> DataFrame:
-            audit = key_audit(name, TABLE_KEYS[name], allow_repeats=True) if audited else None
-            return self.table(name).replace(rows, audit)
-
-        built = for_each(self.spark, plans, lambda name: publish(name, plans[name]))
+        with self.candidate() as candidate:
+            return gate(candidate._build_and_test(hospitals, measures), blocking)
 
-        def finish_mart() -> list[TableHealth]:
-            publish(MART, self._ranked_mart(built[DIM_HOSPITAL], built[FACT]))
-            return self.test([MART])
+    def publish_if_sound(
+        self, hospitals: DataFrame, measures: DataFrame, *, strict: bool = True
+    ) -> DataFrame:
+        """:meth:`refresh` with every test blocking, and return the stored ``test_report``.
 
-        # Ranking keeps few cores busy, so the other tables are tested in the meantime.
-        others, last = run_together(self.spark, lambda: self.test(list(built)), finish_mart)
-        return [*others, *last]
+        The report is also stored when ``health.FailedTests`` is raised. A lenient run first sets aside
+        the measure rows of unknown facilities.
+        """
+        if not strict:
+            measures, orphans = split_by_keys(measures, hospitals.select(*HOSPITAL_KEY))
+            set_aside(orphans, self._star_dir, FACT)
+        with self.candidate() as candidate:
+            results = candidate._build_and_test(hospitals, measures)
+            report = self.table(TEST_REPORT).replace(report_rows(self.spark, outcomes(results)))
+            gate(results, BLOCKING_TESTS)
+        return report
 
     def test(self, names: Sequence[str] = tuple(TABLE_KEYS)) -> list[TableHealth]:
-        """Test written tables for null keys, repeated keys and orphans, and log the results."""
-        results = list(for_each(self.spark, names, self._test_table).values())
-        for result in results:
-            log.log(logging.INFO if result.passed else logging.WARNING, "Tested %s", result)
-        return results
+        """Test written tables for rows, null keys, repeated keys and orphans, and log the results."""
+        return list(for_each(self.spark, names, self._test_table).values())
+
+    def agreement(self, warehouse_dir: str) -> Location:
+        """The marker that says that the present star schema was made from the present warehouse."""
+        own = map(self.table, [*TABLE_KEYS, MART_INPUTS, MEASURE_USAGE])
+        versions = [table.version() for table in (*self._warehouse_tables(warehouse_dir), *own)]
+        name = hashlib.sha256(repr(versions).encode()).hexdigest()
+        return Location(self.spark, join(self._star_dir, "_agreements", name))
 
     def declare(self, namespace: str) -> None:
         """Give SQL and dashboard users a view of the current version of each written table."""
         catalog.create_namespace(self.spark, namespace, self._star_dir)
         for name in Location(self.spark, self._star_dir).child_names():
-            if folders := self.table(name).folders():
-                catalog.replace_view(self.spark, namespace, name, folders)
+            if self.table(name).exists():
+                catalog.replace_view(self.spark, namespace, name, self.table(name).as_sql())
 
     def build_hospital_dimension(self, hospitals: DataFrame) -> DataFrame:
         return self._publish(DIM_HOSPITAL, star.hospital_dimension(hospitals))
@@ -129,6 +144,15 @@ class StarSchema:
             log.warning("%d date key(s) stand for several periods; see shared_date_keys", shared)
         return dates
 
+    def build_from_usage(self, usage: DataFrame) -> None:
+        """Replace the stored :func:`star.measure_usage`, and then the two dimensions it feeds."""
+        usage = self.table(MEASURE_USAGE).replace(usage)
+        run_together(
+            self.spark,
+            lambda: self.build_measure_dimension(usage),
+            lambda: self.table(DIM_DATE).replace(star.date_dimension(usage)),
+        )
+
     def build_fact(self, measures: DataFrame, dates: DataFrame) -> DataFrame:
         """The fact is published only if the date dimension has the period of every row."""
 
@@ -140,39 +164,42 @@ class StarSchema:
         return self.table(FACT).replace(star.measure_fact(measures), audit)
 
     def build_mart(self, dimension: DataFrame, fact: DataFrame) -> DataFrame:
-        return self._publish(MART, self._ranked_mart(dimension, fact))
+        return self.build_mart_from_inputs(mart.mart_inputs(dimension, fact))
 
     def build_mart_from_inputs(self, inputs: DataFrame) -> DataFrame:
         """Replace the mart's stored inputs, and then the mart."""
-        return self._publish(MART, mart.ranked_mart(self.table(MART_INPUTS).replace(inputs)))
+        return self._publish(MART, self._ranked(inputs))
 
-    def build_condition_fact(
-        self, source: DataFrame, names: Sequence[str] = MODELLED_CONDITIONS
-    ) -> DataFrame:
-        """The measures of the named conditions, straight from the source. None is an error."""
-        audit = key_audit("condition_fact", conditions.CONDITION_FACT_KEY)
-        return self.table("condition_fact").replace(conditions.condition_fact(source, names), audit)
+    def _build_and_test(self, hospitals: DataFrame, measures: DataFrame) -> list[TableHealth]:
+        dimension, fact, _ = run_together(
+            self.spark,
+            lambda: self.table(DIM_HOSPITAL).replace(star.hospital_dimension(hospitals)),
+            lambda: self.table(FACT).replace(star.measure_fact(measures)),
+            lambda: self.build_from_usage(star.measure_usage(measures)),
+        )
 
-    def build_condition_mart(self, source: DataFrame) -> DataFrame:
-        return self.table("condition_mart").replace(conditions.condition_mart(source))
+        def finish_mart() -> list[TableHealth]:
+            self.table(MART).replace(self._ranked(mart.mart_inputs(dimension, fact)))
+            return self.test([MART])
+
+        # Ranking keeps few cores busy, so the other tables are tested in the meantime.
+        others = [name for name in TABLE_KEYS if name != MART]
+        tested, last = run_together(self.spark, lambda: self.test(others), finish_mart)
+        return [*tested, *last]
 
     def _publish(self, name: str, rows: DataFrame) -> DataFrame:
         return self.table(name).replace(rows, key_audit(name, TABLE_KEYS[name], allow_empty=True))
 
-    def _ranked_mart(self, dimension: DataFrame, fact: DataFrame) -> DataFrame:
+    def _ranked(self, inputs: DataFrame) -> DataFrame:
         """The inputs are stored: ranking reads them twice, and later updates start from them."""
-        return mart.ranked_mart(self.table(MART_INPUTS).replace(mart.mart_inputs(dimension, fact)))
+        return mart.ranked_mart(self.table(MART_INPUTS).replace(inputs))
 
     def _test_table(self, name: str) -> TableHealth:
-        rows, key = self.read(name), TABLE_KEYS[name]
-        profile, orphans = run_together(
-            self.spark,
-            KeyRules(name, rows, key).profile().first,
-            lambda: self._count_orphans(rows) if name == FACT else 0,
-        )
-        null_keys = sum(profile[f"null_{column}"] for column in key)
-        return TableHealth(name, profile.row_count, null_keys, profile.duplicate_keys, orphans)
-
-    def _count_orphans(self, fact: DataFrame) -> int:
-        dimensions = map(self.read, (DIM_HOSPITAL, DIM_MEASURE, DIM_DATE))
-        return star.orphan_fact_rows(fact, *dimensions).first().orphan_rows
+        names = (DIM_HOSPITAL, DIM_MEASURE, DIM_DATE) if name == FACT else ()
+        return TableHealth.of(name, self.read(name), TABLE_KEYS[name], *map(self.read, names))
+
+    def _warehouse_tables(self, warehouse_dir: str) -> list[StoredTable]:
+        return [
+            warehouse_table(self.spark, warehouse_dir, table, self._release)
+            for table in WAREHOUSE_TABLES
+        ]

@@ -1,25 +1,64 @@
 """Rows that break a rule. A lenient job sets them aside; a strict one stops on them."""
 
+import logging
+from enum import Enum
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from doortime.operators.checks import ValidationError
+from doortime.plans.warehouse import refused_column
+from doortime.schema import TableSpec
 from doortime.sources.files import join
-from doortime.sources.stored import StoredTable
+from doortime.sources.stored import Release, StoredTable
+
+log = logging.getLogger(__name__)
+
+
+class OnFault(Enum):
+    """What becomes of updates that break a table rule. Unless the job stops, they are recorded."""
+
+    STOP = "stop"
+    SET_ASIDE = "set aside"
+    APPLY = "apply"
 
 
-def quarantine(spark: SparkSession, layer_dir: str, table_name: str) -> StoredTable:
+def quarantine(
+    spark: SparkSession, layer_dir: str, table_name: str, release: Release | None = None
+) -> StoredTable:
     """Where a layer keeps the rows that did not get into one of its tables."""
-    return StoredTable(spark, join(layer_dir, "rejected", table_name))
+    return StoredTable(spark, join(layer_dir, "rejected", table_name), release=release)
 
 
-def set_aside(rejected: DataFrame, layer_dir: str, table_name: str) -> int:
-    """Replace a table's quarantine with this run's rejected rows, and count them."""
-    return quarantine(rejected.sparkSession, layer_dir, table_name).replace(rejected).count()
+def set_aside(rejected: DataFrame, layer_dir: str, table_name: str) -> DataFrame:
+    """Replace a table's quarantine with this run's rejected rows, and return them as written."""
+    return quarantine(rejected.sparkSession, layer_dir, table_name).replace(rejected)
 
 
-def refuse(rejected: DataFrame, subject: str) -> None:
-    """Raise if there are rejected rows, with their number for each ``reason``."""
-    counts = sorted(rejected.groupBy("reason").count().collect())
+def refuse(rejected: DataFrame, subject: str, reason: str = "reason") -> None:
+    """Raise if there are rejected rows, with their number for each value of the ``reason`` column."""
+    counts = sorted(rejected.groupBy(reason).count().collect())
     if counts:
-        summary = ", ".join(f"{reason} ({count})" for reason, count in counts)
+        summary = ", ".join(f"{value} ({count})" for value, count in counts)
         raise ValidationError(f"A strict run refuses {subject}: {summary}")
+
+
+def faulty_updates(spark: SparkSession, layer_dir: str, table: TableSpec) -> StoredTable:
+    """The updates of all runs that broke one of a table's rules, with their ``refused_column``."""
+    return quarantine(spark, layer_dir, f"{table.name}_updates")
+
+
+def screen_updates(
+    updates: DataFrame, table: TableSpec, layer_dir: str, on_fault: OnFault
+) -> DataFrame:
+    """Check updates for the table's lengths and required columns, and return those to apply."""
+    fault = refused_column(table)
+    faulty = updates.withColumn("refused_column", fault).where(F.isnotnull("refused_column"))
+    if on_fault is OnFault.STOP:
+        refuse(faulty, f"updates of {table.name}", "refused_column")
+    elif not faulty.isEmpty():
+        record = faulty_updates(updates.sparkSession, layer_dir, table)
+        record.seed(faulty.limit(0))
+        count = record.upsert(faulty.distinct(), ["update_id"]).count()
+        log.warning("%d update(s) break a rule of %s: %s", count, table.name, on_fault.value)
+    return updates if on_fault is OnFault.APPLY else updates.where(fault.isNull())

@@ -6,6 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from doortime.jobs.health import BLOCKING_TESTS, ESSENTIAL_TESTS
 from doortime.jobs.ingest import run_ingest
 from doortime.jobs.load import load_rows
 from doortime.jobs.model import MART, StarSchema
@@ -28,7 +29,8 @@ def full_refresh(
     """Write the four layers below ``root``, each from the one before, and return the mart.
 
     A stage that finishes leaves a marker. If the last run stopped, and the source files and options
-    are still the same, its finished stages are skipped. Otherwise every stage runs.
+    are still the same, its finished stages are skipped. Otherwise every stage runs. A strict run
+    publishes no star schema that fails a test.
     """
     landing, curated, warehouse, star_dir = (join(root, layer) for layer in LAYERS)
     star = StarSchema(spark, star_dir)
@@ -36,7 +38,7 @@ def full_refresh(
         lambda: run_ingest(spark, source_path, landing, source_format=source_format, strict=strict),
         lambda: run_standardize(spark, landing, curated, strict=strict),
         lambda: load_rows(spark, curated, warehouse, strict=strict),
-        lambda: star.refresh_from(warehouse, audited=True),
+        lambda: star.refresh_from(warehouse, blocking=BLOCKING_TESTS if strict else ESSENTIAL_TESTS),
     ]
     run = _open_run(spark, root, _fingerprint(spark, source_path, source_format, strict))
     for layer, stage in zip(LAYERS, stages):

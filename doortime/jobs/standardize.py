@@ -2,38 +2,34 @@
 
 import logging
 from collections.abc import Callable, Mapping
+from contextlib import ExitStack
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from doortime.jobs.ingest import read_landing
 from doortime.jobs.quarantine import refuse, set_aside
-from doortime.operators.checks import KeyRules, require
+from doortime.operators.checks import KeyRules
 from doortime.plans import curated
-from doortime.schema import HOSPITAL_TABLE, MEASURE_TABLE, TableSpec
+from doortime.schema import HOSPITAL_TABLE, MEASURE_TABLE, WAREHOUSE_TABLES, TableSpec
 from doortime.session import cached, for_each, run_together
 from doortime.sources.csv_files import READ_OPTIONS, write_csv
 from doortime.sources.files import join
-from doortime.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
 
 class _Plans(NamedTuple):
-    """From a landing extract: its curated table, the rows left out, and all that break a rule."""
+    """From a landing extract: all rows sorted into kept and rejected, and all that break a rule."""
 
-    standardized: Callable[[DataFrame], DataFrame]
-    dropped: Callable[[DataFrame], DataFrame]
+    sorted_out: Callable[[DataFrame], DataFrame]
     faulty: Callable[[DataFrame], DataFrame]
 
 
 _PLANS = {
-    HOSPITAL_TABLE: _Plans(
-        curated.standardize_hospitals, curated.keyless_hospitals, curated.keyless_hospitals
-    ),
-    MEASURE_TABLE: _Plans(
-        curated.standardize_measures, curated.keyless_measures, curated.faulty_measures
-    ),
+    HOSPITAL_TABLE: _Plans(curated.sort_out_hospitals, curated.keyless_hospitals),
+    MEASURE_TABLE: _Plans(curated.sort_out_measures, curated.faulty_measures),
 }
 
 
@@ -56,10 +52,8 @@ def run_standardize(
     single_file: bool = False,
 ) -> list[RowAccount]:
     """Standardize both extracts of a landing folder."""
-    hospitals, measures = read_landing(spark, landing_dir)
-    with cached(hospitals), cached(measures):
-        extracts = {HOSPITAL_TABLE: hospitals, MEASURE_TABLE: measures}
-        return standardize(spark, extracts, curated_dir, strict=strict, single_file=single_file)
+    extracts = dict(zip(WAREHOUSE_TABLES, read_landing(spark, landing_dir)))
+    return standardize(spark, extracts, curated_dir, strict=strict, single_file=single_file)
 
 
 def standardize(
@@ -73,32 +67,42 @@ def standardize(
     """Build each table from its landing extract, validate all of them, then overwrite all.
 
     Rows without a usable key are set aside. A strict run stops on them instead, and also on a
-    time score that is no number.
+    time score that is no number. A lenient run reads and shuffles each extract once.
     """
     if strict:
         for table, rows in extracts.items():
             refuse(_PLANS[table].faulty(rows), table.name)
 
-    def build(table: TableSpec) -> DataFrame:
-        return materialize(_PLANS[table].standardized(extracts[table]), table.name)
-
-    built = for_each(spark, extracts, build)
-    rules = [KeyRules(table.name, rows, table.key) for table, rows in built.items()]
-    row_counts = dict(zip(built, require(*rules)))
-
-    def publish(table: TableSpec) -> RowAccount:
-        written = row_counts[table]
-        _, rejected, read = run_together(
+    def check(table: TableSpec) -> RowAccount:
+        rules = KeyRules(table.name, built[table], table.key)
+        is_kept = F.isnull("rejection_no")
+        # The rows are still partitioned by these columns, so this takes no further shuffle.
+        keys = built[table].groupBy(*table.key, "rejection_no").agg(
+            F.count_if(is_kept).alias("count"), F.sum("copies").alias("copies")
+        )
+        profile = keys.agg(F.sum("copies"), F.count_if(~is_kept), *rules.figures()).first()
+        rules.enforce(profile)
+        read, rejected, written = profile[:3]
+        return RowAccount(table.name, read, rejected, read - rejected - written, written)
+
+    def publish(table: TableSpec) -> None:
+        kept = built[table].where("rejection_no IS NULL").select(*table.columns)
+        rejected = built[table].where("rejection_no IS NOT NULL").select("rejected.*")
+        run_together(
             spark,
-            lambda: write_csv(built[table], join(curated_dir, table.name), single_file=single_file),
-            lambda: set_aside(_PLANS[table].dropped(extracts[table]), curated_dir, table.name),
-            extracts[table].count,
+            lambda: write_csv(kept, join(curated_dir, table.name), single_file=single_file),
+            lambda: set_aside(rejected, curated_dir, table.name),
         )
-        account = RowAccount(table.name, read, rejected, read - rejected - written, written)
-        log.info("Curated in %s: %s", curated_dir, account)
-        return account
-
-    return list(for_each(spark, extracts, publish).values())
+        log.info("Curated in %s: %s", curated_dir, accounts[table])
+
+    with ExitStack() as caches:
+        built = {
+            table: caches.enter_context(cached(_PLANS[table].sorted_out(rows)))
+            for table, rows in extracts.items()
+        }
+        accounts = for_each(spark, extracts, check)
+        for_each(spark, extracts, publish)
+    return list(accounts.values())
 
 
 def read_curated(spark: SparkSession, curated_dir: str, table: TableSpec) -> DataFrame:

@@ -1,50 +1,116 @@
 """Incremental loads: apply newly published rows to stored tables instead of rebuilding them.
 
 Each job can be run again with the same updates, also after a stop, and changes nothing further.
-Until a job has finished with a table, readers see the table's earlier version.
+Until a job has finished, readers see the earlier version of all of its tables.
 """
 
+import logging
+
 from pyspark.sql import DataFrame
 
-from doortime.jobs.model import DIM_DATE, FACT, MART, MART_INPUTS, StarSchema
+from doortime.jobs.dashboard import CUBE, PANELS, refresh_panel
+from doortime.jobs.health import TableHealth
+from doortime.jobs.load import warehouse_table
+from doortime.jobs.model import (
+    DIM_DATE,
+    DIM_HOSPITAL,
+    DIM_MEASURE,
+    FACT,
+    MART,
+    MART_INPUTS,
+    MEASURE_USAGE,
+    StarSchema,
+)
+from doortime.jobs.quarantine import OnFault, screen_updates
 from doortime.operators.checks import key_audit
-from doortime.operators.frames import stack
+from doortime.operators.frames import lookup, stack
 from doortime.plans import changes
-from doortime.plans.star import date_dimension
-from doortime.schema import TableSpec
-from doortime.sources.stored import StoredTable
+from doortime.plans.star import date_dimension, hospital_dimension, measure_fact
+from doortime.schema import (
+    HOSPITAL_KEY,
+    MEASURE_KEY,
+    MEASURE_TABLE,
+    PERIOD,
+    WAREHOUSE_TABLES,
+    TableSpec,
+)
+from doortime.session import for_each, run_together
+from doortime.sources.files import join
+from doortime.sources.stored import Release, StoredTable
+
+log = logging.getLogger(__name__)
+
+
+def refresh_incrementally(
+    root: str, hospital_updates: DataFrame, measure_updates: DataFrame, *, strict: bool = False
+) -> list[TableHealth]:
+    """Apply updates to the ``warehouse`` and ``star`` folders below ``root``, and test the result.
+
+    Warehouse, dimensions, fact, mart and dashboard change together or not at all, and end up as a
+    full rebuild would leave them. The two large tables gain only the changed rows, and the fact is
+    tested only in the periods of those. Updates that break a table rule are set aside, or stop a
+    strict run before any write.
+
+    A star schema that was not made from the present warehouse, because another job has changed just
+    one of the two, is rebuilt whole.
+    """
+    spark = measure_updates.sparkSession
+    warehouse_dir = join(root, "warehouse")
+    on_fault = OnFault.STOP if strict else OnFault.SET_ASIDE
+    updates = {
+        table: screen_updates(rows, table, warehouse_dir, on_fault)
+        for table, rows in zip(WAREHOUSE_TABLES, (hospital_updates, measure_updates))
+    }
+    with Release(spark, root) as release:
+        star = StarSchema(spark, join(root, "star"), release=release)
+        in_step = star.agreement(warehouse_dir).exists()
+
+        def merge(table: TableSpec) -> DataFrame:
+            return _merge(warehouse_table(spark, warehouse_dir, table, release), updates[table], table)
+
+        hospitals, measures = for_each(spark, updates, merge).values()
+        if in_step:
+            earlier = warehouse_table(spark, warehouse_dir, MEASURE_TABLE).read_partitions_of(measures)
+            results = _carry_into_star(star, hospitals, measures, earlier)
+            star.agreement(warehouse_dir).create_marker()
+        else:
+            log.warning("The star schema does not match the warehouse, and is rebuilt")
+            results = star.refresh_from(warehouse_dir)
+        mart = star.read(MART)
+        panels = [name for name in PANELS if name == CUBE or star.table(name).exists()]
+        for_each(spark, panels, lambda name: refresh_panel(star, name, mart))
+    return results
 
 
 def merge_into(
-    stored: StoredTable, updates: DataFrame, table: TableSpec, *, initial: DataFrame | None = None
+    warehouse_dir: str, updates: DataFrame, table: TableSpec, on_fault: OnFault = OnFault.SET_ASIDE
 ) -> DataFrame:
-    """Upsert updates into a stored hospital or measure table, and return the whole table.
+    """Upsert updates into one warehouse table, and return the whole table with ``change_kind``.
 
-    A table that does not exist yet starts as a copy of ``initial``. The result is published only if
-    its keys are filled and unique.
+    Only the periods that the updates touch are read and audited, and only the new versions are
+    written. They are published if the keys of those periods are filled and unique.
     """
-    current = stored.read() if initial is None or stored.exists() else initial
-    merged = changes.merge_updates(current, updates, table)
-    return stored.replace(merged, key_audit(table.name, table.key, allow_empty=True))
+    stored = warehouse_table(updates.sparkSession, warehouse_dir, table)
+    _merge(stored, screen_updates(updates, table, warehouse_dir, on_fault), table)
+    return stored.read().fillna({"change_kind": "unchanged"})
 
 
 def append_new_periods(star: StarSchema, updates: DataFrame) -> DataFrame:
     """Add the periods that the star schema lacks, and return the appended fact rows.
 
-    The files of loaded periods are not rewritten. The fact is appended to before the date dimension
-    learns of it, so earlier appends are consulted too: one of them may have stopped in between.
+    The files of loaded periods are not rewritten. Only the fact and the date dimension change.
     """
-    fact, dates = star.table(FACT), star.table(DIM_DATE)
-    loaded = date_dimension(stack([dates.read(), *fact.parts()[1:]]))
-    appended = fact.append(changes.new_period_facts(updates, loaded))
-    dates.replace(date_dimension(stack([loaded, appended])))
+    with star.candidate() as candidate:
+        dates = candidate.read(DIM_DATE)
+        appended = candidate.table(FACT).append(changes.new_period_facts(updates, dates))
+        candidate.table(DIM_DATE).replace(date_dimension(stack([dates, appended])))
     return appended
 
 
 def update_mart(
     star: StarSchema, hospital_updates: DataFrame, measure_updates: DataFrame
 ) -> DataFrame:
-    """Bring the stored mart up to date, and return how each hospital's ranks moved.
+    """Bring just the stored mart up to date, and return how each hospital's ranks moved.
 
     The work grows with the updates and the number of hospitals; the fact is not read. All hospitals
     are ranked anew, because one changed time shifts the ranks of the others.
@@ -52,3 +118,33 @@ def update_mart(
     earlier = star.read(MART)
     inputs = changes.fold_updates(star.read(MART_INPUTS), hospital_updates, measure_updates)
     return changes.rank_movements(star.build_mart_from_inputs(inputs), earlier)
+
+
+def _merge(stored: StoredTable, updates: DataFrame, table: TableSpec) -> DataFrame:
+    """Store the updates that are newer than the table's rows, and return them."""
+    newer = changes.newer_versions(stored.read_partitions_of(updates), updates, table)
+    return stored.upsert(newer, table.key, audit=key_audit(table.name, table.key, allow_empty=True))
+
+
+def _carry_into_star(
+    star: StarSchema, hospitals: DataFrame, measures: DataFrame, earlier_measures: DataFrame
+) -> list[TableHealth]:
+    """Apply the rows that have just changed in the warehouse to the modelled tables."""
+    replaced = lookup(earlier_measures, measures.select(*MEASURE_KEY), MEASURE_KEY, "left_semi")
+    usage = changes.usage_after(star.read(MEASURE_USAGE), measures, replaced)
+    run_together(
+        star.spark,
+        lambda: star.table(DIM_HOSPITAL).upsert(hospital_dimension(hospitals), HOSPITAL_KEY),
+        lambda: star.table(FACT).upsert(measure_fact(measures), MEASURE_KEY),
+        lambda: star.build_from_usage(usage),
+        lambda: update_mart(star, hospitals, measures),
+    )
+    dimensions = [DIM_HOSPITAL, DIM_MEASURE, DIM_DATE]
+    fact = star.table(FACT).read_partitions_of(measures)
+    touched = lookup(fact, date_dimension(measures), PERIOD, "left_semi")
+    others, of_fact = run_together(
+        star.spark,
+        lambda: star.test([*dimensions, MART]),
+        lambda: TableHealth.of(FACT, touched, MEASURE_KEY, *map(star.read, dimensions)),
+    )
+    return [*others, of_fact] if of_fact.row_count else others

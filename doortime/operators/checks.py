@@ -4,7 +4,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from doortime.operators.frames import fan_out, stack, unmatched
@@ -48,13 +48,24 @@ class KeyRules:
         counted = keys.selectExpr("*", "1 AS count")
         if not self.allow_repeats:
             counted = keys.groupBy(*self.key).count()
+        return counted.agg(*self.figures())
+
+    def figures(self) -> list[Column]:
+        """The aggregates of the :meth:`profile`, over keys that each have a ``count`` of rows."""
+        rows = F.zeroifnull(F.sum("count"))
         nulls = [F.sum(F.when(F.isnull(name), F.col("count"))) for name in self.key]
-        return counted.agg(
-            F.zeroifnull(F.sum("count")).alias("row_count"),
-            (F.count("*") == 0).cast("bigint").alias("empty"),
-            *[F.zeroifnull(rows).alias(f"null_{name}") for name, rows in zip(self.key, nulls)],
+        return [
+            rows.alias("row_count"),
+            (rows == 0).cast("bigint").alias("empty"),
+            *[F.zeroifnull(found).alias(f"null_{name}") for name, found in zip(self.key, nulls)],
             F.count_if(F.col("count") > 1).alias("duplicate_keys"),
-        )
+        ]
+
+    def enforce(self, profile: Row) -> None:
+        """Raise :class:`ValidationError` at the first check that the profile fails."""
+        for rule, column, figure in self.checks():
+            if profile[figure]:
+                raise ValidationError(self.describe_failure(rule, column, profile[figure]))
 
     def describe_failure(self, rule: str, column: str | None, violations: int) -> str:
         failures = {
@@ -105,9 +116,7 @@ def require(*tables: KeyRules) -> list[int]:
     spark = tables[0].rows.sparkSession
     profiles = run_together(spark, *[table.profile().first for table in tables])
     for table, profile in zip(tables, profiles):
-        for rule, column, figure in table.checks():
-            if profile[figure]:
-                raise ValidationError(table.describe_failure(rule, column, profile[figure]))
+        table.enforce(profile)
     return [profile.row_count for profile in profiles]
 
 

@@ -1,10 +1,14 @@
 """Repeatable deduplication: one whole row per key, whatever the order or partitioning."""
 
 from collections.abc import Sequence
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+#: What :func:`sort_out` returns beside a row's own columns.
+SORTING_COLUMNS = ("rejected", "rejection_no", "copies")
+
 
 def first_rows(
     rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], count: int, position: str
@@ -32,3 +36,20 @@ def keep_first(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 def keep_latest(rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
     """Per key, the row with the greatest version. A row without a version loses to any other."""
     return keep_best(rows, key, [F.desc_nulls_last(name) for name in version])
+
+
+def sort_out(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """:func:`keep_first` with a full account of the rows, in one pass and one shuffle.
+
+    A row whose ``rejected`` column is set passes through alone, under a ``rejection_no`` of its own.
+    Every other row that is kept stands for so many ``copies`` of its key.
+    """
+    others = [name for name in rows.columns if name not in key]
+    nulls_last = F.struct(*chain(*[(F.isnull(name), name) for name in others]))
+    number = F.when(F.isnotnull("rejected"), F.monotonically_increasing_id())
+    return (
+        rows.withColumn("rejection_no", number)
+        .groupBy(*key, "rejection_no")
+        .agg(F.min(nulls_last).alias("first"), F.count("*").alias("copies"))
+        .select(*key, *[f"first.{name}" for name in others], "rejection_no", "copies")
+    )

@@ -76,6 +76,11 @@ def literal_rows(spark: SparkSession, rows: Iterable[Sequence[object]], schema:
     return spark.range(1, numPartitions=1).select(F.inline(values.cast(f"array<struct<{schema}>>")))
 
 
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty table with the given columns."""
+    return spark.range(0).select(F.lit(None).cast(f"struct<{schema}>").alias("row")).select("row.*")
+
+
 def report_rows(spark: SparkSession, lines: Sequence[NamedTuple]) -> DataFrame:
     """A job's report as a table: one or more named tuples of text and counts."""
     kinds = ["string" if isinstance(value, str) else "bigint" for value in lines[0]]

@@ -4,6 +4,8 @@ Among the versions of a row, an update beats the loaded row, and the greatest ``
 ``update_id``, beats the other updates. Arrival order and replays therefore never matter.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,7 +17,13 @@ from doortime.operators.frames import lookup, split_by_keys, stack
 from doortime.operators.running import with_previous, with_running_totals
 from doortime.plans.kpis import ed_time_summary
 from doortime.plans.mart import RANKS
-from doortime.plans.star import DIMENSION_COLUMNS, measure_fact, stage_hospitals
+from doortime.plans.star import (
+    DIMENSION_COLUMNS,
+    USAGE_KEY,
+    measure_fact,
+    measure_usage,
+    stage_hospitals,
+)
 from doortime.schema import (
     HOSPITAL_ATTRIBUTES,
     HOSPITAL_KEY,
@@ -30,46 +38,65 @@ from doortime.sources.workspace import materialize
 _SEGMENT_SECONDS = 60
 
 
-def as_first_version(loaded: DataFrame) -> DataFrame:
-    """Give loaded rows the version columns of updates, empty, so that any update is newer."""
-    return loaded.withColumns(
-        {"update_id": F.lit(None).cast("bigint"), "published_at": F.lit(None).cast("timestamp_ntz")}
+def with_versions(rows: DataFrame) -> DataFrame:
+    """Give a table that lacks them the version columns, empty, so that any update is newer."""
+    types = {"published_at": "timestamp_ntz", "update_id": "bigint"}
+    return rows.withColumns(
+        {name: F.lit(None).cast(kind) for name, kind in types.items() if name not in rows.columns}
     )
 
 
-def merge_updates(current: DataFrame, updates: DataFrame, table: TableSpec) -> DataFrame:
-    """The whole table after an upsert: per key the newest version, as a whole row.
+def newer_versions(current: DataFrame, updates: DataFrame, table: TableSpec) -> DataFrame:
+    """Per updated key the newest update, unless the ``current`` table has that version or a later.
 
-    ``current`` is the loaded table or an earlier result. ``change_kind`` tells what the row's
-    version did when it was applied: ``inserted``, ``updated`` or ``unchanged``. A version that the
-    table already has is not applied again, so merging the same updates twice changes nothing.
+    ``change_kind`` tells what it does: ``inserted``, ``updated`` or ``unchanged``. The table is
+    narrowed to the updated keys first, so few updates do not cause it to be shuffled.
     """
-    if "change_kind" not in current.columns:
-        current = as_first_version(current).withColumn("change_kind", F.lit("unchanged"))
-    values = [name for name in table.columns if name not in table.key]
-
-    def packed(name: str) -> Column:
-        parts = F.struct(*VERSION).alias("version"), F.struct(*values).alias("values")
-        return F.struct(*parts).alias(name)
-
-    old, new = F.col("old"), F.col("new")
-    applies = old.isNull() | (new["version"] > old["version"])
-    effect = (
-        F.when(old.isNull(), "inserted")
-        .when(new["values"] == old["values"], "unchanged")
+    values = F.struct(*[name for name in table.columns if name not in table.key])
+    version = F.struct(*VERSION)
+    updated_keys = updates.select(*table.key).distinct()
+    touched = lookup(with_versions(current), updated_keys, table.key, "left_semi")
+    held = keep_latest(touched, table.key, VERSION).select(
+        *table.key, values.alias("old_values"), version.alias("old_version")
+    )
+    change_kind = (
+        F.when(F.isnull("old_version"), "inserted")
+        .when(values == F.col("old_values"), "unchanged")
         .otherwise("updated")
     )
-    newest = keep_latest(updates, table.key, VERSION).select(*table.key, packed("new"))
     return (
-        current.select(*table.key, packed("old"), "change_kind")
-        .join(newest, list(table.key), "full")
-        .select(
-            *table.key,
-            F.when(applies, new).otherwise(old).alias("row"),
-            F.when(applies, effect).otherwise(F.col("change_kind")).alias("change_kind"),
-        )
-        .select(*table.key, "row.values.*", "row.version.*", "change_kind")
-        .select(*table.columns, *VERSION, "change_kind")
+        keep_latest(updates, table.key, VERSION)
+        .join(held, list(table.key), "left")
+        .where(F.isnull("old_version") | (version > F.col("old_version")))
+        .select(*table.columns, *VERSION, change_kind.alias("change_kind"))
+    )
+
+
+def usage_after(usage: DataFrame, added: DataFrame, removed: DataFrame) -> DataFrame:
+    """A stored ``measure_usage`` after rows have come and gone. A wording without rows goes too."""
+    taken_out = measure_usage(removed).withColumn("count", -F.col("count"))
+    counts = stack([usage, measure_usage(added), taken_out])
+    return counts.groupBy(*USAGE_KEY).agg(F.sum("count").alias("count")).where("count > 0")
+
+
+def table_changes(
+    before: DataFrame, after: DataFrame, key: Sequence[str], summed: Column | str
+) -> DataFrame:
+    """One row that compares two versions of a table key by key, with a sum over the later one."""
+    row = F.struct(*before.columns)
+    both = lookup(
+        before.select(*key, row.alias("before")),
+        after.select(*key, row, summed).toDF(*key, "after", "summed"),
+        key,
+        "full",
+    )
+    return both.agg(
+        F.count("before").alias("rows_before"),
+        F.count("after").alias("rows_after"),
+        F.count_if(F.isnull("before")).alias("rows_added"),
+        F.count_if(F.isnull("after")).alias("rows_removed"),
+        F.count_if(F.col("before") != F.col("after")).alias("rows_changed"),
+        F.sum("summed").alias("sum_after"),
     )
 
 
@@ -151,13 +178,14 @@ def with_hospital_at_publication(updates: DataFrame, history: DataFrame) -> Data
 def restated_scores(loaded: DataFrame, updates: DataFrame) -> DataFrame:
     """Every update that changed a published score: ``withdrawn``, ``supplied`` or ``restated``."""
     score = F.struct("score_raw", "score_available").alias("score")
+    restated = lookup(loaded, updates.select(*MEASURE_KEY).distinct(), MEASURE_KEY, "left_semi")
     history = with_previous(
         updates.select(*VERSION, *MEASURE_KEY, score).distinct(),
         "score",
         by=MEASURE_KEY,
         order=VERSION,
         segment=_segment_of("published_at"),
-        initial=loaded.select(*MEASURE_KEY, score),
+        initial=restated.select(*MEASURE_KEY, score),
     )
     old, new = F.col("score_previous"), F.col("score")
     change_kind = (

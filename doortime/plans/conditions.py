@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from doortime.functions.dates import date_key, period_order
 from doortime.functions.scores import is_available, is_measure, parse_decimal
 from doortime.measures import ED_TIME, ELECTRONIC, EMERGENCY, MODELLED_CONDITIONS, SEPSIS
-from doortime.operators.dedup import keep_best
-from doortime.plans.curated import distinct_measures, tidy_measures
-from doortime.schema import MEASURE_IDS, MEASURE_KEY
+from doortime.plans.curated import distinct_measures, standardize_hospitals, tidy_measures
+from doortime.plans.star import hospital_dimension, measure_dimension
+from doortime.schema import HOSPITAL_ATTRIBUTES, MEASURE_KEY
 
+CONDITION_MEASURE_KEY = ("condition_name", "measure_id")
 CONDITION_FACT_KEY = ("condition_name", *MEASURE_KEY)
 
 
@@ -33,21 +34,25 @@ def condition_fact(source: DataFrame, conditions: Sequence[str] = MODELLED_CONDI
     )
 
 
-def condition_mart(source: DataFrame) -> DataFrame:
-    """Per facility: its latest ED time, and the mean of its latest scores in two more conditions.
+def condition_hospitals(source: DataFrame, conditions: Sequence[str]) -> DataFrame:
+    """The hospital dimension of that fact. A facility needs no emergency rows to be in it."""
+    return hospital_dimension(standardize_hospitals(_usable_rows(source, conditions)))
 
-    One sort both picks a measure's latest period and settles repeats as :func:`condition_fact`
-    does, so the older periods are never shuffled.
-    """
+
+def condition_measures(source: DataFrame, conditions: Sequence[str]) -> DataFrame:
+    """Its measure dimension: one row per condition and measure, under the smallest of its names."""
+    return measure_dimension(_usable_rows(source, conditions), CONDITION_MEASURE_KEY)
+
+
+def condition_mart(fact: DataFrame) -> DataFrame:
+    """Per facility: its latest ED time, and the mean of its latest scores in two more conditions."""
 
     def value_in(condition: str) -> Column:
         return F.when(F.col("condition_name") == condition, F.col("value"))
 
-    rows = tidy_measures(source.where(F.col("condition_name").isin(*MODELLED_CONDITIONS)))
-    order = [period_order().desc(), F.asc_nulls_last("measure_name"), F.asc_nulls_last("score")]
     return (
-        keep_best(rows.dropna(subset=list(MEASURE_KEY)), [*MEASURE_IDS, "condition_name"], order)
-        .withColumn("value", parse_decimal(F.col("score")))
+        fact.groupBy("facility_id", *CONDITION_MEASURE_KEY)
+        .agg(F.max_by("score_value", period_order()).alias("value"))
         .groupBy("facility_id")
         .agg(
             F.max(F.when(is_measure([ED_TIME]), value_in(EMERGENCY))).alias("ed_minutes"),
@@ -57,3 +62,9 @@ def condition_mart(source: DataFrame) -> DataFrame:
             F.avg(value_in(ELECTRONIC)).alias("electronic_avg_score"),
         )
     )
+
+
+def _usable_rows(source: DataFrame, conditions: Sequence[str]) -> DataFrame:
+    """The tidy rows that the fact chooses among, with their facility's attributes."""
+    rows = source.where(F.col("condition_name").isin(*conditions))
+    return tidy_measures(rows, *HOSPITAL_ATTRIBUTES).dropna(subset=list(MEASURE_KEY))

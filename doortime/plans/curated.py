@@ -16,7 +16,7 @@ from doortime.functions.text import (
 )
 from doortime.measures import TIME_MEASURES
 from doortime.operators.checks import KeyRules, check_report, require
-from doortime.operators.dedup import keep_first
+from doortime.operators.dedup import SORTING_COLUMNS, keep_first, sort_out
 from doortime.operators.frames import with_computed
 from doortime.plans.landing import missing_id_reason
 from doortime.schema import (
@@ -27,28 +27,34 @@ from doortime.schema import (
     PERIOD,
 )
 
+_NO_FACILITY = "missing_facility_id"
 
-def standardize_hospitals(landing: DataFrame) -> DataFrame:
-    """One tidy row per facility. Of several rows one is kept whole; values are never mixed."""
-    rows = landing.select(trimmed_columns(*HOSPITAL_COLUMNS)).where(F.isnotnull("facility_id"))
-    return keep_first(rows, HOSPITAL_KEY).withColumns(
-        {
-            "state": state_code(F.col("state")),
-            "zip_code": five_digit_zip(F.col("zip_code")),
-            "county": or_unknown(F.col("county")),
-            "telephone_number": or_unknown(F.col("telephone_number")),
-        }
-    )
+
+def standardize_hospitals(landing: DataFrame, *per: str) -> DataFrame:
+    """One tidy row per facility. Of several rows one is kept whole; values are never mixed.
+
+    Here and below, ``per`` names columns such as a file's id whose values are each treated alone.
+    """
+    rows = landing.select(*trimmed_columns(*HOSPITAL_COLUMNS), *per)
+    return _tidy_hospitals(keep_first(rows.where(F.isnotnull("facility_id")), [*HOSPITAL_KEY, *per]))
 
 
-def keyless_hospitals(landing: DataFrame) -> DataFrame:
+def keyless_hospitals(landing: DataFrame, *per: str) -> DataFrame:
     """The landing hospital rows that name no facility, unchanged, with that ``reason``."""
     return landing.where(trimmed("facility_id").isNull()).select(
-        *HOSPITAL_COLUMNS, F.lit("missing_facility_id").alias("reason")
+        *HOSPITAL_COLUMNS, *per, F.lit(_NO_FACILITY).alias("reason")
     )
 
 
-def tidy_measures(landing: DataFrame, *extra: Column) -> DataFrame:
+def sort_out_hospitals(landing: DataFrame) -> DataFrame:
+    """Both :func:`standardize_hospitals` and :func:`keyless_hospitals`, as ``dedup.sort_out`` does."""
+    as_sent = F.struct(*HOSPITAL_COLUMNS, F.lit(_NO_FACILITY).alias("reason"))
+    rejected = F.when(trimmed("facility_id").isNull(), as_sent).alias("rejected")
+    rows = landing.select(*trimmed_columns(*HOSPITAL_COLUMNS), rejected)
+    return _tidy_hospitals(sort_out(rows, HOSPITAL_KEY))
+
+
+def tidy_measures(landing: DataFrame, *extra: Column | str) -> DataFrame:
     """Every landing measure row, trimmed, with real dates. An unreadable date is null."""
     rows = landing.select(*trimmed_columns(*LANDING_MEASURE_COLUMNS), *extra)
     return with_computed(rows, {name: parse_source_date(F.col(name)) for name in PERIOD})
@@ -56,7 +62,8 @@ def tidy_measures(landing: DataFrame, *extra: Column) -> DataFrame:
 
 def distinct_measures(landing: DataFrame, key: Sequence[str] = MEASURE_KEY) -> DataFrame:
     """One tidy row per complete key: the first by condition, name, score, sample and footnote."""
-    return keep_first(tidy_measures(landing).dropna(subset=list(key)), key)
+    extra = [name for name in key if name not in LANDING_MEASURE_COLUMNS]
+    return keep_first(tidy_measures(landing, *extra).dropna(subset=list(key)), key)
 
 
 def typed_measures(rows: DataFrame, *extra: str) -> DataFrame:
@@ -76,14 +83,20 @@ def typed_measures(rows: DataFrame, *extra: str) -> DataFrame:
     )
 
 
-def standardize_measures(landing: DataFrame) -> DataFrame:
+def standardize_measures(landing: DataFrame, *per: str) -> DataFrame:
     """One typed row per facility, measure and reporting period."""
-    return typed_measures(distinct_measures(landing))
+    return typed_measures(distinct_measures(landing, [*MEASURE_KEY, *per]), *per)
 
 
-def keyless_measures(landing: DataFrame) -> DataFrame:
+def keyless_measures(landing: DataFrame, *per: str) -> DataFrame:
     """The landing measure rows that standardization drops, unchanged, with the first ``reason``."""
-    return _offending_rows(landing, _key_fault())
+    return _offending_rows(landing, _key_fault(), *per)
+
+
+def sort_out_measures(landing: DataFrame) -> DataFrame:
+    """Both :func:`standardize_measures` and :func:`keyless_measures`, as ``dedup.sort_out`` does."""
+    rows = _with_rejected(landing, _key_fault())
+    return typed_measures(sort_out(rows, MEASURE_KEY), *SORTING_COLUMNS)
 
 
 def faulty_measures(landing: DataFrame) -> DataFrame:
@@ -122,12 +135,23 @@ def _key_fault() -> Column:
     return F.coalesce(missing_id_reason(), *bad_dates)
 
 
-def _offending_rows(landing: DataFrame, reason: Column) -> DataFrame:
-    """Check the rows in their tidy form, but return them as they were sent."""
-    as_sent = [F.col(name).alias(f"sent_{name}") for name in LANDING_MEASURE_COLUMNS]
-    return (
-        tidy_measures(landing, *as_sent)
-        .where(reason.isNotNull())
-        .select(*[f"sent_{name}" for name in LANDING_MEASURE_COLUMNS], reason)
-        .toDF(*LANDING_MEASURE_COLUMNS, "reason")
+def _tidy_hospitals(rows: DataFrame) -> DataFrame:
+    return rows.withColumns(
+        {
+            "state": state_code(F.col("state")),
+            "zip_code": five_digit_zip(F.col("zip_code")),
+            "county": or_unknown(F.col("county")),
+            "telephone_number": or_unknown(F.col("telephone_number")),
+        }
     )
+
+
+def _with_rejected(landing: DataFrame, reason: Column, *per: str) -> DataFrame:
+    """Check the rows in their tidy form, but keep one that has a ``reason`` as it was sent."""
+    rows = tidy_measures(landing, F.struct(*LANDING_MEASURE_COLUMNS, *per).alias("rejected"))
+    as_sent = F.col("rejected").withField("reason", reason)
+    return rows.withColumn("rejected", F.when(reason.isNotNull(), as_sent))
+
+
+def _offending_rows(landing: DataFrame, reason: Column, *per: str) -> DataFrame:
+    return _with_rejected(landing, reason, *per).where(reason.isNotNull()).select("rejected.*")

@@ -35,6 +35,12 @@ def daily_counts(distinct_arrivals: DataFrame) -> DataFrame:
     )
 
 
+def summed_counts(counts: DataFrame) -> DataFrame:
+    """The :func:`daily_counts` of several distinct sets of updates, as those of all of them."""
+    sums = [F.sum(name).alias(name) for name in ("updates", "unavailable_updates", "late_updates")]
+    return counts.groupBy(*DAILY_KEY).agg(*sums, F.max("max_lag_seconds").alias("max_lag_seconds"))
+
+
 def baselines(hospitals: DataFrame, loaded: DataFrame) -> DataFrame:
     """The latest loaded ED time, and its period's end, of each hospital that has a positive one."""
     return (

@@ -1,13 +1,15 @@
 """The star schema: staging views, three dimensions, the fact, and the tests that tie them."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from functools import reduce
+from itertools import product
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doortime.functions.dates import date_key
 from doortime.functions.scores import measure_category
-from doortime.operators.checks import orphan_summary
 from doortime.operators.dedup import keep_first
 from doortime.operators.frames import lookup, stack
 from doortime.schema import HOSPITAL_COLUMNS, MEASURE_COLUMNS, PERIOD
@@ -16,6 +18,8 @@ from doortime.schema import HOSPITAL_COLUMNS, MEASURE_COLUMNS, PERIOD
 HOSPITAL_RENAMES = {"facility_name": "name", "zip_code": "zip", "telephone_number": "phone"}
 DIMENSION_COLUMNS = tuple(HOSPITAL_RENAMES.get(name, name) for name in HOSPITAL_COLUMNS)
 
+USAGE_KEY = ("measure_id", "measure_name", *PERIOD)
+
 
 def stage_hospitals(hospitals: DataFrame) -> DataFrame:
     """The warehouse hospital table under the star schema's names. No value changes."""
@@ -32,11 +36,16 @@ def hospital_dimension(hospitals: DataFrame) -> DataFrame:
     return stage_hospitals(hospitals).select(*DIMENSION_COLUMNS)
 
 
-def measure_dimension(measures: DataFrame) -> DataFrame:
+def measure_usage(measures: DataFrame) -> DataFrame:
+    """The ``count`` of rows per measure, wording and period. Both small dimensions follow from it."""
+    return measures.groupBy(*USAGE_KEY).count()
+
+
+def measure_dimension(measures: DataFrame, key: Sequence[str] = ("measure_id",)) -> DataFrame:
     """One row per measure id. Its wording changes over time, so the smallest name stands for it."""
-    wordings = stage_measures(measures).select("measure_id", "measure_name").distinct()
+    wordings = measures.select(*key, "measure_name").distinct()
     category = measure_category(F.col("measure_id"))
-    return keep_first(wordings, ["measure_id"]).withColumn("measure_category", category)
+    return keep_first(wordings, key).withColumn("measure_category", category)
 
 
 def date_dimension(measures: DataFrame) -> DataFrame:
@@ -58,37 +67,88 @@ def measure_fact(measures: DataFrame) -> DataFrame:
     return stage_measures(measures).drop("measure_name").withColumn("date_key", date_key())
 
 
-def orphan_fact_rows(
-    fact: DataFrame, hospitals: DataFrame, measures: DataFrame, dates: DataFrame
-) -> DataFrame:
-    """One row with ``orphan_rows``: the fact rows that miss at least one of the dimensions."""
-
-    def mark(rows: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
-        known = dimension.select(key).distinct().withColumn(f"has_{key}", F.lit(True))
-        return lookup(rows, known, [key])
-
-    facilities = (
-        mark(mark(fact, measures, "measure_id"), dates, "date_key")
-        .groupBy("facility_id")
-        .agg(
-            F.count("*").alias("rows"),
-            F.count_if(F.isnull("has_measure_id") | F.isnull("has_date_key")).alias("unmatched"),
-        )
-    )
-    orphans = F.when(F.col("has_facility_id"), F.col("unmatched")).otherwise(F.col("rows"))
-    return mark(facilities, hospitals, "facility_id").agg(
-        F.zeroifnull(F.sum(orphans)).alias("orphan_rows")
-    )
+def key_profile(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One row: ``row_count``, and the violations of ``key_not_null`` and ``key_unique``."""
+    return rows.groupBy(*key).count().agg(*_sums(_key_figures(key)))
+
 
+def period_profile(dates: DataFrame) -> DataFrame:
+    """The :func:`key_profile` of a date dimension, and the keys that are ``date_key_shared``."""
+    figures = _key_figures(PERIOD)
+    periods = dates.groupBy("date_key", *PERIOD).count()
+    keys = periods.groupBy("date_key").agg(*_sums(figures), F.count("*").alias("periods"))
+    shared = F.count_if(F.col("periods") > 1).alias("date_key_shared")
+    return keys.agg(*_sums({name: F.col(name) for name in figures}), shared)
 
-def relationship_report(
-    facts: Mapping[str, DataFrame], parents: Mapping[str, DataFrame]
+
+def fact_profile(
+    fact: DataFrame, key: Sequence[str], hospitals: DataFrame, measures: DataFrame, dates: DataFrame
 ) -> DataFrame:
-    """Per named fact and key column: the rows and keys that the key's parent table lacks."""
-    return stack(
-        orphan_summary(rows, parent, [key]).select(
-            F.lit(name).alias("table_name"), F.lit(key).alias("column_name"), "*"
-        )
-        for name, rows in facts.items()
-        for key, parent in parents.items()
+    """The :func:`key_profile` of a fact, and from the same scan its rows without each dimension.
+
+    ``orphan_rows`` miss at least one. Rows are summed per facility before they meet the hospitals.
+    """
+
+    def mark(rows: DataFrame, dimension: DataFrame, name: str) -> DataFrame:
+        shared = [column for column in key if column in dimension.columns]
+        return lookup(rows, dimension.select(shared).distinct().withColumn(name, F.lit(True)), shared)
+
+    count, no_measure, no_period = F.col("count"), F.isnull("has_measure"), F.isnull("has_period")
+    figures = {
+        **_key_figures(key),
+        "measure_known": F.when(no_measure, count),
+        "period_known": F.when(no_period, count),
+        "orphan_rows": F.when(no_measure | no_period, count),
+    }
+    keys = mark(mark(fact.groupBy(*key).count(), measures, "has_measure"), dates, "has_period")
+    facilities = mark(keys.groupBy("facility_id").agg(*_sums(figures)), hospitals, "is_listed")
+    unlisted = F.when(F.isnull("is_listed"), F.col("row_count"))
+    totals = {name: F.col(name) for name in figures}
+    totals |= {"facility_known": unlisted, "orphan_rows": F.coalesce(unlisted, "orphan_rows")}
+    return facilities.agg(*_sums(totals))
+
+
+def relationship_report(hospitals: DataFrame, loaded: DataFrame, updates: DataFrame) -> DataFrame:
+    """Per measure table and key column: the rows and keys that the column's dimension lacks.
+
+    Facilities are known from the hospital table, measures and date keys from the loaded rows. Each
+    table is scanned once, and all keys are counted in one aggregation.
+    """
+    known_from = {
+        "facility_id": "warehouse_hospitals",
+        "measure_id": "warehouse_measures",
+        "date_key": "warehouse_measures",
+    }
+    facts = {"warehouse_measures": measure_fact(loaded), "measure_updates": measure_fact(updates)}
+    tables = {**facts, "warehouse_hospitals": hospitals.select("facility_id")}
+    uses = (
+        stack(rows.withColumn("origin", F.lit(name)) for name, rows in tables.items())
+        .groupingSets([[key] for key in known_from], *known_from)
+        .agg(*[F.count_if(F.col("origin") == name).alias(name) for name in tables])
     )
+    lines = []
+    for name, (key, parent) in product(facts, known_from.items()):
+        orphans = F.when(F.isnotnull(key) & (F.col(parent) == 0), F.nullifzero(name))
+        lines.append(
+            F.struct(
+                F.lit(name).alias("table_name"),
+                F.lit(key).alias("column_name"),
+                *_sums({"violations": orphans}),
+                F.count(orphans).alias("missing_keys"),
+            )
+        )
+    return uses.agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
+
+
+def _key_figures(key: Sequence[str]) -> dict[str, Column]:
+    """What a key with a ``count`` of rows adds to each figure."""
+    count, has_null = F.col("count"), reduce(or_, map(F.isnull, key))
+    return {
+        "row_count": count,
+        "key_not_null": F.when(has_null, count),
+        "key_unique": F.when(count > 1, 1),
+    }
+
+
+def _sums(figures: Mapping[str, Column]) -> list[Column]:
+    return [F.zeroifnull(F.sum(value)).alias(name) for name, value in figures.items()]

@@ -24,10 +24,20 @@ _PARSERS: dict[str, Callable[[Column], Column]] = {
 }
 
 
-def with_null_tokens(text_rows: DataFrame, table: TableSpec) -> DataFrame:
-    """Read the null token in the table's columns as null."""
-    token = F.lit(NULL_TOKEN)
-    return text_rows.withColumns({name: F.nullif(name, token) for name in table.columns})
+def with_null_tokens(rows: DataFrame, table: TableSpec) -> DataFrame:
+    """Read the null token as null in those of the table's columns that hold text."""
+    names = [name for name, kind in rows.dtypes if name in table.columns and kind == "string"]
+    return rows.withColumns({name: F.nullif(name, F.lit(NULL_TOKEN)) for name in names})
+
+
+def refused_column(table: TableSpec) -> Column:
+    """The first column of a typed row that is required but null, or too long; null if none is."""
+
+    def is_refused(field: Field) -> Column:
+        too_long = F.length(field.name) > field.max_length if field.max_length else F.lit(False)
+        return too_long | F.isnull(field.name) if field.required else too_long
+
+    return F.coalesce(*[F.when(is_refused(field), field.name) for field in table.fields])
 
 
 def typed_rows(text_rows: DataFrame, table: TableSpec) -> DataFrame:

@@ -1,6 +1,5 @@
 """Queries on the staged records, and the warehouse load."""
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,10 +12,13 @@ from doortime.sources.records import ready_to_parse
 from doortime.sources.tables import read_table
 from doortime.sources.workspace import scratch_dir
 
+# Every trial load points the same two names at its own files, so the catalog does not fill up.
+_NAMESPACE = "doortime_scratch"
+
 
 def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load both tables, and return their row counts with the files loaded and aborted."""
-    return _load(spark, data_dir, _new_namespace(), WAREHOUSE_TABLES)
+    return _load(spark, data_dir, WAREHOUSE_TABLES)
 
 
 def load_staged_hospitals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,17 +41,10 @@ def _staged(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _loaded_table(spark: SparkSession, data_dir: str, table: TableSpec) -> DataFrame:
-    namespace = _new_namespace()
-    _load(spark, data_dir, namespace, [table])
-    return spark.table(table_name(namespace, table))
+    _load(spark, data_dir, [table])
+    return spark.table(table_name(_NAMESPACE, table))
 
 
-def _load(
-    spark: SparkSession, data_dir: str, namespace: str, tables: Sequence[TableSpec]
-) -> DataFrame:
+def _load(spark: SparkSession, data_dir: str, tables: Sequence[TableSpec]) -> DataFrame:
     records = _staged(spark, data_dir)
-    return load_files(records, namespace, location=scratch_dir(spark, "warehouse"), tables=tables)
-
-
-def _new_namespace() -> str:
-    return f"doortime_scratch_{uuid.uuid4().hex}"
+    return load_files(records, _NAMESPACE, location=scratch_dir(spark, "warehouse"), tables=tables)

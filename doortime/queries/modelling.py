@@ -1,12 +1,17 @@
 """Queries that build the star schema and the marts."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from doortime.jobs.model import StarSchema
+from doortime.jobs import conditions
+from doortime.jobs.health import FailedTests
+from doortime.jobs.model import TEST_REPORT, StarSchema
 from doortime.jobs.refresh import full_refresh
-from doortime.operators.frames import report_rows
+from doortime.operators.frames import literal_rows, stack
 from doortime.plans import plausibility, star
+from doortime.plans.conditions import condition_fact, condition_mart
 from doortime.queries.inputs import loaded_hospitals, loaded_measures, loaded_tables
+from doortime.session import for_each
 from doortime.sources.tables import read_table, table_path
 from doortime.sources.workspace import scratch_dir
 
@@ -19,8 +24,28 @@ def full_refresh_to_mart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the dimensions, the fact and the mart, and return how each did in its tests."""
-    results = _new_star(spark).refresh(*loaded_tables(spark, data_dir))
-    return report_rows(spark, results).drop("null_keys")
+    lines = [
+        (name, rows, violations.get("date_key_shared", violations["key_unique"]), orphans)
+        for name, rows, orphans, violations in _new_star(spark).refresh(*loaded_tables(spark, data_dir))
+    ]
+    columns = "table_name string, row_count bigint, duplicate_keys bigint, orphan_rows bigint"
+    return literal_rows(spark, lines, columns)
+
+
+def publish_tested_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put the star schema through its gate, strictly and leniently, and return every test."""
+    tables = loaded_tables(spark, data_dir)
+
+    def attempt(mode: str) -> DataFrame:
+        schema, published = _new_star(spark), True
+        try:
+            schema.publish_if_sound(*tables, strict=mode == "strict")
+        except FailedTests:
+            published = False
+        report = schema.read(TEST_REPORT)
+        return report.select(F.lit(mode).alias("run_mode"), "*", F.lit(published).alias("published"))
+
+    return stack(for_each(spark, ["strict", "lenient"], attempt).values())
 
 
 def hospital_mart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,13 +78,8 @@ def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loaded and the incoming measure rows whose facility, measure or period is unknown."""
-    hospitals, measures = loaded_tables(spark, data_dir)
     updates = read_table(spark, data_dir, "measure_updates")
-    fact = star.measure_fact(measures)
-    return star.relationship_report(
-        {"warehouse_measures": fact, "measure_updates": star.measure_fact(updates)},
-        {"facility_id": hospitals, "measure_id": fact, "date_key": fact},
-    )
+    return star.relationship_report(*loaded_tables(spark, data_dir), updates)
 
 
 def orphan_facilities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,12 +94,32 @@ def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def multi_condition_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """A fact for emergency care, sepsis care and the electronic quality measures together."""
-    return _new_star(spark).build_condition_fact(read_table(spark, data_dir, "care_extract"))
+    source = read_table(spark, data_dir, "care_extract")
+    return conditions.build_condition_fact(_new_star(spark), source)
 
 
 def multi_condition_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each facility's latest ED time beside its mean sepsis and electronic quality scores."""
-    return _new_star(spark).build_condition_mart(read_table(spark, data_dir, "care_extract"))
+    fact = condition_fact(read_table(spark, data_dir, "care_extract"))
+    return _new_star(spark).table(conditions.MART).replace(condition_mart(fact))
+
+
+def multi_condition_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the star schema of those three conditions, and return its dimensions with their use."""
+    schema = _new_star(spark)
+    conditions.refresh_condition_star(schema, read_table(spark, data_dir, "care_extract"))
+    fact = schema.read(conditions.FACT)
+    dimensions = stack(
+        schema.read(name)
+        .join(fact.groupBy(*key).count(), list(key))
+        .select(
+            F.lit(name.removeprefix("condition_")).alias("table_name"),
+            "count",
+            *schema.read(name).columns,
+        )
+        for name, key in conditions.DIMENSION_KEYS.items()
+    )
+    return dimensions.withColumn("fact_rows", F.col("count")).drop("count")
 
 
 def _new_star(spark: SparkSession) -> StarSchema:

@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from doortime.jobs.quarantine import OnFault
 from doortime.queries.inputs import loaded_measures, loaded_tables
 from doortime.sources.tables import SCHEMAS, table_path
 from doortime.sources.workspace import scratch_dir
 from doortime.streaming.base import watch
+from doortime.streaming.deliveries import DeliveryStream
 from doortime.streaming.extracts import IngestStream, StandardizeStream
 from doortime.streaming.updates import (
     BottleneckAlerts,
@@ -27,9 +29,16 @@ def stream_standardize_measures(spark: SparkSession, data_dir: str) -> DataFrame
     return job.catch_up(_stream(spark, data_dir, "landing_measures"))
 
 
+def stream_deliveries_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both warehouse tables after all delivered files were loaded, and the rows they refused."""
+    job = DeliveryStream(spark, scratch_dir(spark, "warehouse"), *loaded_tables(spark, data_dir))
+    return job.catch_up(_stream(spark, data_dir, "source_files"))
+
+
 def stream_merge_measure_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The measure table, with each arriving update applied unless a newer one already was."""
-    job = MeasureMergeStream(spark, scratch_dir(spark, "merge"), loaded_measures(spark, data_dir))
+    loaded = loaded_measures(spark, data_dir)
+    job = MeasureMergeStream(spark, scratch_dir(spark, "merge"), loaded, OnFault.APPLY)
     return job.catch_up(_stream(spark, data_dir, "measure_updates"))
 
 

@@ -1,39 +1,71 @@
 """Queries that apply the rows published after the warehouse load, or audit them."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from doortime.jobs import update
-from doortime.jobs.model import DIM_DATE, FACT, StarSchema
+from doortime.jobs.dashboard import CUBE, refresh_panel
+from doortime.jobs.load import warehouse_table
+from doortime.jobs.model import DIM_DATE, FACT, MART, TABLE_KEYS, StarSchema
+from doortime.jobs.quarantine import OnFault
+from doortime.operators.frames import stack
 from doortime.plans import changes
 from doortime.plans.star import date_dimension, hospital_dimension, measure_fact
 from doortime.queries.inputs import loaded_hospitals, loaded_measures, loaded_tables
-from doortime.schema import HOSPITAL_TABLE, MEASURE_TABLE, VERSION
-from doortime.session import run_together
+from doortime.schema import HOSPITAL_TABLE, MEASURE_TABLE, VERSION, WAREHOUSE_TABLES, TableSpec
+from doortime.session import for_each, run_together
+from doortime.sources.files import join
 from doortime.sources.stored import StoredTable
 from doortime.sources.tables import read_table
 from doortime.sources.workspace import scratch_dir
 
+# The tables that an incremental refresh keeps in step, with their keys and their column of minutes.
+_LAYER_KEYS = {
+    "warehouse_hospitals": HOSPITAL_TABLE.key,
+    "warehouse_measures": MEASURE_TABLE.key,
+    **TABLE_KEYS,
+    "refresh_dashboard_cube": ("grain", "state", "ed_volume"),
+}
+_MINUTES = {"warehouse_measures": "score_numeric", FACT: "score_numeric", MART: "ed_minutes"}
+
 
 def merge_measure_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The measure table after an upsert of new and restated rows, with what happened to each."""
-    merged = update.merge_into(
-        StoredTable(spark, scratch_dir(spark, "measures")),
-        read_table(spark, data_dir, "measure_updates"),
-        MEASURE_TABLE,
-        initial=loaded_measures(spark, data_dir),
-    )
-    return merged.drop("published_at")
+    updates = read_table(spark, data_dir, "measure_updates")
+    return _merged_copy(loaded_measures(spark, data_dir), updates, MEASURE_TABLE).drop("published_at")
 
 
 def merge_hospital_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hospital table after an upsert of new and changed rows, with what happened to each."""
-    merged = update.merge_into(
-        StoredTable(spark, scratch_dir(spark, "hospitals")),
-        read_table(spark, data_dir, "hospital_updates"),
-        HOSPITAL_TABLE,
-        initial=loaded_hospitals(spark, data_dir),
-    )
-    return merged.drop(*VERSION)
+    updates = read_table(spark, data_dir, "hospital_updates")
+    return _merged_copy(loaded_hospitals(spark, data_dir), updates, HOSPITAL_TABLE).drop(*VERSION)
+
+
+def incremental_refresh_all_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store all layers, apply the updates to them in one run, and tell how each table changed."""
+    root = scratch_dir(spark, "layers")
+    warehouse_dir, star = join(root, "warehouse"), StarSchema(spark, join(root, "star"))
+    loaded = dict(zip(WAREHOUSE_TABLES, loaded_tables(spark, data_dir)))
+    for_each(spark, loaded, lambda to: warehouse_table(spark, warehouse_dir, to).replace(loaded[to]))
+    star.refresh_from(warehouse_dir)
+    refresh_panel(star, CUBE, star.read(MART))
+
+    def stored_layers() -> list[DataFrame]:
+        # A mean can differ in its last digit although nothing has changed.
+        cube = star.read(CUBE)
+        exact = cube.select([name for name in cube.columns if not name.startswith("avg_")])
+        return [*loaded_tables(spark, warehouse_dir), *map(star.read, TABLE_KEYS), exact]
+
+    earlier = stored_layers()
+    updates = [read_table(spark, data_dir, name) for name in ("hospital_updates", "measure_updates")]
+    update.refresh_incrementally(root, *updates)
+    no_minutes = F.lit(None).cast("double")
+    return stack(
+        changes.table_changes(before, after, key, _MINUTES.get(name, no_minutes)).select(
+            F.lit(name).alias("table_name"), "*"
+        )
+        for (name, key), before, after in zip(_LAYER_KEYS.items(), earlier, stored_layers())
+    ).withColumnRenamed("sum_after", "minutes_after")
 
 
 def append_new_periods(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,3 +114,10 @@ def kpi_as_of_month_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """The national ED time as it was known at the end of each month of publications."""
     updates = read_table(spark, data_dir, "measure_updates")
     return changes.ed_time_by_month(*loaded_tables(spark, data_dir), updates)
+
+
+def _merged_copy(loaded: DataFrame, updates: DataFrame, table: TableSpec) -> DataFrame:
+    """Show the effect of every update: those that break a table rule are recorded, but applied."""
+    warehouse_dir = scratch_dir(loaded.sparkSession, "warehouse")
+    warehouse_table(loaded.sparkSession, warehouse_dir, table).replace(loaded)
+    return update.merge_into(warehouse_dir, updates, table, OnFault.APPLY)

@@ -46,6 +46,15 @@ LANDING_MEASURE_COLUMNS = (
 )
 
 
+def by_month(column: str) -> str:
+    """A SQL expression that partitions a stored table by the month of a date or a timestamp."""
+    return f"coalesce(year({column}) * 100 + month({column}), 0)"
+
+
+# Measure rows are stored by the month in which their period starts.
+BY_PERIOD = by_month("start_date")
+
+
 @dataclass(frozen=True)
 class Field:
     """One column of a warehouse table: either text of a limited length or a typed value."""
@@ -69,6 +78,7 @@ class TableSpec:
     name: str
     key: tuple[str, ...]
     fields: tuple[Field, ...]
+    partition: str | None = None
 
     @property
     def target(self) -> str:
@@ -114,6 +124,7 @@ MEASURE_TABLE = TableSpec(
         Field("sample_size", max_length=50),
         Field("footnote", max_length=10),
     ),
+    partition=BY_PERIOD,
 )
 WAREHOUSE_TABLES = (HOSPITAL_TABLE, MEASURE_TABLE)
 

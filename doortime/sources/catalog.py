@@ -1,7 +1,5 @@
 """Naming written tables in the session's catalog, so that SQL users can find them."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import SparkSession
 
 from doortime.schema import TableSpec
@@ -21,22 +19,43 @@ def table_name(namespace: str, table: TableSpec) -> str:
 
 
 def replace_table(spark: SparkSession, namespace: str, table: TableSpec, folder: str) -> None:
-    """Declare the table anew, with its types, lengths and required columns, over written files.
+    """Declare the table, with its types, lengths and required columns, over written files.
 
-    The table is external, so dropping the earlier declaration leaves the earlier files alone.
+    An earlier declaration with the same columns is pointed at them, so its name never lapses.
     """
     name = table_name(namespace, table)
-    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType == "MANAGED":
-        raise ValueError(f"{name} is a managed table, and replacing it would delete its files")
+    types = [(field.name, field.data_type) for field in table.fields]
+    if _kind(spark, name) == "EXTERNAL" and spark.table(name).dtypes == types:
+        spark.sql(f"ALTER TABLE {name} SET LOCATION {_literal(folder)}")
+        spark.catalog.refreshTable(name)
+        return
+    _forget(spark, name)
     columns = ", ".join(field.definition for field in table.fields)
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet LOCATION {_literal(folder)}")
+    spark.sql(
+        f"CREATE TABLE {name} ({columns}) USING parquet "
+        f"OPTIONS (recursiveFileLookup true) LOCATION {_literal(folder)}"
+    )
+
+
+def replace_view(spark: SparkSession, namespace: str, name: str, statement: str) -> None:
+    """Make a name stand for a statement. The readers of an earlier view switch over all at once."""
+    name = _identifier(f"{namespace}.{name}")
+    if _kind(spark, name) != "VIEW":
+        _forget(spark, name)
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS {statement}")
 
 
-def replace_view(spark: SparkSession, namespace: str, name: str, folders: Sequence[str]) -> None:
-    """Point a view at the Parquet files of some folders. Its readers switch over all at once."""
-    rows = " UNION ALL ".join(f"SELECT * FROM parquet.{_quoted(folder)}" for folder in folders)
-    spark.sql(f"CREATE OR REPLACE VIEW {_identifier(f'{namespace}.{name}')} AS {rows}")
+def _kind(spark: SparkSession, name: str) -> str | None:
+    return spark.catalog.getTable(name).tableType if spark.catalog.tableExists(name) else None
+
+
+def _forget(spark: SparkSession, name: str) -> None:
+    """Free a name for another kind of declaration. No files are removed with it."""
+    kind = _kind(spark, name)
+    if kind == "MANAGED":
+        raise ValueError(f"{name} is a managed table, and replacing it would delete its files")
+    if kind:
+        spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {name}")
 
 
 def _identifier(dotted_name: str) -> str:

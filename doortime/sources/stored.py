@@ -1,99 +1,281 @@
 """Parquet tables that change all at once or not at all.
 
 Overwriting a folder deletes the old rows before the new ones exist, and a table cannot be
-overwritten with a query that reads it. So each write goes to a new numbered folder and counts only
-once a marker is placed in it::
+overwritten with a query that reads it. So each write goes to a new numbered folder, lists there which
+folders now make up the table, and counts only once a marker is placed beside that list::
 
-    hospital_mart/00000001-full/_PUBLISHED     superseded
-    hospital_mart/00000002-full/_PUBLISHED     current, together with
-    hospital_mart/00000003-added/_PUBLISHED    rows appended to it
-    hospital_mart/00000004-full/               stopped or failed its audit; ignored
+    measures/00000001/part=202401/    a load, with one subfolder per partition
+    measures/00000002/_PUBLISHED      an upsert: just the new rows, which readers set against those
+    measures/00000003/                stopped or failed its audit; ignored
 
 Readers of an older version are never disturbed, because nothing is deleted here. A table has one
 writer at a time.
 """
 
+import dataclasses
 import json
-import re
-from collections.abc import Callable, Sequence
+import posixpath
+import uuid
+from collections.abc import Callable, Collection, Sequence
+from itertools import chain
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from doortime.operators.frames import stack
-from doortime.sources.files import Location
+from doortime.operators.frames import no_rows, stack
+from doortime.sources.files import Location, join
 
 Audit = Callable[[DataFrame], object]
 
+#: A partition is rewritten as one folder once this many appends or upserts have come on top of it.
+COMPACT_AFTER = 32
+
 _PUBLISHED = "_PUBLISHED"
-_SCHEMA = "_schema.json"
-_FULL, _ADDED = "full", "added"
-_FOLDER = re.compile(rf"(\d{{8}})-(?:{_FULL}|{_ADDED})")
+_CONTENTS = "_contents.json"
+_PART = "part"
+_WHOLE = "all"
+
+
+class Release:
+    """A block whose table writes all become visible at its end, through one shared marker.
+
+    Tables that were opened with the release see its writes at once. If the block raises, no one else
+    ever does.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.marker = Location(spark, join(folder, "_releases", uuid.uuid4().hex))
+
+    def __enter__(self) -> "Release":
+        return self
+
+    def __exit__(self, error_type: type | None, *_: object) -> None:
+        if error_type is None:
+            self.marker.create_marker()
+
+
+@dataclasses.dataclass(frozen=True)
+class _Contents:
+    """One version of a table. Folders are named relative to the table's own."""
+
+    partition: str | None
+    id: str = ""
+    release: str | None = None
+    types: dict[str, str] = dataclasses.field(default_factory=dict)
+    first_written: dict[str, str] = dataclasses.field(default_factory=dict)
+    parts: dict[str, list[str]] = dataclasses.field(default_factory=dict)
+    upserts: Sequence[str] = ()
+    key: Sequence[str] = ()
+    precedence: Sequence[str] = ()
+
+    @property
+    def label(self) -> Column:
+        return F.expr(self.partition).cast("string") if self.partition else F.lit(_WHOLE)
+
+    def settled(self, labels: Collection[str] | None = None) -> list[str]:
+        return list(chain(*[self.parts.get(label, []) for label in labels or self.parts]))
+
+    def one_row_per_key(self, settled: str, recent: str) -> str:
+        """SQL over two relations. Only the keys that upserts have touched are sorted."""
+        columns = ", ".join(self.types)
+        same_key = " AND ".join(f"s.{name} <=> r.{name}" for name in self.key)
+        order = ", ".join(f"{term} NULLS LAST" for term in [*self.precedence, "_upsert DESC"])
+        contenders = f"SELECT {columns}, _upsert FROM {recent}"
+        if self.precedence:
+            contenders += f" UNION ALL SELECT {columns}, NULL FROM {settled} s"
+            contenders += f" SEMI JOIN {recent} r ON {same_key}"
+        return f"""
+            SELECT {columns} FROM {settled} s ANTI JOIN {recent} r ON {same_key}
+            UNION ALL
+            SELECT {columns} FROM (
+                SELECT *, row_number() OVER (PARTITION BY {", ".join(self.key)} ORDER BY {order}) _at
+                FROM ({contenders})
+            ) WHERE _at = 1"""
 
 
 class StoredTable:
-    """The table kept below ``path``. A full version may have a subfolder per value of a column."""
+    """The table kept below ``path``.
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
+    ``partition`` is a SQL expression with few integer values, none null. The next replacement stores
+    each value in a subfolder, and later writes keep to that.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partition: str | None = None,
+        release: Release | None = None,
+    ):
         self.spark = spark
         self._root = Location(spark, path)
-        self._partition_by = list(partition_by)
+        self._partition = partition
+        self._release = release and posixpath.relpath(release.marker.uri, self._root.uri)
 
     def exists(self) -> bool:
-        return bool(self._current())
+        return self.version() is not None
 
-    def folders(self) -> list[str]:
-        """The folders of the current version: the last full one, then those appended to it."""
-        return [folder.uri for folder in self._current()]
+    def version(self) -> str | None:
+        """A value that changes with every write; none if nothing has been published."""
+        contents = self._find_current()
+        return contents and contents.id
 
-    def parts(self) -> list[DataFrame]:
-        """The rows of each of the :meth:`folders`."""
-        folders = self._current()
-        if not folders:
-            raise FileNotFoundError(f"No table has been published at {self._root.uri}")
-        schema = StructType.fromJson(json.loads((folders[0] / _SCHEMA).read_text()))
-        return [self._read_folder(folder, schema) for folder in folders]
+    def folders(self) -> list[str]:
+        """The numbered folders that the current version has files in."""
+        contents = self._find_current()
+        names = [*contents.settled(), *contents.upserts] if contents else []
+        return sorted({join(self._root.uri, name.partition("/")[0]) for name in names})
 
     def read(self) -> DataFrame:
         """The current version. The result stays the same when a later version is published."""
-        return stack(self.parts())
+        return self._rows(self._current())
+
+    def read_partitions_of(self, rows: DataFrame) -> DataFrame:
+        """The partitions that some rows belong to. The files of all others stay unopened."""
+        contents = self._current()
+        return self._rows(contents, _labels(contents, rows))
+
+    def as_sql(self) -> str:
+        """A statement that returns what :meth:`read` does, from nothing but the files."""
+        contents = self._current()
+
+        def scan(folder: str) -> str:
+            columns = [
+                name if contents.first_written[name] <= folder else f"CAST(NULL AS {kind}) {name}"
+                for name, kind in contents.types.items()
+            ]
+            path = join(self._root.uri, folder).replace("`", "``")
+            return f"SELECT {', '.join(columns)}, '{folder}' _upsert FROM parquet.`{path}`"
+
+        settled, recent = (
+            f"({' UNION ALL '.join(map(scan, folders))})"
+            for folders in (contents.settled(), contents.upserts)
+        )
+        if contents.upserts:
+            return contents.one_row_per_key(settled, recent)
+        return f"SELECT {', '.join(contents.types)} FROM {settled}"
 
     def replace(self, rows: DataFrame, audit: Audit | None = None) -> DataFrame:
         """Publish the rows as the whole table and return them as written.
 
         ``audit`` is given the written rows first. If it raises, the old version stays current.
         """
-        return self._publish(rows, _FULL, self._partition_by, audit)
+        return self._add(rows, _Contents(self._partition), audit)
+
+    def seed(self, rows: DataFrame) -> DataFrame:
+        """Start the table with these rows, unless it exists, and return what it holds."""
+        return self.read() if self.exists() else self.replace(rows)
 
     def append(self, rows: DataFrame, audit: Audit | None = None) -> DataFrame:
         """Publish further rows, leaving the existing files alone, and return them as written."""
-        return self._publish(rows, _ADDED, [], audit)
+        return self._add(rows, self._compact_if_due(), audit)
 
-    def _publish(
-        self, rows: DataFrame, kind: str, partition_by: list[str], audit: Audit | None
+    def upsert(
+        self,
+        rows: DataFrame,
+        key: Sequence[str],
+        precedence: Sequence[str] = (),
+        audit: Audit | None = None,
     ) -> DataFrame:
-        numbers = [int(_FOLDER.fullmatch(name)[1]) for name in self._folder_names()]
-        folder = self._root / f"{max(numbers, default=0) + 1:08d}-{kind}"
-        rows.write.parquet(folder.uri, mode="errorifexists", partitionBy=partition_by)
-        (folder / _SCHEMA).write_text(rows.schema.json())
-        written = self._read_folder(folder, rows.schema)
+        """Publish rows of distinct keys without reading the table, and return them as written.
+
+        Every reader then sees one row per key: the first by ``precedence``, such as ``["version
+        DESC"]`` with nulls last, and of equals the one written last. Columns that the table lacks are
+        added. ``audit`` is given the touched partitions as they are about to be.
+        """
+        rule = {"key": list(key), "precedence": list(precedence)}
+        contents = self._current()
+        contents = self._compact_if_due(dataclasses.replace(contents, **rule) != contents)
+        name, contents = self._next_folder(rows, contents)
+        rows.write.parquet(join(self._root.uri, name))
+        contents = dataclasses.replace(contents, upserts=[*contents.upserts, name], **rule)
+        written = self._scan(contents, [name])
+        if audit:
+            audit(self._rows(contents, _labels(contents, written)))
+        self._publish(name, contents)
+        return written
+
+    def _add(self, rows: DataFrame, contents: _Contents, audit: Audit | None) -> DataFrame:
+        name, contents = self._next_folder(rows, contents)
+        folder, added = self._root / name, {}
+        if contents.partition:
+            rows.withColumn(_PART, contents.label).write.parquet(folder.uri, partitionBy=_PART)
+            children = (child for child in folder.child_names() if child.startswith(f"{_PART}="))
+            added = {child.partition("=")[2]: join(name, child) for child in children}
+            # Even an empty table needs a file, for SQL to find its columns in.
+            rows = rows.limit(0)
+        if not added:
+            rows.write.parquet(folder.uri, mode="append")
+            added = {_WHOLE: name}
+        grown = {label: [*contents.parts.get(label, []), path] for label, path in added.items()}
+        written = self._scan(contents, list(added.values()))
         if audit:
             audit(written)
-        (folder / _PUBLISHED).create_marker()
+        self._publish(name, dataclasses.replace(contents, parts=contents.parts | grown))
         return written
 
-    def _current(self) -> list[Location]:
-        current = []
-        for name in reversed(self._folder_names()):
-            folder = self._root / name
-            if (folder / _PUBLISHED).exists():
-                current.insert(0, folder)
-                if name.endswith(_FULL):
-                    break
-        return current
+    def _compact_if_due(self, new_rule: bool = False) -> _Contents:
+        """Rewrite the partitions that many writes, or upserts under another rule, have touched."""
+        contents = self._current()
+        due = {label for label, folders in contents.parts.items() if len(folders) > COMPACT_AFTER}
+        if not due and len(contents.upserts) < (1 if new_rule else COMPACT_AFTER):
+            return contents
+        due |= _labels(contents, self._scan(contents, contents.upserts))
+        others = {label: folders for label, folders in contents.parts.items() if label not in due}
+        rest = dataclasses.replace(contents, parts=others, upserts=[])
+        self._add(self._rows(contents, due), rest, None)
+        return self._current()
 
-    def _read_folder(self, folder: Location, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(folder.uri)
+    def _rows(self, contents: _Contents, labels: Collection[str] | None = None) -> DataFrame:
+        settled = self._scan(contents, contents.settled(labels))
+        if not contents.upserts:
+            return settled
+        recent = stack(
+            self._scan(contents, [name]).withColumn("_upsert", F.lit(name))
+            for name in contents.upserts
+        )
+        if labels:
+            recent = recent.where(contents.label.isin(*labels))
+        statement = contents.one_row_per_key("{settled}", "{recent}")
+        return self.spark.sql(statement, settled=settled, recent=recent)
+
+    def _scan(self, contents: _Contents, folders: Sequence[str]) -> DataFrame:
+        schema = ", ".join(f"{name} {kind}" for name, kind in contents.types.items())
+        paths = [join(self._root.uri, folder) for folder in folders]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else no_rows(self.spark, schema)
+
+    def _next_folder(self, rows: DataFrame, contents: _Contents) -> tuple[str, _Contents]:
+        """The name of the folder to write to, and the contents with the columns that it adds."""
+        name = f"{int(max(self._folder_names(), default=0)) + 1:08d}"
+        types = contents.types | dict(rows.dtypes)
+        first_written = dict.fromkeys(types, name) | contents.first_written
+        return name, dataclasses.replace(contents, types=types, first_written=first_written)
+
+    def _publish(self, name: str, contents: _Contents) -> None:
+        contents = dataclasses.replace(contents, id=uuid.uuid4().hex, release=self._release)
+        (self._root / name / _CONTENTS).write_text(json.dumps(dataclasses.asdict(contents)))
+        (self._root / name / _PUBLISHED).create_marker()
+
+    def _current(self) -> _Contents:
+        contents = self._find_current()
+        if contents is None:
+            raise FileNotFoundError(f"No table has been published at {self._root.uri}")
+        return contents
+
+    def _find_current(self) -> _Contents | None:
+        for name in reversed(self._folder_names()):
+            if (self._root / name / _PUBLISHED).exists():
+                contents = _Contents(**json.loads((self._root / name / _CONTENTS).read_text()))
+                release = contents.release
+                if release in (None, self._release) or (self._root / release).exists():
+                    return contents
+        return None
 
     def _folder_names(self) -> list[str]:
-        return [name for name in self._root.child_names() if _FOLDER.fullmatch(name)]
+        return [name for name in self._root.child_names() if name.isdigit()]
+
+
+def _labels(contents: _Contents, rows: DataFrame) -> set[str]:
+    """The partitions that some rows belong to, always with that of an unpartitioned write."""
+    found = rows.select(contents.label).distinct().collect() if contents.partition else []
+    return {_WHOLE, *(label for (label,) in found)}

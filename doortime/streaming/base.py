@@ -1,19 +1,15 @@
-"""What the streaming jobs share: watching a location, starting queries and storing by key."""
+"""What the streaming jobs share: watching a location and starting queries."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from doortime.operators.frames import split_by_keys, stack
 from doortime.schema import HEADER_NAMES, text_schema
 from doortime.sources.csv_files import READ_OPTIONS
 from doortime.sources.files import Location, join
-from doortime.sources.stored import StoredTable
-
-# A stream's table is rewritten as one folder once this many batches have been added to it.
-COMPACT_AFTER = 64
+from doortime.sources.stored import Release, StoredTable
 
 _POLL_SECONDS = 1
 
@@ -82,50 +78,10 @@ class StreamJob(ABC):
         self.run(stream)
         return self.result()
 
-    def table(self, name: str) -> StoredTable:
-        return StoredTable(self.spark, join(self.folder, name))
-
-
-class KeyedTable:
-    """A stored table with one row per key, for upserts that cost no more than their batch.
-
-    ``winners`` reduces rows to one per key and must not depend on their order. A batch is stored as
-    its own winners, which readers set against the older rows until the next compaction. Applying a
-    batch twice is therefore harmless, and a late old version can never replace a newer one.
-    """
-
-    def __init__(
-        self, table: StoredTable, key: Sequence[str], winners: Callable[[DataFrame], DataFrame]
-    ):
-        self._table = table
-        self._key = key
-        self._winners = winners
-
-    def seed(self, rows: DataFrame) -> None:
-        """Start the table with rows of unique keys, unless an earlier run has started it."""
-        if not self._table.exists():
-            self._table.replace(rows)
-
-    def upsert(self, rows: DataFrame) -> DataFrame:
-        """Store a batch and return its winners."""
-        written = self._table.append(self._winners(rows))
-        compact_if_due(self._table, self.read)
-        return written
-
-    def read(self) -> DataFrame:
-        """One row per key. Only the keys that recent batches touched are compared and shuffled."""
-        settled, *batches = self._table.parts()
-        if not batches:
-            return settled
-        recent = stack(batches)
-        touched, untouched = split_by_keys(settled, recent.select(*self._key))
-        return stack([untouched, self._winners(stack([touched, recent]))])
-
-
-def compact_if_due(table: StoredTable, contents: Callable[[], DataFrame]) -> None:
-    """Rewrite a table from its ``contents`` when batches have left it in too many folders."""
-    if len(table.folders()) > COMPACT_AFTER:
-        table.replace(contents())
+    def table(
+        self, name: str, release: Release | None = None, partition: str | None = None
+    ) -> StoredTable:
+        return StoredTable(self.spark, join(self.folder, name), partition, release)
 
 
 def _file_stream(

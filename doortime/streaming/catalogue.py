@@ -5,6 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import SparkSession
 
 from doortime.jobs.load import warehouse_table
+from doortime.jobs.quarantine import OnFault
 from doortime.schema import (
     LANDING_MEASURE_COLUMNS,
     MEASURE_TABLE,
@@ -13,7 +14,7 @@ from doortime.schema import (
     TableSpec,
 )
 from doortime.sources.tables import SCHEMAS
-from doortime.streaming import extracts, updates
+from doortime.streaming import deliveries, extracts, updates
 from doortime.streaming.base import StreamJob, watch, watch_csv
 
 
@@ -24,6 +25,7 @@ class StreamSpec(NamedTuple):
     arriving: str
     csv_columns: tuple[str, ...] = ()
     loaded: tuple[TableSpec, ...] = ()
+    checks_rules: bool = False
 
 
 STREAMS = {
@@ -31,7 +33,12 @@ STREAMS = {
     "standardize": StreamSpec(
         extracts.StandardizeStream, "landing_measures", LANDING_MEASURE_COLUMNS
     ),
-    "merge": StreamSpec(updates.MeasureMergeStream, "measure_updates", loaded=(MEASURE_TABLE,)),
+    "deliveries": StreamSpec(
+        deliveries.DeliveryStream, "source_files", loaded=WAREHOUSE_TABLES, checks_rules=True
+    ),
+    "merge": StreamSpec(
+        updates.MeasureMergeStream, "measure_updates", loaded=(MEASURE_TABLE,), checks_rules=True
+    ),
     "states": StreamSpec(updates.StateComparisonStream, "measure_updates", loaded=WAREHOUSE_TABLES),
     "monitor": StreamSpec(updates.FeedMonitor, "measure_updates"),
     "alerts": StreamSpec(updates.BottleneckAlerts, "measure_updates", loaded=WAREHOUSE_TABLES),
@@ -46,6 +53,7 @@ def run_stream(
     *,
     warehouse_dir: str | None = None,
     csv: bool = False,
+    strict: bool = False,
     interval: str | None = None,
     files_per_batch: int | None = None,
 ) -> StreamJob:
@@ -55,11 +63,13 @@ def run_stream(
         raise ValueError(f"The {name} stream needs the folder of the warehouse tables")
     if csv and not spec.csv_columns:
         raise ValueError(f"The {name} stream reads only Parquet files")
+    if strict and not spec.checks_rules:
+        raise ValueError(f"The {name} stream has no strict mode")
     if csv:
         stream = watch_csv(spark, arrivals, spec.csv_columns, files_per_batch=files_per_batch)
     else:
         stream = watch(spark, arrivals, SCHEMAS[spec.arriving], files_per_batch=files_per_batch)
     loaded = [warehouse_table(spark, warehouse_dir, table).read() for table in spec.loaded]
-    job = spec.job(spark, folder, *loaded)
+    job = spec.job(spark, folder, *loaded, **({"on_fault": OnFault.STOP} if strict else {}))
     job.run(stream, interval)
     return job

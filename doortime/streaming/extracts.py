@@ -1,18 +1,17 @@
 """Ingest and standardization as streams. They apply the same plans as the batch jobs."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from doortime.jobs.ingest import MEASURE_EXTRACT
 from doortime.operators.dedup import keep_best
+from doortime.operators.frames import no_rows
 from doortime.plans import curated, landing
 from doortime.schema import LANDING_MEASURE_COLUMNS, MEASURE_KEY, MEASURE_TABLE, text_schema
 from doortime.sources.csv_files import READ_OPTIONS, WRITE_OPTIONS, with_source_headers
 from doortime.sources.files import join
-from doortime.streaming.base import KeyedTable, StreamJob
+from doortime.streaming.base import StreamJob
 
 REJECTED = "rejected_rows"
 
@@ -51,9 +50,10 @@ class StandardizeStream(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        order = [F.asc_nulls_last(name) for name in _PRECEDENCE]
-        winners = partial(keep_best, key=MEASURE_KEY, order=order)
-        self._measures = KeyedTable(self.table(MEASURE_TABLE.name), MEASURE_KEY, winners)
+        self._measures = self.table(MEASURE_TABLE.name, partition=MEASURE_TABLE.partition)
+        nothing = no_rows(spark, f"{MEASURE_TABLE.schema}, condition_name string")
+        if self._measures.seed(nothing).columns != nothing.columns:
+            raise ValueError(f"{folder} holds a measure table that another job has written")
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         usable = curated.tidy_measures(stream).dropna(subset=list(MEASURE_KEY))
@@ -63,7 +63,9 @@ class StandardizeStream(StreamJob):
         }
 
     def apply_batch(self, rows: DataFrame, batch_id: int) -> None:
-        self._measures.upsert(curated.typed_measures(rows, "condition_name"))
+        typed = curated.typed_measures(rows, "condition_name")
+        best = keep_best(typed, MEASURE_KEY, [F.asc_nulls_last(name) for name in _PRECEDENCE])
+        self._measures.upsert(best, MEASURE_KEY, [f"{name} ASC" for name in _PRECEDENCE])
 
     def result(self) -> DataFrame:
         return self._measures.read().drop("condition_name")

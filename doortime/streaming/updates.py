@@ -1,107 +1,126 @@
 """Streams over the feed of published measure rows.
 
 No update is ever too late, so there is no watermark after which state could be dropped. The jobs
-therefore keep their state in stored tables, not in Spark's state store, and every batch is written
-so that applying it again after a restart changes nothing.
+therefore keep their state in stored tables, not in Spark's state store. The tables of a batch are
+published together, and applying the batch again after a restart changes nothing.
 """
 
-from functools import partial
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from doortime.functions.scores import is_measure
+from doortime.jobs.load import warehouse_table
+from doortime.jobs.quarantine import OnFault, screen_updates
 from doortime.measures import ED_TIME
 from doortime.operators.dedup import keep_latest
-from doortime.operators.frames import unmatched
+from doortime.operators.frames import lookup, no_rows, stack, unmatched
 from doortime.plans import feed
-from doortime.plans.changes import as_first_version, reading
-from doortime.plans.kpis import state_comparison
-from doortime.schema import MEASURE_COLUMNS, MEASURE_KEY, MEASURE_TABLE, VERSION
-from doortime.sources.stored import StoredTable
-from doortime.streaming.base import KeyedTable, StreamJob, compact_if_due
+from doortime.plans.changes import reading, with_versions
+from doortime.plans.kpis import ed_time_summary
+from doortime.schema import MEASURE_COLUMNS, MEASURE_KEY, MEASURE_TABLE, VERSION, by_month
+from doortime.sources.stored import Release, StoredTable
+from doortime.sources.tables import SCHEMAS
+from doortime.streaming.base import StreamJob
 
 
 class MeasureMergeStream(StreamJob):
-    """Upserts each batch into a stored copy of the ``loaded`` measure table."""
+    """Upserts each batch into the measure table of its folder, which may be the warehouse itself.
+
+    A folder without that table gets a copy of the ``loaded`` one. A batch writes only its own rows.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str, loaded: DataFrame):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        loaded: DataFrame,
+        on_fault: OnFault = OnFault.SET_ASIDE,
+    ):
         super().__init__(spark, folder)
-        winners = partial(keep_latest, key=MEASURE_KEY, version=VERSION)
-        self._measures = KeyedTable(self.table(MEASURE_TABLE.name), MEASURE_KEY, winners)
-        self._measures.seed(as_first_version(loaded.select(*MEASURE_COLUMNS)))
+        self._on_fault = on_fault
+        self._measures = warehouse_table(spark, folder, MEASURE_TABLE)
+        self._measures.seed(loaded)
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        rows = stream.select(*MEASURE_COLUMNS, *VERSION)
-        return {"merge": rows.writeStream.foreachBatch(self.apply_batch)}
+        return {"merge": stream.writeStream.foreachBatch(self.apply_batch)}
 
-    def apply_batch(self, rows: DataFrame, batch_id: int) -> None:
-        self._measures.upsert(rows)
+    def apply_batch(self, updates: DataFrame, batch_id: int) -> None:
+        updates = screen_updates(updates, MEASURE_TABLE, self.folder, self._on_fault)
+        newest = keep_latest(updates.select(*MEASURE_COLUMNS, *VERSION), MEASURE_KEY, VERSION)
+        self._measures.upsert(newest, MEASURE_KEY, [f"{name} DESC" for name in VERSION])
 
     def result(self) -> DataFrame:
-        return self._measures.read()
+        rows = with_versions(self._measures.read())
+        return rows.select(*MEASURE_COLUMNS, "update_id", "published_at")
 
 
 class StateComparisonStream(StreamJob):
-    """Keeps each facility's current ED time, and republishes the state figures after each batch.
+    """Keeps each hospital's current ED time, and republishes the state figures after each batch.
 
-    A restated score has to stop counting and the median is exact, so the figures cannot be running
-    sums. They are taken from the one narrow row kept per facility; the fact is read only once.
+    A restated score has to stop counting and the median is exact, so the figures come from the number
+    of hospitals with each state and time. A batch moves only its own hospitals between those counts.
     """
 
     def __init__(self, spark: SparkSession, folder: str, hospitals: DataFrame, loaded: DataFrame):
         super().__init__(spark, folder)
-        self._hospitals = hospitals.select("facility_id", "state")
-        self._figures = self.table("state_comparison")
-        winners = partial(keep_latest, key=["facility_id"], version=["reading"])
-        self._readings = KeyedTable(self.table("ed_times"), ["facility_id"], winners)
-        self._readings.seed(winners(_ed_time_readings(as_first_version(loaded))))
+        if not self.table("ed_times").exists():
+            readings = _latest_readings(with_versions(loaded))
+            times = hospitals.select("facility_id", "state").join(readings, "facility_id", "left")
+            with Release(spark, folder) as release:
+                self._recount(release, _counted(self.table("ed_times", release).replace(times), 1))
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"states": _ed_time_readings(stream).writeStream.foreachBatch(self.apply_batch)}
-
-    def apply_batch(self, readings: DataFrame, batch_id: int) -> None:
-        self._readings.upsert(readings)
-        self._figures.replace(self._compare_states())
+        ed_times = stream.where(is_measure([ED_TIME]))
+        return {"states": ed_times.writeStream.foreachBatch(self.apply_batch)}
+
+    def apply_batch(self, updates: DataFrame, batch_id: int) -> None:
+        arrived = _latest_readings(updates).withColumnRenamed("reading", "arrived")
+        before = self.table("ed_times").read()
+        newer = before.join(arrived, "facility_id").where("reading IS NULL OR arrived > reading")
+        with Release(self.spark, self.folder) as release:
+            after = self.table("ed_times", release).upsert(
+                newer.selectExpr("facility_id", "state", "arrived AS reading"), ["facility_id"]
+            )
+            replaced = before.join(after, "facility_id", "left_semi")
+            counts = self.table("ed_time_counts").read()
+            self._recount(release, counts, _counted(after, 1), _counted(replaced, -1))
 
     def result(self) -> DataFrame:
-        return self._figures.read() if self._figures.exists() else self._compare_states()
+        return self.table("state_comparison").read()
 
-    def _compare_states(self) -> DataFrame:
-        hospitals = self._hospitals.join(self._readings.read(), "facility_id", "left")
-        return state_comparison(hospitals.withColumn("ed_minutes", F.col("reading.value")))
+    def _recount(self, release: Release, *parts: DataFrame) -> None:
+        sums = stack(parts).groupBy("state", "ed_minutes").agg(F.sum("hospitals").alias("hospitals"))
+        counts = self.table("ed_time_counts", release).replace(sums.where("hospitals > 0"))
+        figures = ed_time_summary(counts, ["state"], F.col("hospitals"))
+        self.table("state_comparison", release).replace(figures)
 
 
 class FeedMonitor(StreamJob):
     """Counts the updates, missing scores and late arrivals per publication day and measure.
 
-    Every update is entered once in a ledger, which is sorted by day. A batch reads the ledger only
-    for the range of days that it covers, both to recognise replays and to count those days again.
+    Every update is entered once in a ledger. A batch looks up only its own days there, to recognise
+    replays, and adds the counts of the remaining rows to the stored ones.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._ledger = self.table("arrivals")
-        # A day's counts only grow, so the row with the most updates is the current one.
-        winners = partial(keep_latest, key=feed.DAILY_KEY, version=["updates"])
-        self._counts = KeyedTable(self.table("daily_counts"), feed.DAILY_KEY, winners)
+        nothing = feed.arrivals(_no_updates(spark))
+        self.table("arrivals", partition=by_month("published_day")).seed(nothing)
+        self.table("daily_counts").seed(feed.daily_counts(nothing))
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         return {"monitor": feed.arrivals(stream).writeStream.foreachBatch(self.apply_batch)}
 
     def apply_batch(self, arrivals: DataFrame, batch_id: int) -> None:
-        day = F.col("published_day")
-        covered = day.between(*arrivals.agg(F.min(day), F.max(day)).first())
-        fresh = arrivals.distinct()
-        if self._ledger.exists():
-            fresh = unmatched(fresh, self._ledger.read().where(covered).select("update_id"))
-        self._ledger.append(fresh.sortWithinPartitions(day))
-        self._counts.upsert(feed.daily_counts(self._ledger.read().where(covered)))
-        compact_if_due(self._ledger, lambda: self._ledger.read().orderBy(day))
+        with Release(self.spark, self.folder) as release:
+            fresh = _append_new(self.table("arrivals", release), arrivals, F.col("published_day"))
+            added, counts = feed.daily_counts(fresh), self.table("daily_counts", release)
+            earlier = lookup(counts.read(), added, feed.DAILY_KEY, "left_semi")
+            counts.upsert(feed.summed_counts(stack([earlier, added])), feed.DAILY_KEY)
 
     def result(self) -> DataFrame:
-        return self._counts.read()
+        return self.table("daily_counts").read()
 
 
 class BottleneckAlerts(StreamJob):
@@ -109,28 +128,43 @@ class BottleneckAlerts(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, hospitals: DataFrame, loaded: DataFrame):
         super().__init__(spark, folder)
-        self._alerts = self.table("alerts")
-        self._baselines = _stored_once(self.table("baselines"), feed.baselines(hospitals, loaded))
+        self._baselines = self.table("baselines").seed(feed.baselines(hospitals, loaded))
+        self._alerts = self.table("alerts", partition=by_month("published_at"))
+        self._alerts.seed(feed.alerts(feed.published_ed_times(_no_updates(spark)), self._baselines))
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         ed_times = feed.published_ed_times(stream)
         return {"alerts": ed_times.writeStream.foreachBatch(self.apply_batch)}
 
     def apply_batch(self, ed_times: DataFrame, batch_id: int) -> None:
-        alerts = feed.alerts(ed_times.distinct(), self._baselines)
-        if self._alerts.exists():
-            alerts = unmatched(alerts, self._alerts.read().select("update_id"))
-        self._alerts.append(alerts)
-        compact_if_due(self._alerts, self._alerts.read)
+        alerts = feed.alerts(ed_times, self._baselines)
+        _append_new(self._alerts, alerts, F.col("published_at").cast("date"))
 
     def result(self) -> DataFrame:
         return self._alerts.read()
 
 
-def _ed_time_readings(rows: DataFrame) -> DataFrame:
+def _append_new(ledger: StoredTable, rows: DataFrame, day: Column) -> DataFrame:
+    """Append the rows whose ``update_id`` is new, and return them.
+
+    A replay repeats its day of publication, so only the entries of the rows' own days can match.
+    """
+    days = [found for (found,) in rows.select(day).distinct().collect()]
+    known = ledger.read_partitions_of(rows).where(day.isin(days)).select("update_id")
+    return ledger.append(unmatched(rows.distinct(), known))
+
+
+def _latest_readings(rows: DataFrame) -> DataFrame:
     ed_times = rows.where(is_measure([ED_TIME]))
-    return ed_times.select("facility_id", reading(ED_TIME).alias("reading"))
+    readings = ed_times.select("facility_id", reading(ED_TIME).alias("reading"))
+    return keep_latest(readings, ["facility_id"], ["reading"])
+
+
+def _counted(times: DataFrame, hospitals: int) -> DataFrame:
+    return times.select(
+        "state", F.col("reading.value").alias("ed_minutes"), F.lit(hospitals).alias("hospitals")
+    )
 
 
-def _stored_once(table: StoredTable, rows: DataFrame) -> DataFrame:
-    return table.read() if table.exists() else table.replace(rows)
+def _no_updates(spark: SparkSession) -> DataFrame:
+    return no_rows(spark, SCHEMAS["measure_updates"])

@@ -1,6 +1,8 @@
 import os
 import uuid
+from collections.abc import Iterator
 from contextlib import contextmanager
+from itertools import takewhile
 from pathlib import Path
 
 import pytest
@@ -93,3 +95,23 @@ def stop_before_publishing(monkeypatch):
 @pytest.fixture
 def namespace() -> str:
     return f"test_{uuid.uuid4().hex}"
+
+
+@pytest.fixture
+def executed_plans(spark):
+    """A context that yields a list, and fills it with the plans of the actions run inside it."""
+    store = spark._jsparkSession.sharedState().statusStore()
+
+    def latest_first() -> Iterator:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        listed = store.executionsList()
+        return map(listed.apply, reversed(range(listed.size())))
+
+    @contextmanager
+    def recording():
+        last, plans = next((run.executionId() for run in latest_first()), -1), []
+        yield plans
+        new = takewhile(lambda run: run.executionId() > last, latest_first())
+        plans += [run.physicalPlanDescription() for run in new]
+
+    return recording

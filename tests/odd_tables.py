@@ -70,6 +70,7 @@ def write_odd_tables(folder: Path, seed: int = 1) -> str:
         measure_updates=_updates(
             random, [_measure_row(random, busy_ids, PERIODS[4:8] + NEW_PERIODS) for _ in range(900)]
         ),
+        hospital_listings=[_hospital_row(random, f"L{number}") for number in range(40)],
     )
 
 

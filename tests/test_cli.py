@@ -89,3 +89,18 @@ def test_every_query_is_listed_with_a_description(capsys):
     listed = dict(line.split(": ", 1) for line in capsys.readouterr().out.splitlines())
     assert list(listed) == list(all_queries())
     assert all(description.endswith(".") for description in listed.values())
+
+
+def test_updates_reach_every_layer_and_orphans_close_the_gate(spark, tmp_path):
+    source, root, updates = tmp_path / "source.csv", tmp_path / "lake", tmp_path / "updates.parquet"
+    source.write_text(source_csv([source_row("01"), source_row("01", end_date="06/30/2024")]))
+    assert run("refresh", source, root, "--strict") == 0
+    assert run("test", root / "star") == 0
+
+    orphan = update(1, "2026-01-01", measure("unlisted", 300))
+    pq.write_table(arrow_table("measure_updates", [orphan]), updates)
+    assert run("update", root, "--measures", updates) == 0
+    assert run("test", root / "star") == 1
+    assert run("publish", root / "warehouse", root / "star", "--strict") == 1
+    assert run("publish", root / "warehouse", root / "star") == 0
+    assert run("test", root / "star") == 0

@@ -16,6 +16,7 @@ REFUSE_EMPTY_INPUT = {
     "standardize_measures",
     "full_refresh_to_mart",
     "multi_condition_fact",
+    "multi_condition_star",
 }
 
 

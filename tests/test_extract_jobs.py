@@ -9,7 +9,7 @@ from doortime.jobs import ingest
 from doortime.jobs.quarantine import quarantine
 from doortime.jobs.standardize import read_curated, run_standardize
 from doortime.operators.checks import ValidationError
-from doortime.schema import MEASURE_TABLE
+from doortime.schema import MEASURE_TABLE, SOURCE_COLUMNS, SOURCE_HEADERS
 from tests.tables import frame, source_csv, source_row, values
 
 # Made-up rows: a repeat, an id that differs by padding, and one fault of each kind.
@@ -43,14 +43,8 @@ def curated(tmp_path):
     return tmp_path / "curated"
 
 
-@pytest.mark.parametrize(
-    ("source_format", "split_above"),
-    [("csv", ingest.SPLIT_ABOVE_BYTES), ("csv", 1), ("deliveries", ingest.SPLIT_ABOVE_BYTES)],
-)
-def test_ingest_accounts_for_every_row(
-    spark, source, landing, monkeypatch, caplog, source_format, split_above
-):
-    monkeypatch.setattr(ingest, "SPLIT_ABOVE_BYTES", split_above)
+@pytest.mark.parametrize("source_format", ["csv", "deliveries"])
+def test_ingest_accounts_for_every_row(spark, source, landing, caplog, source_format):
     with caplog.at_level(logging.INFO, "doortime"):
         counts = ingest.run_ingest(spark, source, landing, source_format=source_format)
     assert counts == (9, 8, 2, 6, 5)
@@ -63,6 +57,34 @@ def test_ingest_accounts_for_every_row(
     assert values(rejected, "reason") == [("missing_facility_id",), ("missing_measure_id",)]
 
 
+@pytest.mark.parametrize(
+    ("source_format", "header"),
+    [("csv", SOURCE_HEADERS), ("csv", SOURCE_COLUMNS), ("deliveries", SOURCE_HEADERS)],
+)
+def test_a_stray_quote_before_multi_line_fields_loses_no_row(
+    spark, tmp_path, landing, source_format, header
+):
+    rows = [source_row("00", facility_name="PIPE")]
+    rows += [source_row(f"1{number}", address="two\nlines") for number in range(10)]
+    _, records = source_csv(rows).replace("PIPE", '5" PIPE').split("\r\n", 1)
+    path = tmp_path / "source.csv"
+    path.write_text(f"{','.join(header)}\r\n{records}", newline="")
+    counts = ingest.run_ingest(spark, str(path), landing, source_format=source_format)
+    assert counts == (11, 11, 0, 11, 11)
+
+
+def test_both_jobs_take_few_passes(spark, source, landing, curated, executed_plans):
+    with executed_plans() as plans:
+        ingest.run_ingest(spark, source, landing)
+    assert len(plans) == 4
+    from_cache = [plan for plan in plans if "InMemoryRelation" in plan]
+    assert len(from_cache) == 3
+    assert all("EqualTo(Condition,Emergency Department)" in plan for plan in from_cache)
+    with executed_plans() as plans:
+        run_standardize(spark, landing, str(curated))
+    assert len(plans) == 6
+
+
 def test_a_second_ingest_replaces_the_first(spark, source, landing, tmp_path):
     ingest.run_ingest(spark, source, landing)
     ingest.ingest(frame(spark, "care_extract", ROWS[:4]), landing, single_file=True)
@@ -87,7 +109,7 @@ def test_a_refused_source_writes_nothing(spark, source, landing, tmp_path, optio
 def test_an_unusable_delivery_is_reported_or_refused(spark, source, landing, tmp_path):
     (tmp_path / "renamed.csv").write_text(source_csv(ROWS).replace("Score", "Result"))
     files = str(tmp_path / "*.csv")
-    with pytest.raises(ValidationError, match=r"source headers: missing \(1\)"):
+    with pytest.raises(ValidationError, match=r"source files: missing \(1\)"):
         ingest.run_ingest(spark, files, landing, source_format="deliveries", strict=True)
     assert ingest.run_ingest(spark, files, landing, source_format="deliveries").source == len(ROWS)
     report = quarantine(spark, landing, ingest.SOURCE_FILES).read()

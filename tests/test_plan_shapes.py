@@ -112,3 +112,13 @@ def test_the_rows_of_one_hot_value_are_ranked_by_several_tasks(spark, configure,
     ranked = with_ranks(hospitals, "minutes", {"national": []})
     tasks = ranked.withColumn("task", F.spark_partition_id()).toPandas()
     assert tasks[tasks.minutes == 100].task.nunique() >= 4
+
+
+def test_the_relationship_test_scans_each_table_once(spark, sample_dir, plan):
+    text = plan(modelling.check_relationships(spark, sample_dir))
+    assert text.count("FileScan") == 3 and text.count("Exchange") == 2 and "Join" not in text
+
+
+def test_only_updated_keys_reach_the_windows_of_restated_scores(spark, sample_dir, plan):
+    above_loaded_rows = plan(updating.restated_scores(spark, sample_dir)).split("warehouse_meas")[0]
+    assert re.findall("Window|LeftSemi", above_loaded_rows)[-1] == "LeftSemi"

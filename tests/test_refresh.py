@@ -2,9 +2,11 @@
 
 import pytest
 
-from doortime.jobs import refresh
+from doortime.jobs import conditions, refresh
 from doortime.jobs.dashboard import refresh_dashboard
-from doortime.jobs.model import DIM_DATE, FACT, MART, StarSchema
+from doortime.jobs.health import FailedTests, outcomes
+from doortime.jobs.model import DIM_DATE, FACT, MART, TABLE_KEYS, TEST_REPORT, StarSchema
+from doortime.jobs.quarantine import quarantine
 from doortime.operators.checks import ValidationError
 from doortime.plans.star import date_dimension
 from tests.tables import frame, hospital, measure, source_csv, source_row, values
@@ -115,10 +117,13 @@ def test_failed_tests_are_reported_without_undoing_the_build(spark, tmp_path):
     rows = [measure("01", 80), half_year, measure("gone", 70), measure("gone", 70, 2023)]
     star = StarSchema(spark, str(tmp_path), partition_fact=True)
     results = star.refresh(hospitals, frame(spark, "warehouse_measures", rows))
-    failed = [result for result in results if not result.passed]
-    assert failed == [(FACT, 4, 0, 0, 2), (DIM_DATE, 3, 0, 1, 0)]
+    assert [line for line in outcomes(results) if line.violations] == [
+        (DIM_DATE, "date_key_shared", 3, 1, "warn"),
+        (FACT, "facility_known", 4, 2, "fail"),
+    ]
+    assert [result.table_name for result in results if not result.passed] == [FACT]
     assert ranks(star.read(MART)) == [("01", 80.0, 1, 1)]
-    assert len(list(tmp_path.glob(f"{FACT}/*/date_key=*"))) == 2
+    assert len(list(tmp_path.glob(f"{FACT}/*/part=*"))) == 2
     assert dict(StarSchema(spark, str(tmp_path)).read(FACT).dtypes)["date_key"] == "bigint"
 
 
@@ -128,3 +133,37 @@ def test_a_fact_with_an_unknown_period_is_not_published(spark, tmp_path):
     with pytest.raises(ValidationError, match="1 fact row"):
         star.build_fact(rows, date_dimension(rows.where("year(end_date) = 2024")))
     assert not star.table(FACT).exists()
+
+
+def test_the_gate_publishes_all_tables_or_none(spark, tmp_path, stop_before_publishing):
+    star = StarSchema(spark, str(tmp_path))
+
+    def publish(ids: list[str], rows: list[dict], **mode: bool) -> None:
+        hospitals = frame(spark, "warehouse_hospitals", map(hospital, ids))
+        star.publish_if_sound(hospitals, frame(spark, "warehouse_measures", rows), **mode)
+
+    def versions() -> list[str]:
+        return [star.table(name).version() for name in TABLE_KEYS]
+
+    one_day = measure("01", 90) | {"end_date": measure("01", 90)["start_date"]}
+    publish(["01"], [measure("01", 80), one_day])
+    published, with_orphan = versions(), [measure("02", 60), measure("gone", 70)]
+    with pytest.raises(FailedTests, match=r"fact_ed_measures.facility_known \(1\)"):
+        publish(["02"], with_orphan)
+    assert star.read(TEST_REPORT).where("outcome = 'fail'").count() == 1
+    with stop_before_publishing(TEST_REPORT):
+        publish(["02"], with_orphan, strict=False)
+    assert versions() == published
+
+    publish(["02"], with_orphan, strict=False)
+    assert ranks(star.read(MART)) == [("02", 60.0, 1, 1)]
+    assert values(quarantine(spark, str(tmp_path), FACT).read(), "facility_id") == [("gone",)]
+
+
+def test_the_chosen_conditions_govern_every_table(spark, tmp_path):
+    star = StarSchema(spark, str(tmp_path))
+    source = frame(spark, "care_extract", SOURCE)
+    results = conditions.refresh_condition_star(star, source, ["Sepsis Care"])
+    assert [result.row_count for result in results] == [1] * 5
+    mart = star.read(conditions.MART)
+    assert values(mart, "facility_id", "state", "sepsis_avg_score") == [("000005", "QA", 50.0)]

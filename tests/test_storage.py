@@ -1,12 +1,15 @@
 """Stored tables change all at once or not at all, and scratch space is shared storage."""
 
+import shutil
+
 import pytest
 from pyspark.sql import functions as F
 
 from doortime.operators.checks import ValidationError, key_audit
-from doortime.sources.stored import StoredTable
-from doortime.sources.workspace import CHECKPOINT_SETTING, materialize, scratch_dir
-from tests.tables import values
+from doortime.sources.files import Location
+from doortime.sources.stored import Release, StoredTable
+from doortime.sources.workspace import CHECKPOINT_SETTING, materialize, scratch_dir, supersede
+from tests.tables import frame, values
 
 
 @pytest.fixture
@@ -56,3 +59,45 @@ def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     with pytest.raises(RuntimeError, match="every executor can reach"):
         scratch_dir(spark, "numbers")
+
+
+def test_released_scratch_space_is_gone(spark):
+    first = materialize(spark.range(3), "numbers")
+    (folder,) = {name.rpartition("/")[0] for name in first.inputFiles()}
+    assert values(supersede(first, first.where("id > 1"), "numbers")) == [(2,)]
+    assert not Location(spark, folder).exists()
+
+
+def test_every_reader_of_an_upserted_table_sees_one_row_per_key(spark, table):
+    for rows in ([(1, 5), (2, 1)], [(1, 4), (2, 2), (None, 1)], [(None, 2)]):
+        table.upsert(frame(spark, "id bigint, version bigint", rows), ["id"], ["version DESC"])
+    expected = [(None, 2), (0, None), (1, 5), (2, 2)]
+    assert values(table.read()) == values(spark.sql(table.as_sql())) == expected
+
+    table.upsert(frame(spark, "id bigint, version bigint", [(2, 0)]), ["id"])
+    assert values(table.read()) == values(spark.sql(table.as_sql())) == [*expected[:3], (2, 0)]
+
+
+def test_compaction_rewrites_only_the_touched_partitions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("doortime.sources.stored.COMPACT_AFTER", 2)
+    table = StoredTable(spark, str(tmp_path), "id % 2")
+    even, odd = (
+        {name for name in table.seed(spark.range(4)).inputFiles() if f"part={part}" in name}
+        for part in (0, 1)
+    )
+    for number in (1, 5, 7):
+        table.upsert(spark.range(number, number + 1), ["id"])
+    assert values(table.read()) == [(0,), (1,), (2,), (3,), (5,), (7,)]
+    assert (even | odd) & set(table.read().inputFiles()) == even
+
+
+def test_a_release_shows_its_tables_together_even_after_a_move(spark, tmp_path):
+    def table(root, name: str, release: Release | None = None) -> StoredTable:
+        return StoredTable(spark, str(tmp_path / root / name), release=release)
+
+    with Release(spark, str(tmp_path / "here")) as release:
+        for name in "ab":
+            table("here", name, release).replace(spark.range(1))
+            assert table("here", name, release).exists() and not table("here", "a").exists()
+    shutil.copytree(tmp_path / "here", tmp_path / "there")
+    assert all(table(root, name).exists() for root in ("here", "there") for name in "ab")

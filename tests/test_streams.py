@@ -1,26 +1,39 @@
 """Every stream ends with the table that its SQL statement describes, however its input arrives."""
 
 import os
+import re
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from doortime.jobs.load import warehouse_table
+from doortime.jobs.load import declare_table, warehouse_table
+from doortime.plans import feed
 from doortime.queries.definitions import definition
-from doortime.queries.inputs import loaded_tables
-from doortime.schema import WAREHOUSE_TABLES
+from doortime.queries.inputs import loaded_measures, loaded_tables
+from doortime.schema import MEASURE_TABLE, WAREHOUSE_TABLES
 from doortime.sources.tables import table_path
 from doortime.streaming.catalogue import STREAMS, run_stream
 from doortime.streaming.extracts import REJECTED
+from doortime.streaming.updates import BottleneckAlerts, FeedMonitor
 from tests.comparison import assert_matches_sql
-from tests.tables import source_csv, source_row, values
+from tests.tables import (
+    arrow_table,
+    frame,
+    hospital,
+    measure,
+    source_csv,
+    source_row,
+    update,
+    values,
+)
 
 # Each stream's statement, and the table that it publishes last in a batch.
 EXPECTED = {
     "ingest": ("stream_ingest_ed_rows", None),
     "standardize": ("stream_standardize_measures", "ed_throughput_standardized"),
+    "deliveries": ("stream_deliveries_to_warehouse", "loaded_files"),
     "merge": ("stream_merge_measure_updates", "ed_throughput_standardized"),
     "states": ("stream_state_comparison", "state_comparison"),
     "monitor": ("stream_feed_monitor", "daily_counts"),
@@ -48,7 +61,7 @@ def forget_last_commits(folder) -> None:
 def test_shuffled_batches_stops_and_replays_do_not_matter(
     spark, odd_dir, warehouse, tmp_path, monkeypatch, stop_before_publishing, name
 ):
-    monkeypatch.setattr("doortime.streaming.base.COMPACT_AFTER", 3)
+    monkeypatch.setattr("doortime.sources.stored.COMPACT_AFTER", 3)
     statement, last_table = EXPECTED[name]
     rows = pq.read_table(table_path(odd_dir, STREAMS[name].arriving))
     parts = np.array_split(np.random.default_rng(0).permutation(rows.num_rows), 3)
@@ -99,3 +112,50 @@ def test_a_csv_with_other_columns_stops_a_running_stream(spark, tmp_path):
     files, folder = str(tmp_path / "*.csv"), str(tmp_path / "job")
     with pytest.raises(StreamingQueryException):
         run_stream(spark, "ingest", files, folder, csv=True, interval="1 second")
+
+
+@pytest.mark.parametrize("name", ["ingest", "standardize", "monitor", "alerts"])
+def test_an_empty_folder_gives_an_empty_table(spark, warehouse, tmp_path, name):
+    (tmp_path / "arrivals").mkdir()
+    places = str(tmp_path / "arrivals"), str(tmp_path / "job")
+    assert run_stream(spark, name, *places, warehouse_dir=warehouse).result().collect() == []
+
+
+def test_a_stream_into_the_warehouse_leaves_one_row_per_key(spark, tmp_path, namespace):
+    folder, arrivals = str(tmp_path / "warehouse"), tmp_path / "arrivals"
+    loaded = frame(spark, "warehouse_measures", [measure("01", 100), measure("02", 200)])
+    warehouse_table(spark, folder, MEASURE_TABLE).replace(loaded)
+    arrivals.mkdir()
+
+    def arrive(row: dict, **options: bool) -> None:
+        pq.write_table(arrow_table("measure_updates", [row]), arrivals / f"{row['update_id']}.parquet")
+        run_stream(spark, "merge", str(arrivals), folder, warehouse_dir=folder, **options)
+
+    arrive(update(2, "2025-09-01", measure("01", 120)))
+    arrive(update(1, "2025-08-01", measure("01", 110)))
+    with pytest.raises(StreamingQueryException, match=r"footnote \(1\)"):
+        arrive(update(3, "2025-10-01", measure("02", 1, footnote="1, 2, 3, 4, 5")), strict=True)
+    with pytest.raises(ValueError, match="another job has written"):
+        run_stream(spark, "standardize", str(arrivals), folder)
+
+    spark.sql(f"CREATE NAMESPACE {namespace}")
+    declare_table(spark, folder, MEASURE_TABLE, namespace)
+    for rows in (loaded_measures(spark, folder), spark.table(f"{namespace}.{MEASURE_TABLE.name}")):
+        assert values(rows, "facility_id", "score_numeric") == [("01", 120), ("02", 200)]
+
+
+def test_a_small_batch_does_not_reread_a_long_history(spark, tmp_path, executed_plans, configure):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    hospitals = frame(spark, "warehouse_hospitals", [hospital("01")])
+    loaded = frame(spark, "warehouse_measures", [measure("01", 100)])
+    history = [update(month, f"2025-{month:02d}-01", measure("01", 300)) for month in range(1, 13)]
+    recent = [history[-1], update(13, "2025-12-02", measure("01", 300))]
+    for job, prepare in [
+        (FeedMonitor(spark, str(tmp_path)), feed.arrivals),
+        (BottleneckAlerts(spark, str(tmp_path), hospitals, loaded), feed.published_ed_times),
+    ]:
+        job.apply_batch(prepare(frame(spark, "measure_updates", history)), 0)
+        with executed_plans() as plans:
+            job.apply_batch(prepare(frame(spark, "measure_updates", recent)), 1)
+        assert set(re.findall(r"/part=(\d+)", "".join(plans))) == {"202512"}
+        assert job.result().count() == 13

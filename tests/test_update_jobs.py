@@ -3,16 +3,19 @@
 import pytest
 
 from doortime.jobs import update
-from doortime.jobs.model import DIM_DATE, FACT, MART, MART_INPUTS, StarSchema
+from doortime.jobs.dashboard import CUBE, refresh_panel
+from doortime.jobs.load import warehouse_table
+from doortime.jobs.model import DIM_DATE, FACT, MART, MART_INPUTS, TABLE_KEYS, StarSchema
+from doortime.jobs.quarantine import OnFault, faulty_updates
 from doortime.operators.checks import ValidationError
+from doortime.operators.dedup import keep_latest
+from doortime.operators.frames import stack
 from doortime.plans import star as star_plans
-from doortime.plans.changes import merge_updates
 from doortime.queries.inputs import loaded_tables
-from doortime.schema import HOSPITAL_TABLE, MEASURE_TABLE
-from doortime.sources.stored import StoredTable
+from doortime.schema import HOSPITAL_TABLE, MEASURE_TABLE, VERSION, WAREHOUSE_TABLES
 from doortime.sources.tables import read_table
 from tests import tables
-from tests.tables import frame, measure, values
+from tests.tables import frame, hospital, measure, values
 
 LOADED = [measure("01", 100), measure("02", 200), measure("03", 300)]
 NEWER = [
@@ -27,15 +30,25 @@ LATE = [
 ]
 
 
-def test_a_merge_ignores_replays_and_late_older_versions(spark, tmp_path, stop_before_publishing):
-    stored = StoredTable(spark, str(tmp_path / "measures"))
-    stored.replace(frame(spark, "warehouse_measures", LOADED))
+@pytest.fixture
+def stored(spark, tmp_path):
+    table = warehouse_table(spark, str(tmp_path), MEASURE_TABLE)
+    table.replace(frame(spark, "warehouse_measures", LOADED))
+    return table
 
-    def merge(updates: list[dict]) -> list[tuple]:
-        update.merge_into(stored, frame(spark, "measure_updates", updates), MEASURE_TABLE)
-        return values(stored.read(), "facility_id", "score_numeric", "update_id", "change_kind")
 
-    with stop_before_publishing("measures"):
+@pytest.fixture
+def merge(spark, tmp_path):
+    def run(updates: list[dict], **options: OnFault) -> list[tuple]:
+        rows = frame(spark, "measure_updates", updates)
+        merged = update.merge_into(str(tmp_path), rows, MEASURE_TABLE, **options)
+        return values(merged, "facility_id", "score_numeric", "update_id", "change_kind")
+
+    return run
+
+
+def test_a_merge_ignores_replays_and_late_older_versions(stored, merge, stop_before_publishing):
+    with stop_before_publishing(MEASURE_TABLE.name):
         merge(NEWER)
     assert values(stored.read(), "score_numeric") == [(100,), (200,), (300,)]
     expected = [
@@ -47,11 +60,75 @@ def test_a_merge_ignores_replays_and_late_older_versions(spark, tmp_path, stop_b
     assert [merge(NEWER), merge(NEWER * 2), merge(LATE)] == [expected] * 3
 
 
-def test_a_merge_into_a_table_with_repeated_keys_is_refused(spark, tmp_path):
-    stored = StoredTable(spark, str(tmp_path))
+def test_a_merge_into_a_table_with_repeated_keys_is_refused(spark, stored, merge):
     stored.replace(frame(spark, "warehouse_measures", LOADED * 2))
     with pytest.raises(ValidationError, match="3 repeated value"):
-        update.merge_into(stored, frame(spark, "measure_updates", NEWER), MEASURE_TABLE)
+        merge([tables.update(1, "2025-08-01", measure("05", 500))])
+
+
+def test_a_merge_rewrites_nothing_and_reads_only_its_periods(stored, merge, executed_plans, configure):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    loaded_files = set(stored.read().inputFiles())
+    updates = frame(stored.spark, "measure_updates", NEWER[-1:])
+    with executed_plans() as plans:
+        update._merge(stored, updates, MEASURE_TABLE)
+    assert all("part=202401" in name for name in loaded_files)
+    assert plans and "part=202401" not in "".join(plans)
+    assert len(merge(NEWER)) == 4
+    assert loaded_files < set(stored.read().inputFiles())
+
+
+def test_updates_that_break_a_table_rule_are_recorded_or_refused(spark, tmp_path, stored, merge):
+    updates = [NEWER[0], tables.update(1, "2025-08-01", measure("02", 1, footnote="1, 2, 3, 4, 5"))]
+    loaded = stored.version()
+    with pytest.raises(ValidationError, match=r"footnote \(1\)"):
+        merge(updates, on_fault=OnFault.STOP)
+    assert stored.version() == loaded
+    for _ in range(2):
+        assert [row[1] for row in merge(updates)] == [111, 200, 300]
+    recorded = faulty_updates(spark, str(tmp_path), MEASURE_TABLE).read()
+    assert values(recorded, "update_id", "refused_column") == [(1, "footnote")]
+
+
+def test_all_layers_change_together_and_equal_a_full_rebuild(spark, tmp_path, stop_before_publishing):
+    root, warehouse_dir = str(tmp_path), str(tmp_path / "warehouse")
+    loaded = {
+        HOSPITAL_TABLE: frame(spark, "warehouse_hospitals", map(hospital, ["01", "02", "03"])),
+        MEASURE_TABLE: frame(
+            spark, "warehouse_measures", [measure("01", 100, measure_name="A name"), *LOADED[1:]]
+        ),
+    }
+    for table, rows in loaded.items():
+        warehouse_table(spark, warehouse_dir, table).replace(rows)
+
+    def rebuild(name: str) -> StarSchema:
+        star = StarSchema(spark, str(tmp_path / name))
+        star.refresh_from(warehouse_dir)
+        refresh_panel(star, CUBE, star.read(MART))
+        return star
+
+    def layers(star: StarSchema) -> list[list[tuple]]:
+        modelled = map(star.read, [*TABLE_KEYS, CUBE])
+        return [values(rows) for rows in (*loaded_tables(spark, warehouse_dir), *modelled)]
+
+    def apply(measures: list[dict]) -> list:
+        hospitals = frame(spark, "hospital_updates", [tables.update(1, "2025-08-01", hospital("04"))])
+        return update.refresh_incrementally(root, hospitals, frame(spark, "measure_updates", measures))
+
+    star = rebuild("star")
+    before, fact_files = layers(star), set(star.read(FACT).inputFiles())
+    with stop_before_publishing(CUBE):
+        apply(NEWER)
+    assert layers(star) == before
+
+    assert all(result.passed for result in apply(NEWER) + apply(NEWER + LATE))
+    assert layers(star) == layers(rebuild("rebuilt")) != before
+    assert fact_files < set(star.read(FACT).inputFiles())
+
+    behind_its_back = [tables.update(20, "2025-09-01", measure("03", 333))]
+    update.merge_into(warehouse_dir, frame(spark, "measure_updates", behind_its_back), MEASURE_TABLE)
+    apply([])
+    assert (333,) in values(star.read(MART), "ed_minutes")
 
 
 @pytest.mark.parametrize("stopped_at", [FACT, DIM_DATE])
@@ -87,5 +164,8 @@ def test_the_updated_mart_equals_a_full_rebuild(spark, odd_dir, tmp_path, stop_b
     for part in ("year(published_at) = 2026", "year(published_at) = 2025 OR update_id < 50"):
         update.update_mart(star, *[rows.where(part) for rows in updates])
 
-    merged = map(merge_updates, loaded, updates, (HOSPITAL_TABLE, MEASURE_TABLE))
+    merged = [
+        keep_latest(stack(versions), table.key, VERSION)
+        for table, *versions in zip(WAREHOUSE_TABLES, loaded, updates)
+    ]
     assert values(star.read(MART)) == values(build("rebuilt", *merged).read(MART)) != before
