@@ -21,7 +21,15 @@ import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from doortime.llm.arrays import Words, owners, split_words, strings_of, texts_by_bytes, utf8_bytes
+from doortime.llm.arrays import (
+    Words,
+    offsets_of,
+    owners,
+    split_words,
+    strings_of,
+    texts_by_bytes,
+    utf8_bytes,
+)
 from doortime.llm.runtime import expose_to_workers
 from doortime.operators.frames import stack
 
@@ -33,15 +41,22 @@ _BATCH_BYTES = 12 << 20
 _FOLDS = 4
 _RIDGE = 0.1
 _NEWTON_STEPS = 100
-# A window is distinctive if its share of toxic documents is this many times that of ordinary ones.
+# A stem is distinctive if its share of toxic documents is this many times that of ordinary ones.
 _ENRICHMENT = 20
+# Stems are whole windows, or their first bytes up to these lengths, which inflected forms share.
+_STEM_BYTES = range(5, 10)
+# A toxic text keeps this share of its weight each time that a chosen stem occurs in it.
+_DECAY = 0.5
+# A stem's purity is reckoned as if so many more ordinary texts had it, which holds rare ones back.
+_DOUBT = 4
 # The thresholds that calibration chooses from, in bytes.
 _TOXIC_LENGTHS = (2, 3, 4, 5, 6, 8, 1 << 30)
 _SAVINGS = (1, 2, 3, 4, 5)
 
 # Zstandard does not look for matches in very short input, so every window is followed by this.
-_PADDING = bytes(24)
-_PARAMETERS = {"strategy": zstandard.STRATEGY_GREEDY, "min_match": 4, "search_log": 4}
+_PADDING = b"\xfe" * 24
+# Only a tree search finds the whole window among many in a dictionary that begin alike.
+_PARAMETERS = {"strategy": zstandard.STRATEGY_BTLAZY2, "min_match": 4, "search_log": 7}
 _TABLE_BITS = {"hash_log": 17, "chain_log": 17, "window_log": 18}
 _BLANK_PUNCTUATION = np.array([b if b > 127 or chr(b).isalnum() else 32 for b in range(256)], "u1")
 
@@ -88,6 +103,8 @@ def fit_toxicity(
     sample, class_sizes = _labelled_sample(docs, labels, sample_docs, sample_bytes)
     is_toxic = sample["toxic"].to_numpy()
     words, windows = _windows(sample["text"].combine_chunks())
+    windows, rank = np.unique(windows, return_inverse=True)
+    words = words._replace(codes=rank.astype(np.int32)[words.codes])
     trainer = _Trainer(words, windows, is_toxic)
 
     fold = np.arange(len(sample)) % _FOLDS
@@ -156,27 +173,35 @@ class _Evidence:
 
 
 class _Trainer:
-    """Trains both dictionaries on any subset of one labelled sample."""
+    """Trains both dictionaries on any subset of one labelled sample, whose windows are sorted."""
 
     def __init__(self, words: Words, windows: np.ndarray, is_toxic: np.ndarray):
         self._windows, self._is_toxic = windows, is_toxic
         self._texts = [words.codes[start:stop] for start, stop in pairwise(words.offsets)]
         pairs = np.sort(words.codes.astype(np.int64) << 32 | owners(words.offsets))
         pairs = pairs[np.diff(pairs, prepend=-1) > 0]
-        self._window, self._holder = pairs >> 32, pairs & 0xFFFFFFFF
+        self._window, self._holder = (pairs >> 32).astype(np.int32), pairs.astype(np.int32)
+
+        # Each stem stands for the windows from its first one up to the next stem's.
+        firsts = [np.unique(windows.astype(f"S{n}"), return_index=True)[1] for n in _STEM_BYTES]
+        firsts.append(np.arange(len(windows)))
+        self._from = np.concatenate(firsts)
+        self._to = np.concatenate([np.append(first, len(windows))[1:] for first in firsts])
 
     def dictionaries(self, used: np.ndarray) -> tuple[bytes, bytes]:
         toxic, ordinary = used & self._is_toxic, used & ~self._is_toxic
         if not toxic.any() or not ordinary.any():
             return b"", b""
-        in_ordinary = self._holders(ordinary)
-        distinctive = self._distinctive(toxic, in_ordinary, ordinary.sum())
+        # Labels err. A text with several distinctive windows must not teach what is ordinary.
+        telling = self._distinctive(toxic, ordinary)[self._window]
+        ordinary &= np.bincount(self._holder[telling], minlength=len(used)) < 2
+        distinctive, in_ordinary = self._distinctive(toxic, ordinary), self._holders(ordinary)
         toxic_dictionary = self._train(toxic, distinctive)
         missed = (window for window in self._windows[distinctive] if window not in toxic_dictionary)
         toxic_dictionary += b"".join(missed)
 
         # The ordinary dictionary also learns the harmless windows that look most like toxic ones.
-        harmless = (in_ordinary > 0) & ~distinctive
+        harmless = (in_ordinary > 1) & ~distinctive
         ordinary_dictionary, windows = self._train(ordinary, harmless), self._windows[harmless]
         saving = _lengths(ordinary_dictionary, windows) - _lengths(toxic_dictionary, windows)
         confusing = windows[saving > 0][np.argsort((saving * in_ordinary[harmless])[saving > 0])]
@@ -185,27 +210,32 @@ class _Trainer:
     def _holders(self, texts: np.ndarray) -> np.ndarray:
         return np.bincount(self._window[texts[self._holder]], minlength=len(self._windows))
 
-    def _distinctive(self, toxic: np.ndarray, in_ordinary: np.ndarray, ordinary: int) -> np.ndarray:
-        """Greedily pick enriched windows that cover the toxic texts.
+    def _distinctive(self, toxic: np.ndarray, ordinary: np.ndarray) -> np.ndarray:
+        """Greedily pick enriched stems that cover the toxic texts, and return their windows.
 
-        A text's weight halves each time that it is covered. So many copies of one toxic text bring
-        in a few of their words, not all.
+        A text loses weight as it is covered. So many copies of one toxic text bring in a few of their
+        words, not all.
         """
-        in_toxic = self._holders(toxic)
-        enriched = (in_toxic > 1) & (in_toxic * ordinary >= _ENRICHMENT * in_ordinary * toxic.sum())
+        holders = [self._holders(texts) for texts in (toxic, ordinary)]
+        in_toxic, in_ordinary = (sums[self._to] - sums[self._from] for sums in map(offsets_of, holders))
+        purity = in_toxic / (in_toxic + in_ordinary + _DOUBT)
+        enriched = in_toxic * ordinary.sum() >= _ENRICHMENT * in_ordinary * toxic.sum()
+        bounds = in_toxic * purity
+        queue = sorted((-bounds[stem], stem) for stem in np.flatnonzero(enriched & (bounds >= 1)))
+
         starts = np.searchsorted(self._window, np.arange(len(self._windows) + 1))
-        queue = sorted((-in_toxic[window], window) for window in np.flatnonzero(enriched))
         uncovered, picked = toxic.astype(float), np.zeros(len(self._windows), bool)
         while queue:
-            _, window = heapq.heappop(queue)
-            holders = self._holder[starts[window] : starts[window + 1]]
-            gain = uncovered[holders].sum() - in_ordinary[window]
+            _, stem = heapq.heappop(queue)
+            first, last = self._from[stem], self._to[stem]
+            texts = np.unique(self._holder[starts[first] : starts[last]])
+            gain = uncovered[texts].sum() * purity[stem]
             if queue and gain < -queue[0][0]:
-                heapq.heappush(queue, (-gain, window))
-            elif gain >= 1:
-                picked[window] = True
-                uncovered[holders] /= 2
-        return picked
+                heapq.heappush(queue, (-gain, stem))
+            elif gain >= 1 and not picked[first:last].all():
+                picked[first:last] = True
+                uncovered[texts] *= _DECAY
+        return picked & (holders[0] > holders[1])
 
     def _train(self, texts: np.ndarray, allowed: np.ndarray) -> bytes:
         chosen = (self._texts[text] for text in np.flatnonzero(texts))
