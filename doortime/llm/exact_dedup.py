@@ -1,4 +1,4 @@
-"""Exact deduplication through an extendible-hash index on shared files, in DataFrame functions only.
+"""Exact deduplication by an extendible-hash index on shared files, in DataFrame functions only.
 
 After Fagin et al., "Extendible Hashing" (TODS, 1979). A text's *key* is a hash of its bytes without
 white space. The leading bits of the key pick a *slot* of the directory, which points to a *bucket*:
@@ -45,7 +45,10 @@ def exact_duplicates(docs: DataFrame, *, bucket_bytes: int = BUCKET_BYTES) -> Da
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that stay, with all their columns. Of repeated rows, one stays."""
+    """The rows of ``docs`` that stay, with all their columns.
+
+    Rows are dropped by id, so an id must stand for one text. Of its repeated rows, one stays.
+    """
     dropped = materialize(exact_duplicates(docs).where("NOT kept"), "exact-copies")
     repeated = dropped.where("doc_id = keep_id")
     unique = join_ids(docs, dropped, "left_anti")
@@ -92,10 +95,10 @@ class HashIndex:
         """Per row: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``.
 
         Texts of any length are equal if all their bytes are, white space aside; the digest is of
-        those bytes. Null, empty and blank texts are therefore one group. Its longest text stays, and
-        of those the smallest id. Repeated rows are members like any other, and just one is ``kept``.
-        A row without an id cannot be referred to, so it stays as a group of its own. An empty table
-        gives an empty result, and other columns are ignored.
+        those bytes. Null, empty and blank texts are therefore one group. Its longest text stays,
+        and of those the smallest id. Repeated rows are members like any other, and just one is
+        ``kept``. A row without an id cannot be referred to, so it stays as a group of its own. An
+        empty table gives an empty result, and other columns are ignored.
         """
         entries = self.entries
         witnesses = entries.where(F.isnotnull("witness"))

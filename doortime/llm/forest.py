@@ -1,10 +1,10 @@
 """A forest of random-projection trees with spill, grown on all points level by level.
 
-See Dasgupta and Sinha, "Randomized Partition Trees for Nearest Neighbor Search" (Algorithmica, 2015).
-Each level of a tree has a random direction, along which the points lie in narrow *cells*. A branch
-is cut at the cell that divides its own points best, and the points of that cell go to both sides.
-The cells' width follows from the similarity sought, so few similar pairs are parted by one cut, and
-a tight cluster is passed by rather than cut through.
+See Dasgupta and Sinha, "Randomized Partition Trees for Nearest Neighbor Search" (Algorithmica,
+2015). Each level of a tree has a random direction, along which the points lie in narrow *cells*. A
+branch is cut at the cell that divides its own points best, and the points of that cell go to both
+sides. The cells' width follows from the similarity sought, so few similar pairs are parted by one
+cut, and a tight cluster is passed by rather than cut through.
 """
 
 import math
@@ -51,7 +51,9 @@ def grow_forest(
     trees = math.ceil(math.log(1 - recall, parted)) if parted else 1
     passes = math.ceil(depth / _LEVELS_PER_PASS) + _SPARE_PASSES
     width = _CELL_WIDTH * math.sqrt(max(2 - 2 * min_cosine, 1e-4))
-    project = partial(_project, trees=trees, levels=passes * _LEVELS_PER_PASS, width=width, seed=seed)
+    project = partial(
+        _project, trees=trees, levels=passes * _LEVELS_PER_PASS, width=width, seed=seed
+    )
 
     growing = points.select("point", "vector").mapInArrow(
         project, "point long, branch long, cells array<short>"
@@ -118,11 +120,12 @@ def _cuts(growing: DataFrame, leaf_size: int) -> DataFrame:
 
 
 def _descend(growing: DataFrame, cuts: DataFrame) -> DataFrame:
-    """Move points down through the cuts. Those of an uncut branch stay, and lose their ``cells``."""
+    """Move points down through the cuts. Those of an uncut branch stay, without ``cells``."""
     rows = lookup(growing, cuts, ["branch"])
     for level in range(_LEVELS_PER_PASS):
         cell, cut = F.col("cells")[level], F.try_element_at("cuts", F.lit(level))
-        sides = F.when(cell == cut, F.lit([0, 1])).when(cell > cut, F.lit([1])).otherwise(F.lit([0]))
+        own_side = F.when(cell > cut, 1).otherwise(0)
+        sides = F.when(cell == cut, F.lit([0, 1])).otherwise(F.array(own_side))
         rows = rows.withColumn("side", F.explode(sides))
         rows = rows.withColumn("branch", F.xxhash64("branch", "side"))
     below = F.slice("cells", _LEVELS_PER_PASS + 1, F.size("cells"))

@@ -36,7 +36,7 @@ def union_find(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 
 def connect(links: DataFrame, share_edges: int = SHARE_EDGES) -> DataFrame:
-    """Turn two columns of linked ids into stars: each ``node`` with its group's smallest, ``parent``.
+    """Turn two columns of linked ids into stars: each ``node`` below its smallest ``parent``.
 
     The smallest ids have no row of their own.
     """

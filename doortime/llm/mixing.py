@@ -36,9 +36,9 @@ def mix_sources(
 
     The limits are those of :func:`solve_exponent`. ``tokens`` measures a document; the default
     counts its words, and ``token_counts.token_count`` fits too. Each source is dealt into blocks of
-    about ``block_docs`` documents, which it goes through in a new order in every ``epoch`` until its
-    quota is reached. So it overshoots by less than one document, and no document comes twice before
-    all of its source have come once.
+    about ``block_docs`` documents, which it goes through in a new order in every ``epoch`` until
+    its quota is reached. So it overshoots by less than one document, and no document comes twice
+    before all of its source have come once.
 
     Returns one row per draw: ``doc_id``, ``source``, ``n_tokens``, ``epoch``, ``block``, the
     source's ``weight``, the ``exponent`` and a ``position`` from 0 to 1. Read in order of position,

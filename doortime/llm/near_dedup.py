@@ -1,7 +1,7 @@
 """Near-duplicate documents: SuperMinHash, banding, verification on full sets, and union-find.
 
-Documents with the same shingle set become one *node*. Nodes that agree on a band of their signatures
-share a *bucket*. A bucket may hold a third of the corpus, so its pairs are never listed:
+Documents with the same shingle set become one *node*. Nodes that agree on a band of their
+signatures share a *bucket*. A bucket may hold a third of the corpus, so its pairs are never listed:
 
 1. Each member is verified against the bucket's *hub*, its most central member. That settles pairs
    and groups of copies at a cost linear in their size.
@@ -54,8 +54,8 @@ def near_duplicates(
     bands a pair right at 75 percent shares no bucket about five times in a million.
 
     Texts of any length are shingled whole. A null, empty or blank text links with nothing. Neither
-    does a row without an id, which is kept and has no component. Rows that share an id are taken for
-    the same document, and each gets its result. An empty table gives an empty result, and other
+    does a row without an id, which is kept and has no component. Rows that share an id are taken
+    for the same document, and each gets its result. An empty table gives an empty result, and other
     columns are ignored.
     """
     spark = docs.sparkSession
@@ -68,7 +68,9 @@ def near_duplicates(
         members = _bucket_members(nodes)
         involved = members.select(F.col("node").alias("doc_id")).distinct()
         to_sets = partial(_sets, width=shingle_words)
-        sets = materialize(join_ids(texts, involved, "left_semi").mapInArrow(to_sets, _SETS), "sets")
+        sets = materialize(
+            join_ids(texts, involved, "left_semi").mapInArrow(to_sets, _SETS), "sets"
+        )
 
         stars = connect(_verified(_hub_pairs(members, min_percent), sets, min_percent))
         rest = _prefix_pairs(_unsettled(members, stars), sets, min_percent)
@@ -128,7 +130,8 @@ def _unsettled(members: DataFrame, stars: DataFrame) -> DataFrame:
     """The ``node`` and ``root`` of members who share a bucket with another group, its hub aside."""
     rooted = with_roots(members.where("node != hub"), stars)
     mixed = rooted.groupBy("bucket").agg((F.min("root") < F.max("root")).alias("mixed"))
-    return lookup(rooted, mixed.where("mixed"), ["bucket"], "inner").select("node", "root").distinct()
+    unsettled = lookup(rooted, mixed.where("mixed"), ["bucket"], "inner")
+    return unsettled.select("node", "root").distinct()
 
 
 def _prefix_pairs(unsettled: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
@@ -198,7 +201,9 @@ def _verified(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
 
 
 def _similar_pairs(pairs: pa.Table, sets: pa.Table, min_percent: int) -> pa.Table:
-    set_of = dict(zip(sets["node"].to_pylist(), (row.values.to_numpy() for row in sets["shingles"])))
+    set_of = dict(
+        zip(sets["node"].to_pylist(), (row.values.to_numpy() for row in sets["shingles"]))
+    )
 
     def similar(node: int, other: int) -> bool:
         ours, theirs = set_of[node], set_of[other]
@@ -215,7 +220,9 @@ def _sign(
     for batch in by_bytes(batches, _BATCH_BYTES):
         shingles, offsets = shingle_sets(batch["text"], width)
         keys = band_keys(signatures(shingles, offsets, bands * band_slots, seed), bands)
-        digests = [xxhash.xxh3_128_digest(shingles[start:stop]) for start, stop in pairwise(offsets)]
+        digests = [
+            xxhash.xxh3_128_digest(shingles[start:stop]) for start, stop in pairwise(offsets)
+        ]
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],

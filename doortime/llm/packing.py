@@ -41,7 +41,7 @@ class OpenBins:
         self._started = 0
 
     def place(self, length: int) -> tuple[int, int]:
-        """Put a piece into the bin that it fits most tightly, and return that bin and its offset."""
+        """Put a piece into the bin that it fits best, and return that bin and its offset."""
         if length > self._capacity:
             raise ValueError(f"A piece of {length} tokens exceeds the capacity of {self._capacity}")
         if fitting := self._spaces >> length:
@@ -131,7 +131,7 @@ def place_pieces(
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence: its ``token_ids``, and the ``doc_ids`` and ``offsets`` of its pieces."""
+    """One row per sequence: its ``token_ids``, and its pieces' ``doc_ids`` and ``offsets``."""
     parts = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "token_ids")))
     return (
         packed.groupBy("sequence_id")

@@ -7,8 +7,8 @@ Sanitization" (JASIST, 2016), documents of the whole corpus are counted to estim
     information(entity)      = -log P(entity)
     disclosure(entity, term) =  log P(entity, term) / (P(entity) P(term))
 
-In a document that holds the entity, a term that discloses too much of its information is generalised
-to its first letters, or removed if even those would say too much.
+In a document that holds the entity, a term that discloses too much of its information is
+generalised to its first letters, or removed if even those would say too much.
 """
 
 import re
@@ -50,18 +50,19 @@ def find_personal_data(
     """Per row: ``doc_id``, ``text_key`` and the ``spans`` to sanitise, for ``spans.redact``.
 
     The entities are e-mail addresses, IPv4 addresses, card numbers, telephone numbers and the
-    ``protected`` phrases, in any case. A ``term`` is reported if it discloses ``max_disclosure`` of an
-    entity's information or more, ties included, and the two meet in ``min_support`` different texts.
-    Copies of a text count toward the probabilities but not toward that support.
+    ``protected`` phrases, in any case. A ``term`` is reported if it discloses ``max_disclosure`` of
+    an entity's information or more, ties included, and the two meet in ``min_support`` different
+    texts. Copies of a text count toward the probabilities but not toward that support.
 
     Texts of any length are searched whole, and a null or empty one has no spans. Repeated rows and
-    rows without an id each get their result. An empty table gives an empty result, and other columns
-    are ignored.
+    rows without an id each get their result. An empty table gives an empty result, and other
+    columns are ignored.
     """
     patterns = dict(_PATTERNS)
     if protected:
         phrases = "|".join(map(re.escape, sorted(protected, key=len, reverse=True)))
-        patterns["protected"] = f"(?iu)(?<![{_TERM_CHARACTERS}])(?:{phrases})(?![{_TERM_CHARACTERS}])"
+        letter = f"[{_TERM_CHARACTERS}]"
+        patterns["protected"] = f"(?iu)(?<!{letter})(?:{phrases})(?!{letter})"
 
     # Only texts with a match are stored and shuffled; the others just add to the term counts.
     has_match = reduce(or_, (F.col("text").rlike(pattern) for pattern in patterns.values()))
@@ -94,7 +95,9 @@ class _DisclosureRule:
         counts = materialize(counts.where(F.col("term_docs") >= self._min_support), "term-counts")
 
         # A term is paired with an entity only if it would reveal it, were they always together.
-        holders = texts.join(entities, "text_key", "left_semi").select("text_key", "copies", _terms())
+        holders = texts.join(entities, "text_key", "left_semi").select(
+            "text_key", "copies", _terms()
+        )
         meetings = (
             lookup(holders, counts, ["term"], "inner")
             .join(entities, "text_key")
@@ -111,8 +114,9 @@ class _DisclosureRule:
         # A general form is at least as frequent as its most frequent term, which bounds its risk.
         general = F.left("term", F.lit(_GENERAL_LETTERS))
         forms = counts.groupBy(general.alias("form")).agg(F.max("term_docs").alias("form_docs"))
+        form_reveals = self._reveals(F.col("entity_docs"), F.col("form_docs"))
         verdicts = lookup(risks.withColumn("form", general), forms, ["form"]).select(
-            "footprint", "term", self._reveals(F.col("entity_docs"), F.col("form_docs")).alias("drop")
+            "footprint", "term", form_reveals.alias("drop")
         )
         replacement = F.when(F.bool_or("drop"), "[TERM]").otherwise(F.concat(general, F.lit("*")))
         return (
@@ -124,8 +128,8 @@ class _DisclosureRule:
     def _entities(self, texts: DataFrame, mentions: DataFrame) -> DataFrame:
         """The ``footprint`` and ``entity_docs`` of the recurring entities of each ``text_key``.
 
-        Entities in exactly the same texts have one footprint and the same statistics. A directory of
-        thousands of addresses is thus paired with its terms once.
+        Entities in exactly the same texts have one footprint and the same statistics. A directory
+        of thousands of addresses is thus paired with its terms once.
         """
         is_number = F.col("kind").isin("card", "phone")
         entity = F.when(is_number, _digits()).otherwise(F.lower("value"))
@@ -161,10 +165,7 @@ def _is_valid() -> Column:
     kind, digits = F.col("kind"), _digits()
     in_range = F.forall(F.split("value", r"\."), lambda part: part.try_cast("int") <= 255)
     from_right = F.split(F.reverse(digits), "").cast("array<int>")
-    luhn_terms = F.transform(
-        from_right,
-        lambda digit, at: F.when(at % 2 == 0, digit).when(digit < 5, digit * 2).otherwise(digit * 2 - 9),
-    )
+    luhn_terms = F.transform(from_right, _luhn_term)
     passes_luhn = F.aggregate(luhn_terms, F.lit(0), lambda total, term: total + term) % 10 == 0
     return (
         F.when(kind == "ip", in_range)
@@ -174,6 +175,10 @@ def _is_valid() -> Column:
     )
 
 
+def _luhn_term(digit: Column, place: Column) -> Column:
+    return F.when(place % 2 == 0, digit).when(digit < 5, digit * 2).otherwise(digit * 2 - 9)
+
+
 def _spans(texts: DataFrame, mentions: DataFrame, revealing: DataFrame) -> DataFrame:
     """The ``spans`` of each ``text_key``: its mentions, and the revealing terms outside them."""
     affected = texts.join(revealing, "text_key", "left_semi")

@@ -1,10 +1,10 @@
 """Finding secrets: by their known forms, and by their randomness where the form is unknown.
 
-Every long run of key characters is a *candidate* and takes the battery of ``randomness``. Passing it
-is weak evidence for a short string, so the pass mark is set for each band of lengths from the whole
-corpus. Each candidate has a *decoy* of the same length, cut from the prose around it. The share of
-decoys that pass estimates how many candidates pass without being random, and the mark is the most
-lenient one that keeps those below the allowed share of all findings. See Elias and Gygi,
+Every long run of key characters is a *candidate* and takes the battery of ``randomness``. Passing
+it is weak evidence for a short string, so the pass mark is set for each band of lengths from the
+whole corpus. Each candidate has a *decoy* of the same length, cut from the prose around it. The
+share of decoys that pass estimates how many candidates pass without being random, and the mark is
+the most lenient one that keeps those below the allowed share of all findings. See Elias and Gygi,
 "Target-Decoy Search Strategy" (Nature Methods, 2007).
 """
 
@@ -30,7 +30,8 @@ from doortime.sources.workspace import materialize
 _FORMS = {
     "assign": (
         re.compile(
-            r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?(?P<value>[a-z0-9+/_.=-]+)""",
+            r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?"""
+            r"(?P<value>[a-z0-9+/_.=-]+)",
             re.IGNORECASE | re.ASCII,
         ),
         8,
@@ -60,10 +61,11 @@ def find_secrets(
     """Per row: ``doc_id``, ``text_key`` and the ``spans`` of its secrets, for ``spans.redact``.
 
     Known forms are always reported, also where they overlap. A ``random`` span of ``min_length`` or
-    more is added unless a known one contains it. Texts of any length are scanned whole, and a null or
-    empty one has no spans. Candidates of equal regularity are taken or left together. Repeated rows
-    and rows without an id each get their result, but a string counts once toward the pass marks
-    however often it recurs. An empty table gives an empty result, and other columns are ignored.
+    more is added unless a known one contains it. Texts of any length are scanned whole, and a null
+    or empty one has no spans. Candidates of equal regularity are taken or left together. Repeated
+    rows and rows without an id each get their result, but a string counts once toward the pass
+    marks however often it recurs. An empty table gives an empty result, and other columns are
+    ignored.
     """
     expose_to_workers(docs.sparkSession)
     schema = StructType.fromDDL(_SCANNED)
@@ -74,7 +76,9 @@ def find_secrets(
     marks = F.lit(_pass_marks(scanned, false_discovery_rate)).cast("array<int>")
     passed = F.filter("candidates", lambda one: one.regularity <= F.get(marks, one.band))
     added = F.array_compact(passed["span"])
-    return scanned.select("doc_id", "text_key", F.array_sort(F.concat("known", added)).alias("spans"))
+    return scanned.select(
+        "doc_id", "text_key", F.array_sort(F.concat("known", added)).alias("spans")
+    )
 
 
 def _pass_marks(scanned: DataFrame, false_discovery_rate: float) -> list[int]:
@@ -82,10 +86,11 @@ def _pass_marks(scanned: DataFrame, false_discovery_rate: float) -> list[int]:
     both = fan_out(
         {"regularity": F.col(name), "is_decoy": name == "decoy"} for name in ("regularity", "decoy")
     )
+    lot = F.when(F.isnotnull("decoy"), F.xxhash64("text_key", "decoy"))
     counts = (
-        scanned.select(F.inline("candidates"))
+        scanned.select("text_key", F.inline("candidates"))
         .groupBy("fingerprint", "band", "regularity")
-        .agg(F.min_by("decoy", F.when(F.isnotnull("decoy"), F.xxhash64("span", "decoy"))).alias("decoy"))
+        .agg(F.min_by("decoy", lot).alias("decoy"))
         .select("band", both)
         .where(F.isnotnull("regularity"))
         .groupBy("band", "regularity")
@@ -93,7 +98,9 @@ def _pass_marks(scanned: DataFrame, false_discovery_rate: float) -> list[int]:
     )
     band = Window.partitionBy("band")
     passing = band.orderBy("regularity")
-    by_chance = F.zeroifnull(F.try_divide(F.sum("decoys").over(passing), F.sum("decoys").over(band)))
+    by_chance = F.zeroifnull(
+        F.try_divide(F.sum("decoys").over(passing), F.sum("decoys").over(band))
+    )
     allowed = F.sum("real").over(passing) * false_discovery_rate
     marks = dict(
         counts.withColumn("controlled", by_chance * F.sum("real").over(band) <= allowed)

@@ -22,9 +22,9 @@ def text_key(text: Column | str) -> Column:
 def locate(texts: DataFrame, patterns: Mapping[str, str]) -> DataFrame:
     """The leftmost, non-overlapping matches of each pattern in rows of ``text_key`` and ``text``.
 
-    Returns ``text_key``, the pattern's ``kind``, ``start``, ``end`` and the matched ``value``. Spark
-    has no function for the places of all matches, so they are summed from the matches' lengths and
-    those of the gaps between them, which is linear in the length of a text.
+    Returns ``text_key``, the pattern's ``kind``, ``start``, ``end`` and the matched ``value``.
+    Spark has no function for the places of all matches, so they are summed from the matches'
+    lengths and those of the gaps between them, which is linear in the length of a text.
     """
     by_kind = fan_out(
         {
@@ -50,7 +50,7 @@ def locate(texts: DataFrame, patterns: Mapping[str, str]) -> DataFrame:
 
 
 def redact(docs: DataFrame, findings: DataFrame) -> DataFrame:
-    """``docs`` with each span of its ``text`` replaced. Other columns and clean texts stay as they are.
+    """``docs`` with each span of its ``text`` replaced. Everything else stays as it is.
 
     Overlapping spans are removed together, under the replacement of the one that begins first.
     """

@@ -2,8 +2,8 @@
 
 See Ertl, "SuperMinHash: A New Minwise Hashing Algorithm for Jaccard Similarity Estimation" (2017).
 Each element draws a permutation of the signature's slots, and bids ``rank + u`` for the slot at
-each rank, with ``u`` uniform below 1. A slot keeps its lowest bid. One element can thus be strong in
-only one slot, which lowers the variance below that of independent MinHash values.
+each rank, with ``u`` uniform below 1. A slot keeps its lowest bid. One element can thus be strong
+in only one slot, which lowers the variance below that of independent MinHash values.
 """
 
 from itertools import pairwise
@@ -51,8 +51,8 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
 def signatures(elements: np.ndarray, offsets: np.ndarray, slots: int, seed: int = 0) -> np.ndarray:
     """One row of ``slots`` lowest bids for each set of a ragged array.
 
-    All elements bid rank by rank. A set stops early, as soon as each of its slots has a bid, because
-    no bid of a later rank could be lower.
+    All elements bid rank by rank. A set stops early, as soon as each of its slots has a bid,
+    because no bid of a later rank could be lower.
     """
     lowest = np.full((len(offsets) - 1, slots), _NO_BID)
     salts = scramble((np.arange(slots, dtype=np.uint64) + (seed * slots + 1)) * ODD_CONSTANT)

@@ -1,8 +1,8 @@
 """Near-duplicate embeddings: compare within the leaves of a random-projection forest, and union.
 
-Equal vectors become one *point*. A leaf is compared by a matrix product in one task, or in tiles if a
-dense cluster has made it large. Pairs never leave their task: it returns each point's number of links
-and a spanning forest. A pair that shares several leaves is counted in the first of them only.
+Equal vectors become one *point*. A leaf is compared by a matrix product in one task, or in tiles if
+a dense cluster has made it large. Pairs never leave their task: it returns each point's number of
+links and a spanning forest. A pair that shares several leaves is counted in the first of them only.
 """
 
 import numpy as np
@@ -29,8 +29,8 @@ def near_duplicate_vectors(
     """Per row of ``vec_id`` and ``embedding``: ``vec_id``, ``n_links``, ``component_id``, ``kept``.
 
     Every link has a cosine of ``min_cosine`` or more in double precision, and a pair right at that
-    value is found with a probability of about ``recall``. A component is named after its smallest id,
-    which is the one kept.
+    value is found with a probability of about ``recall``. A component is named after its smallest
+    id, which is the one kept.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing,
     and vectors of different lengths never link. A row without an id links with nothing, is kept and
@@ -98,7 +98,7 @@ def _tiles(points: DataFrame, leaves: DataFrame, leaf_size: int) -> DataFrame:
 
 
 def _links_in(tile: pa.Table, min_cosine: float) -> pa.Table:
-    """Each linked ``point`` of a tile, with a ``partner`` that leads to its group, and its ``links``."""
+    """Each linked ``point`` of a tile, with a ``partner`` in its group and its ``links``."""
     vectors, part = unit_rows(tile["vector"]), tile["part"].to_numpy()
     low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
     rows, columns = np.flatnonzero(part == low), np.flatnonzero(part == high)
@@ -107,7 +107,9 @@ def _links_in(tile: pa.Table, min_cosine: float) -> pa.Table:
         similar = np.triu(similar, 1)
 
     in_rows, in_columns = similar.any(axis=1), similar.any(axis=0)
-    rows, columns, similar = rows[in_rows], columns[in_columns], similar[np.ix_(in_rows, in_columns)]
+    rows, columns, similar = rows[in_rows], columns[in_columns], similar[
+        np.ix_(in_rows, in_columns)
+    ]
     earlier = tile["earlier_leaves"].combine_chunks()
     similar &= ~_share_a_value(earlier.take(rows), earlier.take(columns))
 

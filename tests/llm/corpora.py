@@ -64,7 +64,7 @@ ODD_ROWS = [
     (2, ""),
     (3, " \t\n\v\f\r "),
     (4, "One"),
-    (5, "Straße İstanbul ΣΑΣ 東京 😀 é \x00 a b"),
+    (5, "Straße İstanbul ΣΑΣ 東京 😀 e\u0301 \x00 a\u00a0b"),
     (6, prose(6)),
     (6, prose(6)),
     (None, prose(7), None),

@@ -10,14 +10,18 @@ from doortime.sources.tables import table_path
 from tests.llm.corpora import LONG_TEXT, ODD_ROWS, documents, in_order, prose, tuples
 
 # A third of the rows are copies of one text, padded in seven ways.
-ROWS = [(at, "hot  text" + " " * (at % 7) if at % 3 == 0 else prose(at % 400, 8)) for at in range(900)]
+ROWS = [
+    (at, "hot  text" + " " * (at % 7) if at % 3 == 0 else prose(at % 400, 8)) for at in range(900)
+]
 
 
 def plain_groups(rows) -> list[tuple]:
     contents = [re.sub(r"[\x20\x09-\x0D]", "", row[1] or "") for row in rows]
     results = []
     for at, (doc_id, *_) in enumerate(rows):
-        group = [k for k, row in enumerate(rows) if contents[k] == contents[at] and row[0] is not None]
+        group = [
+            k for k, row in enumerate(rows) if contents[k] == contents[at] and row[0] is not None
+        ]
         group = [at] if doc_id is None else group
         best = min(group, key=lambda k: (-len(rows[k][1] or ""), rows[k][0]))
         digest = hashlib.sha256(contents[at].encode()).hexdigest()
@@ -57,10 +61,12 @@ def test_colliding_keys_are_told_apart_by_their_bytes(spark, tmp_path, monkeypat
 
 
 def test_odd_rows_and_an_empty_table(spark):
-    rows = [*ODD_ROWS, (8, LONG_TEXT + "."), (9, LONG_TEXT), (10, "one"), (11, "O ne")]
+    rows = [*ODD_ROWS, (8, LONG_TEXT + "."), (9, LONG_TEXT), (10, "one"), (11, "O\u00a0ne")]
     docs = documents(spark, rows)
     assert tuples(exact_duplicates(docs)) == plain_groups(rows)
     kept = drop_exact_duplicates(docs)
     assert kept.columns == docs.columns
-    assert tuples(kept.select("doc_id")) == in_order(row[:1] for row in plain_groups(rows) if row[3])
+    assert tuples(kept.select("doc_id")) == in_order(
+        row[:1] for row in plain_groups(rows) if row[3]
+    )
     assert drop_exact_duplicates(documents(spark, [])).collect() == []

@@ -111,7 +111,8 @@ def test_nothing_to_learn_from_and_an_empty_table(spark):
 
 
 def test_the_sample_corpus_beats_the_baseline_on_held_out_texts(spark, sample_dir):
-    texts, scores = sample_texts(sample_dir), queries.language_model_scores(spark, sample_dir).collect()
+    texts = sample_texts(sample_dir)
+    scores = queries.language_model_scores(spark, sample_dir).collect()
     held_out = {doc_id for doc_id in texts if zlib.crc32(b"%d" % doc_id) % 7 == 2}
     textbook = TextbookKatz([texts[doc_id] for doc_id in texts.keys() - held_out], 2)
     textbook.check(scores, texts)

@@ -63,7 +63,9 @@ def test_odd_rows_survive_the_round_trip(spark, tokenizer_dir):
 
 
 def test_streams_do_not_depend_on_the_layout(spark):
-    pieces = spark.range(3000).selectExpr("id AS doc_id", "0 AS piece", "id * 37 % 90 + 1 AS length")
+    pieces = spark.range(3000).selectExpr(
+        "id AS doc_id", "0 AS piece", "id * 37 % 90 + 1 AS length"
+    )
     first, second = (
         place_pieces(pieces.repartition(n), 3000, capacity=128, open_bins=64, stream_pieces=700)
         for n in (1, 7)

@@ -87,7 +87,8 @@ def test_terms_are_generalised_or_removed(spark):
 
 def test_odd_rows_are_redacted_and_an_empty_table_is_empty(spark):
     runs = (21, " x ".join(["1" * 10**5, "a" * 10**5, "1 " * 10**5, "+1" + "(" * 10**5]))
-    leaks = [(None, "é a@10.0.0.1 é"), (20, f"{LONG_TEXT} +1 (555) 010-0100."), (22, "a@b" + ".c" * 10**5)]
+    leaks = [(None, "é a@10.0.0.1 é"), (20, f"{LONG_TEXT} +1 (555) 010-0100.")]
+    leaks.append((22, "a@b" + ".c" * 10**5))
     masked = [(None, "é [EMAIL] é"), (20, f"{LONG_TEXT} [PHONE]."), (22, "[EMAIL]")]
     docs = documents(spark, [*ODD_ROWS, runs, *leaks, leaks[1]])
     expected = documents(spark, [*ODD_ROWS, runs, *masked, masked[1]])

@@ -12,8 +12,12 @@ from doortime.llm.secret_scan import find_secrets
 from doortime.llm.spans import redact
 from tests.llm.corpora import LONG_TEXT, ODD_ROWS, documents, prose, sample_texts, tuples
 
-ASSIGNMENT = r"""(?ia)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([a-z0-9+/_.=-]+)"""
-FORMS = {"assign": (ASSIGNMENT, 2, 8), "access": ("AKIA[A-Z0-9]+", 0, 16), "hex": ("[0-9a-f]+", 0, 32)}
+ASSIGNMENT = (
+    r"""(?ia)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([a-z0-9+/_.=-]+)"""
+)
+FORMS = {
+    "assign": (ASSIGNMENT, 2, 8), "access": ("AKIA[A-Z0-9]+", 0, 16), "hex": ("[0-9a-f]+", 0, 32)
+}
 EDGE_CASES = [
     "😀 PassWord\" : 'made-up-1' token=short, ſecret=made-up-2 secret=token=made-up-3",
     "AKIA" + "X" * 11 + " AKIA" + "X" * 12 + " " + "a" * 31 + " api_key=" + "0" * 32 + "Z",
@@ -33,7 +37,9 @@ def test_the_chi_squared_tail_matches_its_tables():
 def test_random_strings_pass_the_battery(encoding):
     keys = [random_key(encoding, 40, seed) for seed in range(1000)]
     assert sum(infer_encoding(key).p_value(key) < 1e-4 for key in keys) < 10
-    for test in (encoding.symbol_test, encoding.class_test, encoding.runs_test, encoding.serial_test):
+    for test in (
+        encoding.symbol_test, encoding.class_test, encoding.runs_test, encoding.serial_test
+    ):
         assert 20 < sum(test(key) < 0.05 for key in keys) < 90
 
 
@@ -74,7 +80,9 @@ def test_keys_are_found_and_false_discoveries_stay_rare(spark):
 
 def test_odd_rows_are_redacted_and_an_empty_table_is_empty(spark):
     key = random_key(ENCODINGS[5], 40, 1)
-    leaks = [(None, f"é {key} é"), (20, f"{LONG_TEXT} token={'0f' * 20}!"), (21, "a" * 20 + "z" * 10**5)]
+    leaks = [
+        (None, f"é {key} é"), (20, f"{LONG_TEXT} token={'0f' * 20}!"), (21, "a" * 20 + "z" * 10**5)
+    ]
     masked = [(None, "é [SECRET] é"), (20, f"{LONG_TEXT} [SECRET]!"), leaks[2]]
     docs = documents(spark, [*ODD_ROWS, *leaks, leaks[1]])
     expected = documents(spark, [*ODD_ROWS, *masked, masked[1]])

@@ -16,8 +16,8 @@ from tests.llm.corpora import ODD_ROWS, documents, in_order, sample_texts, tuple
 
 FILES = ["piece_bpe_32k.model", "word_bpe_49k.json", "byte_bpe_50k.json"]
 FRAGMENTS = [
-    *" \n\t\r\x00\x1c\x85  　▁.,'-1éİΣ東😀́",
-    *["  ", "the", " a", "It's", "'ll", "...", "<s>", "</s>", "<|endoftext|>", "﻿"],
+    *" \n\t\r\x00\x1c\x85\u00a0\u2003\u3000▁.,'-1éİΣ東😀\u0301",
+    *["  ", "the", " a", "It's", "'ll", "...", "<s>", "</s>", "<|endoftext|>", "\ufeff"],
 ]
 
 
@@ -65,4 +65,6 @@ def test_odd_rows_and_an_empty_table(spark, tokenizer_dir):
 def test_the_sample_corpus(spark, sample_dir, tokenizer_dir):
     encode = library_encoder(tokenizer_file(queries.COUNTING_TOKENIZER, tokenizer_dir))
     counts = queries.document_token_counts(spark, sample_dir).select("doc_id", "n_tokens")
-    assert dict(counts.collect()) == {i: len(encode(t)) for i, t in sample_texts(sample_dir).items()}
+    assert dict(counts.collect()) == {
+        i: len(encode(t)) for i, t in sample_texts(sample_dir).items()
+    }

@@ -45,15 +45,19 @@ def test_held_out_accuracy_on_the_sample_corpus(spark, data_root):
 
 
 def test_abuse_is_found_anywhere_in_a_long_text(spark, model):
-    rows = [(1, LONG_TEXT), (2, f"{LONG_TEXT} {abusive(1)}"), (3, "“BLORKWIT”, snarfhead… Zwackel!")]
+    rows = [
+        (1, LONG_TEXT), (2, f"{LONG_TEXT} {abusive(1)}"), (3, "“BLORKWIT”, snarfhead… Zwackel!")
+    ]
     predicted = score_toxicity(documents(spark, rows), model).select("doc_id", "predicted")
     assert tuples(predicted) == [(1, 0), (2, 1), (3, 1)]
 
 
 def test_odd_rows_are_scored_and_kept(spark, model):
     docs = documents(spark, ODD_ROWS)
-    assert score_toxicity(docs, model).where(F.col("score").between(0, 0.2)).count() == len(ODD_ROWS)
-    assert tuples(drop_toxic(documents(spark, [*ODD_ROWS, (None, abusive(2))]), model)) == tuples(docs)
+    harmless = score_toxicity(docs, model).where(F.col("score").between(0, 0.2))
+    assert harmless.count() == len(ODD_ROWS)
+    with_abuse = documents(spark, [*ODD_ROWS, (None, abusive(2))])
+    assert tuples(drop_toxic(with_abuse, model)) == tuples(docs)
 
 
 def test_the_model_does_not_depend_on_the_layout(spark):
