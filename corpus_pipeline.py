@@ -4,8 +4,9 @@ Each stage takes a session, the documents that the stage before it kept, and the
 result is written to shared storage before the next one starts, so a lost executor never costs more
 than part of one stage. All stages but the last return the columns that they were given.
 
-Every stage accepts nulls in any column, empty and very long texts, repeated rows, further columns of
-any name and an empty table. What it makes of them is in its docstring and in that of its operator.
+Every stage accepts nulls in any column, empty and very long texts, repeated rows, further columns
+of any name and an empty table. What it makes of them is in its docstring and in that of its
+operator.
 """
 
 from pyspark.sql import DataFrame, SparkSession

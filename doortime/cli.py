@@ -21,7 +21,6 @@ from doortime.jobs.quarantine import OnFault
 from doortime.jobs.refresh import full_refresh
 from doortime.jobs.standardize import run_standardize
 from doortime.measures import EMERGENCY, MODELLED_CONDITIONS
-from doortime.operators.checks import ValidationError
 from doortime.operators.frames import no_rows
 from doortime.plans.curated import require_sound_landing
 from doortime.plans.landing import require_sound_source

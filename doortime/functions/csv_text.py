@@ -36,7 +36,7 @@ def split_fields(record: Column) -> Column:
 
 
 def ends_in_quotes(line: Column) -> Column:
-    """Whether a line that starts a record leaves a quoted field open, so that the record goes on."""
+    """Whether a line that starts a record leaves a quoted field open for the next line."""
     content = '(?>[^"]+|"")*+'
     return line.rlike(rf'\A(?>(?:"{content}"|(?!"))[^,]*+,)*+"{content}\z')
 

@@ -64,21 +64,24 @@ def words(text: Column | str) -> Column:
 
 
 def spellings(text_words: Column | str, abbreviations: Mapping[str, str]) -> Column:
-    """All of some :func:`words` run together, ``as_written`` and ``in_full``; null if there are none.
+    """Some :func:`words` run together, ``as_written`` and ``in_full``; null if there are none.
 
     Both are kept because a word that was cut off can look like the short form of another.
     """
     full_forms = F.map_from_arrays(F.lit(list(abbreviations)), F.lit(list(abbreviations.values())))
-    in_full = F.transform(text_words, lambda word: F.coalesce(F.try_element_at(full_forms, word), word))
-    both = F.array_join(text_words, "").alias("as_written"), F.array_join(in_full, "").alias("in_full")
-    return F.when(F.size(text_words) > 0, F.struct(*both))
+    in_full = F.transform(
+        text_words, lambda word: F.coalesce(F.try_element_at(full_forms, word), word)
+    )
+    forms = {"as_written": text_words, "in_full": in_full}
+    joined = [F.array_join(these, "").alias(form) for form, these in forms.items()]
+    return F.when(F.size(text_words) > 0, F.struct(*joined))
 
 
 def resemblance(first: Column, second: Column) -> Column:
-    """The ``similarity`` from 0 to 1 of two whole :func:`spellings`, and the ``typos`` between them.
+    """The ``similarity`` from 0 to 1 of two whole :func:`spellings`, and their ``typos``.
 
-    The shorter text may be the longer one cut off. What it lacks then lowers the similarity a little,
-    but is no typo. Both fields are null if a text is.
+    The shorter text may be the longer one cut off. What it lacks then lowers the similarity a
+    little, but is no typo. Both fields are null if a text is.
     """
     options = []
     for form in ("as_written", "in_full"):

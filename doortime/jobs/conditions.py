@@ -30,7 +30,7 @@ _TABLE_KEYS = {**DIMENSION_KEYS, FACT: conditions.CONDITION_FACT_KEY, MART: HOSP
 def refresh_condition_star(
     star: StarSchema, source: DataFrame, names: Sequence[str] = MODELLED_CONDITIONS
 ) -> list[TableHealth]:
-    """Build dimensions, fact and mart for the named conditions, and publish them if they test sound."""
+    """Build dimensions, fact and mart for the named conditions, and publish them if sound."""
     with star.candidate() as new:
         fact, hospitals, measures = run_together(
             star.spark,

@@ -68,7 +68,7 @@ def outcomes(results: Iterable[TableHealth]) -> list[Outcome]:
 
 
 def gate(results: list[TableHealth], blocking: Collection[str]) -> list[TableHealth]:
-    """Raise :class:`FailedTests` if any of the ``blocking`` tests failed, or pass the results on."""
+    """Raise :class:`FailedTests` if a ``blocking`` test failed, or else pass the results on."""
     failed = [line for line in outcomes(results) if line.violations and line.test_name in blocking]
     if failed:
         named = (f"{line.table_name}.{line.test_name} ({line.violations})" for line in failed)

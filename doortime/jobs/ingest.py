@@ -46,7 +46,7 @@ def run_ingest(
     strict: bool = False,
     single_file: bool = False,
 ) -> IngestCounts:
-    """Ingest the source at a path, in a format of :func:`open_source`. A missing one is an error."""
+    """Ingest a source in a format of :func:`open_source`. A missing one is an error."""
     return ingest(
         open_source(spark, source_path, source_format, landing_dir, strict=strict),
         landing_dir,
@@ -69,8 +69,8 @@ def ingest(
     """Validate both extracts, then overwrite both. If a check fails, nothing is written.
 
     Rows without a facility or measure id are set aside, or fail the checks of a strict run. All
-    counts and checks come from one aggregate. ``cache_selection`` lets the three writes share the rows
-    of the wanted conditions, for a source that is costly to parse.
+    counts and checks come from one aggregate. ``cache_selection`` lets the three writes share the
+    rows of the wanted conditions, for a source that is costly to parse.
     """
     counts = IngestCounts(*landing.ingest_counts(source, conditions).first())
     log.info("Read %d source row(s)", counts.source)

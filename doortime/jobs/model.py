@@ -77,7 +77,9 @@ class StarSchema:
                 release=self._release or release,
             )
 
-    def refresh_from(self, warehouse_dir: str, *, blocking: Collection[str] = ()) -> list[TableHealth]:
+    def refresh_from(
+        self, warehouse_dir: str, *, blocking: Collection[str] = ()
+    ) -> list[TableHealth]:
         """:meth:`refresh` from the two tables that a load has left in a folder."""
         tables = self._warehouse_tables(warehouse_dir)
         results = self.refresh(*[table.read() for table in tables], blocking=blocking)
@@ -89,8 +91,8 @@ class StarSchema:
     ) -> list[TableHealth]:
         """Rebuild all five tables from the warehouse tables, test them, and publish them together.
 
-        A failure of one of the ``blocking`` tests raises, and the earlier tables stay. Other failures
-        are only reported.
+        A failure of one of the ``blocking`` tests raises, and the earlier tables stay. Other
+        failures are only reported.
         """
         with self.candidate() as candidate:
             return gate(candidate._build_and_test(hospitals, measures), blocking)
@@ -100,8 +102,8 @@ class StarSchema:
     ) -> DataFrame:
         """:meth:`refresh` with every test blocking, and return the stored ``test_report``.
 
-        The report is also stored when ``health.FailedTests`` is raised. A lenient run first sets aside
-        the measure rows of unknown facilities.
+        The report is also stored when ``health.FailedTests`` is raised. A lenient run first sets
+        aside the measure rows of unknown facilities.
         """
         if not strict:
             measures, orphans = split_by_keys(measures, hospitals.select(*HOSPITAL_KEY))
@@ -113,7 +115,7 @@ class StarSchema:
         return report
 
     def test(self, names: Sequence[str] = tuple(TABLE_KEYS)) -> list[TableHealth]:
-        """Test written tables for rows, null keys, repeated keys and orphans, and log the results."""
+        """Test written tables for rows, null keys, repeated keys and orphans, and log it."""
         return list(for_each(self.spark, names, self._test_table).values())
 
     def agreement(self, warehouse_dir: str) -> Location:

@@ -36,7 +36,7 @@ def set_aside(rejected: DataFrame, layer_dir: str, table_name: str) -> DataFrame
 
 
 def refuse(rejected: DataFrame, subject: str, reason: str = "reason") -> None:
-    """Raise if there are rejected rows, with their number for each value of the ``reason`` column."""
+    """Raise if there are rejected rows, with their number for each value of ``reason``."""
     counts = sorted(rejected.groupBy(reason).count().collect())
     if counts:
         summary = ", ".join(f"{value} ({count})" for value, count in counts)

@@ -38,7 +38,9 @@ def full_refresh(
         lambda: run_ingest(spark, source_path, landing, source_format=source_format, strict=strict),
         lambda: run_standardize(spark, landing, curated, strict=strict),
         lambda: load_rows(spark, curated, warehouse, strict=strict),
-        lambda: star.refresh_from(warehouse, blocking=BLOCKING_TESTS if strict else ESSENTIAL_TESTS),
+        lambda: star.refresh_from(
+            warehouse, blocking=BLOCKING_TESTS if strict else ESSENTIAL_TESTS
+        ),
     ]
     run = _open_run(spark, root, _fingerprint(spark, source_path, source_format, strict))
     for layer, stage in zip(LAYERS, stages):

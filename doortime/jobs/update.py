@@ -66,11 +66,13 @@ def refresh_incrementally(
         in_step = star.agreement(warehouse_dir).exists()
 
         def merge(table: TableSpec) -> DataFrame:
-            return _merge(warehouse_table(spark, warehouse_dir, table, release), updates[table], table)
+            return _merge(
+                warehouse_table(spark, warehouse_dir, table, release), updates[table], table
+            )
 
         hospitals, measures = for_each(spark, updates, merge).values()
         if in_step:
-            earlier = warehouse_table(spark, warehouse_dir, MEASURE_TABLE).read_partitions_of(measures)
+            earlier = warehouse_table(spark, warehouse_dir, MEASURE_TABLE)
             results = _carry_into_star(star, hospitals, measures, earlier)
             star.agreement(warehouse_dir).create_marker()
         else:
@@ -127,10 +129,11 @@ def _merge(stored: StoredTable, updates: DataFrame, table: TableSpec) -> DataFra
 
 
 def _carry_into_star(
-    star: StarSchema, hospitals: DataFrame, measures: DataFrame, earlier_measures: DataFrame
+    star: StarSchema, hospitals: DataFrame, measures: DataFrame, earlier_measures: StoredTable
 ) -> list[TableHealth]:
     """Apply the rows that have just changed in the warehouse to the modelled tables."""
-    replaced = lookup(earlier_measures, measures.select(*MEASURE_KEY), MEASURE_KEY, "left_semi")
+    earlier = earlier_measures.read_partitions_of(measures)
+    replaced = lookup(earlier, measures.select(*MEASURE_KEY), MEASURE_KEY, "left_semi")
     usage = changes.usage_after(star.read(MEASURE_USAGE), measures, replaced)
     run_together(
         star.spark,

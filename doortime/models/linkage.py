@@ -26,8 +26,11 @@ _CHARACTERS_PER_TYPO = 6
 # What a comparison looks at. Listings that agree in all of it are compared as one.
 _TRAITS = ("name", "street", "house_number", "phone", "zip_code", "state")
 
-# An overfull block is split by two tokens side by side, so that a typo in one of them loses no pair.
-_SPLITS = (("house_number", "name_sound"), ("street_sound", "name"), ("street", "name"), ("street",))
+# An overfull block is split by two tokens side by side, so that a typo in one of them loses no
+# pair.
+_SPLITS = (
+    ("house_number", "name_sound"), ("street_sound", "name"), ("street", "name"), ("street",)
+)
 
 
 def link_renumbered_facilities(hospitals: DataFrame) -> DataFrame:
@@ -47,10 +50,10 @@ def link_renumbered_facilities(hospitals: DataFrame) -> DataFrame:
 def match_misspelled_facilities(hospitals: DataFrame) -> DataFrame:
     """The facilities that are listed more than once, grouped under their smallest id.
 
-    Listings that share a place are candidates, and their whole names and addresses are compared. They
-    match if both agree but for case, accents, punctuation, short forms, a few typos and a missing end.
-    With the same telephone number, a nearly identical name is enough. Namesakes in one ZIP code, the
-    units of a network and the tenants of one building stay apart.
+    Listings that share a place are candidates, and their whole names and addresses are compared.
+    They match if both agree but for case, accents, punctuation, short forms, a few typos and a
+    missing end. With the same telephone number, a nearly identical name is enough. Namesakes in one
+    ZIP code, the units of a network and the tenants of one building stay apart.
 
     ``name_similarity`` and ``address_similarity`` compare a listing with the one that its group is
     named after, from 0 to 1, so that doubtful matches can be looked at first.
@@ -62,7 +65,8 @@ def match_misspelled_facilities(hospitals: DataFrame) -> DataFrame:
     edges = stack([copies.where("parent < node"), _matching(candidate_pairs(distinct), distinct)])
 
     firsts = listings.select(
-        F.col("facility_id").alias("group_id"), F.struct("facility_name", "name", "street").alias("first")
+        F.col("facility_id").alias("group_id"),
+        F.struct("facility_name", "name", "street").alias("first"),
     )
     repeated = _with_groups(listings, group_linked(edges)).where(F.col("group_size") > 1)
 
@@ -110,7 +114,8 @@ def candidate_pairs(listings: DataFrame) -> DataFrame:
         .where((F.col("size") <= BLOCK_LISTINGS) | (F.col("node") == F.col("smallest")))
         .select("block", F.col("node").alias("parent"))
     )
-    return lookup(nodes, parents, ["block"], "inner").where("parent < node").drop("block").distinct()
+    pairs = lookup(nodes, parents, ["block"], "inner").where("parent < node")
+    return pairs.drop("block").distinct()
 
 
 def _comparable(hospitals: DataFrame) -> DataFrame:
@@ -132,7 +137,9 @@ def _comparable(hospitals: DataFrame) -> DataFrame:
 def _matching(pairs: DataFrame, listings: DataFrame) -> DataFrame:
     """The candidate pairs whose whole names and addresses pass."""
     for end in ("node", "parent"):
-        traits = listings.select(F.col("facility_id").alias(end), F.struct(*_TRAITS).alias(f"of_{end}"))
+        traits = listings.select(
+            F.col("facility_id").alias(end), F.struct(*_TRAITS).alias(f"of_{end}")
+        )
         pairs = lookup(pairs, traits, [end], "inner")
 
     def both(trait: str) -> list[Column]:
@@ -142,7 +149,9 @@ def _matching(pairs: DataFrame, listings: DataFrame) -> DataFrame:
 
     def agrees(trait: str, wrong_digits: int) -> Column:
         texts = both(f"{trait}.in_full")
-        allowed = F.least(*[F.length(text) / _CHARACTERS_PER_TYPO for text in texts], F.lit(_MAX_TYPOS))
+        allowed = F.least(
+            *[F.length(text) / _CHARACTERS_PER_TYPO for text in texts], F.lit(_MAX_TYPOS)
+        )
         # District 1 is no misspelling of district 2, but a cut can take a number with it.
         digits = [F.regexp_replace(text, "[^0-9]+", "") for text in texts]
         shared = [F.left(found, F.least(*map(F.length, digits))) for found in digits]
@@ -152,9 +161,12 @@ def _matching(pairs: DataFrame, listings: DataFrame) -> DataFrame:
             & (F.least(F.levenshtein(*digits), F.levenshtein(*shared)) <= wrong_digits)
         )
 
-    compared = with_computed(pairs, {trait: names.resemblance(*both(trait)) for trait in ("name", "street")})
+    compared = with_computed(
+        pairs, {trait: names.resemblance(*both(trait)) for trait in ("name", "street")}
+    )
     by_phone = same_phone & (F.col("name.similarity") >= _SURE_SIMILARITY)
-    return compared.where(agrees("name", 0) & (agrees("street", 1) | by_phone)).select("node", "parent")
+    is_match = agrees("name", 0) & (agrees("street", 1) | by_phone)
+    return compared.where(is_match).select("node", "parent")
 
 
 def _tokens(**kinds: list[Column]) -> Column:

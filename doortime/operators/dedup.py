@@ -41,8 +41,8 @@ def keep_latest(rows: DataFrame, key: Sequence[str], version: Sequence[str]) ->
 def sort_out(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """:func:`keep_first` with a full account of the rows, in one pass and one shuffle.
 
-    A row whose ``rejected`` column is set passes through alone, under a ``rejection_no`` of its own.
-    Every other row that is kept stands for so many ``copies`` of its key.
+    A row whose ``rejected`` column is set passes through alone, under a ``rejection_no`` of its
+    own. Every other row that is kept stands for so many ``copies`` of its key.
     """
     others = [name for name in rows.columns if name not in key]
     nulls_last = F.struct(*chain(*[(F.isnull(name), name) for name in others]))

@@ -1,7 +1,7 @@
 """Running totals and previous values over groups that are too large for one window partition.
 
 A plain window sorts each group in a single task. Here a group is cut into *segments*: consecutive
-stretches of its order, such as the minutes of a feed. Segments are worked on in parallel, and a
+stretches of its order, such as the years of a history. Segments are worked on in parallel, and a
 second window over a row or two of each passes on what a segment inherits from those before it.
 
 In both operators ``order`` must be unique within a group. No task sees more of a group than one
@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from doortime.operators.frames import stack
+from doortime.sources.workspace import materialize
 
 _SEGMENT = "_segment"
 _OPENING = "_opening"
@@ -21,6 +22,16 @@ _EARLIER_ROWS = (Window.unboundedPreceding, -1)
 _ALL_ROWS = (Window.unboundedPreceding, Window.unboundedFollowing)
 
 
+def with_stretches(rows: DataFrame, *sort_columns: str) -> DataFrame:
+    """Add a ``stretch`` to use as the segment, where no column bounds the rows of one.
+
+    The rows are dealt into ranges of about equal size by their group and order, so even a flood of
+    one group's rows in one instant is split. They are stored, because the ranges are sampled.
+    """
+    ranges = rows.repartitionByRange(*sort_columns)
+    return materialize(ranges.withColumn("stretch", F.spark_partition_id()), "stretches")
+
+
 def with_running_totals(
     rows: DataFrame,
     columns: Sequence[str],

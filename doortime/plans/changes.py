@@ -9,12 +9,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from doortime.functions.dates import epoch_seconds, period_order
+from doortime.functions.dates import period_order
 from doortime.functions.scores import is_measure, reported_value
 from doortime.measures import ED_MEASURES, ED_TIME, Measure
 from doortime.operators.dedup import keep_latest
 from doortime.operators.frames import lookup, split_by_keys, stack
-from doortime.operators.running import with_previous, with_running_totals
+from doortime.operators.running import with_previous, with_running_totals, with_stretches
 from doortime.plans.kpis import ed_time_summary
 from doortime.plans.mart import RANKS
 from doortime.plans.star import (
@@ -34,9 +34,6 @@ from doortime.schema import (
 )
 from doortime.sources.workspace import materialize
 
-# The history of a busy key is cut into stretches of this length, to be worked on in parallel.
-_SEGMENT_SECONDS = 60
-
 
 def with_versions(rows: DataFrame) -> DataFrame:
     """Give a table that lacks them the version columns, empty, so that any update is newer."""
@@ -117,13 +114,13 @@ def hospital_history(loaded: DataFrame, updates: DataFrame) -> DataFrame:
     entries = keep_latest(updates, ["facility_id", "published_at"], ["update_id"]).select(
         "facility_id", attributes, F.col("published_at").alias("valid_from")
     )
-    minute = _segment_of("valid_from")
+    stretch = F.col("stretch")
     changed = with_previous(
-        entries,
+        with_stretches(entries, *HOSPITAL_KEY, "valid_from"),
         "attributes",
         by=HOSPITAL_KEY,
         order=["valid_from"],
-        segment=minute,
+        segment=stretch,
         initial=first_versions,
     ).where(~F.equal_null("attributes", "attributes_previous"))
     changed = materialize(changed.drop("attributes_previous"), "changes")
@@ -135,10 +132,10 @@ def hospital_history(loaded: DataFrame, updates: DataFrame) -> DataFrame:
         ["versions"],
         by=HOSPITAL_KEY,
         order=["valid_from"],
-        segment=minute,
+        segment=stretch,
     )
     ended = with_previous(
-        numbered, "valid_from", by=HOSPITAL_KEY, order=[F.desc("valid_from")], segment=minute
+        numbered, "valid_from", by=HOSPITAL_KEY, order=[F.desc("valid_from")], segment=stretch
     )
     return stack([ended, unchanged]).select(
         "facility_id",
@@ -162,11 +159,11 @@ def with_hospital_at_publication(updates: DataFrame, history: DataFrame) -> Data
         "facility_id", F.col("valid_from").alias("published_at"), F.lit(1).alias("versions")
     )
     timeline = with_running_totals(
-        stack([published, beginnings]),
+        with_stretches(stack([published, beginnings]), *HOSPITAL_KEY, *VERSION),
         ["versions"],
         by=HOSPITAL_KEY,
         order=VERSION,
-        segment=_segment_of("published_at"),
+        segment=F.col("stretch"),
     )
     dated = timeline.where(F.isnotnull("update_id")).select(
         *published.columns, F.nullifzero("versions_before").alias("version_no")
@@ -179,12 +176,13 @@ def restated_scores(loaded: DataFrame, updates: DataFrame) -> DataFrame:
     """Every update that changed a published score: ``withdrawn``, ``supplied`` or ``restated``."""
     score = F.struct("score_raw", "score_available").alias("score")
     restated = lookup(loaded, updates.select(*MEASURE_KEY).distinct(), MEASURE_KEY, "left_semi")
+    published = updates.select(*VERSION, *MEASURE_KEY, score).distinct()
     history = with_previous(
-        updates.select(*VERSION, *MEASURE_KEY, score).distinct(),
+        with_stretches(published, *MEASURE_KEY, *VERSION),
         "score",
         by=MEASURE_KEY,
         order=VERSION,
-        segment=_segment_of("published_at"),
+        segment=F.col("stretch"),
         initial=restated.select(*MEASURE_KEY, score),
     )
     old, new = F.col("score_previous"), F.col("score")
@@ -286,7 +284,3 @@ def rank_movements(mart: DataFrame, earlier_mart: DataFrame) -> DataFrame:
     return mart.select("facility_id", "name", "state", *figures).join(
         earlier_mart.select("facility_id", *previous), "facility_id", "left"
     )
-
-
-def _segment_of(timestamp: str) -> Column:
-    return F.floor(epoch_seconds(timestamp).cast("double") / _SEGMENT_SECONDS)

@@ -45,7 +45,7 @@ def condition_measures(source: DataFrame, conditions: Sequence[str]) -> DataFram
 
 
 def condition_mart(fact: DataFrame) -> DataFrame:
-    """Per facility: its latest ED time, and the mean of its latest scores in two more conditions."""
+    """Per facility: its latest ED time, and its mean latest score in two more conditions."""
 
     def value_in(condition: str) -> Column:
         return F.when(F.col("condition_name") == condition, F.col("value"))

@@ -36,7 +36,9 @@ def standardize_hospitals(landing: DataFrame, *per: str) -> DataFrame:
     Here and below, ``per`` names columns such as a file's id whose values are each treated alone.
     """
     rows = landing.select(*trimmed_columns(*HOSPITAL_COLUMNS), *per)
-    return _tidy_hospitals(keep_first(rows.where(F.isnotnull("facility_id")), [*HOSPITAL_KEY, *per]))
+    return _tidy_hospitals(
+        keep_first(rows.where(F.isnotnull("facility_id")), [*HOSPITAL_KEY, *per])
+    )
 
 
 def keyless_hospitals(landing: DataFrame, *per: str) -> DataFrame:
@@ -47,7 +49,7 @@ def keyless_hospitals(landing: DataFrame, *per: str) -> DataFrame:
 
 
 def sort_out_hospitals(landing: DataFrame) -> DataFrame:
-    """Both :func:`standardize_hospitals` and :func:`keyless_hospitals`, as ``dedup.sort_out`` does."""
+    """Both :func:`standardize_hospitals` and :func:`keyless_hospitals`, by ``dedup.sort_out``."""
     as_sent = F.struct(*HOSPITAL_COLUMNS, F.lit(_NO_FACILITY).alias("reason"))
     rejected = F.when(trimmed("facility_id").isNull(), as_sent).alias("rejected")
     rows = landing.select(*trimmed_columns(*HOSPITAL_COLUMNS), rejected)
@@ -94,7 +96,7 @@ def keyless_measures(landing: DataFrame, *per: str) -> DataFrame:
 
 
 def sort_out_measures(landing: DataFrame) -> DataFrame:
-    """Both :func:`standardize_measures` and :func:`keyless_measures`, as ``dedup.sort_out`` does."""
+    """Both :func:`standardize_measures` and :func:`keyless_measures`, by ``dedup.sort_out``."""
     rows = _with_rejected(landing, _key_fault())
     return typed_measures(sort_out(rows, MEASURE_KEY), *SORTING_COLUMNS)
 

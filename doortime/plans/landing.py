@@ -34,7 +34,8 @@ def ingest_counts(source: DataFrame, conditions: Sequence[str]) -> DataFrame:
     """One row from one scan: the rows read, selected and rejected, and those of each extract."""
     wanted = F.col("condition_name").isin(*conditions)
     lands = wanted & F.isnotnull(null_if_empty("measure_id"))
-    facilities = source.groupBy(F.when(lands, null_if_empty("facility_id")).alias("facility_id")).agg(
+    facility = F.when(lands, null_if_empty("facility_id")).alias("facility_id")
+    facilities = source.groupBy(facility).agg(
         F.count("*").alias("source"), F.count_if(wanted).alias("selected")
     )
     selected, is_named = F.col("selected"), F.isnotnull("facility_id")

@@ -37,7 +37,7 @@ def hospital_dimension(hospitals: DataFrame) -> DataFrame:
 
 
 def measure_usage(measures: DataFrame) -> DataFrame:
-    """The ``count`` of rows per measure, wording and period. Both small dimensions follow from it."""
+    """The ``count`` of rows per measure, wording and period. It feeds both small dimensions."""
     return measures.groupBy(*USAGE_KEY).count()
 
 
@@ -91,7 +91,9 @@ def fact_profile(
 
     def mark(rows: DataFrame, dimension: DataFrame, name: str) -> DataFrame:
         shared = [column for column in key if column in dimension.columns]
-        return lookup(rows, dimension.select(shared).distinct().withColumn(name, F.lit(True)), shared)
+        return lookup(
+            rows, dimension.select(shared).distinct().withColumn(name, F.lit(True)), shared
+        )
 
     count, no_measure, no_period = F.col("count"), F.isnull("has_measure"), F.isnull("has_period")
     figures = {

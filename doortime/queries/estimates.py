@@ -62,4 +62,6 @@ def match_misspelled_facilities(spark: SparkSession, data_dir: str) -> DataFrame
 def match_hospital_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hand-typed listings that repeat a loaded hospital or each other, grouped with it."""
     listings = read_table(spark, data_dir, "hospital_listings")
-    return linkage.match_misspelled_facilities(loaded_hospitals(spark, data_dir).unionByName(listings))
+    return linkage.match_misspelled_facilities(
+        loaded_hospitals(spark, data_dir).unionByName(listings)
+    )

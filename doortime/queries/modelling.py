@@ -26,7 +26,9 @@ def refresh_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the dimensions, the fact and the mart, and return how each did in its tests."""
     lines = [
         (name, rows, violations.get("date_key_shared", violations["key_unique"]), orphans)
-        for name, rows, orphans, violations in _new_star(spark).refresh(*loaded_tables(spark, data_dir))
+        for name, rows, orphans, violations in _new_star(spark).refresh(
+            *loaded_tables(spark, data_dir)
+        )
     ]
     columns = "table_name string, row_count bigint, duplicate_keys bigint, orphan_rows bigint"
     return literal_rows(spark, lines, columns)
@@ -43,7 +45,9 @@ def publish_tested_star(spark: SparkSession, data_dir: str) -> DataFrame:
         except FailedTests:
             published = False
         report = schema.read(TEST_REPORT)
-        return report.select(F.lit(mode).alias("run_mode"), "*", F.lit(published).alias("published"))
+        return report.select(
+            F.lit(mode).alias("run_mode"), "*", F.lit(published).alias("published")
+        )
 
     return stack(for_each(spark, ["strict", "lenient"], attempt).values())
 

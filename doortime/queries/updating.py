@@ -32,7 +32,8 @@ _MINUTES = {"warehouse_measures": "score_numeric", FACT: "score_numeric", MART:
 def merge_measure_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The measure table after an upsert of new and restated rows, with what happened to each."""
     updates = read_table(spark, data_dir, "measure_updates")
-    return _merged_copy(loaded_measures(spark, data_dir), updates, MEASURE_TABLE).drop("published_at")
+    merged = _merged_copy(loaded_measures(spark, data_dir), updates, MEASURE_TABLE)
+    return merged.drop("published_at")
 
 
 def merge_hospital_updates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +47,9 @@ def incremental_refresh_all_layers(spark: SparkSession, data_dir: str) -> DataFr
     root = scratch_dir(spark, "layers")
     warehouse_dir, star = join(root, "warehouse"), StarSchema(spark, join(root, "star"))
     loaded = dict(zip(WAREHOUSE_TABLES, loaded_tables(spark, data_dir)))
-    for_each(spark, loaded, lambda to: warehouse_table(spark, warehouse_dir, to).replace(loaded[to]))
+    for_each(
+        spark, loaded, lambda to: warehouse_table(spark, warehouse_dir, to).replace(loaded[to])
+    )
     star.refresh_from(warehouse_dir)
     refresh_panel(star, CUBE, star.read(MART))
 
@@ -57,7 +60,9 @@ def incremental_refresh_all_layers(spark: SparkSession, data_dir: str) -> DataFr
         return [*loaded_tables(spark, warehouse_dir), *map(star.read, TABLE_KEYS), exact]
 
     earlier = stored_layers()
-    updates = [read_table(spark, data_dir, name) for name in ("hospital_updates", "measure_updates")]
+    updates = [
+        read_table(spark, data_dir, name) for name in ("hospital_updates", "measure_updates")
+    ]
     update.refresh_incrementally(root, *updates)
     no_minutes = F.lit(None).cast("double")
     return stack(

@@ -46,7 +46,7 @@ def from_path(spark: SparkSession, path: str) -> Deliveries:
 
 
 def from_blocks(blocks: DataFrame) -> Deliveries:
-    """Deliveries too large for one row: each ``file_name``'s ``content`` in order of ``block_id``."""
+    """Deliveries too large for one row: each ``file_name``'s ``content``, by ``block_id``."""
     blocks = blocks.withColumnRenamed("file_name", "file_id")
     files = blocks.selectExpr("file_id", "file_id AS file_name").distinct()
     return _from_records(files, records_of_blocks(blocks))
@@ -81,7 +81,9 @@ def _from_records(files: DataFrame, records: DataFrame) -> Deliveries:
     ends = (
         records.where(is_header | F.col("unclosed"))
         .groupBy("file_id")
-        .agg(F.min_by("record_text", "record_no").alias("first"), F.max("unclosed").alias("unclosed"))
+        .agg(
+            F.min_by("record_text", "record_no").alias("first"), F.max("unclosed").alias("unclosed")
+        )
     )
     headers = lookup(files, ends, ["file_id"]).select(
         "file_id", "file_name", _header_names(F.col("first")).alias("header"), "unclosed"

@@ -1,9 +1,9 @@
 """CSV text of any size, read in parallel as numbered records that are not yet parsed.
 
-A quoted field may hold line breaks, so Spark's own reader gives a whole file to one task. Here a file
-is read as plain lines, block by block. A line begins either inside a quoted field or outside, so each
-block is worked through for both cases, and one row per block then tells which case holds. As for
-Spark's reader, only a quote at the start of a field opens one: ``5" pipe`` joins no lines.
+A quoted field may hold line breaks, so Spark's own reader gives a whole file to one task. Here a
+file is read as plain lines, block by block. A line begins either inside a quoted field or outside,
+so each block is worked through for both cases, and one row per block then tells which case holds.
+As for Spark's reader, only a quote at the start of a field opens one: ``5" pipe`` joins no lines.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from doortime.functions.csv_text import ends_in_quotes, is_record, split_fields
 from doortime.functions.text import null_if_empty
-from doortime.operators.frames import lookup, on_all_cores, stack
+from doortime.operators.frames import on_all_cores, stack
 from doortime.operators.running import with_running_totals
 from doortime.schema import WAREHOUSE_TABLES, TableSpec, text_schema
 from doortime.session import for_each
@@ -59,9 +59,8 @@ def records_of_blocks(blocks: DataFrame) -> DataFrame:
         order=["block_id"],
         segment=F.expr(f"block_id div {_ROWS_PER_BLOCK}"),
     )
-    pieces = counted.select("*", F.posexplode(F.split("content", "\n")).alias("at", "value")).select(
-        "file_id", "block_id", "value", (F.col("breaks_before") + F.col("at")).alias("position")
-    )
+    pieces = counted.select("*", F.posexplode(F.split("content", "\n")).alias("at", "value"))
+    pieces = pieces.selectExpr("file_id", "block_id", "value", "breaks_before + at AS position")
     line = F.concat_ws("", F.sort_array(F.collect_list(F.struct("block_id", "value")))["value"])
     lines = (
         pieces.withColumn("block", F.expr(f"position div {_LINES_PER_BLOCK}"))
@@ -97,12 +96,12 @@ def ready_to_parse(records: DataFrame) -> DataFrame:
 def with_fields(records: DataFrame, width: int) -> DataFrame:
     """Add ``fields``: all values of each record, an empty one as null.
 
-    Spark's own parser is several times faster than the pattern. It is given only the records on which
-    the two agree: well-formed ones of the expected ``width``, without a line feed or U+FFFF, which it
-    can take for a record's end. The leading field keeps it from dropping a U+FEFF.
+    Spark's own parser is several times faster than the pattern. It is given only the records on
+    which the two agree: well-formed ones of the expected ``width``, without a line feed or U+FFFF,
+    which it can take for a record's end. The leading field keeps it from dropping a U+FEFF.
     """
     text = F.col("record_text")
-    is_plain = ~text.contains("\n") & ~text.contains("￿") & is_record(text, width)
+    is_plain = ~text.contains("\n") & ~text.contains("\uffff") & is_record(text, width)
     plain_text = F.when(is_plain, F.concat(F.lit("-,"), text))
     names = [f"field_{number}" for number in range(width + 1)]
     by_parser = F.when(F.isnotnull("parsed"), F.array(*[f"parsed.{name}" for name in names[1:]]))
@@ -142,7 +141,7 @@ def _records(lines: DataFrame) -> DataFrame:
 
 
 def _walk_blocks(lines: DataFrame) -> DataFrame:
-    """For both cases: whether each line begins ``inside`` quotes, and the records ``begun`` so far."""
+    """For both cases: whether each line begins ``inside`` quotes, and the records ``begun``."""
     line = F.col("value")
     has_quote = line.contains('"')
     lines = lines.withColumns(
@@ -161,7 +160,7 @@ def _walk_blocks(lines: DataFrame) -> DataFrame:
 
 
 def _block_starts(lines: DataFrame) -> DataFrame:
-    """Whether each block ``starts_inside`` quotes, the ``records_before`` it, and ``unclosed_no``."""
+    """Per block: if it ``starts_inside`` quotes, the ``records_before`` it, ``unclosed_no``."""
 
     def ends_inside(case: str) -> Column:
         return F.when(F.col(f"inside_{case}"), F.col("stays")).otherwise(F.col("opens"))
@@ -186,8 +185,8 @@ def _block_starts(lines: DataFrame) -> DataFrame:
 def _with_states(rows: DataFrame, window: WindowSpec) -> DataFrame:
     """Whether each row begins ``inside`` quotes, for both cases of how the window's first one does.
 
-    A row ends inside if it began outside and ``opens``, or began inside and ``stays``. Where the two
-    are equal it settles the state; from there on, every row that opens flips it.
+    A row ends inside if it began outside and ``opens``, or began inside and ``stays``. Where the
+    two are equal it settles the state; from there on, every row that opens flips it.
     """
     earlier = window.rowsBetween(*_EARLIER_ROWS)
     rows = rows.withColumn("flips", F.count_if("opens").over(earlier))

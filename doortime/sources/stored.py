@@ -1,8 +1,8 @@
 """Parquet tables that change all at once or not at all.
 
 Overwriting a folder deletes the old rows before the new ones exist, and a table cannot be
-overwritten with a query that reads it. So each write goes to a new numbered folder, lists there which
-folders now make up the table, and counts only once a marker is placed beside that list::
+overwritten with a query that reads it. So each write goes to a new numbered folder, lists there
+which folders now make up the table, and counts only once a marker is placed beside that list::
 
     measures/00000001/part=202401/    a load, with one subfolder per partition
     measures/00000002/_PUBLISHED      an upsert: just the new rows, which readers set against those
@@ -39,8 +39,8 @@ _WHOLE = "all"
 class Release:
     """A block whose table writes all become visible at its end, through one shared marker.
 
-    Tables that were opened with the release see its writes at once. If the block raises, no one else
-    ever does.
+    Tables that were opened with the release see its writes at once. If the block raises, no one
+    else ever does.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -77,7 +77,7 @@ class _Contents:
 
     def one_row_per_key(self, settled: str, recent: str) -> str:
         """SQL over two relations. Only the keys that upserts have touched are sorted."""
-        columns = ", ".join(self.types)
+        columns, key = ", ".join(self.types), ", ".join(self.key)
         same_key = " AND ".join(f"s.{name} <=> r.{name}" for name in self.key)
         order = ", ".join(f"{term} NULLS LAST" for term in [*self.precedence, "_upsert DESC"])
         contenders = f"SELECT {columns}, _upsert FROM {recent}"
@@ -88,7 +88,7 @@ class _Contents:
             SELECT {columns} FROM {settled} s ANTI JOIN {recent} r ON {same_key}
             UNION ALL
             SELECT {columns} FROM (
-                SELECT *, row_number() OVER (PARTITION BY {", ".join(self.key)} ORDER BY {order}) _at
+                SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY {order}) _at
                 FROM ({contenders})
             ) WHERE _at = 1"""
 
@@ -96,8 +96,8 @@ class _Contents:
 class StoredTable:
     """The table kept below ``path``.
 
-    ``partition`` is a SQL expression with few integer values, none null. The next replacement stores
-    each value in a subfolder, and later writes keep to that.
+    ``partition`` is a SQL expression with few integer values, none null. The next replacement
+    stores each value in a subfolder, and later writes keep to that.
     """
 
     def __init__(
@@ -179,9 +179,9 @@ class StoredTable:
     ) -> DataFrame:
         """Publish rows of distinct keys without reading the table, and return them as written.
 
-        Every reader then sees one row per key: the first by ``precedence``, such as ``["version
-        DESC"]`` with nulls last, and of equals the one written last. Columns that the table lacks are
-        added. ``audit`` is given the touched partitions as they are about to be.
+        Every reader then sees one row per key: the first by ``precedence``, such as
+        ``["version DESC"]`` with nulls last, and of equals the one written last. Columns that the
+        table lacks are added. ``audit`` is given the touched partitions as they are about to be.
         """
         rule = {"key": list(key), "precedence": list(precedence)}
         contents = self._current()
@@ -242,7 +242,9 @@ class StoredTable:
     def _scan(self, contents: _Contents, folders: Sequence[str]) -> DataFrame:
         schema = ", ".join(f"{name} {kind}" for name, kind in contents.types.items())
         paths = [join(self._root.uri, folder) for folder in folders]
-        return self.spark.read.schema(schema).parquet(*paths) if paths else no_rows(self.spark, schema)
+        if not paths:
+            return no_rows(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*paths)
 
     def _next_folder(self, rows: DataFrame, contents: _Contents) -> tuple[str, _Contents]:
         """The name of the folder to write to, and the contents with the columns that it adds."""

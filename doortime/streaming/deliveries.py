@@ -26,9 +26,10 @@ class DeliveryStream(StreamJob):
     """Takes each delivered file alone through ingest, standardization and the load rules.
 
     Its rows are upserted into the two warehouse tables of the folder, which start as copies of the
-    loaded ones if they are not there. Per key the greatest ``file_id`` wins, in whatever order files
-    arrive. Unusable files, dropped rows and refused rows are kept in the folder's quarantine. All
-    tables of a batch are published together, with a list of its files that makes a replay harmless.
+    loaded ones if they are not there. Per key the greatest ``file_id`` wins, in whatever order
+    files arrive. Unusable files, dropped rows and refused rows are kept in the folder's quarantine.
+    All tables of a batch are published together, with a list of its files that makes a replay
+    harmless.
     """
 
     def __init__(
@@ -62,7 +63,9 @@ class DeliveryStream(StreamJob):
                 curated.keyless_hospitals(extract, _FILE),
                 curated.keyless_measures(kept, _FILE),
             ]
-            faults = {UNUSABLE_FILES: deliveries.unusable_files(arrived), DROPPED_ROWS: stack(dropped)}
+            faults = {
+                UNUSABLE_FILES: deliveries.unusable_files(arrived), DROPPED_ROWS: stack(dropped)
+            }
             hospitals = _checked(curated.standardize_hospitals(extract, _FILE), HOSPITAL_TABLE)
             measures = _checked(curated.standardize_measures(kept, _FILE), MEASURE_TABLE)
             with cached(hospitals), cached(measures):
@@ -98,7 +101,9 @@ class DeliveryStream(StreamJob):
             def load(table: TableSpec) -> None:
                 accepted = checked[table].where(~is_refused).select(*table.columns, _FILE)
                 stored = warehouse_table(self.spark, self.folder, table, release)
-                stored.upsert(keep_latest(accepted, table.key, [_FILE]), table.key, [f"{_FILE} DESC"])
+                stored.upsert(
+                    keep_latest(accepted, table.key, [_FILE]), table.key, [f"{_FILE} DESC"]
+                )
                 _add_to(self.refused(table, release), checked[table].where(is_refused))
 
             def report(name: str) -> None:

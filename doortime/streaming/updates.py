@@ -58,8 +58,9 @@ class MeasureMergeStream(StreamJob):
 class StateComparisonStream(StreamJob):
     """Keeps each hospital's current ED time, and republishes the state figures after each batch.
 
-    A restated score has to stop counting and the median is exact, so the figures come from the number
-    of hospitals with each state and time. A batch moves only its own hospitals between those counts.
+    A restated score has to stop counting and the median is exact, so the figures come from the
+    number of hospitals with each state and time. A batch moves only its own hospitals between those
+    counts.
     """
 
     def __init__(self, spark: SparkSession, folder: str, hospitals: DataFrame, loaded: DataFrame):
@@ -90,7 +91,9 @@ class StateComparisonStream(StreamJob):
         return self.table("state_comparison").read()
 
     def _recount(self, release: Release, *parts: DataFrame) -> None:
-        sums = stack(parts).groupBy("state", "ed_minutes").agg(F.sum("hospitals").alias("hospitals"))
+        sums = stack(parts).groupBy("state", "ed_minutes").agg(
+            F.sum("hospitals").alias("hospitals")
+        )
         counts = self.table("ed_time_counts", release).replace(sums.where("hospitals > 0"))
         figures = ed_time_summary(counts, ["state"], F.col("hospitals"))
         self.table("state_comparison", release).replace(figures)

@@ -104,7 +104,9 @@ def test_a_delivery_with_a_drifted_header_is_reported_and_not_read(spark, tmp_pa
 
 
 def test_stray_quotes_swallow_no_records(spark, tmp_path):
-    lines = ["id,part", '1,5" pipe', '2,"val\nve"', '3,7" pipe', '4,"t\n\nap"', '5,9" pipe', "6,hose"]
+    lines = [
+        "id,part", '1,5" pipe', '2,"val\nve"', '3,7" pipe', '4,"t\n\nap"', '5,9" pipe', "6,hose"
+    ]
     (tmp_path / "parts.csv").write_text("\n".join(lines))
     records = read_records(spark, str(tmp_path))
     assert values(records, "record_no", "record_text") == list(enumerate(lines, 1))
@@ -112,7 +114,9 @@ def test_stray_quotes_swallow_no_records(spark, tmp_path):
 
 def test_blocks_may_end_anywhere(spark, tmp_path, configure, monkeypatch):
     random = Random(3)
-    fields = ["a", '5" pipe', '"b,c"', '"d""\r\n"', '"\n\n1,2\n"', '"e"f"', '"' + "g,h\n" * 60 + '"']
+    fields = [
+        "a", '5" pipe', '"b,c"', '"d""\r\n"', '"\n\n1,2\n"', '"e"f"', '"' + "g,h\n" * 60 + '"'
+    ]
     texts = [",".join(random.choices(fields, k=3)) for _ in range(150)]
     content = "\ufeff" + "".join(text + random.choice(["\n", "\r\n", "\n\n"]) for text in texts)
     (tmp_path / "parts.csv").write_text(content, newline="")
@@ -133,7 +137,9 @@ def test_the_sample_blocks_read_as_python_reads_their_files(spark, sample_dir):
         csv.field_size_limit(len(content) + 1)
         reader = csv.DictReader(io.StringIO(content.lstrip("\ufeff\r\n"), newline=""))
         if all(reader.fieldnames.count(header) == 1 for header in SOURCE_HEADERS):
-            expected += [(name, *[row[header] or None for header in SOURCE_HEADERS]) for row in reader]
+            expected += [
+                (name, *[row[header] or None for header in SOURCE_HEADERS]) for row in reader
+            ]
     assert expected and same_rows(read_source_blocks(spark, sample_dir), expected)
 
 
@@ -157,7 +163,9 @@ def test_a_file_that_ends_inside_quotes_is_reported_and_not_read(spark, tmp_path
 
 
 def test_the_length_of_a_record_does_not_decide_its_fields(spark):
-    texts = [start + "x" * length for start in ('"ab"c,"d,e"f,', '"a,b",,') for length in (1, 30_000)]
+    texts = [
+        start + "x" * length for start in ('"ab"c,"d,e"f,', '"a,b",,') for length in (1, 30_000)
+    ]
     parsed = with_fields(frame(spark, "record_text string", zip(texts)), 3).collect()
     broken, long_broken, sound, long_sound = (row.fields[:-1] for row in parsed)
     assert broken == long_broken and sound == long_sound == ["a,b", None]

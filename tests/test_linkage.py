@@ -11,7 +11,9 @@ from tests.tables import frame, hospital, values, write_data_dir
 
 
 def listing(facility_id: str, name: str, address: str, phone: int) -> dict:
-    return hospital(facility_id, facility_name=name, address=address, telephone_number=f"{phone:010d}")
+    return hospital(
+        facility_id, facility_name=name, address=address, telephone_number=f"{phone:010d}"
+    )
 
 
 def mistyped(text: str, random: Random) -> str:
@@ -68,7 +70,9 @@ def test_one_zip_code_and_switchboard_for_all_is_split_without_losing_matches(sp
     for number in range(1500):
         name, street = ("".join(random.choices("bdgklmrstaeiou", k=10)) for _ in range(2))
         for copy, spelling in enumerate([name, mistyped(name, random)]):
-            rows.append(listing(f"{number}-{copy}", f"{spelling} Hospital", f"{number} {street} Rd", 1))
+            rows.append(
+                listing(f"{number}-{copy}", f"{spelling} Hospital", f"{number} {street} Rd", 1)
+            )
     matching, pair_counts = linkage._matching, []
 
     def counting(pairs, listings):

@@ -128,7 +128,9 @@ def test_a_stream_into_the_warehouse_leaves_one_row_per_key(spark, tmp_path, nam
     arrivals.mkdir()
 
     def arrive(row: dict, **options: bool) -> None:
-        pq.write_table(arrow_table("measure_updates", [row]), arrivals / f"{row['update_id']}.parquet")
+        pq.write_table(
+            arrow_table("measure_updates", [row]), arrivals / f"{row['update_id']}.parquet"
+        )
         run_stream(spark, "merge", str(arrivals), folder, warehouse_dir=folder, **options)
 
     arrive(update(2, "2025-09-01", measure("01", 120)))

@@ -66,7 +66,9 @@ def test_a_merge_into_a_table_with_repeated_keys_is_refused(spark, stored, merge
         merge([tables.update(1, "2025-08-01", measure("05", 500))])
 
 
-def test_a_merge_rewrites_nothing_and_reads_only_its_periods(stored, merge, executed_plans, configure):
+def test_a_merge_rewrites_nothing_and_reads_only_its_periods(
+    stored, merge, executed_plans, configure
+):
     configure({"spark.sql.maxMetadataStringLength": "1000"})
     loaded_files = set(stored.read().inputFiles())
     updates = frame(stored.spark, "measure_updates", NEWER[-1:])
@@ -90,7 +92,9 @@ def test_updates_that_break_a_table_rule_are_recorded_or_refused(spark, tmp_path
     assert values(recorded, "update_id", "refused_column") == [(1, "footnote")]
 
 
-def test_all_layers_change_together_and_equal_a_full_rebuild(spark, tmp_path, stop_before_publishing):
+def test_all_layers_change_together_and_equal_a_full_rebuild(
+    spark, tmp_path, stop_before_publishing
+):
     root, warehouse_dir = str(tmp_path), str(tmp_path / "warehouse")
     loaded = {
         HOSPITAL_TABLE: frame(spark, "warehouse_hospitals", map(hospital, ["01", "02", "03"])),
@@ -112,8 +116,12 @@ def test_all_layers_change_together_and_equal_a_full_rebuild(spark, tmp_path, st
         return [values(rows) for rows in (*loaded_tables(spark, warehouse_dir), *modelled)]
 
     def apply(measures: list[dict]) -> list:
-        hospitals = frame(spark, "hospital_updates", [tables.update(1, "2025-08-01", hospital("04"))])
-        return update.refresh_incrementally(root, hospitals, frame(spark, "measure_updates", measures))
+        hospitals = frame(
+            spark, "hospital_updates", [tables.update(1, "2025-08-01", hospital("04"))]
+        )
+        return update.refresh_incrementally(
+            root, hospitals, frame(spark, "measure_updates", measures)
+        )
 
     star = rebuild("star")
     before, fact_files = layers(star), set(star.read(FACT).inputFiles())
@@ -126,7 +134,9 @@ def test_all_layers_change_together_and_equal_a_full_rebuild(spark, tmp_path, st
     assert fact_files < set(star.read(FACT).inputFiles())
 
     behind_its_back = [tables.update(20, "2025-09-01", measure("03", 333))]
-    update.merge_into(warehouse_dir, frame(spark, "measure_updates", behind_its_back), MEASURE_TABLE)
+    update.merge_into(
+        warehouse_dir, frame(spark, "measure_updates", behind_its_back), MEASURE_TABLE
+    )
     apply([])
     assert (333,) in values(star.read(MART), "ed_minutes")
 
