@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doortime.llm.arrays import (
@@ -32,6 +32,7 @@ from doortime.llm.arrays import (
 )
 from doortime.llm.runtime import expose_to_workers
 from doortime.operators.frames import stack
+from doortime.sources.workspace import materialize, release
 
 THRESHOLD = 0.7
 PASSAGE_WORDS = 256
@@ -262,17 +263,24 @@ def _labelled_sample(
     classes = [~F.col("toxic"), F.col("toxic")]
     class_sizes = np.array(rated.agg(*map(F.count_if, classes)).first())
     drawn = stack(rated.where(is_class).orderBy("lot").limit(sample_docs) for is_class in classes)
-    so_far = Window.partitionBy("toxic").orderBy("lot")
-    sample = (
+    texts = (
         docs.select("doc_id", "text")
-        .where(F.octet_length("text") <= sample_bytes // _FOLDS)
+        .where(F.isnotnull("text"))
         .join(F.broadcast(drawn), "doc_id")
         .groupBy("toxic", "lot")
         .agg(F.min("text").alias("text"))
-        .withColumn("bytes", F.sum(F.octet_length("text")).over(so_far))
-        .where(F.col("bytes") <= sample_bytes)
     )
-    return sample.toArrow().sort_by([("toxic", "ascending"), ("lot", "ascending")]), class_sizes
+    texts = materialize(texts, "labelled-texts")
+
+    room, fitting = [sample_bytes, sample_bytes], []
+    for lot, toxic, size in sorted(texts.select("lot", "toxic", F.octet_length("text")).collect()):
+        if size <= room[toxic]:
+            room[toxic] -= size
+            fitting.append(lot)
+    lots = docs.sparkSession.createDataFrame(pa.table({"lot": pa.array(fitting, pa.int64())}))
+    sample = texts.join(F.broadcast(lots), "lot").toArrow()
+    release(texts)
+    return sample.sort_by([("toxic", "ascending"), ("lot", "ascending")]), class_sizes
 
 
 def _windows(texts: pa.Array) -> tuple[Words, np.ndarray]:
