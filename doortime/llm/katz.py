@@ -42,6 +42,7 @@ MAX_DISCOUNTED = 5
 _END = hash_strings(pa.array([" "]))
 _START = np.array([np.iinfo(np.uint64).max], np.uint64)
 
+_TOKENS_AT_ONCE = 1 << 16
 _BLOCKS = "doc_ids array<long>, arrays array<binary>"
 _SCORES = (
     "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
@@ -156,13 +157,18 @@ class _Block:
         words, codes, self.lengths, self.held_out = unpack(row["arrays"][0])
         self.starts = offsets_of(self.lengths)[:-1]
         self.learns = np.repeat(~self.held_out, self.lengths)
-        self._grams, self._answers = {1: _Keys(words, codes)}, answers
+        self._grams = {1: _Keys(words, codes)}
+        names = [] if answers is None else answers["name"].unique().to_pylist()
+        self._answers = {
+            name: read_answer(answers.filter(pc.equal(answers["name"], name))) for name in names
+        }
 
     def grams(self, n: int) -> _Keys:
         if n not in self._grams:
             words, contexts = self._grams[1], self.contexts(n)
             keys = scramble(contexts.distinct)[contexts.of_token] + words.distinct[words.of_token]
-            self._grams[n] = _Keys(*np.unique(keys, return_inverse=True))
+            distinct, of_token = np.unique(keys, return_inverse=True)
+            self._grams[n] = _Keys(distinct, of_token.astype(np.int32))
         return self._grams[n]
 
     def contexts(self, n: int) -> _Keys:
@@ -178,26 +184,32 @@ class _Block:
         sums = np.bincount(keys.of_token[self.learns], weights, len(keys.distinct))
         return sums.astype(np.int64 if values is None else float, copy=False)
 
-    def answer(self, name: str) -> list[np.ndarray]:
-        return read_answer(self._answers.filter(pc.equal(self._answers["name"], name)))
-
-    def counts(self, n: int) -> np.ndarray:
+    def counts(self, n: int, tokens: slice = slice(None)) -> np.ndarray:
         """How often each token's n-gram occurs in all training text."""
-        return self.answer(f"counts{n}")[0][self.grams(n).of_token]
-
-    def probabilities(self, n: int, smoothing: Smoothing) -> np.ndarray:
-        """Each token's probability under the model of order ``n``."""
-        counts = self.counts(n)
-        kept = counts * np.take(smoothing.discounts[n - 1], counts, mode="clip")
-        if n == 1:
-            total, freed = _with_reserve(smoothing.train_tokens, smoothing.freed_for_unknown)
-            return np.where(counts > 0, kept, freed) / total
-        lower, context = self.probabilities(n - 1, smoothing), self.contexts(n).of_token
-        total, freed, covered = self.answer(f"contexts{n}")
-        total, freed = _with_reserve(total, freed)
-        # An unseen word is part of what is not covered, whatever rounding has made of that.
-        share = lower / np.maximum(1 - covered[context], lower)
-        return np.where(counts > 0, kept, freed[context] * share) / total[context]
+        return self._answers[f"counts{n}"][0][self.grams(n).of_token[tokens]]
+
+    def probabilities(self, order: int, smoothing: Smoothing) -> np.ndarray:
+        """Each token's probability under the model of some order."""
+        contexts = {n: self.contexts(n).of_token for n in range(2, order + 1)}
+
+        def backed_off(n: int, tokens: slice) -> np.ndarray:
+            counts = self.counts(n, tokens)
+            kept = counts * np.take(smoothing.discounts[n - 1], counts, mode="clip")
+            if n == 1:
+                total, freed = _with_reserve(smoothing.train_tokens, smoothing.freed_for_unknown)
+                return np.where(counts > 0, kept, freed) / total
+            lower, context = backed_off(n - 1, tokens), contexts[n][tokens]
+            total, freed, covered = (sums[context] for sums in self._answers[f"contexts{n}"])
+            total, freed = _with_reserve(total, freed)
+            # An unseen word is part of what is not covered, whatever rounding has made of that.
+            share = lower / np.maximum(1 - covered, lower)
+            return np.where(counts > 0, kept, freed * share) / total
+
+        result = np.empty(len(self.learns))
+        for start in range(0, len(result), _TOKENS_AT_ONCE):
+            tokens = slice(start, start + _TOKENS_AT_ONCE)
+            result[tokens] = backed_off(order, tokens)
+        return result
 
 
 def _with_reserve(total: np.ndarray | int, freed: np.ndarray | float) -> tuple:

@@ -43,11 +43,11 @@ class SumTable:
 
 
 def pack(arrays: Sequence[np.ndarray]) -> list[bytes]:
-    """Compress arrays byte plane by byte plane. Unsigned ones are sorted keys, kept as their gaps."""
+    """Compress arrays. Unsigned ones are sorted keys, and are kept as their gaps."""
     packed = []
     for array in arrays:
         values = np.diff(array, prepend=np.uint64(0)) if array.dtype == np.uint64 else array
-        planes = np.ascontiguousarray(values).view(np.uint8).reshape(-1, array.itemsize).T
+        planes = np.ascontiguousarray(values).view(np.uint8).reshape(-1, _planes(array.dtype)).T
         packed.append(array.dtype.str.encode() + zstandard.compress(planes.tobytes(), 1))
     return packed
 
@@ -57,7 +57,7 @@ def unpack(packed: pa.ListScalar) -> list[np.ndarray]:
     arrays = []
     for item in packed.as_py():
         kind = np.dtype(item[:3].decode())
-        planes = np.frombuffer(zstandard.decompress(item[3:]), np.uint8).reshape(kind.itemsize, -1)
+        planes = np.frombuffer(zstandard.decompress(item[3:]), np.uint8).reshape(_planes(kind), -1)
         values = np.stack(planes, axis=1).ravel().view(kind)
         arrays.append(values.cumsum() if kind == np.uint64 else values)
     return arrays
@@ -161,6 +161,11 @@ def _cut_into_shards(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[p
             yield _rows(name.as_py(), parts)
 
 
+def _planes(kind: np.dtype) -> int:
+    """Integers compress best with like bytes together, being small. Floats repeat only as a whole."""
+    return 1 if kind.kind == "f" else kind.itemsize
+
+
 def _joined(parts: list[list[np.ndarray]]) -> list[np.ndarray]:
     return [np.concatenate(arrays) for arrays in zip(*parts)]
 
