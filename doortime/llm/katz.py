@@ -29,10 +29,10 @@ from pyspark.sql import functions as F
 
 from doortime.llm import keyed_sums
 from doortime.llm.arrays import by_bytes, hash_strings, offsets_of, scramble, split_words
-from doortime.llm.keyed_sums import SumTable, pack, read_answer, request, sum_by_key, unpack
+from doortime.llm.keyed_sums import Routes, SumTable, pack, read_answer, sum_by_key, unpack
 from doortime.llm.runtime import expose_to_workers, short_lived_shuffles
 from doortime.sources.files import Location, join
-from doortime.sources.workspace import materialize
+from doortime.sources.workspace import materialize, release
 
 BLOCK_BYTES = 12 << 20
 #: Counts above this are reliable and keep their full weight.
@@ -77,9 +77,9 @@ class KatzModel:
         """Score other documents. The result is as for the held-out ones of :func:`fit_and_score`."""
         with short_lived_shuffles(docs.sparkSession):
             blocks = _blocks(docs, F.lit(True), block_bytes)
-            ask = partial(_lookups, order=self.smoothing.order)
-            requests = blocks.mapInArrow(ask, keyed_sums.SCHEMA)
-            _, answers = sum_by_key(requests, blocks.count(), self.tables)
+            routes = Routes.plan(blocks.count(), self.tables)
+            ask = partial(_lookups, order=self.smoothing.order, routes=routes)
+            _, answers = sum_by_key(blocks.mapInArrow(ask, keyed_sums.SCHEMA), routes, self.tables)
         return _scores(blocks, answers, self.smoothing)
 
     def save(self, folder: str) -> None:
@@ -113,12 +113,14 @@ def fit_and_score(
         raise ValueError("The order must be at least 1")
     with short_lived_shuffles(docs.sparkSession):
         blocks = _blocks(docs, held_out, block_bytes)
-        senders = blocks.count()
-        requests = blocks.mapInArrow(partial(_counts, order=order), keyed_sums.SCHEMA)
-        counts, answers = sum_by_key(requests, senders)
+        routes = Routes.plan(blocks.count())
+        count = partial(_counts, order=order, routes=routes)
+        counts, answers = sum_by_key(blocks.mapInArrow(count, keyed_sums.SCHEMA), routes)
         smoothing, tables = _smoothing(counts, order), counts.rows
         for n in range(2, order + 1):
-            contexts, more = sum_by_key(_context_sums(blocks, answers, smoothing, n), senders)
+            requests = materialize(_context_sums(blocks, answers, smoothing, n, routes), "contexts")
+            contexts, more = sum_by_key(requests, routes)
+            release(requests)
             tables, answers = tables.unionByName(contexts.rows), answers.unionByName(more)
     return KatzModel(SumTable(tables, counts.bits), smoothing), _scores(blocks, answers, smoothing)
 
@@ -230,6 +232,8 @@ def _blocks(docs: DataFrame, held_out: Column, block_bytes: int) -> DataFrame:
                     "arrays": [pack([words, tokens, np.diff(offsets) + 1, is_held_out])],
                 }
             )
+        # The worker's later tasks use NumPy, which cannot reuse what Arrow keeps for itself.
+        pa.default_memory_pool().release_unused()
 
     expose_to_workers(docs.sparkSession)
     rows = docs.select(
@@ -243,24 +247,28 @@ def _each_block(batches: Iterator[pa.RecordBatch]) -> Iterator[_Block]:
     return (_Block(batch.slice(row, 1)) for batch in batches for row in range(len(batch)))
 
 
-def _count_requests(block: _Block, order: int) -> Iterator[pa.RecordBatch]:
+def _count_requests(block: _Block, order: int, routes: Routes) -> Iterator[pa.RecordBatch]:
     for n in range(1, order + 1):
         grams = block.grams(n)
-        yield request(f"counts{n}", block.id, grams.distinct, block.learned(grams))
+        yield routes.request(f"counts{n}", block.id, grams.distinct, block.learned(grams))
 
 
-def _counts(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
+def _counts(
+    batches: Iterator[pa.RecordBatch], order: int, routes: Routes
+) -> Iterator[pa.RecordBatch]:
     for block in _each_block(batches):
-        yield from _count_requests(block, order)
+        yield from _count_requests(block, order, routes)
 
 
-def _lookups(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
+def _lookups(
+    batches: Iterator[pa.RecordBatch], order: int, routes: Routes
+) -> Iterator[pa.RecordBatch]:
     for block in _each_block(batches):
-        yield from _count_requests(block, order)
+        yield from _count_requests(block, order, routes)
         for n in range(2, order + 1):
             keys = block.contexts(n).distinct
-            nothing = np.zeros(len(keys))
-            yield request(f"contexts{n}", block.id, keys, nothing.astype(np.int64), nothing, nothing)
+            zeros = [np.zeros(len(keys), kind) for kind in (np.int64, float, float)]
+            yield routes.request(f"contexts{n}", block.id, keys, *zeros)
 
 
 def _smoothing(counts: SumTable, order: int) -> Smoothing:
@@ -274,9 +282,10 @@ def _smoothing(counts: SumTable, order: int) -> Smoothing:
                 yield pa.record_batch(columns, names=["name", "count", "grams", "tokens"])
 
     tallies = counts.rows.mapInArrow(tally, "name string, count long, grams long, tokens long")
+    totals = tallies.groupBy("name", "count").sum("grams", "tokens").collect()
     seen = {f"counts{n}": [0] * (MAX_DISCOUNTED + 3) for n in range(1, order + 1)}
     train_tokens = 0
-    for name, count, grams, tokens in tallies.groupBy("name", "count").sum("grams", "tokens").collect():
+    for name, count, grams, tokens in totals:
         seen[name][count] = grams
         train_tokens += tokens if name == "counts1" else 0
     discounts, words = [good_turing_discounts(row) for row in seen.values()], seen["counts1"]
@@ -284,7 +293,9 @@ def _smoothing(counts: SumTable, order: int) -> Smoothing:
     return Smoothing(discounts, train_tokens, sum(words), freed)
 
 
-def _context_sums(blocks: DataFrame, answers: DataFrame, smoothing: Smoothing, n: int) -> DataFrame:
+def _context_sums(
+    blocks: DataFrame, answers: DataFrame, smoothing: Smoothing, n: int, routes: Routes
+) -> DataFrame:
     """Each block's part of ``total``, ``freed`` and ``covered`` for its contexts of order ``n``."""
 
     def contribute(row: pa.Table, its_answers: pa.Table) -> pa.Table:
@@ -294,7 +305,7 @@ def _context_sums(blocks: DataFrame, answers: DataFrame, smoothing: Smoothing, n
         # The c occurrences of an n-gram, in whichever blocks, cover its word once between them.
         covered = block.probabilities(n - 1, smoothing) / np.maximum(counts, 1)
         sums = [block.learned(contexts, values) for values in (None, freed, covered)]
-        return pa.table(request(f"contexts{n}", block.id, contexts.distinct, *sums))
+        return pa.table(routes.request(f"contexts{n}", block.id, contexts.distinct, *sums))
 
     together = blocks.groupBy("block").cogroup(answers.groupBy("sender"))
     return together.applyInArrow(contribute, keyed_sums.SCHEMA)

@@ -42,6 +42,28 @@ class SumTable:
     bits: int
 
 
+@dataclass(frozen=True)
+class Routes:
+    """How many senders and shards there are, and how far one hop fans out, as powers of two."""
+
+    sender_bits: int
+    table_bits: int
+    fan_bits: int
+
+    @classmethod
+    def plan(cls, senders: int, stored: SumTable | None = None) -> "Routes":
+        """Make a shard about as large as a sender, and no wider than those of ``stored`` sums."""
+        sender_bits = max(senders - 1, 0).bit_length()
+        return cls(sender_bits, max(sender_bits, stored.bits if stored else 0), FAN_BITS)
+
+    def request(self, name: str, sender: int, *arrays: np.ndarray) -> pa.RecordBatch:
+        """A sender's sorted, distinct keys and the values it adds. Zeros merely look keys up."""
+        return _cut(name, sender, arrays, self.next_bits(0))
+
+    def next_bits(self, bits: int) -> int:
+        return min(bits + self.fan_bits, self.table_bits)
+
+
 def pack(arrays: Sequence[np.ndarray]) -> list[bytes]:
     """Compress arrays. Unsigned ones are sorted keys, and are kept as their gaps."""
     packed = []
@@ -63,48 +85,48 @@ def unpack(packed: pa.ListScalar) -> list[np.ndarray]:
     return arrays
 
 
-def request(name: str, sender: int, keys: np.ndarray, *values: np.ndarray) -> pa.RecordBatch:
-    """What a sender adds to its sorted, distinct ``keys``. Zeros merely look the keys up."""
-    return _rows(name, [(0, sender, [keys, *values])])
-
-
 def read_answer(rows: pa.Table) -> list[np.ndarray]:
     """Join the rows that answer one request into the sums of each value, in the keys' order."""
     return _joined([unpack(arrays) for arrays in rows.sort_by("shard")["arrays"]])
 
 
 def sum_by_key(
-    requests: DataFrame, senders: int, stored: SumTable | None = None
+    requests: DataFrame, routes: Routes, stored: SumTable | None = None
 ) -> tuple[SumTable, DataFrame]:
-    """Add up the requests of about equally large ``senders``, on top of any ``stored`` sums.
+    """Add up the rows made by :meth:`Routes.request`, on top of any ``stored`` sums.
 
     Returns the table of sums and the answers. Both are on shared storage and have :data:`SCHEMA`.
     """
-    sender_bits = max(senders - 1, 0).bit_length()
-    table_bits = max(sender_bits, stored.bits if stored else 0)
-
-    def cut(rows: DataFrame, bits: int) -> DataFrame:
-        return rows.mapInArrow(partial(_cut_into_shards, bits=bits), SCHEMA)
-
-    def hop(sent: DataFrame, bits: int) -> tuple[DataFrame, DataFrame]:
-        if bits >= table_bits:
-            shards = cut(sent.unionByName(stored.rows) if stored else sent, table_bits)
-            settled = shards.groupBy("name", "shard").applyInArrow(_settle, SCHEMA)
-            settled = settled.withColumn("is_sum", F.isnull("sender"))
-            settled = materialize(settled, "keyed-sums", partition_by=["is_sum", "name"])
-            return settled.where("is_sum").drop("is_sum"), settled.where("NOT is_sum").drop("is_sum")
-
-        relay = F.pmod(F.xxhash64("sender"), 1 << max(sender_bits - bits, 0))
-        shards = materialize(cut(sent, bits).withColumn("relay", relay), "relayed-keys")
+
+    def settle(shards: DataFrame) -> list[DataFrame]:
+        if stored:
+            recut = partial(_cut_stored, bits=routes.table_bits)
+            shards = shards.unionByName(stored.rows.mapInArrow(recut, SCHEMA))
+        settled = shards.groupBy("name", "shard").applyInArrow(_settle, SCHEMA)
+        settled = settled.withColumn("is_sum", F.isnull("sender"))
+        settled = materialize(settled, "keyed-sums", partition_by=["is_sum", "name"])
+        return [settled.where(kind).drop("is_sum") for kind in ("is_sum", "NOT is_sum")]
+
+    def hop(shards: DataFrame, bits: int) -> list[DataFrame]:
+        if bits == routes.table_bits:
+            return settle(shards)
+
+        def forward(rows: pa.Table) -> pa.Table:
+            merger, relay = _Merger(rows), rows["relay"][0].as_py()
+            arrays = [merger.keys, *merger.sums()]
+            return pa.table(_cut(merger.name, relay, arrays, routes.next_bits(bits)))
+
+        relay = F.pmod(F.xxhash64("sender"), 1 << max(routes.sender_bits - bits, 0))
+        shards = materialize(shards.withColumn("relay", relay), "relayed-keys")
         at_relays = shards.groupBy("name", "shard", "relay")
-        sums, answers = hop(at_relays.applyInArrow(_forward, SCHEMA), bits + FAN_BITS)
+        sums, answers = hop(at_relays.applyInArrow(forward, SCHEMA), routes.next_bits(bits))
         wider = F.col("shard").bitwiseAND(-1 << (_SHARD_BITS - bits))
         to_relays = answers.withColumn("wider", wider).groupBy("name", "wider", "sender")
         passed_back = at_relays.cogroup(to_relays).applyInArrow(_pass_back, SCHEMA)
-        return sums, supersede(shards, passed_back, "relayed-sums")
+        return [sums, supersede(shards, passed_back, "relayed-sums")]
 
-    sums, answers = hop(requests, FAN_BITS)
-    return SumTable(sums, table_bits), answers
+    sums, answers = hop(requests, routes.next_bits(0))
+    return SumTable(sums, routes.table_bits), answers
 
 
 class _Merger:
@@ -138,27 +160,25 @@ def _settle(rows: pa.Table) -> pa.Table:
     return pa.table(_rows(merger.name, [stored, *merger.answers(sums)]))
 
 
-def _forward(rows: pa.Table) -> pa.Table:
-    merger, relay = _Merger(rows), rows["relay"][0].as_py()
-    return pa.table(_rows(merger.name, [(merger.shard, relay, [merger.keys, *merger.sums()])]))
-
-
 def _pass_back(rows: pa.Table, answer: pa.Table) -> pa.Table:
     merger = _Merger(rows)
     return pa.table(_rows(merger.name, merger.answers(read_answer(answer))))
 
 
-def _cut_into_shards(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[pa.RecordBatch]:
+def _cut(name: str, sender: int | None, arrays: Sequence[np.ndarray], bits: int) -> pa.RecordBatch:
+    shard = (arrays[0] >> _SHARD_BITS).view(np.int64) & (-1 << (_SHARD_BITS - bits))
+    bounds = np.flatnonzero(np.diff(shard, prepend=-1, append=-1))
+    parts = [
+        (shard[start], sender, [array[start:stop] for array in arrays])
+        for start, stop in pairwise(bounds)
+    ]
+    return _rows(name, parts)
+
+
+def _cut_stored(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for name, sender, packed in zip(batch["name"], batch["sender"], batch["arrays"]):
-            arrays = unpack(packed)
-            shard = (arrays[0] >> _SHARD_BITS).astype(np.int64) & (-1 << (_SHARD_BITS - bits))
-            bounds = np.flatnonzero(np.diff(shard, prepend=-1, append=-1))
-            parts = [
-                (shard[start], sender.as_py(), [array[start:stop] for array in arrays])
-                for start, stop in pairwise(bounds)
-            ]
-            yield _rows(name.as_py(), parts)
+        for name, packed in zip(batch["name"].to_pylist(), batch["arrays"]):
+            yield _cut(name, None, unpack(packed), bits)
 
 
 def _planes(kind: np.dtype) -> int:
