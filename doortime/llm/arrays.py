@@ -99,9 +99,16 @@ def by_bytes(batches: Iterable[pa.RecordBatch], batch_bytes: int) -> Iterator[pa
                 pending, room = [], batch_bytes
     if pending:
         yield pa.concat_batches(pending)
+    return_free_memory()
 
 
 def texts_by_bytes(arrays: Iterable[pa.Array], batch_bytes: int) -> Iterator[pa.Array]:
     """:func:`by_bytes` for a function that takes nothing but the texts."""
     batches = (pa.record_batch({"text": texts}) for texts in arrays)
     return (batch["text"] for batch in by_bytes(batches, batch_bytes))
+
+
+def return_free_memory() -> None:
+    """Give back what Arrow's and NumPy's allocators keep, which neither can use of the other's."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from doortime.llm.arrays import offsets_of, strings_of, texts_by_bytes, utf8_bytes
+from doortime.llm.arrays import hash_strings, offsets_of, strings_of, texts_by_bytes, utf8_bytes
 
 #: A worker forgets the segments that it has encoded once they and their ids take this much memory.
 MEMO_BYTES = 48 << 20
@@ -105,18 +105,31 @@ class Encoder(ABC):
         if self._known.nbytes + self._ids.nbytes > MEMO_BYTES:
             self._forget()
         segments, offsets = self._segments(texts)
-        known = len(self._known)
-        coded = pa.concat_arrays([self._known, segments]).dictionary_encode()
-        unknown = texts_by_bytes([coded.dictionary[known:]], _CALL_BYTES)
-        self._ids = pa.concat_arrays([self._ids, *map(self._encode_segments, unknown)])
-        self._known = coded.dictionary
-        return coded.indices.to_numpy()[known:], offsets
+        coded = segments.dictionary_encode()
+        distinct, hashes = coded.dictionary, hash_strings(coded.dictionary)
+        # A hash only points to where the segment may be. Its bytes decide.
+        places = self._by_hash.take(np.searchsorted(self._hashes, hashes), mode="clip")
+        new = np.flatnonzero(pc.not_equal(self._known.take(places), distinct))
+        new = new[np.argsort(hashes[new])]
+        places[new] = len(self._known) + np.arange(len(new))
+        self._learn(distinct.take(new), hashes[new], places[new])
+        return places[coded.indices.to_numpy()], offsets
+
+    def _learn(self, segments: pa.Array, sorted_hashes: np.ndarray, places: np.ndarray) -> None:
+        calls = texts_by_bytes([segments], _CALL_BYTES)
+        self._ids = pa.concat_arrays([self._ids, *map(self._encode_segments, calls)])
+        self._known = pa.concat_arrays([self._known, segments])
+        at = np.searchsorted(self._hashes, sorted_hashes)
+        self._hashes = np.insert(self._hashes, at, sorted_hashes)
+        self._by_hash = np.insert(self._by_hash, at, places)
 
     def _token_offsets(self, codes: np.ndarray) -> np.ndarray:
         return offsets_of(self._ids.value_lengths().to_numpy()[codes])
 
     def _forget(self) -> None:
-        self._known, self._ids = pa.array([], pa.large_string()), pa.array([], _IDS)
+        """Start the memo with the empty segment alone."""
+        self._known, self._ids = pa.array([""], pa.large_string()), pa.array([[]], _IDS)
+        self._hashes, self._by_hash = hash_strings(self._known), np.zeros(1, np.int32)
 
 
 class _SentencePiece(Encoder):

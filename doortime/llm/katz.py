@@ -1,7 +1,8 @@
 """Scoring documents with a Katz backoff n-gram model that is learned from the whole corpus.
 
 See Katz, "Estimation of Probabilities from Sparse Data for the Language Model Component of a Speech
-Recognizer" (IEEE ASSP, 1987). For a word ``w`` after the context ``h``, whose shorter form is ``h'``::
+Recognizer" (IEEE ASSP, 1987). For a word ``w`` after the context ``h``, whose shorter form is
+``h'``::
 
     P(w | h) = discount(c) * c / total(h)                            if c = count(h w) > 0
     P(w | h) = freed(h) / total(h) / (1 - covered(h)) * P(w | h')    otherwise
@@ -30,7 +31,7 @@ from pyspark.sql import functions as F
 from doortime.llm import keyed_sums
 from doortime.llm.arrays import by_bytes, hash_strings, offsets_of, scramble, split_words
 from doortime.llm.keyed_sums import Routes, SumTable, pack, read_answer, sum_by_key, unpack
-from doortime.llm.runtime import expose_to_workers, short_lived_shuffles
+from doortime.llm.runtime import prepare_workers, short_lived_shuffles
 from doortime.sources.files import Location, join
 from doortime.sources.workspace import materialize, release
 
@@ -74,7 +75,7 @@ class KatzModel:
     smoothing: Smoothing
 
     def score(self, docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-        """Score other documents. The result is as for the held-out ones of :func:`fit_and_score`."""
+        """Score other documents, as :func:`fit_and_score` does the held-out ones."""
         with short_lived_shuffles(docs.sparkSession):
             blocks = _blocks(docs, F.lit(True), block_bytes)
             routes = Routes.plan(blocks.count(), self.tables)
@@ -101,13 +102,14 @@ def fit_and_score(
     """Learn from the rows that are not ``held_out``, and score all rows in the same shuffles.
 
     Tokens are the words, with A to Z in lower case, and one end of text. Per row the scores are
-    ``doc_id``, ``held_out``, ``n_tokens``, ``n_known`` (tokens seen in training), and the text's log10
-    probability under an add-one unigram model, ``base_score``, and under the Katz model, ``score``.
+    ``doc_id``, ``held_out``, ``n_tokens``, ``n_known`` (tokens seen in training), and the text's
+    log10 probability under an add-one unigram model, ``base_score``, and under the Katz model,
+    ``score``.
 
     A null or empty text is the end token alone, and a very long one is scored whole. Repeated rows
-    and rows without an id all count and are all scored. A null ``held_out`` means no. With nothing to
-    learn from every token is unknown and every score is 0. An empty table gives no scores, and other
-    columns are ignored.
+    and rows without an id all count and are all scored. A null ``held_out`` means no. With nothing
+    to learn from every token is unknown and every score is 0. An empty table gives no scores, and
+    other columns are ignored.
     """
     if order < 1:
         raise ValueError("The order must be at least 1")
@@ -126,7 +128,7 @@ def fit_and_score(
 
 
 def good_turing_discounts(seen: Sequence[int]) -> list[float]:
-    """Katz's discounts for the counts up to ``MAX_DISCOUNTED + 1``, given ``seen[c]`` n-grams of each.
+    """Katz's discount for each count c to ``MAX_DISCOUNTED + 1``, given ``seen[c]`` n-grams.
 
     Few data or many copied texts can push an estimate outside (0, 1). That count then loses Ney's
     absolute discount instead.
@@ -174,7 +176,7 @@ class _Block:
         return self._grams[n]
 
     def contexts(self, n: int) -> _Keys:
-        """A token's context is the shorter n-gram of the token before it, or the start of a text."""
+        """A token's context is the shorter n-gram of the token before it, or a text's start."""
         shorter = self.grams(n - 1)
         of_token = np.roll(shorter.of_token, 1)
         of_token[self.starts] = len(shorter.distinct)
@@ -232,10 +234,8 @@ def _blocks(docs: DataFrame, held_out: Column, block_bytes: int) -> DataFrame:
                     "arrays": [pack([words, tokens, np.diff(offsets) + 1, is_held_out])],
                 }
             )
-        # The worker's later tasks use NumPy, which cannot reuse what Arrow keeps for itself.
-        pa.default_memory_pool().release_unused()
 
-    expose_to_workers(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     rows = docs.select(
         F.col("doc_id").cast("long"), "text", F.equal_null(held_out, F.lit(True)).alias("held_out")
     )
@@ -277,8 +277,9 @@ def _smoothing(counts: SumTable, order: int) -> Smoothing:
             for name, arrays in zip(batch["name"].to_pylist(), batch["arrays"]):
                 _, values = unpack(arrays)
                 classes = np.minimum(values, MAX_DISCOUNTED + 2)
-                grams, tokens = np.bincount(classes, None, 1), np.bincount(classes, values, 1)
-                columns = [[name] * len(grams), np.arange(len(grams)), grams, tokens.astype(np.int64)]
+                grams = np.bincount(classes, minlength=1)
+                tokens = np.bincount(classes, values, minlength=1).astype(np.int64)
+                columns = [[name] * len(grams), np.arange(len(grams)), grams, tokens]
                 yield pa.record_batch(columns, names=["name", "count", "grams", "tokens"])
 
     tallies = counts.rows.mapInArrow(tally, "name string, count long, grams long, tokens long")

@@ -4,9 +4,9 @@ This is ``sum(value) over (partition by key)`` for tables with about as many key
 words. A Spark row per key would be several times the size of the text, so keys travel as sorted,
 compressed arrays, one row for each *sender* and *shard*. A shard is a range of 64-bit hash keys.
 
-No sender addresses more than ``2 ** FAN_BITS`` shards, and no task hears from many more senders than
-that. Where there are more, relays add up a group of senders and forward the sums to narrower shards.
-So rows stay large at any scale, and a key that every block holds is summed in a tree.
+No sender addresses more than ``2 ** FAN_BITS`` shards, and no task hears from many more senders
+than that. Where there are more, relays add up a group of senders and forward the sums to narrower
+shards. So rows stay large at any scale, and a key that every block holds is summed in a tree.
 """
 
 from collections.abc import Iterator, Sequence
@@ -29,7 +29,7 @@ FAN_BITS = 10
 SCHEMA = "name string, shard long, sender long, arrays array<binary>"
 
 _ARROW_SCHEMA = pa.schema(
-    {"name": pa.string(), "shard": pa.int64(), "sender": pa.int64(), "arrays": pa.list_(pa.binary())}
+    dict(name=pa.string(), shard=pa.int64(), sender=pa.int64(), arrays=pa.list_(pa.binary()))
 )
 _SHARD_BITS = 32
 
@@ -182,7 +182,7 @@ def _cut_stored(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[pa.Rec
 
 
 def _planes(kind: np.dtype) -> int:
-    """Integers compress best with like bytes together, being small. Floats repeat only as a whole."""
+    """Small integers compress best with like bytes together. Floats repeat only as a whole."""
     return 1 if kind.kind == "f" else kind.itemsize
 
 

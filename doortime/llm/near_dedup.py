@@ -25,15 +25,15 @@ from pyspark.sql import functions as F
 
 from doortime.llm.arrays import by_bytes
 from doortime.llm.grouping import connect, with_roots
-from doortime.llm.runtime import expose_to_workers, join_ids, short_lived_shuffles
+from doortime.llm.runtime import join_ids, prepare_workers, short_lived_shuffles
 from doortime.llm.superminhash import band_keys, shingle_sets, signatures
 from doortime.operators.frames import lookup
 from doortime.sources.workspace import materialize, release, supersede
 
 #: Pairs are verified in tiles whose sets hold about this many shingles at most.
-TILE_SHINGLES = 2_000_000
+TILE_SHINGLES = 500_000
 
-_BATCH_BYTES = 2 << 20
+_BATCH_BYTES = 1 << 20
 _SIGNED = "doc_id long, size long, digest binary, buckets array<long>"
 _SETS = "node long, shingles array<long>"
 
@@ -59,7 +59,7 @@ def near_duplicates(
     columns are ignored.
     """
     spark = docs.sparkSession
-    expose_to_workers(spark)
+    prepare_workers(spark)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     sign = partial(_sign, width=shingle_words, bands=bands, band_slots=band_slots, seed=seed)
     with short_lived_shuffles(spark):
@@ -197,7 +197,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
         return _similar_pairs(these, their_sets, min_percent)
 
     tiles = tiled.groupBy("tile").cogroup(loaded.groupBy("tile"))
-    return tiles.applyInArrow(verify, "node long, other long")
+    return supersede(pairs, tiles.applyInArrow(verify, "node long, other long"), "links")
 
 
 def _similar_pairs(pairs: pa.Table, sets: pa.Table, min_percent: int) -> pa.Table:

@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from doortime.llm.arrays import by_bytes, offsets_of, owners
 from doortime.llm.encoders import load_encoder
-from doortime.llm.runtime import expose_to_workers
+from doortime.llm.runtime import prepare_workers
 from doortime.llm.token_counts import BATCH_BYTES
 
 CAPACITY = 4096
@@ -95,7 +95,7 @@ def cut_pieces(
     Returns ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before it), ``length`` and
     ``token_ids``, as little-endian unsigned 32-bit integers.
     """
-    expose_to_workers(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     cut = partial(_cut, path=tokenizer_path, end_id=end_id, capacity=capacity)
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, _PIECES)
 
@@ -126,7 +126,7 @@ def place_pieces(
         "stream", "wave", F.desc("row.length"), "row.doc_id", "row.piece"
     )
     schema = StructType(list(pieces.schema)).add("sequence_id", "long").add("offset", "long")
-    expose_to_workers(pieces.sparkSession)
+    prepare_workers(pieces.sparkSession)
     return ordered.mapInArrow(partial(_place, capacity=capacity, open_bins=open_bins), schema)
 
 

@@ -13,14 +13,19 @@ from doortime.sources.workspace import materialize
 #: Up to this many ids, about 50 MB as a hash table, are sent to every executor.
 BROADCAST_IDS = 1_000_000
 
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def expose_to_workers(spark: SparkSession) -> None:
-    """Let the Python workers of a local session import this library when it is not installed.
+def prepare_workers(spark: SparkSession) -> None:
+    """Make a session ready to run this library's functions in Python workers.
 
-    A cluster gets it through ``--py-files`` or its image, and is left alone.
+    Unless the user has chosen a size, Arrow batches are limited to a few megabytes: workers hold
+    them outside the memory that Spark manages. Local workers are also told where the library is, in
+    case it is not installed. A cluster gets it through ``--py-files`` or its image.
     """
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, "4m")
     context = spark.sparkContext
     root = str(Path(__file__).resolve().parents[2])
     paths = [path for path in context.environment.get("PYTHONPATH", "").split(os.pathsep) if path]

@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from doortime.llm.randomness import infer_encoding
-from doortime.llm.runtime import expose_to_workers
+from doortime.llm.runtime import prepare_workers
 from doortime.llm.spans import SPAN_TYPE, text_key
 from doortime.operators.frames import fan_out
 from doortime.sources.workspace import materialize
@@ -67,7 +67,7 @@ def find_secrets(
     marks however often it recurs. An empty table gives an empty result, and other columns are
     ignored.
     """
-    expose_to_workers(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     schema = StructType.fromDDL(_SCANNED)
     scan = partial(_scan, min_length=min_length, schema=to_arrow_schema(schema))
     texts = docs.select("doc_id", text_key("text").alias("text_key"), "text")

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from doortime.llm.arrays import texts_by_bytes
 from doortime.llm.encoders import load_encoder
-from doortime.llm.runtime import expose_to_workers
+from doortime.llm.runtime import prepare_workers
 
-BATCH_BYTES = 12 << 20
+BATCH_BYTES = 4 << 20
 
 
 def token_count(text: Column | str, tokenizer_path: str, batch_bytes: int = BATCH_BYTES) -> Column:
@@ -37,7 +37,7 @@ def count_tokens(
     empty table gives an empty one. A null or empty text has no bytes and no tokens. A very long
     text is counted whole, in segments that no token crosses. Other columns are ignored.
     """
-    expose_to_workers(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     return docs.select(
         "doc_id",
         F.zeroifnull(F.octet_length("text")).cast("long").alias("n_bytes"),

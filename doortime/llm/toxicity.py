@@ -1,12 +1,13 @@
 """Toxicity by compression distance.
 
 Two Zstandard dictionaries are trained, one on toxic and one on ordinary text. Every *window* of a
-document, which is one word long, is compressed with both. A window is a *hit* if the toxic dictionary
-makes it short enough, and shorter by enough than the ordinary one does. The score rests on the
-passage with the most hits, so a long harmless text does not dilute an abusive paragraph.
+document, which is one word long, is compressed with both. A window is a *hit* if the toxic
+dictionary makes it short enough, and shorter by enough than the ordinary one does. The score rests
+on the passage with the most hits, so a long harmless text does not dilute an abusive paragraph.
 
 Most of a toxic document is ordinary language. The toxic dictionary is therefore trained only on the
-windows that set toxic documents apart; otherwise the two dictionaries would differ mainly by chance.
+windows that set toxic documents apart; otherwise the two dictionaries would differ mainly by
+chance.
 """
 
 import heapq
@@ -25,12 +26,13 @@ from doortime.llm.arrays import (
     Words,
     offsets_of,
     owners,
+    return_free_memory,
     split_words,
     strings_of,
     texts_by_bytes,
     utf8_bytes,
 )
-from doortime.llm.runtime import expose_to_workers
+from doortime.llm.runtime import prepare_workers
 from doortime.operators.frames import stack
 from doortime.sources.workspace import materialize, release
 
@@ -38,7 +40,7 @@ THRESHOLD = 0.7
 PASSAGE_WORDS = 256
 DICTIONARY_BYTES = 110_000
 
-_BATCH_BYTES = 12 << 20
+_BATCH_BYTES = 4 << 20
 _FOLDS = 4
 _RIDGE = 0.1
 _NEWTON_STEPS = 100
@@ -64,7 +66,7 @@ _BLANK_PUNCTUATION = np.array([b if b > 127 or chr(b).isalnum() else 32 for b in
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Two dictionaries, the two thresholds for a hit, and the logistic curve from hits to scores."""
+    """Two dictionaries, the two thresholds for a hit, and the curve from hits to scores."""
 
     toxic_dictionary: bytes
     ordinary_dictionary: bytes
@@ -101,7 +103,32 @@ def fit_toxicity(
     ids and texts are left out, and a document labelled both ways counts as toxic. Without examples
     of both classes all texts get the same score, which is 0.5 if there are no examples at all.
     """
-    sample, class_sizes = _labelled_sample(docs, labels, sample_docs, sample_bytes)
+    model = _fit(*_labelled_sample(docs, labels, sample_docs, sample_bytes))
+    return_free_memory()
+    return model
+
+
+def score_toxicity(
+    docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD
+) -> DataFrame:
+    """Per row: ``doc_id``, ``score`` from 0 to 1, and ``predicted``: 1 from ``threshold`` up.
+
+    There is no shuffle, and a score depends on nothing but the whole text. A null or empty text has
+    no hits and gets the score of that. Repeated rows and rows without an id are scored like any
+    other. An empty table gives an empty result, and other columns are ignored.
+    """
+    prepare_workers(docs.sparkSession)
+    scored = docs.select("doc_id", model.score("text").alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+
+
+def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
+    """The rows of ``docs`` that score below ``threshold``, with all their columns."""
+    prepare_workers(docs.sparkSession)
+    return docs.where(model.score("text") < threshold)
+
+
+def _fit(sample: pa.Table, class_sizes: np.ndarray) -> ToxicityModel:
     is_toxic = sample["toxic"].to_numpy()
     words, windows = _windows(sample["text"].combine_chunks())
     windows, rank = np.unique(windows, return_inverse=True)
@@ -127,26 +154,6 @@ def fit_toxicity(
     return ToxicityModel(*trainer.dictionaries(fold >= 0), *thresholds, coefficients)
 
 
-def score_toxicity(
-    docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD
-) -> DataFrame:
-    """Per row: ``doc_id``, ``score`` from 0 to 1, and ``predicted``: 1 from ``threshold`` up.
-
-    There is no shuffle, and a score depends on nothing but the whole text. A null or empty text has
-    no hits and gets the score of that. Repeated rows and rows without an id are scored like any
-    other. An empty table gives an empty result, and other columns are ignored.
-    """
-    expose_to_workers(docs.sparkSession)
-    scored = docs.select("doc_id", model.score("text").alias("score"))
-    return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
-
-
-def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
-    """The rows of ``docs`` that score below ``threshold``, with all their columns."""
-    expose_to_workers(docs.sparkSession)
-    return docs.where(model.score("text") < threshold)
-
-
 class _Evidence:
     """What the compressed lengths of their windows say about a batch of texts."""
 
@@ -214,11 +221,12 @@ class _Trainer:
     def _distinctive(self, toxic: np.ndarray, ordinary: np.ndarray) -> np.ndarray:
         """Greedily pick enriched stems that cover the toxic texts, and return their windows.
 
-        A text loses weight as it is covered. So many copies of one toxic text bring in a few of their
-        words, not all.
+        A text loses weight as it is covered. So many copies of one toxic text bring in a few of
+        their words, not all.
         """
         holders = [self._holders(texts) for texts in (toxic, ordinary)]
-        in_toxic, in_ordinary = (sums[self._to] - sums[self._from] for sums in map(offsets_of, holders))
+        running = map(offsets_of, holders)
+        in_toxic, in_ordinary = (sums[self._to] - sums[self._from] for sums in running)
         purity = in_toxic / (in_toxic + in_ordinary + _DOUBT)
         enriched = in_toxic * ordinary.sum() >= _ENRICHMENT * in_ordinary * toxic.sum()
         bounds = in_toxic * purity
@@ -296,7 +304,8 @@ def _lengths(dictionary: bytes, windows: np.ndarray) -> np.ndarray:
     """The bytes that each window adds to a compressed frame."""
     parameters = zstandard.ZstdCompressionParameters(**_PARAMETERS, **_TABLE_BITS)
     # The last bytes of a dictionary are never matched, so it ends in some that no text holds.
-    prepared = zstandard.ZstdCompressionDict(dictionary + b"\xff" * 8, zstandard.DICT_TYPE_RAWCONTENT)
+    content = dictionary + b"\xff" * 8
+    prepared = zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT)
     prepared.precompute_compress(compression_params=parameters)
     compress = zstandard.ZstdCompressor(dict_data=prepared, compression_params=parameters).compress
     frames = (len(compress(window + _PADDING)) for window in windows)
@@ -314,7 +323,8 @@ def _fit_logistic(
 
     def loss(these: np.ndarray) -> float:
         margins = features @ these
-        return weights @ (np.logaddexp(0, margins) - outcomes * margins) + _RIDGE / 2 * these @ these
+        surprise = np.logaddexp(0, margins) - outcomes * margins
+        return weights @ surprise + _RIDGE / 2 * these @ these
 
     coefficients = np.zeros(features.shape[1])
     for _ in range(_NEWTON_STEPS):

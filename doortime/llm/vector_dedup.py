@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from doortime.llm.forest import grow_forest, unit_rows
 from doortime.llm.grouping import connect, union_find, with_roots
-from doortime.llm.runtime import expose_to_workers, short_lived_shuffles
+from doortime.llm.runtime import prepare_workers, short_lived_shuffles
 from doortime.operators.frames import lookup
 from doortime.sources.workspace import materialize, supersede
 
@@ -40,7 +40,7 @@ def near_duplicate_vectors(
     if not 0 < recall < 1:
         raise ValueError("recall must lie between 0 and 1")
     spark = embeddings.sparkSession
-    expose_to_workers(spark)
+    prepare_workers(spark)
     is_usable = (
         F.isnotnull("vec_id")
         & F.forall("embedding", lambda x: F.abs(x) < float("inf"))
