@@ -17,11 +17,11 @@ from tokenizers import Tokenizer
 
 from doortime.llm.arrays import hash_strings, offsets_of, strings_of, texts_by_bytes, utf8_bytes
 
-#: A worker forgets the segments that it has encoded once they and their ids take this much memory.
-MEMO_BYTES = 48 << 20
+#: A worker halves its memo of encoded segments whenever they and their ids take this much memory.
+MEMO_BYTES = 16 << 20
 
-_CALL_BYTES = 16 << 10
-_IDS = pa.large_list(pa.uint32())
+_CALL_BYTES = 64 << 10
+_IDS = pa.list_(pa.uint32())
 _SPACE = ord(" ")
 
 # In UTF-8, the first bytes of all white space beyond ASCII and of SentencePiece's own space mark,
@@ -61,7 +61,8 @@ class Encoder(ABC):
     """Encodes arrays of texts without adding special tokens. A null text counts as empty."""
 
     def __init__(self) -> None:
-        self._forget()
+        self._known, self._ids = pa.array([""]), pa.array([[]], _IDS)
+        self._hashes, self._by_hash = _short_hashes(self._known), np.zeros(1, np.int32)
         self.cuts_texts = True
         self.cuts_texts = self.encode(pa.array([_PROBE]))[0].tolist() == self._call([_PROBE])[0]
 
@@ -102,11 +103,12 @@ class Encoder(ABC):
 
     def _look_up(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The texts' segments as a ragged array of positions in the memo, which learns new ones."""
-        if self._known.nbytes + self._ids.nbytes > MEMO_BYTES:
-            self._forget()
+        while self._known.nbytes + self._ids.nbytes > MEMO_BYTES:
+            self._forget_later_half()
         segments, offsets = self._segments(texts)
         coded = segments.dictionary_encode()
-        distinct, hashes = coded.dictionary, hash_strings(coded.dictionary)
+        distinct = coded.dictionary.cast(pa.string())
+        hashes = _short_hashes(distinct)
         # A hash only points to where the segment may be. Its bytes decide.
         places = self._by_hash.take(np.searchsorted(self._hashes, hashes), mode="clip")
         new = np.flatnonzero(pc.not_equal(self._known.take(places), distinct))
@@ -126,10 +128,12 @@ class Encoder(ABC):
     def _token_offsets(self, codes: np.ndarray) -> np.ndarray:
         return offsets_of(self._ids.value_lengths().to_numpy()[codes])
 
-    def _forget(self) -> None:
-        """Start the memo with the empty segment alone."""
-        self._known, self._ids = pa.array([""], pa.large_string()), pa.array([[]], _IDS)
-        self._hashes, self._by_hash = hash_strings(self._known), np.zeros(1, np.int32)
+    def _forget_later_half(self) -> None:
+        """The segments that came first are the common ones."""
+        kept = np.arange(max(len(self._known) // 2, 1))
+        self._known, self._ids = self._known.take(kept), self._ids.take(kept)
+        is_kept = self._by_hash < len(kept)
+        self._hashes, self._by_hash = self._hashes[is_kept], self._by_hash[is_kept]
 
 
 class _SentencePiece(Encoder):
@@ -183,6 +187,10 @@ class _WordEnds(_Tokenizers):
         ends = np.flatnonzero(self._ends_word[ids]) + 1
         if not self.cuts_texts or len(ends) != plain.sum():
             return super()._encode_segments(segments)
-        words = pa.LargeListArray.from_arrays(np.append(0, ends), ids)
+        words = pa.ListArray.from_arrays(np.append(0, ends), ids)
         others = super()._encode_segments(segments.filter(~plain))
         return pa.concat_arrays([others, words]).take(plain.argsort(kind="stable").argsort())
+
+
+def _short_hashes(segments: pa.Array) -> np.ndarray:
+    return hash_strings(segments).astype(np.uint32)

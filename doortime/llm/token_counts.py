@@ -10,7 +10,7 @@ from doortime.llm.arrays import texts_by_bytes
 from doortime.llm.encoders import load_encoder
 from doortime.llm.runtime import prepare_workers
 
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 2 << 20
 
 
 def token_count(text: Column | str, tokenizer_path: str, batch_bytes: int = BATCH_BYTES) -> Column:
