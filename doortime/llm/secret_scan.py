@@ -13,9 +13,10 @@ import re
 from collections.abc import Iterator
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -47,6 +48,7 @@ MAX_REGULARITY = 40
 
 _REPLACEMENT = "[SECRET]"
 _BANDS_PER_DOUBLING = 4
+_BANDS = 31 * _BANDS_PER_DOUBLING
 _NOT_ALPHANUMERIC = re.compile(r"[^A-Za-z0-9]+")
 _SCANNED = (
     f"doc_id long, text_key binary, known array<{SPAN_TYPE}>, "
@@ -75,14 +77,12 @@ def find_secrets(
 
     marks = F.lit(_pass_marks(scanned, false_discovery_rate)).cast("array<int>")
     passed = F.filter("candidates", lambda one: one.regularity <= F.get(marks, one.band))
-    added = F.array_compact(passed["span"])
-    return scanned.select(
-        "doc_id", "text_key", F.array_sort(F.concat("known", added)).alias("spans")
-    )
+    spans = F.array_sort(F.concat("known", passed["span"]))
+    return scanned.select("doc_id", "text_key", spans.alias("spans"))
 
 
 def _pass_marks(scanned: DataFrame, false_discovery_rate: float) -> list[int]:
-    """The highest regularity that passes in each band of lengths, or -1. There are 124 at most."""
+    """The highest regularity that passes in each band of lengths, or -1 if none does."""
     both = fan_out(
         {"regularity": F.col(name), "is_decoy": name == "decoy"} for name in ("regularity", "decoy")
     )
@@ -96,20 +96,22 @@ def _pass_marks(scanned: DataFrame, false_discovery_rate: float) -> list[int]:
         .groupBy("band", "regularity")
         .agg(F.count_if(~F.col("is_decoy")).alias("real"), F.count_if("is_decoy").alias("decoys"))
     )
-    band = Window.partitionBy("band")
-    passing = band.orderBy("regularity")
-    by_chance = F.zeroifnull(
-        F.try_divide(F.sum("decoys").over(passing), F.sum("decoys").over(band))
-    )
-    allowed = F.sum("real").over(passing) * false_discovery_rate
-    marks = dict(
-        counts.withColumn("controlled", by_chance * F.sum("real").over(band) <= allowed)
-        .where(F.col("controlled") & (F.col("regularity") <= MAX_REGULARITY))
-        .groupBy("band")
-        .max("regularity")
-        .collect()
-    )
-    return [marks.get(at, -1) for at in range(max(marks, default=0) + 1)]
+    tallies = np.zeros((_BANDS, MAX_REGULARITY + 2, 2))
+    for band, regularity, *found in counts.collect():
+        tallies[band, regularity] = found
+    return [_pass_mark(*band.cumsum(axis=0).T, false_discovery_rate) for band in tallies]
+
+
+def _pass_mark(real: np.ndarray, decoys: np.ndarray, false_discovery_rate: float) -> int:
+    """One band's mark, from the numbers of its candidates and decoys up to each regularity.
+
+    That no decoy passes proves little when they are few. So one more is imagined, whose chance to
+    pass falls tenfold with every ten points that the mark is lowered.
+    """
+    marks = np.arange(MAX_REGULARITY + 1)
+    by_chance = (decoys[marks] + 10 ** ((marks - MAX_REGULARITY) / 10)) / (decoys[-1] + 1)
+    is_controlled = by_chance * real[-1] <= false_discovery_rate * real[marks]
+    return int(marks[is_controlled].max(initial=-1))
 
 
 def _scan(
@@ -135,19 +137,21 @@ def _known_spans(text: str) -> list[tuple]:
 
 
 def _candidates(text: str, run: re.Pattern, known: list[tuple]) -> Iterator[tuple]:
-    """Candidates inside a known span have no span of their own, but help to set the pass marks."""
+    """The runs of key characters that the known spans do not cover, each with its decoy."""
     is_known = bytearray(len(text))
     for start, end, *_ in known:
         is_known[start:end] = b"\1" * (end - start)
-    prose = None
-    for match in run.finditer(text):
-        if prose is None:
-            prose = run.sub("", text)
+    runs = list(run.finditer(text))
+    prose, taken_out = run.sub("", text) if runs else text, 0
+    for match in runs:
         string, (start, end) = match[1], match.span()
-        near = max(min(start, len(prose)) - 2 * len(string), 0)
+        near = max(start - taken_out - 2 * len(string), 0)
+        taken_out += end - start
+        if 0 not in is_known[start:end]:
+            continue
         decoy = _NOT_ALPHANUMERIC.sub("", prose[near : near + 2 * len(string)])[: len(string)]
         yield (
-            (start, end, "random", _REPLACEMENT) if 0 in is_known[start:end] else None,
+            (start, end, "random", _REPLACEMENT),
             xxhash.xxh3_64_digest(string.encode()),
             int(_BANDS_PER_DOUBLING * math.log2(len(string))),
             _regularity(string),

@@ -78,6 +78,14 @@ def test_keys_are_found_and_false_discoveries_stay_rare(spark):
     assert true >= 0.97 * len(keys) and true >= 0.98 * len(flagged)
 
 
+def test_long_words_are_no_secrets_however_many_known_ones_there_are(spark):
+    keys = [random_key(ENCODINGS[5], 20, at) for at in range(2000)]
+    long_words = [prose(at, 12).replace(" ", "")[:20] for at in range(2000)]
+    rows = [(at, f"{prose(at, 40)} {long_words[at]} token={keys[at]}") for at in range(2000)]
+    kinds = find_secrets(documents(spark, rows)).selectExpr("explode(spans.kind)").distinct()
+    assert tuples(kinds) == [("assign",)]
+
+
 def test_odd_rows_are_redacted_and_an_empty_table_is_empty(spark):
     key = random_key(ENCODINGS[5], 40, 1)
     leaks = [
