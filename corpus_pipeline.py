@@ -9,6 +9,8 @@ of any name and an empty table. What it makes of them is in its docstring and in
 operator.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,7 @@ from doortime.llm.packing import pack_documents
 from doortime.llm.queries import END_OF_DOCUMENT, PACKING_TOKENIZER, toxicity_model
 from doortime.llm.tables import read_documents
 from doortime.llm.toxicity import drop_toxic
+from doortime.session import get_session
 from doortime.sources.workspace import materialize
 
 #: The share of the cleaned corpus's words that the mix draws.
@@ -67,3 +70,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=run.__doc__)
+    parser.add_argument("data", help="the folder of the documents and labels tables")
+    parser.add_argument("output", help="a new Parquet folder for the packed pieces")
+    args = parser.parse_args()
+    run(get_session("corpus-pipeline"), args.data).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
