@@ -105,10 +105,12 @@ def accept_deliveries(arrived: Deliveries, landing_dir: str, *, strict: bool = F
 
 def read_landing(spark: SparkSession, landing_dir: str) -> tuple[DataFrame, DataFrame]:
     """The hospital and the measure extract, all columns text. A missing one is an error."""
-    return (
-        read_csv(spark, join(landing_dir, HOSPITAL_EXTRACT), HOSPITAL_COLUMNS),
-        read_csv(spark, join(landing_dir, MEASURE_EXTRACT), LANDING_MEASURE_COLUMNS),
+    hospitals, measures = run_together(
+        spark,
+        lambda: read_csv(spark, join(landing_dir, HOSPITAL_EXTRACT), HOSPITAL_COLUMNS),
+        lambda: read_csv(spark, join(landing_dir, MEASURE_EXTRACT), LANDING_MEASURE_COLUMNS),
     )
+    return hospitals, measures
 
 
 def open_source(

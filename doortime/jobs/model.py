@@ -147,8 +147,7 @@ class StarSchema:
         return dates
 
     def build_from_usage(self, usage: DataFrame) -> None:
-        """Replace the stored :func:`star.measure_usage`, and then the two dimensions it feeds."""
-        usage = self.table(MEASURE_USAGE).replace(usage)
+        """Replace the measure and date dimensions, from a stored :func:`star.measure_usage`."""
         run_together(
             self.spark,
             lambda: self.build_measure_dimension(usage),
@@ -173,21 +172,24 @@ class StarSchema:
         return self._publish(MART, self._ranked(inputs))
 
     def _build_and_test(self, hospitals: DataFrame, measures: DataFrame) -> list[TableHealth]:
-        dimension, fact, _ = run_together(
+        dimension, fact, usage = run_together(
             self.spark,
             lambda: self.table(DIM_HOSPITAL).replace(star.hospital_dimension(hospitals)),
             lambda: self.table(FACT).replace(star.measure_fact(measures)),
-            lambda: self.build_from_usage(star.measure_usage(measures)),
+            lambda: self.table(MEASURE_USAGE).replace(star.measure_usage(measures)),
         )
 
+        def finish_dimensions() -> list[TableHealth]:
+            self.build_from_usage(usage)
+            return self.test([name for name in TABLE_KEYS if name != MART])
+
         def finish_mart() -> list[TableHealth]:
             self.table(MART).replace(self._ranked(mart.mart_inputs(dimension, fact)))
             return self.test([MART])
 
-        # Ranking keeps few cores busy, so the other tables are tested in the meantime.
-        others = [name for name in TABLE_KEYS if name != MART]
-        tested, last = run_together(self.spark, lambda: self.test(others), finish_mart)
-        return [*tested, *last]
+        # Ranking keeps few cores busy, so the other tables are finished in the meantime.
+        others, last = run_together(self.spark, finish_dimensions, finish_mart)
+        return [*others, *last]
 
     def _publish(self, name: str, rows: DataFrame) -> DataFrame:
         return self.table(name).replace(rows, key_audit(name, TABLE_KEYS[name], allow_empty=True))

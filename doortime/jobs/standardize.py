@@ -73,6 +73,9 @@ def standardize(
         for table, rows in extracts.items():
             refuse(_PLANS[table].faulty(rows), table.name)
 
+    def build(table: TableSpec) -> DataFrame:
+        return caches.enter_context(cached(_PLANS[table].sorted_out(extracts[table])))
+
     def check(table: TableSpec) -> RowAccount:
         rules = KeyRules(table.name, built[table], table.key)
         is_kept = F.isnull("rejection_no")
@@ -96,10 +99,7 @@ def standardize(
         log.info("Curated in %s: %s", curated_dir, accounts[table])
 
     with ExitStack() as caches:
-        built = {
-            table: caches.enter_context(cached(_PLANS[table].sorted_out(rows)))
-            for table, rows in extracts.items()
-        }
+        built = for_each(spark, extracts, build)
         accounts = for_each(spark, extracts, check)
         for_each(spark, extracts, publish)
     return list(accounts.values())

@@ -139,7 +139,7 @@ def _carry_into_star(
         star.spark,
         lambda: star.table(DIM_HOSPITAL).upsert(hospital_dimension(hospitals), HOSPITAL_KEY),
         lambda: star.table(FACT).upsert(measure_fact(measures), MEASURE_KEY),
-        lambda: star.build_from_usage(usage),
+        lambda: star.build_from_usage(star.table(MEASURE_USAGE).replace(usage)),
         lambda: update_mart(star, hospitals, measures),
     )
     dimensions = [DIM_HOSPITAL, DIM_MEASURE, DIM_DATE]
