@@ -29,7 +29,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doortime.llm import keyed_sums
-from doortime.llm.arrays import by_bytes, hash_strings, offsets_of, scramble, split_words
+from doortime.llm.arrays import (
+    by_bytes,
+    hash_strings,
+    offsets_of,
+    return_free_memory,
+    scramble,
+    split_words,
+)
 from doortime.llm.keyed_sums import Routes, SumTable, pack, read_answer, sum_by_key, unpack
 from doortime.llm.runtime import prepare_workers, short_lived_shuffles
 from doortime.sources.files import Location, join
@@ -152,6 +159,16 @@ class _Keys(NamedTuple):
     distinct: np.ndarray
     of_token: np.ndarray
 
+    @classmethod
+    def of(cls, keys: np.ndarray) -> "_Keys":
+        """What ``numpy.unique`` gives, in half its memory. Sorts ``keys`` in place."""
+        order = np.argsort(keys).astype(np.int32)
+        keys.sort()
+        is_new = np.append(True, keys[1:] != keys[:-1])
+        of_token = np.empty_like(order)
+        of_token[order] = np.cumsum(is_new, dtype=np.int32) - 1
+        return cls(keys[is_new], of_token)
+
 
 class _Block:
     """The tokens of some documents, and whatever the tables have answered about them."""
@@ -170,9 +187,9 @@ class _Block:
     def grams(self, n: int) -> _Keys:
         if n not in self._grams:
             words, contexts = self._grams[1], self.contexts(n)
-            keys = scramble(contexts.distinct)[contexts.of_token] + words.distinct[words.of_token]
-            distinct, of_token = np.unique(keys, return_inverse=True)
-            self._grams[n] = _Keys(distinct, of_token.astype(np.int32))
+            keys = scramble(contexts.distinct)[contexts.of_token]
+            keys += words.distinct[words.of_token]
+            self._grams[n] = _Keys.of(keys)
         return self._grams[n]
 
     def contexts(self, n: int) -> _Keys:
@@ -225,8 +242,9 @@ def _blocks(docs: DataFrame, held_out: Column, block_bytes: int) -> DataFrame:
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_bytes(batches, block_bytes):
             vocabulary, codes, offsets = split_words(batch["text"])
-            words, rank = np.unique(np.append(hash_strings(vocabulary), _END), return_inverse=True)
-            tokens = np.insert(rank[codes], offsets[1:], rank[-1]).astype(np.int32)
+            return_free_memory()
+            words, rank = _Keys.of(np.append(hash_strings(vocabulary), _END))
+            tokens = np.insert(rank[codes], offsets[1:], rank[-1])
             is_held_out = batch["held_out"].to_numpy(zero_copy_only=False)
             yield pa.record_batch(
                 {
@@ -302,10 +320,12 @@ def _context_sums(
     def contribute(row: pa.Table, its_answers: pa.Table) -> pa.Table:
         block = _Block(row, its_answers)
         counts, contexts = block.counts(n), block.contexts(n)
-        freed = 1 - np.take(smoothing.discounts[n - 1], counts, mode="clip")
+        taken = 1 - np.array(smoothing.discounts[n - 1])
+        sums = [block.learned(contexts), block.learned(contexts, taken.take(counts, mode="clip"))]
         # The c occurrences of an n-gram, in whichever blocks, cover its word once between them.
-        covered = block.probabilities(n - 1, smoothing) / np.maximum(counts, 1)
-        sums = [block.learned(contexts, values) for values in (None, freed, covered)]
+        covered = block.probabilities(n - 1, smoothing)
+        covered /= counts.clip(1, out=counts)
+        sums.append(block.learned(contexts, covered))
         return pa.table(routes.request(f"contexts{n}", block.id, contexts.distinct, *sums))
 
     together = blocks.groupBy("block").cogroup(answers.groupBy("sender"))
@@ -318,14 +338,14 @@ def _scores(blocks: DataFrame, answers: DataFrame, smoothing: Smoothing) -> Data
         per_text = partial(np.add.reduceat, indices=block.starts)
         score = per_text(np.log10(block.probabilities(smoothing.order, smoothing)))
         counts = block.counts(1)
-        add_one = (counts + 1) / (smoothing.train_tokens + smoothing.distinct_tokens + 1)
+        events = smoothing.train_tokens + smoothing.distinct_tokens + 1
         return pa.table(
             {
                 "doc_id": block.doc_ids,
                 "held_out": block.held_out,
                 "n_tokens": block.lengths,
-                "n_known": per_text((counts > 0).astype(np.int64)),
-                "base_score": per_text(np.log10(add_one)),
+                "n_known": per_text(counts > 0, dtype=np.int64),
+                "base_score": per_text(np.log10((counts + 1) / events)),
                 "score": score,
             }
         )
