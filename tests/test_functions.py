@@ -76,10 +76,20 @@ def test_period_order_sorts_by_end_then_start_and_gives_the_end_back(spark):
     assert [row[1:] for row in found] == periods
 
 
-def test_name_keys_ignore_short_forms_generic_words_and_additions(check):
-    spellings = ["St. Álder's Mem. Hosp", "SAINT ALDERS MEMORIAL HOSPTAL (East Wing)"]
-    expected = dict.fromkeys(spellings, "saintaldersmemorial") | {"The Medical Center": None}
-    check(names.name_key(F.col("given")), expected)
+def test_spellings_write_out_short_forms_and_keep_every_word(check):
+    expected = {
+        "St. Álder's Mem. Hosp": "saintaldersmemorialhospital",
+        "SAINT ALDERS MEMORIAL HOSPTAL (East Wing)": "saintaldersmemorialhosptaleastwing",
+        " - ": None,
+        None: None,
+    }
+    check(names.spellings(names.words("given"), names.NAME_ABBREVIATIONS)["in_full"], expected)
+
+
+def test_a_missing_end_is_no_typo_but_lowers_the_similarity(check):
+    sides = [names.spellings(names.words(side), {}) for side in ("given", F.lit("abcdefgh"))]
+    expected = {"ABCD-EFGH": (1, 0), "abcd": (0.875, 0), "abdefgh": (0.875, 1), None: (None, None)}
+    check(names.resemblance(*sides), expected)
 
 
 def test_telephone_numbers_need_exactly_ten_digits(check):
