@@ -87,7 +87,8 @@ class KatzModel:
             blocks = _blocks(docs, F.lit(True), block_bytes)
             routes = Routes.plan(blocks.count(), self.tables)
             ask = partial(_lookups, order=self.smoothing.order, routes=routes)
-            _, answers = sum_by_key(blocks.mapInArrow(ask, keyed_sums.SCHEMA), routes, self.tables)
+            requests = blocks.mapInArrow(ask, keyed_sums.SCHEMA)
+            _, answers = sum_by_key(requests, routes, _answer, self.tables)
         return _scores(blocks, answers, self.smoothing)
 
     def save(self, folder: str) -> None:
@@ -124,11 +125,11 @@ def fit_and_score(
         blocks = _blocks(docs, held_out, block_bytes)
         routes = Routes.plan(blocks.count())
         count = partial(_counts, order=order, routes=routes)
-        counts, answers = sum_by_key(blocks.mapInArrow(count, keyed_sums.SCHEMA), routes)
+        counts, answers = sum_by_key(blocks.mapInArrow(count, keyed_sums.SCHEMA), routes, _answer)
         smoothing, tables = _smoothing(counts, order), counts.rows
         for n in range(2, order + 1):
             requests = materialize(_context_sums(blocks, answers, smoothing, n, routes), "contexts")
-            contexts, more = sum_by_key(requests, routes)
+            contexts, more = sum_by_key(requests, routes, _answer)
             release(requests)
             tables, answers = tables.unionByName(contexts.rows), answers.unionByName(more)
     return KatzModel(SumTable(tables, counts.bits), smoothing), _scores(blocks, answers, smoothing)
@@ -220,11 +221,8 @@ class _Block:
                 total, freed = _with_reserve(smoothing.train_tokens, smoothing.freed_for_unknown)
                 return np.where(counts > 0, kept, freed) / total
             lower, context = backed_off(n - 1, tokens), contexts[n][tokens]
-            total, freed, covered = (sums[context] for sums in self._answers[f"contexts{n}"])
-            total, freed = _with_reserve(total, freed)
-            # An unseen word is part of what is not covered, whatever rounding has made of that.
-            share = lower / np.maximum(1 - covered, lower)
-            return np.where(counts > 0, kept, freed * share) / total
+            total, backoff = (values[context] for values in self._answers[f"contexts{n}"])
+            return np.where(counts > 0, kept, backoff * lower) / total
 
         result = np.empty(len(self.learns))
         for start in range(0, len(result), _TOKENS_AT_ONCE):
@@ -233,6 +231,15 @@ class _Block:
         return result
 
 
+def _answer(name: str, sums: list[np.ndarray]) -> list[np.ndarray]:
+    """Counts are told as they are. Of a context, blocks need its total and its backoff weight."""
+    if name.startswith("counts"):
+        return sums
+    total, freed = _with_reserve(*sums[:2])
+    # The unknown word is never covered, whatever rounding has made of its share.
+    return [total, freed / np.maximum(1 - sums[2], np.finfo(float).eps)]
+
+
 def _with_reserve(total: np.ndarray | int, freed: np.ndarray | float) -> tuple:
     """A context from which nothing was discounted keeps one more count for unseen words."""
     return total + (freed == 0), freed + (freed == 0)

@@ -9,7 +9,7 @@ than that. Where there are more, relays add up a group of senders and forward th
 shards. So rows stay large at any scale, and a key that every block holds is summed in a tree.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
@@ -23,6 +23,9 @@ from pyspark.sql import functions as F
 from doortime.llm.arrays import offsets_of
 from doortime.sources.workspace import materialize, supersede
 
+#: From a name and the sums of some keys, the arrays that the keys' senders are told.
+Finish = Callable[[str, list[np.ndarray]], list[np.ndarray]]
+
 FAN_BITS = 10
 
 #: Sums are kept apart by ``name``. A shard is known by the leading 32 bits of its lowest key.
@@ -86,23 +89,30 @@ def unpack(packed: pa.ListScalar) -> list[np.ndarray]:
 
 
 def read_answer(rows: pa.Table) -> list[np.ndarray]:
-    """Join the rows that answer one request into the sums of each value, in the keys' order."""
+    """Join the rows that answer one request into whole arrays, in the order of its keys."""
     return _joined([unpack(arrays) for arrays in rows.sort_by("shard")["arrays"]])
 
 
 def sum_by_key(
-    requests: DataFrame, routes: Routes, stored: SumTable | None = None
+    requests: DataFrame, routes: Routes, finish: Finish, stored: SumTable | None = None
 ) -> tuple[SumTable, DataFrame]:
     """Add up the rows made by :meth:`Routes.request`, on top of any ``stored`` sums.
 
-    Returns the table of sums and the answers. Both are on shared storage and have :data:`SCHEMA`.
+    Returns the table of sums, and the answers that ``finish`` makes of them. Both are on shared
+    storage and have :data:`SCHEMA`.
     """
 
+    def add_up(rows: pa.Table) -> pa.Table:
+        merger = _Merger(rows)
+        sums = merger.sums()
+        kept = (merger.shard, None, [array[sums[0] != 0] for array in (merger.keys, *sums)])
+        return pa.table(_rows(merger.name, [kept, *merger.answers(finish(merger.name, sums))]))
+
     def settle(shards: DataFrame) -> list[DataFrame]:
         if stored:
             recut = partial(_cut_stored, bits=routes.table_bits)
             shards = shards.unionByName(stored.rows.mapInArrow(recut, SCHEMA))
-        settled = shards.groupBy("name", "shard").applyInArrow(_settle, SCHEMA)
+        settled = shards.groupBy("name", "shard").applyInArrow(add_up, SCHEMA)
         settled = settled.withColumn("is_sum", F.isnull("sender"))
         settled = materialize(settled, "keyed-sums", partition_by=["is_sum", "name"])
         return [settled.where(kind).drop("is_sum") for kind in ("is_sum", "NOT is_sum")]
@@ -153,13 +163,6 @@ class _Merger:
         ]
 
 
-def _settle(rows: pa.Table) -> pa.Table:
-    merger = _Merger(rows)
-    sums = merger.sums()
-    stored = (merger.shard, None, [array[sums[0] != 0] for array in (merger.keys, *sums)])
-    return pa.table(_rows(merger.name, [stored, *merger.answers(sums)]))
-
-
 def _pass_back(rows: pa.Table, answer: pa.Table) -> pa.Table:
     merger = _Merger(rows)
     return pa.table(_rows(merger.name, merger.answers(read_answer(answer))))
