@@ -1,6 +1,8 @@
+import pytest
+
 import corpus_pipeline
 from doortime.sources.workspace import materialize
-from tests.llm.corpora import ODD_ROWS, documents, prose
+from tests.llm.corpora import CLASHING, ODD_ROWS, documents, in_order, prose, tuples
 from tests.llm.test_packing import gapless_sequences
 from tests.llm.test_toxicity import LABELS, TRAINING, abusive, labels_of
 
@@ -31,5 +33,35 @@ def test_each_stage_takes_effect_and_spares_the_rest(spark, tmp_path, tokenizer_
     assert gapless_sequences(docs.collect(), 4096) > 1
 
 
+@pytest.mark.parametrize(
+    ("name", "dropped"),
+    [
+        ("toxicity", []),
+        ("exact_dedup", [1, 2, 6]),
+        ("near_dedup", []),
+        ("packing", []),
+    ],
+)
+def test_a_stage_on_odd_rows_that_no_earlier_one_has_cleaned(
+    spark, tmp_path, tokenizer_dir, name, dropped
+):
+    rows = [*ODD_ROWS, *TRAINING[1:8]]
+    stage, docs = dict(corpus_pipeline.STAGES)[name], documents(spark, rows)
+    result = stage(spark, docs, write_corpus(spark, tmp_path, rows))
+    if name == "packing":
+        result = result.where("piece = 0")
+    else:
+        assert set(tuples(result.select(CLASHING))) == {tuple(CLASHING)}
+    left = [row.doc_id for row in result.select("doc_id").collect()]
+    assert in_order([*left, *dropped]) == in_order(row[0] for row in rows)
+
+
+def test_mixing_draws_odd_rows_whole_or_not_at_all(spark, tmp_path):
+    docs = documents(spark, ODD_ROWS)
+    drawn = corpus_pipeline.balance_sources(spark, docs, str(tmp_path))
+    assert {-(2**63)} <= {row.doc_id for row in drawn.collect()} <= {-(2**63), 4, 5, 6}
+    assert drawn.exceptAll(docs).isEmpty()
+
+
 def test_an_empty_corpus(spark, tmp_path, tokenizer_dir):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [])).collect() == []
