@@ -1,10 +1,12 @@
 """A forest of random-projection trees with spill, grown on all points level by level.
 
 See Dasgupta and Sinha, "Randomized Partition Trees for Nearest Neighbor Search" (Algorithmica,
-2015). Each level of a tree has a random direction, along which the points lie in narrow *cells*. A
-branch is cut at the cell that divides its own points best, and the points of that cell go to both
-sides. The cells' width follows from the similarity sought, so few similar pairs are parted by one
-cut, and a tight cluster is passed by rather than cut through.
+2015). Each level of a tree has a random plane through the origin. An overfull branch is cut along
+it, and the points in a narrow band around the plane spill to both sides.
+
+The data decide only whether a branch is cut, never where. That bounds the chance of parting a
+similar pair whatever lies around it. Cuts at a branch's median would find the gap between two
+neighbouring clusters in every tree, and lose all links between them.
 """
 
 import math
@@ -14,22 +16,24 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doortime.operators.frames import lookup, stack
 from doortime.sources.workspace import materialize, release
 
-# A cell is this many times as wide as the typical offset of a pair that is just similar enough.
-_CELL_WIDTH = 0.56
-# With such cells a side keeps about 55 percent of the points, and a cut parts under 8 of 100 pairs.
-_SIDE_SHARE = 0.55
-_PAIR_SURVIVAL = 0.92
-# A cut must reduce the pairs to be compared to this share, or the direction is skipped.
+# The band is this many times as wide as the typical offset of a pair that is just similar enough.
+_BAND_WIDTH = 0.56
+# A plane then parts such a pair with a chance below this times the tangent of half its angle.
+_PARTING = 0.29
+# A cut must reduce the pairs to be compared to this share, or the plane is skipped.
 _WORTHWHILE = 0.8
+_TRIAL_PLANES = 16
 _LEVELS_PER_PASS = 3
 _SPARE_PASSES = 2
 
+_BRANCHES = "point long, weight double, branch long, sides array<byte>"
+
 
 def unit_rows(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Finite, non-zero vectors of one length as the unit rows of a matrix of doubles."""
@@ -41,45 +45,46 @@ def unit_rows(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
 def grow_forest(
     points: DataFrame, *, min_cosine: float, leaf_size: int, recall: float, seed: int
 ) -> DataFrame:
-    """Each ``point`` with every ``leaf`` that its ``vector`` falls in, and the leaf's ``size``.
+    """Each ``point`` with every ``leaf`` that its ``vector`` falls in.
 
-    There are enough trees for a pair at ``min_cosine`` to share a leaf with probability ``recall``.
-    A leaf is larger than ``leaf_size`` only where the directions tried did not divide it.
+    There are enough trees for a pair at ``min_cosine`` to share a leaf with probability ``recall``,
+    even if its branch is cut on every level. The ``weight`` of a leaf's points exceeds
+    ``leaf_size`` only where the planes did not divide them.
     """
-    depth = math.log(leaf_size / max(points.count(), leaf_size), _SIDE_SHARE)
-    parted = 1 - _PAIR_SURVIVAL ** math.ceil(depth)
+    band = _BAND_WIDTH * math.sqrt(max(2 - 2 * min_cosine, 1e-4))
+
+    def roots(trees: int, levels: int) -> DataFrame:
+        project = partial(_project, trees=trees, levels=levels, band=band, seed=seed)
+        return points.select("point", "weight", "vector").mapInArrow(project, _BRANCHES)
+
+    size, side_share = _trial_cuts(roots(1, _TRIAL_PLANES))
+    depth = math.log(leaf_size / max(size, leaf_size), side_share)
+    passes = math.ceil(depth / _LEVELS_PER_PASS) + _SPARE_PASSES if depth else 0
+    levels = passes * _LEVELS_PER_PASS
+    parted = 1 - (1 - _PARTING * math.tan(math.acos(min_cosine) / 2)) ** levels
     trees = math.ceil(math.log(1 - recall, parted)) if parted else 1
-    passes = math.ceil(depth / _LEVELS_PER_PASS) + _SPARE_PASSES
-    width = _CELL_WIDTH * math.sqrt(max(2 - 2 * min_cosine, 1e-4))
-    project = partial(
-        _project, trees=trees, levels=passes * _LEVELS_PER_PASS, width=width, seed=seed
-    )
 
-    growing = points.select("point", "vector").mapInArrow(
-        project, "point long, branch long, cells array<short>"
-    )
-    steps, finished = [materialize(growing, "branches")], []
-    growing = steps[0]
+    growing = materialize(roots(trees, levels), "branches")
+    steps, finished = [growing], []
     for _ in range(passes):
-        cuts = materialize(_cuts(growing, leaf_size), "cuts")
+        cuts = materialize(_cuts(growing, leaf_size, side_share), "cuts")
         steps.append(cuts)
         if cuts.isEmpty():
             break
         steps.append(materialize(_descend(growing, cuts), "branches"))
-        finished.append(steps[-1].where(F.isnull("cells")))
-        growing = steps[-1].where(F.isnotnull("cells"))
+        finished.append(steps[-1].where(F.isnull("sides")))
+        growing = steps[-1].where(F.isnotnull("sides"))
 
     members = stack([*finished, growing]).select("point", F.col("branch").alias("leaf"))
-    sizes = members.groupBy("leaf").agg(F.count("*").alias("size"))
-    leaves = materialize(lookup(members, sizes, ["leaf"], "inner"), "leaves")
+    leaves = materialize(members, "leaves")
     release(*steps)
     return leaves
 
 
 def _project(
-    batches: Iterator[pa.RecordBatch], trees: int, levels: int, width: float, seed: int
+    batches: Iterator[pa.RecordBatch], trees: int, levels: int, band: float, seed: int
 ) -> Iterator[pa.RecordBatch]:
-    """Each point at the root of each tree, with its cell on every level.
+    """Each point at the root of each tree, with its side of every plane: -1, 1, or 0 in the band.
 
     Vectors of different lengths cannot be compared, and get different roots.
     """
@@ -89,44 +94,66 @@ def _project(
             these = batch.filter(pc.equal(lengths, length))
             vectors, offsets = unit_rows(these["vector"]), np.arange(len(these) + 1) * levels
             for tree in range(trees):
-                directions = np.random.default_rng([seed, tree]).standard_normal((length, levels))
-                cells = np.rint(vectors @ directions / width).astype(np.int16)
+                normals = np.random.default_rng([seed, tree]).standard_normal((length, levels))
+                sides = np.rint(vectors @ normals / band).clip(-1, 1).astype(np.int8)
                 yield pa.record_batch(
                     {
                         "point": these["point"],
+                        "weight": these["weight"],
                         "branch": np.full(len(these), length * trees + tree),
-                        "cells": pa.ListArray.from_arrays(offsets, cells.ravel()),
+                        "sides": pa.ListArray.from_arrays(offsets, sides.ravel()),
                     }
                 )
 
 
-def _cuts(growing: DataFrame, leaf_size: int) -> DataFrame:
-    """For each overfull ``branch``, a map from the next levels to the cell that each is cut at."""
-    ahead = F.posexplode(F.slice("cells", 1, _LEVELS_PER_PASS)).alias("level", "cell")
-    along = Window.partitionBy("branch", "level")
-    counted = growing.select("branch", ahead).groupBy("branch", "level", "cell").count()
-    sides = counted.withColumns(
-        {"size": F.sum("count").over(along), "low": F.sum("count").over(along.orderBy("cell"))}
-    )
-    size, low = F.col("size"), F.col("low")
-    pairs_left = (low / size) ** 2 + ((size - low + F.col("count")) / size) ** 2
+def _halves(growing: DataFrame, levels: int) -> DataFrame:
+    """Per ``branch`` and next ``level``: its ``size``, and the shares on its two sides."""
+
+    def share(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("weight")).otherwise(0)) / F.sum("weight")
+
+    ahead = F.posexplode(F.slice("sides", 1, levels)).alias("level", "side")
     return (
-        sides.where((pairs_left <= _WORTHWHILE) & (size * F.pow(_SIDE_SHARE, "level") > leaf_size))
+        growing.select("branch", "weight", ahead)
         .groupBy("branch", "level")
-        .agg(F.min_by("cell", F.struct(pairs_left, "cell")).alias("cell"))
-        .groupBy("branch")
-        .agg(F.map_from_entries(F.collect_list(F.struct("level", "cell"))).alias("cuts"))
+        .agg(
+            F.sum("weight").alias("size"),
+            share(F.col("side") <= 0).alias("low"),
+            share(F.col("side") >= 0).alias("high"),
+        )
     )
 
 
+def _pairs_left() -> Column:
+    return F.col("low") ** 2 + F.col("high") ** 2
+
+
+def _trial_cuts(roots: DataFrame) -> tuple[float, float]:
+    """The size of the largest root, and the share of a branch that a cut leaves beside a point.
+
+    That share is a little over half, unless the vectors all lean one way and need deeper trees.
+    """
+    beside = _pairs_left() / (F.col("low") + F.col("high"))
+    mean = F.round(F.sum(beside * F.col("size")) / F.sum("size"), 2)
+    figures = F.zeroifnull(F.max("size")), F.least(mean, F.lit(_WORTHWHILE))
+    return tuple(_halves(roots, _TRIAL_PLANES).agg(*figures).first())
+
+
+def _cuts(growing: DataFrame, leaf_size: int, side_share: float) -> DataFrame:
+    """Each overfull ``branch``, with those of the next levels that ``cuts`` it."""
+    is_overfull = F.col("size") * F.pow(side_share, "level") > leaf_size
+    cuts = F.collect_set(F.when(_pairs_left() <= _WORTHWHILE, F.col("level")))
+    overfull = _halves(growing, _LEVELS_PER_PASS).where(is_overfull)
+    return overfull.groupBy("branch").agg(cuts.alias("cuts"))
+
+
 def _descend(growing: DataFrame, cuts: DataFrame) -> DataFrame:
-    """Move points down through the cuts. Those of an uncut branch stay, without ``cells``."""
+    """Move points down through the cuts. Those of a finished branch stay, without ``sides``."""
     rows = lookup(growing, cuts, ["branch"])
     for level in range(_LEVELS_PER_PASS):
-        cell, cut = F.col("cells")[level], F.try_element_at("cuts", F.lit(level))
-        own_side = F.when(cell > cut, 1).otherwise(0)
-        sides = F.when(cell == cut, F.lit([0, 1])).otherwise(F.array(own_side))
-        rows = rows.withColumn("side", F.explode(sides))
+        side = F.when(F.array_contains("cuts", level), F.col("sides")[level]).otherwise(1)
+        taken = F.when(side == 0, F.lit([-1, 1])).otherwise(F.array(side))
+        rows = rows.withColumn("side", F.explode(taken))
         rows = rows.withColumn("branch", F.xxhash64("branch", "side"))
-    below = F.slice("cells", _LEVELS_PER_PASS + 1, F.size("cells"))
-    return rows.select("point", "branch", F.when(F.isnotnull("cuts"), below).alias("cells"))
+    below = F.when(F.isnotnull("cuts"), F.slice("sides", _LEVELS_PER_PASS + 1, F.size("sides")))
+    return rows.select("point", "weight", "branch", below.alias("sides"))

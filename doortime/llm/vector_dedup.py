@@ -3,19 +3,25 @@
 Equal vectors become one *point*. A leaf is compared by a matrix product in one task, or in tiles if
 a dense cluster has made it large. Pairs never leave their task: it returns each point's number of
 links and a spanning forest. A pair that shares several leaves is counted in the first of them only.
+
+A large cluster of nearly equal vectors is a *core*, whose own pairs are counted without being
+compared. The forest is then grown again around the cores, so that few other points meet them.
 """
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from doortime.llm.cores import find_cores
 from doortime.llm.forest import grow_forest, unit_rows
 from doortime.llm.grouping import connect, union_find, with_roots
 from doortime.llm.runtime import prepare_workers, short_lived_shuffles
 from doortime.operators.frames import lookup
-from doortime.sources.workspace import materialize, supersede
+from doortime.sources.workspace import materialize, release, supersede
 
 
 def near_duplicate_vectors(
@@ -29,16 +35,16 @@ def near_duplicate_vectors(
     """Per row of ``vec_id`` and ``embedding``: ``vec_id``, ``n_links``, ``component_id``, ``kept``.
 
     Every link has a cosine of ``min_cosine`` or more in double precision, and a pair right at that
-    value is found with a probability of about ``recall``. A component is named after its smallest
-    id, which is the one kept.
+    value is found with a probability of at least ``recall``. A component is named after its
+    smallest id, which is the one kept.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing,
     and vectors of different lengths never link. A row without an id links with nothing, is kept and
     has no component. Repeated rows link with each other. An empty table gives an empty result, and
     other columns are ignored.
     """
-    if not 0 < recall < 1:
-        raise ValueError("recall must lie between 0 and 1")
+    if not (0 < recall < 1 and 0 < min_cosine <= 1):
+        raise ValueError("recall and min_cosine must lie between 0 and 1")
     spark = embeddings.sparkSession
     prepare_workers(spark)
     is_usable = (
@@ -53,16 +59,22 @@ def near_duplicate_vectors(
     def compare(tile: pa.Table) -> pa.Table:
         return _links_in(tile, min_cosine)
 
+    grow = partial(
+        grow_forest, min_cosine=min_cosine, leaf_size=leaf_size, recall=recall, seed=seed
+    )
     with short_lived_shuffles(spark):
         copies = rows.where(F.isnotnull("vector")).groupBy("vector")
         points = copies.agg(F.min("vec_id").alias("point"), F.count("*").alias("copies"))
         points = materialize(points, "points")
-        leaves = grow_forest(
-            points, min_cosine=min_cosine, leaf_size=leaf_size, recall=recall, seed=seed
-        )
-        tiles = _tiles(points, leaves, leaf_size).groupBy("leaf", "low", "high")
-        links = tiles.applyInArrow(compare, "point long, partner long, links long")
-        links = supersede(leaves, links, "vector-links")
+        leaves = grow(points.withColumn("weight", F.lit(1.0)))
+        cores = find_cores(points, leaves, min_cosine, leaf_size)
+        if not cores.isEmpty():
+            release(leaves)
+            leaves = grow(points.join(cores, "point", "left").fillna({"weight": 1.0}))
+        tiles = _tiles(points, leaves, cores, leaf_size).groupBy("leaf", "low", "high")
+        compared = tiles.applyInArrow(compare, "point long, partner long, links long")
+        compared = supersede(leaves, compared, "vector-links")
+        links = compared.union(cores.select("point", "core", "links"))
         groups = connect(links.select("point", "partner"))
 
     degrees = links.groupBy("point").agg(F.sum("links").alias("links"))
@@ -75,22 +87,51 @@ def near_duplicate_vectors(
     )
 
 
-def _tiles(points: DataFrame, leaves: DataFrame, leaf_size: int) -> DataFrame:
-    """Deal each leaf into parts of ``leaf_size``. A tile is a ``low`` and a ``high`` part."""
-    leaf = F.struct("leaf", F.ceil(F.col("size") / leaf_size).alias("parts"))
-    homes = leaves.groupBy("point").agg(F.array_sort(F.collect_set(leaf)).alias("homes"))
+def _homes(leaves: DataFrame, cores: DataFrame, leaf_size: int) -> DataFrame:
+    """Each ``point`` with its ``core`` and ``homes``: each ``leaf`` and its ``part`` of that.
+
+    A leaf is dealt into parts of ``leaf_size``, and a point ``meets`` so many of the first ones. A
+    core that overfills the leaf gets the last parts to itself, and those do not meet each other.
+    """
+    members = leaves.join(cores.select("point", "core"), "point", "left")
+    overfills = F.isnotnull("core") & (F.col("count") > leaf_size)
+    main = F.max(F.when(overfills, F.struct("count", "core")))
+    in_main = F.zeroifnull(main["count"])
+    layouts = (
+        members.groupBy("leaf", "core")
+        .count()
+        .groupBy("leaf")
+        .agg(
+            main["core"].alias("main_core"),
+            F.greatest(F.ceil((F.sum("count") - in_main) / leaf_size), F.lit(1)).alias("outer"),
+            F.ceil(in_main / leaf_size).alias("inner"),
+        )
+    )
+    lot, outer, inner = F.xxhash64("point"), F.col("outer"), F.col("inner")
+    is_inner = F.col("core") == F.col("main_core")
+    home = F.struct(
+        "leaf",
+        F.when(is_inner, outer + F.pmod(lot, inner)).otherwise(F.pmod(lot, outer)).alias("part"),
+        F.when(is_inner, outer).otherwise(outer + inner).alias("meets"),
+    )
+    placed = lookup(members, layouts, ["leaf"], "inner").groupBy("point", "core")
+    return placed.agg(F.array_sort(F.collect_set(home)).alias("homes"))
+
+
+def _tiles(points: DataFrame, leaves: DataFrame, cores: DataFrame, leaf_size: int) -> DataFrame:
+    """Each point in each of its tiles: a ``low`` and a ``high`` part of a ``leaf`` that meet."""
     return (
-        points.join(homes, "point")
+        points.join(_homes(leaves, cores, leaf_size), "point")
         .select("*", F.posexplode("homes").alias("number", "home"))
-        .withColumn("part", F.pmod(F.xxhash64("point"), "home.parts"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("home.parts") - 1)))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("home.meets") - 1)))
         .select(
             "home.leaf",
-            F.least("part", "other").alias("low"),
-            F.greatest("part", "other").alias("high"),
+            F.least("home.part", "other").alias("low"),
+            F.greatest("home.part", "other").alias("high"),
             F.slice("homes.leaf", 1, F.col("number")).alias("earlier_leaves"),
-            "part",
+            "home.part",
             "point",
+            F.coalesce("core", "point").alias("core"),
             "copies",
             "vector",
         )
@@ -98,18 +139,19 @@ def _tiles(points: DataFrame, leaves: DataFrame, leaf_size: int) -> DataFrame:
 
 
 def _links_in(tile: pa.Table, min_cosine: float) -> pa.Table:
-    """Each linked ``point`` of a tile, with a ``partner`` in its group and its ``links``."""
-    vectors, part = unit_rows(tile["vector"]), tile["part"].to_numpy()
+    """Each ``point`` with ``links`` outside its own core, and a ``partner`` in its group."""
+    vectors = unit_rows(tile["vector"])
+    part, core = tile["part"].to_numpy(), tile["core"].to_numpy()
     low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
     rows, columns = np.flatnonzero(part == low), np.flatnonzero(part == high)
     similar = vectors[rows] @ vectors[columns].T >= min_cosine
+    similar &= core[rows, None] != core[columns]
     if low == high:
         similar = np.triu(similar, 1)
 
     in_rows, in_columns = similar.any(axis=1), similar.any(axis=0)
-    rows, columns, similar = rows[in_rows], columns[in_columns], similar[
-        np.ix_(in_rows, in_columns)
-    ]
+    rows, columns = rows[in_rows], columns[in_columns]
+    similar = similar[np.ix_(in_rows, in_columns)]
     earlier = tile["earlier_leaves"].combine_chunks()
     similar &= ~_share_a_value(earlier.take(rows), earlier.take(columns))
 

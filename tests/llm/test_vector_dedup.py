@@ -2,7 +2,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from doortime.llm import queries
+from doortime.llm import queries, vector_dedup
 from doortime.llm.forest import grow_forest
 from doortime.llm.tables import read_embeddings
 from doortime.llm.vector_dedup import near_duplicate_vectors
@@ -43,11 +43,45 @@ def test_dense_clusters_and_copies_are_counted_once_per_pair(spark):
     assert found.component_id.tolist() == roots.tolist()
 
 
+def test_neighbouring_cores_and_their_fringes_keep_their_links(spark):
+    draw = np.random.default_rng(3)
+    first = draw.normal(size=32)
+    second = first + draw.normal(0, 0.45, 32)
+    clusters = [(first, 0.05, 500), (second, 0.05, 300), (first, 0.4, 200), (0, 1, 300)]
+    vectors = np.float32(np.vstack([at + draw.normal(0, by, (n, 32)) for at, by, n in clusters]))
+    found = near_duplicate_vectors(embeddings(spark, range(1300), vectors), leaf_size=64)
+    found, (links, roots) = found.orderBy("vec_id").toPandas(), all_pairs(vectors)
+    assert (found.n_links <= links).all()
+    assert found.n_links[800:].sum() >= 0.98 * links[800:].sum() > 10_000
+    assert found.n_links.sum() >= 0.99 * links.sum()
+    assert found.component_id[:800].tolist() == roots[:800].tolist()
+
+
+def test_a_third_of_all_rows_in_one_cluster_costs_linear_work(spark, monkeypatch):
+    draw = np.random.default_rng(4)
+    cluster = draw.normal(size=32) + draw.normal(0, 0.05, (2000, 32))
+    vectors = np.float32([*cluster, *draw.normal(size=(4000, 32))])
+    make_tiles, tiles_per_leaf = vector_dedup._tiles, []
+
+    def counting(points, leaves, *others):
+        tiles = make_tiles(points, leaves, *others)
+        tiles_per_leaf.append(tiles.count() / leaves.count())
+        return tiles
+
+    monkeypatch.setattr(vector_dedup, "_tiles", counting)
+    rows = embeddings(spark, range(6000), vectors)
+    found = near_duplicate_vectors(rows, leaf_size=100, recall=0.9).orderBy("vec_id").toPandas()
+    assert found.n_links.tolist() == [1999] * 2000 + [0] * 4000
+    assert found.kept.sum() == 4001
+    assert tiles_per_leaf[0] < 1.5
+
+
 def test_leaves_are_small_and_overlap(spark):
     vectors = np.random.default_rng(2).normal(size=(2000, 32)).astype(np.float32)
-    points = embeddings(spark, range(2000), vectors).selectExpr("vec_id point", "embedding vector")
+    rows = embeddings(spark, range(2000), vectors)
+    points = rows.selectExpr("vec_id point", "1d weight", "embedding vector")
     leaves = grow_forest(points, min_cosine=0.9, leaf_size=50, recall=0.1, seed=0).toPandas()
-    assert leaves["size"].max() <= 50
+    assert leaves.leaf.value_counts().max() <= 50
     assert leaves.point.nunique() == 2000 < len(leaves) < 6000
 
 
