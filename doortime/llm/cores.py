@@ -17,6 +17,8 @@ from doortime.sources.workspace import materialize, release
 
 # A cluster that fills no more leaves than this is cheap enough to compare pair by pair.
 _CROWD_LEAVES = 2
+# A cluster that crowds a leaf has members among any few points of it.
+_HUB_TRIALS = 128
 # Keeps rounding from admitting two points that are just too far apart.
 _MARGIN = 1e-9
 # Weights are multiples of this, so that their sums do not depend on the order of the rows.
@@ -83,9 +85,9 @@ def _in_largest_crowd(
 
 
 def _densest_place(part: pa.Table, min_cosine: float) -> pa.Table:
-    """The mean direction of a part's most linked point and its partners."""
+    """The mean direction of a much linked point of a part and all its partners there."""
     vectors = unit_rows(part.sort_by("point")["vector"])
-    similar = vectors @ vectors.T >= min_cosine
-    hub = similar.sum(axis=1).argmax()
-    similar[hub, hub] = True
-    return pa.table({"leaf": part["leaf"][:1], "centre": [vectors[similar[hub]].mean(axis=0)]})
+    trials = vectors[:: math.ceil(len(vectors) / _HUB_TRIALS)]
+    similar = trials @ vectors.T >= min_cosine - _MARGIN
+    around_hub = vectors[similar[similar.sum(axis=1).argmax()]]
+    return pa.table({"leaf": part["leaf"][:1], "centre": [around_hub.mean(axis=0)]})

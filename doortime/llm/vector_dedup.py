@@ -1,6 +1,6 @@
 """Near-duplicate embeddings: compare within the leaves of a random-projection forest, and union.
 
-Equal vectors become one *point*. A leaf is compared by a matrix product in one task, or in tiles if
+Equal vectors become one *point*. A leaf is compared by matrix products in one task, or in tiles if
 a dense cluster has made it large. Pairs never leave their task: it returns each point's number of
 links and a spanning forest. A pair that shares several leaves is counted in the first of them only.
 
@@ -8,6 +8,7 @@ A large cluster of nearly equal vectors is a *core*, whose own pairs are counted
 compared. The forest is then grown again around the cores, so that few other points meet them.
 """
 
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -23,12 +24,15 @@ from doortime.llm.runtime import prepare_workers, short_lived_shuffles
 from doortime.operators.frames import lookup
 from doortime.sources.workspace import materialize, release, supersede
 
+# A tile is compared this many rows at a time, which bounds the pairs that a task holds.
+_STRIP_ROWS = 128
+
 
 def near_duplicate_vectors(
     embeddings: DataFrame,
     *,
     min_cosine: float = 0.9,
-    leaf_size: int = 1024,
+    leaf_size: int = 8192,
     recall: float = 0.995,
     seed: int = 0,
 ) -> DataFrame:
@@ -140,28 +144,38 @@ def _tiles(points: DataFrame, leaves: DataFrame, cores: DataFrame, leaf_size: in
 
 def _links_in(tile: pa.Table, min_cosine: float) -> pa.Table:
     """Each ``point`` with ``links`` outside its own core, and a ``partner`` in its group."""
-    vectors = unit_rows(tile["vector"])
-    part, core = tile["part"].to_numpy(), tile["core"].to_numpy()
+    vectors, earlier = unit_rows(tile["vector"]), tile["earlier_leaves"].combine_chunks()
+    part, core, copies = (tile[name].to_numpy() for name in ("part", "core", "copies"))
     low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
-    rows, columns = np.flatnonzero(part == low), np.flatnonzero(part == high)
-    similar = vectors[rows] @ vectors[columns].T >= min_cosine
-    similar &= core[rows, None] != core[columns]
-    if low == high:
-        similar = np.triu(similar, 1)
-
-    in_rows, in_columns = similar.any(axis=1), similar.any(axis=0)
-    rows, columns = rows[in_rows], columns[in_columns]
-    similar = similar[np.ix_(in_rows, in_columns)]
-    earlier = tile["earlier_leaves"].combine_chunks()
-    similar &= ~_share_a_value(earlier.take(rows), earlier.take(columns))
-
-    copies, links = tile["copies"].to_numpy(), np.zeros(len(tile), np.int64)
-    links[rows] += similar @ copies[columns]
-    links[columns] += copies[rows] @ similar
-    at_row, at_column = np.nonzero(similar)
-    linked, roots = union_find(rows[at_row], columns[at_column])
+    everyone = np.arange(len(tile))
+    links, roots = np.zeros(len(tile), np.int64), everyone
+    for rows, columns, similar in _strips(vectors, part == low, part == high, min_cosine):
+        similar &= core[rows, None] != core[columns]
+        similar &= ~_share_a_value(earlier.take(rows), earlier.take(columns))
+        if similar.any():
+            links[rows] += similar @ copies[columns]
+            links[columns] += copies[rows] @ similar
+            at_row, at_column = np.nonzero(similar)
+            ends = np.append(everyone, rows[at_row]), np.append(roots, columns[at_column])
+            _, roots = union_find(*ends)
     points = tile["point"].to_numpy()
-    return pa.table({"point": points[linked], "partner": points[roots], "links": links[linked]})
+    return pa.table({"point": points, "partner": points[roots], "links": links}).filter(links > 0)
+
+
+def _strips(
+    vectors: np.ndarray, is_row: np.ndarray, is_column: np.ndarray, min_cosine: float
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Strip by strip, the rows and columns that have similar pairs, and which pairs those are."""
+    rows, columns, others = np.flatnonzero(is_row), np.flatnonzero(is_column), vectors[is_column]
+    is_symmetric = np.array_equal(rows, columns)
+    for start in range(0, len(rows), _STRIP_ROWS):
+        strip, first = rows[start : start + _STRIP_ROWS], start if is_symmetric else 0
+        similar = vectors[strip] @ others[first:].T >= min_cosine
+        if is_symmetric:
+            similar[:, : len(strip)] &= strip[:, None] < strip
+        in_rows, in_columns = similar.any(axis=1), similar.any(axis=0)
+        if in_rows.any():
+            yield strip[in_rows], columns[first:][in_columns], similar[np.ix_(in_rows, in_columns)]
 
 
 def _share_a_value(ours: pa.ListArray, theirs: pa.ListArray) -> np.ndarray:

@@ -57,6 +57,16 @@ def test_neighbouring_cores_and_their_fringes_keep_their_links(spark):
     assert found.component_id[:800].tolist() == roots[:800].tolist()
 
 
+def test_a_loose_cluster_is_compared_whole_across_strips_and_tiles(spark):
+    draw = np.random.default_rng(5)
+    vectors = np.float32(draw.normal(size=32) + draw.normal(0, 0.4, (1200, 32)))
+    rows = embeddings(spark, range(1200), vectors)
+    found = near_duplicate_vectors(rows, leaf_size=500, recall=1 - 1e-9)
+    found, (links, roots) = found.orderBy("vec_id").toPandas(), all_pairs(vectors)
+    assert found.n_links.tolist() == links.tolist() and links.sum() > 1000
+    assert found.component_id.tolist() == roots.tolist()
+
+
 def test_a_third_of_all_rows_in_one_cluster_costs_linear_work(spark, monkeypatch):
     draw = np.random.default_rng(4)
     cluster = draw.normal(size=32) + draw.normal(0, 0.05, (2000, 32))
