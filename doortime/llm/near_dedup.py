@@ -8,6 +8,7 @@ signatures share a *bucket*. A bucket may hold a third of the corpus, so its pai
 2. Where members of a bucket are still in different groups, an exact prefix filter decides which of
    them could be similar at all (Xiao et al., "Efficient Similarity Joins for Near Duplicate
    Detection", WWW 2008). Documents that merely share a passage drop out without being paired.
+3. Where even that filter leaves a crowd, ``crowded_sets`` compares it exactly, in tiles.
 
 The groups are therefore at least those that verifying every pair of every bucket would give.
 """
@@ -24,6 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from doortime.llm.arrays import by_bytes
+from doortime.llm.crowded_sets import crowd_links
 from doortime.llm.grouping import connect, with_roots
 from doortime.llm.runtime import join_ids, prepare_workers, short_lived_shuffles
 from doortime.llm.superminhash import band_keys, shingle_sets, signatures
@@ -32,6 +34,8 @@ from doortime.sources.workspace import materialize, release, supersede
 
 #: Pairs are verified in tiles whose sets hold about this many shingles at most.
 TILE_SHINGLES = 500_000
+#: If more sets than this have a shingle in their prefix, they meet in tiles instead of in pairs.
+CROWD_SETS = 64
 
 _BATCH_BYTES = 1 << 20
 _SIGNED = "doc_id long, size long, digest binary, buckets array<long>"
@@ -73,9 +77,11 @@ def near_duplicates(
         )
 
         stars = connect(_verified(_hub_pairs(members, min_percent), sets, min_percent))
-        rest = _prefix_pairs(_unsettled(members, stars), sets, min_percent)
-        groups = connect(stars.union(_verified(rest, sets, min_percent)))
-        release(members, sets, stars)
+        prefixes = _contested_prefixes(_unsettled(members, stars), sets, min_percent)
+        paired = _verified(_prefix_pairs(prefixes.where("NOT crowded")), sets, min_percent)
+        in_crowds = crowd_links(prefixes.where("crowded"), sets, min_percent)
+        groups = connect(stars.union(paired).union(in_crowds))
+        release(members, sets, stars, prefixes)
 
     placed = lookup(signed, nodes.select("digest", "node"), ["digest"]).withColumn(
         "node", F.when(F.isnotnull("doc_id"), F.coalesce("node", "doc_id"))
@@ -134,8 +140,8 @@ def _unsettled(members: DataFrame, stars: DataFrame) -> DataFrame:
     return unsettled.select("node", "root").distinct()
 
 
-def _prefix_pairs(unsettled: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
-    """All pairs of unsettled nodes from different groups that may reach the threshold.
+def _contested_prefixes(unsettled: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
+    """Each ``shingle`` at which an unsettled ``node`` may first meet a partner of another group.
 
     Order every set from its rarest shingle to its most common one. From the first shingle that two
     sets share, each has some number ``left``, which bounds their overlap. That in turn bounds the
@@ -156,17 +162,23 @@ def _prefix_pairs(unsettled: DataFrame, sets: DataFrame, min_percent: int) -> Da
 
     contested = (
         prefixes.groupBy("shingle", "root")
-        .agg(F.count("*").alias("holders"), F.min("size").alias("size"))
+        .agg(F.count("*").alias("holders"), *[F.min(name).alias(name) for name in ("size", "node")])
         .groupBy("shingle")
         .agg(
             F.max(F.struct("holders", "root"))["root"].alias("main_root"),
             F.min("size").alias("smallest"),
             F.count("*").alias("roots"),
+            F.min("node").alias("anchor"),
+            (F.sum("holders") > CROWD_SETS).alias("crowded"),
         )
         .where("roots > 1")
     )
     entries = lookup(prefixes, contested, ["shingle"], "inner").where("reach >= smallest")
-    entries = supersede(prefixes, entries, "prefixes")
+    return supersede(prefixes, entries, "prefixes")
+
+
+def _prefix_pairs(entries: DataFrame) -> DataFrame:
+    """The pairs from different groups that share a prefix shingle and may reach the threshold."""
     # Every pair has an end outside the shingle's largest group, whose members thus never meet.
     outsiders = entries.where("root != main_root").select(
         "shingle", F.struct("node", "root", "size", "reach").alias("outsider")

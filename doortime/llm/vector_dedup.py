@@ -21,6 +21,7 @@ from doortime.llm.cores import find_cores
 from doortime.llm.forest import grow_forest, unit_rows
 from doortime.llm.grouping import connect, union_find, with_roots
 from doortime.llm.runtime import prepare_workers, short_lived_shuffles
+from doortime.llm.tiles import deal_into_parts, into_tiles
 from doortime.operators.frames import lookup
 from doortime.sources.workspace import materialize, release, supersede
 
@@ -91,49 +92,19 @@ def near_duplicate_vectors(
     )
 
 
-def _homes(leaves: DataFrame, cores: DataFrame, leaf_size: int) -> DataFrame:
-    """Each ``point`` with its ``core`` and ``homes``: each ``leaf`` and its ``part`` of that.
-
-    A leaf is dealt into parts of ``leaf_size``, and a point ``meets`` so many of the first ones. A
-    core that overfills the leaf gets the last parts to itself, and those do not meet each other.
-    """
+def _tiles(points: DataFrame, leaves: DataFrame, cores: DataFrame, leaf_size: int) -> DataFrame:
+    """Each point in each tile of each ``leaf`` that it is in, with its ``earlier_leaves``."""
     members = leaves.join(cores.select("point", "core"), "point", "left")
-    overfills = F.isnotnull("core") & (F.col("count") > leaf_size)
-    main = F.max(F.when(overfills, F.struct("count", "core")))
-    in_main = F.zeroifnull(main["count"])
-    layouts = (
-        members.groupBy("leaf", "core")
-        .count()
-        .groupBy("leaf")
-        .agg(
-            main["core"].alias("main_core"),
-            F.greatest(F.ceil((F.sum("count") - in_main) / leaf_size), F.lit(1)).alias("outer"),
-            F.ceil(in_main / leaf_size).alias("inner"),
-        )
+    dealt = deal_into_parts(
+        members, crowd="leaf", clique="core", member="point", work=F.lit(1), part_work=leaf_size
     )
-    lot, outer, inner = F.xxhash64("point"), F.col("outer"), F.col("inner")
-    is_inner = F.col("core") == F.col("main_core")
-    home = F.struct(
-        "leaf",
-        F.when(is_inner, outer + F.pmod(lot, inner)).otherwise(F.pmod(lot, outer)).alias("part"),
-        F.when(is_inner, outer).otherwise(outer + inner).alias("meets"),
-    )
-    placed = lookup(members, layouts, ["leaf"], "inner").groupBy("point", "core")
-    return placed.agg(F.array_sort(F.collect_set(home)).alias("homes"))
-
-
-def _tiles(points: DataFrame, leaves: DataFrame, cores: DataFrame, leaf_size: int) -> DataFrame:
-    """Each point in each of its tiles: a ``low`` and a ``high`` part of a ``leaf`` that meet."""
-    return (
-        points.join(_homes(leaves, cores, leaf_size), "point")
+    homes = F.array_sort(F.collect_set(F.struct("leaf", "part", "meets"))).alias("homes")
+    return into_tiles(
+        points.join(dealt.groupBy("point", "core").agg(homes), "point")
         .select("*", F.posexplode("homes").alias("number", "home"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("home.meets") - 1)))
         .select(
-            "home.leaf",
-            F.least("home.part", "other").alias("low"),
-            F.greatest("home.part", "other").alias("high"),
+            "home.*",
             F.slice("homes.leaf", 1, F.col("number")).alias("earlier_leaves"),
-            "home.part",
             "point",
             F.coalesce("core", "point").alias("core"),
             "copies",
@@ -155,7 +126,7 @@ def _links_in(tile: pa.Table, min_cosine: float) -> pa.Table:
         if similar.any():
             links[rows] += similar @ copies[columns]
             links[columns] += copies[rows] @ similar
-            at_row, at_column = np.nonzero(similar)
+            at_row, at_column = np.nonzero(similar & (roots[rows, None] != roots[columns]))
             ends = np.append(everyone, rows[at_row]), np.append(roots, columns[at_column])
             _, roots = union_find(*ends)
     points = tile["point"].to_numpy()

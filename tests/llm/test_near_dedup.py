@@ -3,10 +3,11 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from doortime.llm import near_dedup, queries
+from doortime.llm import crowded_sets, near_dedup, queries
 from doortime.llm.arrays import offsets_of
 from doortime.llm.grouping import connect
 from doortime.llm.near_dedup import drop_near_duplicates, near_duplicates
@@ -92,16 +93,35 @@ def test_crowded_buckets_lose_no_link(spark):
     assert sorted(tuples(groups)) == all_pairs_groups(dict(enumerate(texts)))
 
 
-def test_copies_and_shared_passages_cost_linear_work(spark, monkeypatch):
-    texts = [prose(3, 200), *(edited(prose(3, 200), 3, at) for at in range(999))]
-    texts += [f"{prose(1, 100)} {prose(1000 + at, 40)}" for at in range(1000)]
-    verified, pair_counts = near_dedup._verified, []
+@pytest.fixture
+def pair_counts(monkeypatch) -> list[int]:
+    """The number of pairs that each step has listed for verification."""
+    verified, counts = near_dedup._verified, []
 
     def counting(pairs, *others):
-        pair_counts.append(pairs.distinct().count())
+        counts.append(pairs.distinct().count())
         return verified(pairs, *others)
 
     monkeypatch.setattr(near_dedup, "_verified", counting)
+    return counts
+
+
+def test_crowds_at_the_threshold_are_exact_without_listing_their_pairs(
+    spark, monkeypatch, pair_counts
+):
+    monkeypatch.setattr(crowded_sets, "PART_SHINGLES", 20_000)
+    texts = [edited(prose(4, 100), 2 + at % 2, at) for at in range(900)]
+    texts += [edited(prose(5, 1500), 23, at) for at in range(150)]
+    groups = near_duplicates(documents(spark, list(enumerate(texts))))
+    expected = all_pairs_groups(dict(enumerate(texts)))
+    assert sorted(tuples(groups)) == expected
+    assert 50 < sum(kept for *_, kept in expected) < 900
+    assert pair_counts[1] < len(texts) ** 2 / 50
+
+
+def test_copies_and_shared_passages_cost_linear_work(spark, pair_counts):
+    texts = [prose(3, 200), *(edited(prose(3, 200), 3, at) for at in range(999))]
+    texts += [f"{prose(1, 100)} {prose(1000 + at, 40)}" for at in range(1000)]
     assert near_duplicates(documents(spark, list(enumerate(texts)))).where("kept").count() == 1001
     assert sum(pair_counts) < 5 * len(texts)
 
