@@ -9,6 +9,11 @@ from pyspark.sql import functions as F
 
 from doortime.operators.frames import lookup
 
+# A few outsiders are cheap to copy. The parts of a clique are then just this many times their size,
+# down to this share of a full part, and so spread over more tasks.
+_CLIQUE_TO_OUTSIDERS = 4
+_SMALLEST_PART = 1 / 8
+
 
 def deal_into_parts(
     members: DataFrame, *, crowd: str, clique: str, member: str, work: Column, part_work: int
@@ -21,14 +26,16 @@ def deal_into_parts(
     overfills = F.isnotnull(clique) & (F.col("work") > part_work)
     main = F.max(F.when(overfills, F.struct("work", clique)))
     in_main = F.zeroifnull(main["work"])
+    outside = F.sum("work") - in_main
+    wanted = F.greatest(outside * _CLIQUE_TO_OUTSIDERS, F.lit(part_work * _SMALLEST_PART))
     layouts = (
         members.groupBy(crowd, clique)
         .agg(F.sum(work).alias("work"))
         .groupBy(crowd)
         .agg(
             main[clique].alias("main"),
-            F.ceil((F.sum("work") - in_main) / part_work).alias("outer"),
-            F.ceil(in_main / part_work).alias("inner"),
+            F.ceil(outside / part_work).alias("outer"),
+            F.ceil(in_main / F.least(wanted, F.lit(part_work))).alias("inner"),
         )
     )
     lot, outer, inner = F.xxhash64(member), F.col("outer"), F.col("inner")
