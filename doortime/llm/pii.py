@@ -45,14 +45,13 @@ def find_personal_data(
     *,
     protected: Sequence[str] = (),
     max_disclosure: float = 0.9,
-    min_support: int = 3,
 ) -> DataFrame:
     """Per row: ``doc_id``, ``text_key`` and the ``spans`` to sanitise, for ``spans.redact``.
 
     The entities are e-mail addresses, IPv4 addresses, card numbers, telephone numbers and the
     ``protected`` phrases, in any case. A ``term`` is reported if it discloses ``max_disclosure`` of
-    an entity's information or more, ties included, and the two meet in ``min_support`` different
-    texts. Copies of a text count toward the probabilities but not toward that support.
+    an entity's information or more, ties included, however few texts hold the entity. So a word
+    that occurs nowhere but beside one entity is reported. Each copy of a text counts as a document.
 
     Texts of any length are searched whole, and a null or empty one has no spans. Repeated rows and
     rows without an id each get their result. An empty table gives an empty result, and other
@@ -75,7 +74,7 @@ def find_personal_data(
     texts = materialize(texts, "personal-texts")
     mentions = materialize(locate(texts, patterns).where(_is_valid()), "mentions")
 
-    rule = _DisclosureRule(rows.count(), max_disclosure, min_support)
+    rule = _DisclosureRule(rows.count(), max_disclosure)
     revealing = materialize(rule.revealing_terms(docs, texts, mentions), "revealing-terms")
     found = lookup(suspects.drop("text"), _spans(texts, mentions, revealing), ["text_key"])
     clean = rows.where(F.isnull("text_key")).drop("text")
@@ -84,15 +83,15 @@ def find_personal_data(
 
 
 class _DisclosureRule:
-    def __init__(self, documents: int, max_disclosure: float, min_support: int):
+    def __init__(self, documents: int, max_disclosure: float):
         self._documents = F.lit(float(documents))
-        self._max_disclosure, self._min_support = max_disclosure, min_support
+        self._max_disclosure = max_disclosure
 
     def revealing_terms(self, docs: DataFrame, texts: DataFrame, mentions: DataFrame) -> DataFrame:
         """Each ``text_key`` with a ``term`` to sanitise in it, and that term's ``replacement``."""
         entities = materialize(self._entities(texts, mentions), "entities")
         counts = docs.select(_terms()).groupBy("term").agg(F.count("*").alias("term_docs"))
-        counts = materialize(counts.where(F.col("term_docs") >= self._min_support), "term-counts")
+        counts = materialize(counts, "term-counts")
 
         # A term is paired with an entity only if it would reveal it, were they always together.
         holders = texts.join(entities, "text_key", "left_semi").select(
@@ -106,8 +105,7 @@ class _DisclosureRule:
         meetings = materialize(meetings, "meetings")
         risks = (
             meetings.groupBy("footprint", "entity_docs", "term", "term_docs")
-            .agg(F.sum("copies").alias("joint_docs"), F.count("*").alias("support"))
-            .where(F.col("support") >= self._min_support)
+            .agg(F.sum("copies").alias("joint_docs"))
             .where(self._reveals(F.col("joint_docs"), F.col("term_docs")))
         )
 
@@ -126,7 +124,7 @@ class _DisclosureRule:
         )
 
     def _entities(self, texts: DataFrame, mentions: DataFrame) -> DataFrame:
-        """The ``footprint`` and ``entity_docs`` of the recurring entities of each ``text_key``.
+        """The ``footprint`` and ``entity_docs`` of the entities of each ``text_key``.
 
         Entities in exactly the same texts have one footprint and the same statistics. A directory
         of thousands of addresses is thus paired with its terms once.
@@ -138,10 +136,8 @@ class _DisclosureRule:
         spread = held.groupBy("kind", "entity").agg(
             F.bit_xor(F.xxhash64("text_key")).alias("footprint"),
             F.sum("copies").alias("entity_docs"),
-            F.count("*").alias("support"),
         )
-        recurring = spread.where(F.col("support") >= self._min_support)
-        joined = lookup(held, recurring, ["kind", "entity"], "inner")
+        joined = lookup(held, spread, ["kind", "entity"], "inner")
         return joined.select("text_key", "footprint", "entity_docs").distinct()
 
     def _reveals(self, joint_docs: Column, term_docs: Column) -> Column:

@@ -64,7 +64,7 @@ def test_revealing_terms_match_counting_by_hand(spark, executed_plans):
         joint = [text for text in holders if term in terms[text]]
         rarity = len(texts) / len(holders)
         disclosure = math.log2(len(joint) / term_docs[term] * rarity)
-        return len(set(joint)) >= 3 and disclosure >= 0.9 * math.log2(rarity)
+        return disclosure >= 0.9 * math.log2(rarity)
 
     with executed_plans() as plans:
         found = find_personal_data(documents(spark, list(enumerate(texts)))).collect()
@@ -85,11 +85,22 @@ def test_terms_are_generalised_or_removed(spark):
     assert sorted(tuples(cleaned.select("doc_id", "text"))) == expected
 
 
+def test_an_identifier_in_one_two_or_one_much_copied_text_is_protected(spark):
+    cases = [(f"write to the town or pay {at}",) * 2 for at in range(100)]
+    cases += [("write to Zyxwick or z@example.org", "write to [TERM] or [EMAIL]")] * 50
+    cases.append(("pay Quolling 4111 1111 1111 1111", "pay [TERM] [CARD]"))
+    cases += [(f"{verb} Vexmoor 192.0.2.1", f"{verb} [TERM] [IP]") for verb in ("pay", "write")]
+    docs = documents(spark, [(at, text) for at, (text, _) in enumerate(cases)])
+    cleaned = redact(docs, find_personal_data(docs))
+    expected = [(at, masked) for at, (_, masked) in enumerate(cases)]
+    assert sorted(tuples(cleaned.select("doc_id", "text"))) == expected
+
+
 def test_odd_rows_are_redacted_and_an_empty_table_is_empty(spark):
     runs = (21, " x ".join(["1" * 10**5, "a" * 10**5, "1 " * 10**5, "+1" + "(" * 10**5]))
     leaks = [(None, "é a@10.0.0.1 é"), (20, f"{LONG_TEXT} +1 (555) 010-0100.")]
     leaks.append((22, "a@b" + ".c" * 10**5))
-    masked = [(None, "é [EMAIL] é"), (20, f"{LONG_TEXT} [PHONE]."), (22, "[EMAIL]")]
+    masked = [(None, "[TERM] [EMAIL] [TERM]"), (20, f"{LONG_TEXT} [PHONE]."), (22, "[EMAIL]")]
     docs = documents(spark, [*ODD_ROWS, runs, *leaks, leaks[1]])
     expected = documents(spark, [*ODD_ROWS, runs, *masked, masked[1]])
     assert tuples(redact(docs, find_personal_data(docs))) == tuples(expected)
