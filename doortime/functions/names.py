@@ -93,5 +93,20 @@ def resemblance(first: Column, second: Column) -> Column:
             cost = typos + F.greatest(longer - length, F.lit(0)) * _CUT_OFF_COST
             return F.struct((1 - cost / longer).alias("similarity"), typos.alias("typos"))
 
-        options.append(F.transform(F.array(shorter, shorter + 1, shorter + 2, longer), when_cut_at))
+        options.append(F.transform(F.array(*_cuts(shorter, longer)), when_cut_at))
     return F.array_max(F.concat(*options))
+
+
+def within_typos(first: Column, second: Column, limit: int) -> Column:
+    """A quick test that holds wherever :func:`resemblance` counts ``limit`` typos or fewer."""
+    within = F.lit(False)
+    for form in ("as_written", "in_full"):
+        one, other = first[form], second[form]
+        shorter, longer = (pick(F.length(one), F.length(other)) for pick in (F.least, F.greatest))
+        for length in _cuts(shorter, longer):
+            within |= F.levenshtein(F.left(one, length), F.left(other, length), limit) >= 0
+    return within
+
+
+def _cuts(shorter: Column, longer: Column) -> list[Column]:
+    return [shorter, shorter + 1, shorter + 2, longer]

@@ -1,7 +1,7 @@
 """Finding the facility ids that stand for one hospital.
 
-A switchboard number or a ZIP code may be shared by millions of facilities, so neither method ever
-pairs all that share something.
+A switchboard number or a ZIP code may be shared by millions of facilities, so neither method pairs
+facilities just because they share something with very many others.
 """
 
 import operator
@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from doortime.functions import names
 from doortime.operators.components import group_by_shared_tokens, group_linked
 from doortime.operators.dedup import keep_best
-from doortime.operators.frames import lookup, on_all_cores, stack, with_computed
-from doortime.sources.workspace import materialize, supersede
+from doortime.operators.frames import lookup, on_all_cores, split_by_keys, stack, with_computed
+from doortime.operators.pieces import sharing_a_piece
+from doortime.sources.workspace import materialize
 
-#: Listings are compared in blocks of at most this many. A larger block is split, not cut short.
+#: Up to this size a block's pairs are all compared. A larger one is searched for the same matches.
 BLOCK_LISTINGS = 32
 
 _MIN_SIMILARITY = 0.75
@@ -26,12 +27,6 @@ _CHARACTERS_PER_TYPO = 6
 # What a comparison looks at. Listings that agree in all of it are compared as one.
 _TRAITS = ("name", "street", "house_number", "phone", "zip_code", "state")
 
-# An overfull block is split by two tokens side by side, so that a typo in one of them loses no
-# pair.
-_SPLITS = (
-    ("house_number", "name_sound"), ("street_sound", "name"), ("street", "name"), ("street",)
-)
-
 
 def link_renumbered_facilities(hospitals: DataFrame) -> DataFrame:
     """Every facility with the smallest id and the size of its group.
@@ -86,11 +81,7 @@ def match_misspelled_facilities(hospitals: DataFrame) -> DataFrame:
 
 
 def candidate_pairs(listings: DataFrame) -> DataFrame:
-    """The pairs of ``node`` and smaller ``parent`` that share a block.
-
-    A block that no token splits holds listings of one street address. They are compared with its
-    smallest id, not with each other.
-    """
+    """Pairs of ``node`` and smaller ``parent`` that share a block, with all such that match."""
     places = _tokens(
         zip_code=[F.col("zip_code")],
         phone=[F.col("phone")],
@@ -98,24 +89,53 @@ def candidate_pairs(listings: DataFrame) -> DataFrame:
         sounds=[F.col("state"), F.col("street_sound"), F.col("name_sound")],
     )
     members = materialize(listings.withColumn("block", F.explode(places)), "blocks")
-    for tokens in _SPLITS:
-        overfull = members.groupBy("block").count().where(F.col("count") > BLOCK_LISTINGS)
-        if overfull.isEmpty():
-            break
-        parts = F.array(*[F.hex(F.xxhash64("block", F.lit(token), token)) for token in tokens])
-        blocks = F.when(F.isnotnull("count"), parts).otherwise(F.array("block"))
-        split = lookup(members, overfull, ["block"]).withColumn("block", F.explode(blocks))
-        members = supersede(members, split.drop("count"), "blocks")
-
-    nodes = members.select("block", F.col("facility_id").alias("node"))
-    sizes = nodes.groupBy("block").agg(F.count("*").alias("size"), F.min("node").alias("smallest"))
-    parents = (
-        lookup(nodes, sizes.where("size > 1"), ["block"], "inner")
-        .where((F.col("size") <= BLOCK_LISTINGS) | (F.col("node") == F.col("smallest")))
-        .select("block", F.col("node").alias("parent"))
+    overfull = members.groupBy("block").count().where(F.col("count") > BLOCK_LISTINGS)
+    overfull = materialize(overfull.select("block"), "overfull-blocks")
+    crowded, others = split_by_keys(members, overfull)
+
+    nodes = others.select("block", F.col("facility_id").alias("node"))
+    pairs = lookup(nodes, nodes.toDF("block", "parent"), ["block"], "inner").drop("block")
+    if not overfull.isEmpty():
+        pairs = stack([pairs, _crowded_pairs(crowded)])
+    return pairs.where("parent < node").distinct()
+
+
+def _crowded_pairs(members: DataFrame) -> DataFrame:
+    """The pairs of overfull blocks, less only such as :func:`_matching` is bound to reject."""
+    # What a shared telephone allows need only be searched for in that telephone's own block.
+    same_phone = F.array_contains(_tokens(phone=[F.col("phone")]), F.col("block"))
+    sure_typos = F.ceil(F.length("name.in_full") * (1 / _SURE_SIMILARITY - 1))
+
+    def allowed(trait: str) -> Column:
+        return _allowed_typos([F.col(f"{trait}.in_full")], same_phone)
+
+    def texts(search: str, spellings: Column, typos: Column) -> DataFrame:
+        return members.where(F.isnotnull("name")).select(
+            "block",
+            F.lit(search).alias("search"),
+            F.struct("facility_id", "name").alias("item"),
+            F.explode(spellings).alias("text"),
+            typos.alias("typos"),
+        )
+
+    name, street = (F.array(f"{of}.as_written", f"{of}.in_full") for of in ("name", "street"))
+    searches = [
+        texts("name", name, allowed("name")),
+        texts("street or sure name", street, allowed("street")),
+        texts("street or sure name", name, F.when(same_phone, sure_typos)),
+        texts("all", F.lit([""]), F.lit(0)),
+    ]
+    ids = ["one.facility_id", "other.facility_id"]
+    return (
+        sharing_a_piece(stack(searches))
+        .where(names.within_typos(F.col("one.name"), F.col("other.name"), _MAX_TYPOS + 1))
+        .select(F.greatest(*ids).alias("node"), F.least(*ids).alias("parent"))
     )
-    pairs = lookup(nodes, parents, ["block"], "inner").where("parent < node")
-    return pairs.drop("block").distinct()
+
+
+def _allowed_typos(texts: list[Column], same_phone: Column) -> Column:
+    by_length = [F.floor(F.length(text) / _CHARACTERS_PER_TYPO) for text in texts]
+    return F.least(*by_length, F.lit(_MAX_TYPOS)) + same_phone.cast("int")
 
 
 def _comparable(hospitals: DataFrame) -> DataFrame:
@@ -149,15 +169,12 @@ def _matching(pairs: DataFrame, listings: DataFrame) -> DataFrame:
 
     def agrees(trait: str, wrong_digits: int) -> Column:
         texts = both(f"{trait}.in_full")
-        allowed = F.least(
-            *[F.length(text) / _CHARACTERS_PER_TYPO for text in texts], F.lit(_MAX_TYPOS)
-        )
         # District 1 is no misspelling of district 2, but a cut can take a number with it.
         digits = [F.regexp_replace(text, "[^0-9]+", "") for text in texts]
         shared = [F.left(found, F.least(*map(F.length, digits))) for found in digits]
         return (
             (F.col(f"{trait}.similarity") >= _MIN_SIMILARITY)
-            & (F.col(f"{trait}.typos") <= allowed + same_phone.cast("int"))
+            & (F.col(f"{trait}.typos") <= _allowed_typos(texts, same_phone))
             & (F.least(F.levenshtein(*digits), F.levenshtein(*shared)) <= wrong_digits)
         )
 

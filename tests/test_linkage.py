@@ -5,6 +5,7 @@ from random import Random
 import pyarrow.parquet as pq
 
 from doortime.models import linkage
+from doortime.operators import pieces
 from doortime.queries.estimates import match_hospital_listings
 from doortime.sources.tables import table_path
 from tests.tables import frame, hospital, values, write_data_dir
@@ -83,3 +84,51 @@ def test_one_zip_code_and_switchboard_for_all_is_split_without_losing_matches(sp
     found = linkage.match_misspelled_facilities(frame(spark, "warehouse_hospitals", rows))
     assert values(found, "group_size") == [(2,)] * len(rows)
     assert pair_counts[0] < linkage.BLOCK_LISTINGS * len(rows)
+
+
+def test_a_misspelled_unit_is_found_among_many_at_one_address(spark):
+    random = Random(7)
+    units = ["".join(random.choices("bdgklmrstaeiou", k=14)) for _ in range(40)]
+    rows = [
+        listing(f"{number:02d}", f"MERCY HEALTH - {unit}", "80 Tansy Road", 2)
+        for number, unit in enumerate([*units, "REHABILITATION", "REHABILTATION"])
+    ]
+    found = linkage.match_misspelled_facilities(frame(spark, "warehouse_hospitals", rows))
+    assert values(found, "facility_id", "group_id") == [("40", "40"), ("41", "40")]
+
+
+def test_a_wrong_house_digit_and_another_sound_are_found_in_a_full_zip_code(spark):
+    rows = [listing(f"{at}", f"District {at} Clinic", f"{at} Rue Lane", at) for at in range(10, 41)]
+    rows.append(listing("41", "NORTHWESTERN MEMORIAL HOSPITAL", "251 Chive Street", 41))
+    rows.append(listing("42", "NOLTHWESTERN MEMORIAL HOSPITAL", "257 Chive Street", 42))
+    found = linkage.match_misspelled_facilities(frame(spark, "warehouse_hospitals", rows))
+    assert values(found, "facility_id", "group_id") == [("41", "41"), ("42", "41")]
+
+
+def test_searched_blocks_give_the_matches_of_all_pairs(spark, monkeypatch):
+    random, rows = Random(8), []
+
+    def garbled(text: str) -> str:
+        for _ in range(random.randrange(3)):
+            text = mistyped(text, random)
+        return text[: random.choice([None, None, -2, -5])]
+
+    for number in range(120):
+        name, street = ("".join(random.choices("bdgklmrstaeiou", k=16)) for _ in range(2))
+        name = name[: random.choice([4, 9, 16])] + random.choice(["", " Hospital", " Med Ctr"])
+        zip_code = number % 3
+        address = f"{number} {street[: random.choice([3, 16])]} Rd" if zip_code else "1 Rue Lane"
+        for copy in range(4):
+            typed = garbled(address) if random.random() < 0.9 else None
+            row = listing(f"{number}-{copy}", garbled(name), typed, 2 * zip_code + copy % 2)
+            rows.append(row | {"zip_code": f"0000{zip_code}", "state": f"Q{zip_code}"})
+    monkeypatch.setattr(pieces, "TILE_ITEMS", 16)
+    listings = linkage._comparable(frame(spark, "warehouse_hospitals", rows)).localCheckpoint()
+
+    def matches() -> list[tuple]:
+        pairs = linkage.candidate_pairs(listings)
+        return values(linkage._matching(pairs, listings), "node", "parent")
+
+    searched = matches()
+    monkeypatch.setattr(linkage, "BLOCK_LISTINGS", len(rows))
+    assert searched == matches() and len(searched) > 100
