@@ -16,18 +16,15 @@ from pyspark.sql import functions as F
 
 from doortime.llm.encoders import tokenizer_file
 from doortime.llm.exact_dedup import drop_exact_duplicates
-from doortime.llm.mixing import drawn_documents, mix_sources
+from doortime.llm.mixing import drawn_documents
 from doortime.llm.near_dedup import drop_near_duplicates
 from doortime.llm.packing import pack_documents
-from doortime.llm.queries import END_OF_DOCUMENT, PACKING_TOKENIZER, toxicity_model
+from doortime.llm.queries import END_OF_DOCUMENT, PACKING_TOKENIZER, source_mix, toxicity_model
 from doortime.llm.tables import read_documents
 from doortime.llm.toxicity import drop_toxic
 from doortime.session import get_session
 from doortime.sources.workspace import materialize
 
-#: The share of the cleaned corpus's words that the mix draws.
-BUDGET_SHARE = 0.8
-
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier, fitted on the folder's labels, rejects. Without labels all stay."""
@@ -45,8 +42,11 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw the flattest mix that repeats no document. Rows without words or id are not drawn."""
-    return drawn_documents(docs, mix_sources(docs, budget_share=BUDGET_SHARE, max_repeats=1))
+    """Draw a corpus-sized mix, in which a row of a small source may come up to four times.
+
+    Sources that are even enough stay as they are. Rows without words or id are not drawn.
+    """
+    return drawn_documents(docs, source_mix(docs))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -39,7 +39,12 @@ FROM texts
 
 def temperature_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """A corpus-sized draw, flattened to 98 percent of full entropy in at most four passes."""
-    return mix_sources(read_documents(spark, data_dir), target_entropy=0.98, max_repeats=4)
+    return source_mix(read_documents(spark, data_dir))
+
+
+def source_mix(docs: DataFrame) -> DataFrame:
+    """The draws of :func:`temperature_mix`, from any documents."""
+    return mix_sources(docs, target_entropy=0.98, max_repeats=4)
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,3 +1,5 @@
+from collections import Counter
+
 import pytest
 
 import corpus_pipeline
@@ -63,5 +65,16 @@ def test_mixing_draws_odd_rows_whole_or_not_at_all(spark, tmp_path):
     assert drawn.exceptAll(docs).isEmpty()
 
 
+def test_mixing_keeps_every_document_of_even_sources(spark, tmp_path):
+    docs = documents(spark, [(at, prose(at, 20), f"source{at % 4}") for at in range(200)])
+    assert tuples(corpus_pipeline.balance_sources(spark, docs, str(tmp_path))) == tuples(docs)
+
+
+def test_mixing_flattens_a_hot_source_within_the_whole_budget(spark, tmp_path):
+    rows = [(at, prose(at, 20), "books" if at < 10 else "web") for at in range(200)]
+    drawn = corpus_pipeline.balance_sources(spark, documents(spark, rows), str(tmp_path))
+    assert Counter(row.source for row in drawn.collect()) == {"books": 40, "web": 160}
+
+
 def test_an_empty_corpus(spark, tmp_path, tokenizer_dir):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [])).collect() == []
