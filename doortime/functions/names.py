@@ -83,30 +83,39 @@ def resemblance(first: Column, second: Column) -> Column:
     The shorter text may be the longer one cut off. What it lacks then lowers the similarity a
     little, but is no typo. Both fields are null if a text is.
     """
-    options = []
-    for form in ("as_written", "in_full"):
+
+    def in_form(form: str) -> Column:
         one, other = first[form], second[form]
         shorter, longer = (pick(F.length(one), F.length(other)) for pick in (F.least, F.greatest))
 
         def when_cut_at(length: Column) -> Column:
-            typos = F.levenshtein(F.left(one, length), F.left(other, length))
-            cost = typos + F.greatest(longer - length, F.lit(0)) * _CUT_OFF_COST
+            starts = F.left(one, length), F.left(other, length)
+            typos = F.when(one == other, 0).otherwise(F.levenshtein(*starts))
+            cost = typos + (longer - length) * _CUT_OFF_COST
             return F.struct((1 - cost / longer).alias("similarity"), typos.alias("typos"))
 
-        options.append(F.transform(F.array(*_cuts(shorter, longer)), when_cut_at))
-    return F.array_max(F.concat(*options))
+        cuts = F.array(*[F.least(shorter + more, longer) for more in range(3)], longer)
+        return F.array_max(F.transform(F.array_distinct(cuts), when_cut_at))
 
+    is_abbreviated = (first.as_written != first.in_full) | (second.as_written != second.in_full)
+    return F.greatest(in_form("as_written"), F.when(is_abbreviated, in_form("in_full")))
 
-def within_typos(first: Column, second: Column, limit: int) -> Column:
-    """A quick test that holds wherever :func:`resemblance` counts ``limit`` typos or fewer."""
-    within = F.lit(False)
-    for form in ("as_written", "in_full"):
-        one, other = first[form], second[form]
-        shorter, longer = (pick(F.length(one), F.length(other)) for pick in (F.least, F.greatest))
-        for length in _cuts(shorter, longer):
-            within |= F.levenshtein(F.left(one, length), F.left(other, length), limit) >= 0
-    return within
 
+def letter_bits(text: Column) -> Column:
+    """Which of 32 classes of characters a text holds once, and which twice, as one number."""
+
+    def with_letter(bits: Column, letter: Column) -> Column:
+        once = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.ascii(letter).bitwiseAND(31))
+        return bits.bitwiseOR(once).bitwiseOR(F.shiftleft(bits.bitwiseAND(once), 32))
 
-def _cuts(shorter: Column, longer: Column) -> list[Column]:
-    return [shorter, shorter + 1, shorter + 2, longer]
+    return F.aggregate(F.split(text, ""), F.lit(0).cast("bigint"), with_letter)
+
+
+def fewest_typos(first: Column, second: Column) -> Column:
+    """A lower bound on the typos between one text and any start of a longer one.
+
+    It takes the :func:`letter_bits` of both whole texts, or of both cut at one length. Each
+    character that the shorter text holds and the longer one lacks needs a typo of its own.
+    """
+    both = first.bitwiseAND(second)
+    return F.least(F.bit_count(first.bitwiseXOR(both)), F.bit_count(second.bitwiseXOR(both)))

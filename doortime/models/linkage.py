@@ -5,6 +5,8 @@ facilities just because they share something with very many others.
 """
 
 import operator
+from collections.abc import Iterator
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,9 +18,13 @@ from doortime.operators.frames import lookup, on_all_cores, split_by_keys, stack
 from doortime.operators.pieces import sharing_a_piece
 from doortime.sources.workspace import materialize
 
-#: Up to this size a block's pairs are all compared. A larger one is searched for the same matches.
+#: A block's pairs are all screened while that costs no more than comparing each listing with this
+#: many. A larger one is searched for the same matches.
 BLOCK_LISTINGS = 32
 
+#: At least this many pairs are screened by their letters in the time that one is compared.
+SCREENS_PER_COMPARISON = 64
+
 _MIN_SIMILARITY = 0.75
 _SURE_SIMILARITY = 0.9
 _MAX_TYPOS = 3
@@ -27,6 +33,10 @@ _CHARACTERS_PER_TYPO = 6
 # What a comparison looks at. Listings that agree in all of it are compared as one.
 _TRAITS = ("name", "street", "house_number", "phone", "zip_code", "state")
 
+# Texts are screened whole, and by these starts, since many differ only in their first word.
+_SCREENED_STARTS = {"name": (8, 12), "street": (12,)}
+_FORMS = ("as_written", "in_full")
+
 
 def link_renumbered_facilities(hospitals: DataFrame) -> DataFrame:
     """Every facility with the smallest id and the size of its group.
@@ -81,58 +91,102 @@ def match_misspelled_facilities(hospitals: DataFrame) -> DataFrame:
 
 
 def candidate_pairs(listings: DataFrame) -> DataFrame:
-    """Pairs of ``node`` and smaller ``parent`` that share a block, with all such that match."""
+    """Pairs of ``node`` and smaller ``parent`` that share a block, with all such that match.
+
+    Places fill up as listings are added, so their pairs grow faster than the listings do. They are
+    screened inside the join that forms them, and only those that may match become rows.
+    """
     places = _tokens(
         zip_code=[F.col("zip_code")],
         phone=[F.col("phone")],
         house=[F.col("state"), F.col("house_number")],
         sounds=[F.col("state"), F.col("street_sound"), F.col("name_sound")],
     )
-    members = materialize(listings.withColumn("block", F.explode(places)), "blocks")
-    overfull = members.groupBy("block").count().where(F.col("count") > BLOCK_LISTINGS)
+    letters = dict(_letters())
+    placed = listings.where(F.isnotnull("name")).withColumns({"places": places, **letters})
+    placed = placed.select("facility_id", "name", "street", "phone", "places", *letters)
+
+    # What a shared telephone allows need only be searched for in that telephone's own block.
+    same_phone = F.equal_null("block", F.get(_tokens(phone=[F.col("phone")]), 0))
+    allowed = [
+        _allowed_typos([F.col(f"{trait}.in_full")], F.col("same_phone")).alias(f"{trait}_typos")
+        for trait in _SCREENED_STARTS
+    ]
+    members = (
+        materialize(placed, "blocks")
+        .withColumn("block", F.explode("places"))
+        .withColumn("same_phone", same_phone)
+        .withColumn("item", F.struct("facility_id", "same_phone", *allowed, *letters))
+    )
+    sizes = members.groupBy("block").count()
+    overfull = sizes.where(F.col("count") > BLOCK_LISTINGS * SCREENS_PER_COMPARISON)
     overfull = materialize(overfull.select("block"), "overfull-blocks")
     crowded, others = split_by_keys(members, overfull)
 
-    nodes = others.select("block", F.col("facility_id").alias("node"))
-    pairs = lookup(nodes, nodes.toDF("block", "parent"), ["block"], "inner").drop("block")
+    items = others.select("block", "item")
+    pairs = _screened(items.toDF("block", "one").join(items.toDF("block", "other"), "block"))
+    pairs = pairs.where("parent < node")
     if not overfull.isEmpty():
         pairs = stack([pairs, _crowded_pairs(crowded)])
-    return pairs.where("parent < node").distinct()
+    return pairs.distinct()
 
 
 def _crowded_pairs(members: DataFrame) -> DataFrame:
     """The pairs of overfull blocks, less only such as :func:`_matching` is bound to reject."""
-    # What a shared telephone allows need only be searched for in that telephone's own block.
-    same_phone = F.array_contains(_tokens(phone=[F.col("phone")]), F.col("block"))
     sure_typos = F.ceil(F.length("name.in_full") * (1 / _SURE_SIMILARITY - 1))
 
-    def allowed(trait: str) -> Column:
-        return _allowed_typos([F.col(f"{trait}.in_full")], same_phone)
-
     def texts(search: str, spellings: Column, typos: Column) -> DataFrame:
-        return members.where(F.isnotnull("name")).select(
+        return members.select(
             "block",
             F.lit(search).alias("search"),
-            F.struct("facility_id", "name").alias("item"),
+            "item",
             F.explode(spellings).alias("text"),
             typos.alias("typos"),
         )
 
     name, street = (F.array(f"{of}.as_written", f"{of}.in_full") for of in ("name", "street"))
     searches = [
-        texts("name", name, allowed("name")),
-        texts("street or sure name", street, allowed("street")),
-        texts("street or sure name", name, F.when(same_phone, sure_typos)),
+        texts("name", name, F.col("item.name_typos")),
+        texts("street or sure name", street, F.col("item.street_typos")),
+        texts("street or sure name", name, F.when(F.col("item.same_phone"), sure_typos)),
         texts("all", F.lit([""]), F.lit(0)),
     ]
-    ids = ["one.facility_id", "other.facility_id"]
+    ids = ["node", "parent"]
     return (
-        sharing_a_piece(stack(searches))
-        .where(names.within_typos(F.col("one.name"), F.col("other.name"), _MAX_TYPOS + 1))
+        _screened(sharing_a_piece(stack(searches)))
+        .where("parent != node")
         .select(F.greatest(*ids).alias("node"), F.least(*ids).alias("parent"))
     )
 
 
+def _letters() -> Iterator[tuple[str, Column]]:
+    """The numbers by which a listing is screened, with their names."""
+    yield "digits", names.letter_bits(F.regexp_replace("street.in_full", "[^0-9]+", ""))
+    for trait, starts in _SCREENED_STARTS.items():
+        for form in _FORMS:
+            text = F.col(f"{trait}.{form}")
+            yield f"{trait}_{form}_whole", names.letter_bits(text)
+            for length in starts:
+                yield f"{trait}_{form}_{length}", names.letter_bits(text.substr(1, length))
+
+
+def _screened(pairs: DataFrame) -> DataFrame:
+    """The ids of ``one`` and ``other``, unless their letters alone show too many typos."""
+
+    def within(letters: str, limit: Column | int) -> Column:
+        return names.fewest_typos(F.col(f"one.{letters}"), F.col(f"other.{letters}")) <= limit
+
+    def may_agree(trait: str) -> Column:
+        limit, parts = F.col(f"one.{trait}_typos"), (*_SCREENED_STARTS[trait], "whole")
+        forms = [[within(f"{trait}_{form}_{part}", limit) for part in parts] for form in _FORMS]
+        return reduce(operator.or_, [reduce(operator.and_, tests) for tests in forms])
+
+    same_place = F.col("one.same_phone") | (within("digits", 1) & may_agree("street"))
+    return pairs.where(same_place & may_agree("name")).selectExpr(
+        "one.facility_id AS node", "other.facility_id AS parent"
+    )
+
+
 def _allowed_typos(texts: list[Column], same_phone: Column) -> Column:
     by_length = [F.floor(F.length(text) / _CHARACTERS_PER_TYPO) for text in texts]
     return F.least(*by_length, F.lit(_MAX_TYPOS)) + same_phone.cast("int")

@@ -3,6 +3,7 @@
 from random import Random
 
 import pyarrow.parquet as pq
+import pytest
 
 from doortime.models import linkage
 from doortime.operators import pieces
@@ -123,6 +124,7 @@ def test_searched_blocks_give_the_matches_of_all_pairs(spark, monkeypatch):
             row = listing(f"{number}-{copy}", garbled(name), typed, 2 * zip_code + copy % 2)
             rows.append(row | {"zip_code": f"0000{zip_code}", "state": f"Q{zip_code}"})
     monkeypatch.setattr(pieces, "TILE_ITEMS", 16)
+    monkeypatch.setattr(linkage, "SCREENS_PER_COMPARISON", 1)
     listings = linkage._comparable(frame(spark, "warehouse_hospitals", rows)).localCheckpoint()
 
     def matches() -> list[tuple]:
@@ -132,3 +134,43 @@ def test_searched_blocks_give_the_matches_of_all_pairs(spark, monkeypatch):
     searched = matches()
     monkeypatch.setattr(linkage, "BLOCK_LISTINGS", len(rows))
     assert searched == matches() and len(searched) > 100
+
+
+def test_neighbours_that_cannot_match_never_become_candidates(spark):
+    random, rows = Random(9), []
+    for number in range(300):
+        name, street = ("".join(random.choices("bdgklmrstaeiou", k=10)) for _ in range(2))
+        row = listing(f"{number}", f"{name} Hospital", f"{number * 31} {street} Rd", number)
+        rows.append(row | {"zip_code": f"0000{number % 10}"})
+    listings = linkage._comparable(frame(spark, "warehouse_hospitals", rows))
+    assert linkage.candidate_pairs(listings).count() < len(rows)
+
+
+@pytest.mark.parametrize("screens", [1, 64])
+def test_screening_loses_no_match_of_an_unscreened_cross_join(spark, monkeypatch, screens):
+    random, rows = Random(10), []
+
+    def garbled(text: str) -> str:
+        for _ in range(random.randrange(4)):
+            at = random.randrange(len(text))
+            text = text[:at] + random.choice(["", *"q7ж𠀀"]) + text[at + random.randrange(2) :]
+        return text[: random.choice([None, None, -2, -6])]
+
+    for number in range(40):
+        name, street = ("".join(random.choices("bdgklmrstaeiouß", k=14)) for _ in range(2))
+        name = random.choice(["", "St ", "Saint "]) + name[: random.choice([5, 9, 14])]
+        name += random.choice(["", " Hospital", " Med Ctr"])
+        for copy in range(6):
+            address = garbled(f"{number * 37} N {street} {random.choice(['Rd', 'Road'])}")
+            typed = address if copy else None
+            rows.append(listing(f"{number}-{copy}", garbled(name), typed, copy % 2))
+    monkeypatch.setattr(linkage, "SCREENS_PER_COMPARISON", screens)
+    rows = [row | {"zip_code": "00001"} for row in rows]
+    listings = linkage._comparable(frame(spark, "warehouse_hospitals", rows)).localCheckpoint()
+    ids = listings.select("facility_id")
+    every_pair = ids.toDF("node").crossJoin(ids.toDF("parent")).where("parent < node")
+    found, expected = (
+        values(linkage._matching(pairs, listings), "node", "parent")
+        for pairs in (linkage.candidate_pairs(listings), every_pair)
+    )
+    assert found == expected and len(expected) > 50
