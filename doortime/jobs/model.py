@@ -14,7 +14,7 @@ from doortime.operators.checks import ValidationError, key_audit, orphan_summary
 from doortime.operators.frames import report_rows, split_by_keys
 from doortime.plans import mart, star
 from doortime.schema import BY_PERIOD, HOSPITAL_KEY, MEASURE_KEY, PERIOD, WAREHOUSE_TABLES
-from doortime.session import for_each, run_together
+from doortime.session import bounded_tasks, for_each, run_together
 from doortime.sources import catalog
 from doortime.sources.files import Location, join
 from doortime.sources.stored import Release, StoredTable
@@ -94,7 +94,7 @@ class StarSchema:
         A failure of one of the ``blocking`` tests raises, and the earlier tables stay. Other
         failures are only reported.
         """
-        with self.candidate() as candidate:
+        with bounded_tasks(hospitals, measures), self.candidate() as candidate:
             return gate(candidate._build_and_test(hospitals, measures), blocking)
 
     def publish_if_sound(

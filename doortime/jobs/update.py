@@ -23,7 +23,7 @@ from doortime.jobs.model import (
 )
 from doortime.jobs.quarantine import OnFault, screen_updates
 from doortime.operators.checks import key_audit
-from doortime.operators.frames import lookup, stack
+from doortime.operators.frames import lookup, sift, stack
 from doortime.plans import changes
 from doortime.plans.star import date_dimension, hospital_dimension, measure_fact
 from doortime.schema import (
@@ -34,7 +34,7 @@ from doortime.schema import (
     WAREHOUSE_TABLES,
     TableSpec,
 )
-from doortime.session import for_each, run_together
+from doortime.session import bounded_tasks, for_each, run_together
 from doortime.sources.files import join
 from doortime.sources.stored import Release, StoredTable
 
@@ -61,7 +61,8 @@ def refresh_incrementally(
         table: screen_updates(rows, table, warehouse_dir, on_fault)
         for table, rows in zip(WAREHOUSE_TABLES, (hospital_updates, measure_updates))
     }
-    with Release(spark, root) as release:
+    loaded = warehouse_table(spark, warehouse_dir, MEASURE_TABLE).read()
+    with bounded_tasks(loaded, measure_updates), Release(spark, root) as release:
         star = StarSchema(spark, join(root, "star"), release=release)
         in_step = star.agreement(warehouse_dir).exists()
 
@@ -132,8 +133,9 @@ def _carry_into_star(
     star: StarSchema, hospitals: DataFrame, measures: DataFrame, earlier_measures: StoredTable
 ) -> list[TableHealth]:
     """Apply the rows that have just changed in the warehouse to the modelled tables."""
-    earlier = earlier_measures.read_partitions_of(measures)
-    replaced = lookup(earlier, measures.select(*MEASURE_KEY), MEASURE_KEY, "left_semi")
+    restated = measures.where("change_kind != 'inserted'").select(*MEASURE_KEY)
+    earlier, _ = sift(earlier_measures.read_partitions_of(restated), restated)
+    replaced = lookup(earlier, restated, MEASURE_KEY, "left_semi")
     usage = changes.usage_after(star.read(MEASURE_USAGE), measures, replaced)
     run_together(
         star.spark,

@@ -8,6 +8,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+#: However many keys there are, :func:`sift` broadcasts at most this many rows of two numbers.
+SIEVE_WORDS = 2**20
+
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name. A column that a frame lacks is null."""
@@ -41,6 +44,23 @@ def split_by_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFram
     return lookup(rows, keys, key, "left_semi"), lookup(rows, keys, key, "left_anti")
 
 
+def sift(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that may have one of the ``keys``, and those that surely have none. No row moves.
+
+    Use it ahead of a join with more keys than can be broadcast. They are folded into a Bloom filter
+    of a fixed size, which lets more rows through as it fills up, but never misses one.
+    """
+    code = F.xxhash64(*[F.col(name).cast(rows.schema[name].dataType) for name in keys.columns])
+    word, one = F.pmod(code, F.lit(SIEVE_WORDS)), F.lit(1).cast("bigint")
+    places = [F.shiftright(code, shift).bitwiseAND(63).cast("int") for shift in (40, 48)]
+    first, second = (F.call_function("shiftleft", one, place) for place in places)
+    bits = first.bitwiseOR(second)
+    sieve = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    marked = rows.join(F.broadcast(sieve), word == F.col("_word"), "left")
+    passes = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+    return marked.where(passes).select(rows.columns), marked.where(~passes).select(rows.columns)
+
+
 def fan_out(variants: Iterable[Mapping[str, object]]) -> Column:
     """A generator that makes one row per variant out of each input row.
 

@@ -13,7 +13,7 @@ from doortime.functions.dates import period_order
 from doortime.functions.scores import is_measure, reported_value
 from doortime.measures import ED_MEASURES, ED_TIME, Measure
 from doortime.operators.dedup import keep_latest
-from doortime.operators.frames import lookup, split_by_keys, stack
+from doortime.operators.frames import lookup, sift, split_by_keys, stack
 from doortime.operators.running import with_previous, with_running_totals, with_stretches
 from doortime.plans.kpis import ed_time_summary
 from doortime.plans.mart import RANKS
@@ -77,23 +77,34 @@ def usage_after(usage: DataFrame, added: DataFrame, removed: DataFrame) -> DataF
 
 
 def table_changes(
-    before: DataFrame, after: DataFrame, key: Sequence[str], summed: Column | str
+    before: DataFrame,
+    after: DataFrame,
+    key: Sequence[str],
+    summed: Column | str,
+    upserted: DataFrame | None = None,
 ) -> DataFrame:
-    """One row that compares two versions of a table key by key, with a sum over the later one."""
-    row = F.struct(*before.columns)
-    both = lookup(
-        before.select(*key, row.alias("before")),
-        after.select(*key, row, summed).toDF(*key, "after", "summed"),
-        key,
-        "full",
-    )
-    return both.agg(
-        F.count("before").alias("rows_before"),
-        F.count("after").alias("rows_after"),
-        F.count_if(F.isnull("before")).alias("rows_added"),
-        F.count_if(F.isnull("after")).alias("rows_removed"),
-        F.count_if(F.col("before") != F.col("after")).alias("rows_changed"),
-        F.sum("summed").alias("sum_after"),
+    """One row that compares two versions of a table key by key, with a sum over the later one.
+
+    Versions that share all files but those of some ``upserted`` rows can differ only in their keys.
+    All other rows are then counted and summed where they lie.
+    """
+    values = F.struct(*[name for name in before.columns if name not in key])
+    before = before.select(*key, values.alias("before"))
+    after = after.select(*key, values, summed).toDF(*key, "after", "summed")
+    shared = []
+    if upserted is not None:
+        (before, after), shared = zip(*[sift(of, upserted.select(*key)) for of in (before, after)])
+    compared = lookup(before, after, key, "full")
+    figures = {
+        "rows_before": F.isnotnull("before"),
+        "rows_after": F.isnotnull("after"),
+        "rows_added": F.isnull("before"),
+        "rows_removed": F.isnull("after"),
+        "rows_changed": F.col("before") != F.col("after"),
+    }
+    counted = [rows.withColumn(name, F.lit(True)) for rows, name in zip(shared, figures)]
+    return stack([compared.withColumns(figures), *counted]).agg(
+        *[F.count_if(name).alias(name) for name in figures], F.sum("summed").alias("sum_after")
     )
 
 

@@ -59,17 +59,20 @@ def incremental_refresh_all_layers(spark: SparkSession, data_dir: str) -> DataFr
         exact = cube.select([name for name in cube.columns if not name.startswith("avg_")])
         return [*loaded_tables(spark, warehouse_dir), *map(star.read, TABLE_KEYS), exact]
 
-    earlier = stored_layers()
+    tables = [warehouse_table(spark, warehouse_dir, table) for table in WAREHOUSE_TABLES]
+    tables += map(star.table, [*TABLE_KEYS, CUBE])
+    earlier, folders = stored_layers(), [table.folders() for table in tables]
     updates = [
         read_table(spark, data_dir, name) for name in ("hospital_updates", "measure_updates")
     ]
     update.refresh_incrementally(root, *updates)
     no_minutes = F.lit(None).cast("double")
+    versions = zip(earlier, stored_layers(), map(StoredTable.upserted_since, tables, folders))
     return stack(
-        changes.table_changes(before, after, key, _MINUTES.get(name, no_minutes)).select(
+        changes.table_changes(before, after, key, _MINUTES.get(name, no_minutes), upserted).select(
             F.lit(name).alias("table_name"), "*"
         )
-        for (name, key), before, after in zip(_LAYER_KEYS.items(), earlier, stored_layers())
+        for (name, key), (before, after, upserted) in zip(_LAYER_KEYS.items(), versions)
     ).withColumnRenamed("sum_after", "minutes_after")
 
 

@@ -4,7 +4,9 @@ from collections.abc import Callable, Collection, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import partial
+from threading import Lock
 from typing import Any, TypeVar
+from weakref import WeakKeyDictionary
 
 from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +33,13 @@ _TUNING = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }
 
+#: The stored bytes that one task works on. As rows in memory they are some twenty times as many.
+TASK_BYTES = 8 * 2**20
+
+_UNKNOWN_SIZE = 2**63 - 1
+_SETTINGS_LOCK = Lock()
+_EARLIER_SETTINGS: WeakKeyDictionary[SparkSession, list[dict]] = WeakKeyDictionary()
+
 
 def get_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session set up for these jobs. The master and resources come from ``spark-submit``."""
@@ -71,3 +80,44 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def stored_bytes(rows: DataFrame) -> int:
+    """The size of the files that some rows are read from, as far as Spark knows it."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = (int(str(sources.apply(at).stats().sizeInBytes())) for at in range(sources.size()))
+    return sum(size for size in sizes if size < _UNKNOWN_SIZE)
+
+
+@contextmanager
+def bounded_tasks(*inputs: DataFrame) -> Iterator[None]:
+    """For the length of a block, let larger inputs make more tasks instead of larger ones.
+
+    Spark sizes a scan by compressed bytes and a shuffle by a fixed count, so that sorts would
+    spill. Finer settings of the session are kept. Blocks may nest, or overlap in several threads.
+    """
+    spark = inputs[0].sparkSession
+    tasks = sum(map(stored_bytes, inputs)) // TASK_BYTES
+    with _SETTINGS_LOCK:
+        now = spark._jsparkSession.sessionState().conf()
+        settings = {
+            "spark.sql.files.maxPartitionBytes": min(now.filesMaxPartitionBytes(), TASK_BYTES),
+            "spark.sql.files.openCostInBytes": min(now.filesOpenCostInBytes(), TASK_BYTES // 32),
+            "spark.sql.shuffle.partitions": max(now.defaultNumShufflePartitions(), tasks),
+        }
+        earlier = _EARLIER_SETTINGS.setdefault(spark, [])
+        earlier.append({key: spark.conf.get(key, None) for key in settings})
+        _configure(spark, settings)
+    try:
+        yield
+    finally:
+        with _SETTINGS_LOCK:
+            _configure(spark, earlier.pop())
+
+
+def _configure(spark: SparkSession, settings: Mapping[str, object]) -> None:
+    for key, value in settings.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, str(value))

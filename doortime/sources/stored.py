@@ -22,7 +22,8 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from doortime.operators.frames import no_rows, stack
+from doortime.operators.frames import no_rows, sift, stack
+from doortime.session import bounded_tasks, stored_bytes
 from doortime.sources.files import Location, join
 
 Audit = Callable[[DataFrame], object]
@@ -30,6 +31,9 @@ Audit = Callable[[DataFrame], object]
 #: A partition is rewritten as one folder once this many appends or upserts have come on top of it.
 COMPACT_AFTER = 32
 
+#: Spark broadcasts the keys of upserts up to this size. Above it, readers first sift the table.
+SIFT_ABOVE_BYTES = 2**20
+
 _PUBLISHED = "_PUBLISHED"
 _CONTENTS = "_contents.json"
 _PART = "part"
@@ -73,7 +77,7 @@ class _Contents:
         return F.expr(self.partition).cast("string") if self.partition else F.lit(_WHOLE)
 
     def settled(self, labels: Collection[str] | None = None) -> list[str]:
-        return list(chain(*[self.parts.get(label, []) for label in labels or self.parts]))
+        return list(chain(*[self.parts.get(label, []) for label in sorted(labels or self.parts)]))
 
     def one_row_per_key(self, settled: str, recent: str) -> str:
         """SQL over two relations. Only the keys that upserts have touched are sorted."""
@@ -135,6 +139,16 @@ class StoredTable:
         contents = self._current()
         return self._rows(contents, _labels(contents, rows))
 
+    def upserted_since(self, folders: Collection[str]) -> DataFrame | None:
+        """The rows upserted onto the version that had these :meth:`folders`.
+
+        Only their keys can differ from that version. None if there were other writes too.
+        """
+        contents = self._current()
+        new = [name for name in contents.upserts if join(self._root.uri, name) not in folders]
+        expected = {*folders, *(join(self._root.uri, name) for name in new)}
+        return self._scan(contents, new) if expected == set(self.folders()) else None
+
     def as_sql(self) -> str:
         """A statement that returns what :meth:`read` does, from nothing but the files."""
         contents = self._current()
@@ -199,7 +213,10 @@ class StoredTable:
         name, contents = self._next_folder(rows, contents)
         folder, added = self._root / name, {}
         if contents.partition:
-            rows.withColumn(_PART, contents.label).write.parquet(folder.uri, partitionBy=_PART)
+            # Each task sorts its rows by partition, and a number sorts faster than its text.
+            with bounded_tasks(rows):
+                placed = rows.withColumn(_PART, F.expr(contents.partition))
+                placed.write.parquet(folder.uri, partitionBy=_PART)
             children = (child for child in folder.child_names() if child.startswith(f"{_PART}="))
             added = {child.partition("=")[2]: join(name, child) for child in children}
             # Even an empty table needs a file, for SQL to find its columns in.
@@ -237,7 +254,10 @@ class StoredTable:
         if labels:
             recent = recent.where(contents.label.isin(*labels))
         statement = contents.one_row_per_key("{settled}", "{recent}")
-        return self.spark.sql(statement, settled=settled, recent=recent)
+        if stored_bytes(recent) <= SIFT_ABOVE_BYTES:
+            return self.spark.sql(statement, settled=settled, recent=recent)
+        contested, untouched = sift(settled, recent.select(*contents.key))
+        return stack([self.spark.sql(statement, settled=contested, recent=recent), untouched])
 
     def _scan(self, contents: _Contents, folders: Sequence[str]) -> DataFrame:
         schema = ", ".join(f"{name} {kind}" for name, kind in contents.types.items())
