@@ -94,7 +94,7 @@ def resemblance(first: Column, second: Column) -> Column:
             cost = typos + (longer - length) * _CUT_OFF_COST
             return F.struct((1 - cost / longer).alias("similarity"), typos.alias("typos"))
 
-        cuts = F.array(*[F.least(shorter + more, longer) for more in range(3)], longer)
+        cuts = F.array(*[F.least(length, longer) for length in _cuts(shorter, longer)])
         return F.array_max(F.transform(F.array_distinct(cuts), when_cut_at))
 
     is_abbreviated = (first.as_written != first.in_full) | (second.as_written != second.in_full)
@@ -117,5 +117,19 @@ def fewest_typos(first: Column, second: Column) -> Column:
     It takes the :func:`letter_bits` of both whole texts, or of both cut at one length. Each
     character that the shorter text holds and the longer one lacks needs a typo of its own.
     """
-    both = first.bitwiseAND(second)
-    return F.least(F.bit_count(first.bitwiseXOR(both)), F.bit_count(second.bitwiseXOR(both)))
+    return F.least(F.bit_count(first), F.bit_count(second)) - F.bit_count(first.bitwiseAND(second))
+
+
+def within_typos(first: Column, second: Column, limit: int) -> Column:
+    """A quick test that holds wherever :func:`resemblance` counts ``limit`` typos or fewer."""
+    within = F.lit(False)
+    for form in ("as_written", "in_full"):
+        one, other = first[form], second[form]
+        shorter, longer = (pick(F.length(one), F.length(other)) for pick in (F.least, F.greatest))
+        for length in _cuts(shorter, longer):
+            within |= F.levenshtein(F.left(one, length), F.left(other, length), limit) >= 0
+    return within
+
+
+def _cuts(shorter: Column, longer: Column) -> list[Column]:
+    return [shorter, shorter + 1, shorter + 2, longer]

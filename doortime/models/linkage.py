@@ -5,7 +5,6 @@ facilities just because they share something with very many others.
 """
 
 import operator
-from collections.abc import Iterator
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +15,7 @@ from doortime.operators.components import group_by_shared_tokens, group_linked
 from doortime.operators.dedup import keep_best
 from doortime.operators.frames import lookup, on_all_cores, split_by_keys, stack, with_computed
 from doortime.operators.pieces import sharing_a_piece
+from doortime.session import bounded_tasks
 from doortime.sources.workspace import materialize
 
 #: A block's pairs are all screened while that costs no more than comparing each listing with this
@@ -64,16 +64,18 @@ def match_misspelled_facilities(hospitals: DataFrame) -> DataFrame:
     named after, from 0 to 1, so that doubtful matches can be looked at first.
     """
     listings = materialize(_comparable(hospitals), "listings")
-    distinct = materialize(keep_best(listings, _TRAITS, ["facility_id"]), "listings")
-    originals = distinct.select(*_TRAITS, F.col("facility_id").alias("parent"))
-    copies = lookup(listings, originals, _TRAITS).selectExpr("facility_id AS node", "parent")
-    edges = stack([copies.where("parent < node"), _matching(candidate_pairs(distinct), distinct)])
+    with bounded_tasks(listings):
+        distinct = materialize(keep_best(listings, _TRAITS, ["facility_id"]), "listings")
+        originals = distinct.select(*_TRAITS, F.col("facility_id").alias("parent"))
+        copies = lookup(listings, originals, _TRAITS).selectExpr("facility_id AS node", "parent")
+        matches = _matching(candidate_pairs(distinct), distinct)
+        roots = group_linked(stack([copies.where("parent < node"), matches]))
 
     firsts = listings.select(
         F.col("facility_id").alias("group_id"),
         F.struct("facility_name", "name", "street").alias("first"),
     )
-    repeated = _with_groups(listings, group_linked(edges)).where(F.col("group_size") > 1)
+    repeated = _with_groups(listings, roots).where(F.col("group_size") > 1)
 
     def similarity(trait: str) -> Column:
         return names.resemblance(F.col(trait), F.col(f"first.{trait}"))["similarity"]
@@ -102,9 +104,11 @@ def candidate_pairs(listings: DataFrame) -> DataFrame:
         house=[F.col("state"), F.col("house_number")],
         sounds=[F.col("state"), F.col("street_sound"), F.col("name_sound")],
     )
-    letters = dict(_letters())
-    placed = listings.where(F.isnotnull("name")).withColumns({"places": places, **letters})
-    placed = placed.select("facility_id", "name", "street", "phone", "places", *letters)
+    placed = listings.where(F.isnotnull("name")).select(
+        "facility_id", "name", "street", "phone", places.alias("places")
+    )
+    lettered = _with_letters(placed)
+    letters = lettered.columns[len(placed.columns) :]
 
     # What a shared telephone allows need only be searched for in that telephone's own block.
     same_phone = F.equal_null("block", F.get(_tokens(phone=[F.col("phone")]), 0))
@@ -113,22 +117,22 @@ def candidate_pairs(listings: DataFrame) -> DataFrame:
         for trait in _SCREENED_STARTS
     ]
     members = (
-        materialize(placed, "blocks")
+        materialize(lettered, "blocks")
         .withColumn("block", F.explode("places"))
         .withColumn("same_phone", same_phone)
-        .withColumn("item", F.struct("facility_id", "same_phone", *allowed, *letters))
+        .withColumn("item", F.struct("facility_id", "name", "same_phone", *allowed, *letters))
     )
     sizes = members.groupBy("block").count()
     overfull = sizes.where(F.col("count") > BLOCK_LISTINGS * SCREENS_PER_COMPARISON)
     overfull = materialize(overfull.select("block"), "overfull-blocks")
     crowded, others = split_by_keys(members, overfull)
 
-    items = others.select("block", "item")
-    pairs = _screened(items.toDF("block", "one").join(items.toDF("block", "other"), "block"))
-    pairs = pairs.where("parent < node")
+    items = others.select("block", "item.*")
+    pairs = _screened(items.alias("one").join(items.alias("other"), "block"))
+    pairs = pairs.selectExpr("one.facility_id AS node", "other.facility_id AS parent")
     if not overfull.isEmpty():
         pairs = stack([pairs, _crowded_pairs(crowded)])
-    return pairs.distinct()
+    return pairs.where("parent < node").distinct()
 
 
 def _crowded_pairs(members: DataFrame) -> DataFrame:
@@ -151,27 +155,30 @@ def _crowded_pairs(members: DataFrame) -> DataFrame:
         texts("street or sure name", name, F.when(F.col("item.same_phone"), sure_typos)),
         texts("all", F.lit([""]), F.lit(0)),
     ]
-    ids = ["node", "parent"]
-    return (
-        _screened(sharing_a_piece(stack(searches)))
-        .where("parent != node")
-        .select(F.greatest(*ids).alias("node"), F.least(*ids).alias("parent"))
-    )
+    ids = ["one.facility_id", "other.facility_id"]
+    is_close = names.within_typos(F.col("one.name"), F.col("other.name"), _MAX_TYPOS + 1)
+    compared = {"node": F.greatest(*ids), "parent": F.least(*ids), "is_close": is_close}
+    screened = _screened(sharing_a_piece(stack(searches)))
+    return with_computed(screened, compared).where("is_close").select("node", "parent")
 
 
-def _letters() -> Iterator[tuple[str, Column]]:
-    """The numbers by which a listing is screened, with their names."""
-    yield "digits", names.letter_bits(F.regexp_replace("street.in_full", "[^0-9]+", ""))
+def _with_letters(listings: DataFrame) -> DataFrame:
+    """Add the numbers by which a listing is screened. Most texts have only one spelling."""
+    written = {"digits": names.letter_bits(F.regexp_replace("street.in_full", "[^0-9]+", ""))}
+    in_full = {}
     for trait, starts in _SCREENED_STARTS.items():
-        for form in _FORMS:
-            text = F.col(f"{trait}.{form}")
-            yield f"{trait}_{form}_whole", names.letter_bits(text)
-            for length in starts:
-                yield f"{trait}_{form}_{length}", names.letter_bits(text.substr(1, length))
+        texts = [F.col(f"{trait}.{form}") for form in _FORMS]
+        parts = {length: [text.substr(1, length) for text in texts] for length in starts}
+        for part, (short, full) in {**parts, "whole": texts}.items():
+            name = f"{trait}_as_written_{part}"
+            written[name] = names.letter_bits(short)
+            same = F.when(short == full, F.col(name))
+            in_full[f"{trait}_in_full_{part}"] = same.otherwise(names.letter_bits(full))
+    return with_computed(listings, written).withColumns(in_full)
 
 
 def _screened(pairs: DataFrame) -> DataFrame:
-    """The ids of ``one`` and ``other``, unless their letters alone show too many typos."""
+    """The pairs of ``one`` and ``other``, unless their letters alone show too many typos."""
 
     def within(letters: str, limit: Column | int) -> Column:
         return names.fewest_typos(F.col(f"one.{letters}"), F.col(f"other.{letters}")) <= limit
@@ -182,9 +189,7 @@ def _screened(pairs: DataFrame) -> DataFrame:
         return reduce(operator.or_, [reduce(operator.and_, tests) for tests in forms])
 
     same_place = F.col("one.same_phone") | (within("digits", 1) & may_agree("street"))
-    return pairs.where(same_place & may_agree("name")).selectExpr(
-        "one.facility_id AS node", "other.facility_id AS parent"
-    )
+    return pairs.where(same_place & may_agree("name"))
 
 
 def _allowed_typos(texts: list[Column], same_phone: Column) -> Column:

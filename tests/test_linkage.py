@@ -174,3 +174,12 @@ def test_screening_loses_no_match_of_an_unscreened_cross_join(spark, monkeypatch
         for pairs in (linkage.candidate_pairs(listings), every_pair)
     )
     assert found == expected and len(expected) > 50
+
+
+def test_zip_codes_that_have_merely_filled_up_are_not_cut_into_pieces(spark, monkeypatch):
+    rows = [listing(f"{at}", f"Ward {at} Clinic", f"{at} Rue Lane", at) for at in range(100, 400)]
+    rows.append(listing("41", "ST VINCENT MED CTR", "251 N Chive St", 41))
+    rows.append(listing("42", "SAINT VINCNT MEDICAL CENTER", "257 North Chive Street", 42))
+    monkeypatch.setattr(linkage, "sharing_a_piece", lambda _: pytest.fail("searched by pieces"))
+    found = linkage.match_misspelled_facilities(frame(spark, "warehouse_hospitals", rows))
+    assert values(found, "facility_id", "group_id") == [("41", "41"), ("42", "41")]
