@@ -110,6 +110,8 @@ def _usable(headers: DataFrame) -> DataFrame:
 
 def _rows(records: DataFrame) -> DataFrame:
     parsed = with_fields(records, len(SOURCE_COLUMNS))
+    # Callers filter the rows, and a filter that moved below this would parse each record again.
+    parsed = with_computed(parsed, {"fields": F.col("fields")})
     values = [f"get(fields, positions[{at}]) AS {name}" for at, name in enumerate(SOURCE_COLUMNS)]
     return parsed.selectExpr("file_id", *values)
 

@@ -10,7 +10,7 @@ from doortime.operators.dedup import keep_latest
 from doortime.operators.frames import no_rows, stack
 from doortime.plans import curated, landing, warehouse
 from doortime.schema import HOSPITAL_TABLE, MEASURE_TABLE, WAREHOUSE_TABLES, TableSpec
-from doortime.session import cached, for_each, run_together
+from doortime.session import bounded_tasks, cached, for_each, run_together
 from doortime.sources import deliveries
 from doortime.sources.stored import Release, StoredTable
 from doortime.streaming.base import StreamJob
@@ -53,7 +53,25 @@ class DeliveryStream(StreamJob):
         return {"deliveries": stream.writeStream.foreachBatch(self.apply_batch)}
 
     def apply_batch(self, files: DataFrame, batch_id: int) -> None:
-        files = files.join(self.table("loaded_files").read(), _FILE, "left_anti")
+        with bounded_tasks(files):
+            self._ingest(files.join(self.table("loaded_files").read(), _FILE, "left_anti"))
+
+    def refused(self, table: TableSpec, release: Release | None = None) -> StoredTable:
+        """The delivered rows that broke one of a table's rules, with their ``refused_column``."""
+        return quarantine(self.spark, self.folder, f"{table.name}_deliveries", release)
+
+    def result(self) -> DataFrame:
+        """Both tables and all refused rows, stacked."""
+        parts = [no_rows(self.spark, f"table_name string, {_FILE} bigint, refused_column string")]
+        columns = parts[0].columns
+        for table, label in _LABELS.items():
+            for stored in (warehouse_table(self.spark, self.folder, table), self.refused(table)):
+                if stored.exists():
+                    parts.append(stored.read().withColumn("table_name", F.lit(label)))
+            columns += [name for name in table.columns if name not in columns]
+        return stack(parts).select(columns)
+
+    def _ingest(self, files: DataFrame) -> None:
         arrived = deliveries.from_contents(files)
         with cached(landing.condition_rows(arrived.rows, extra=[_FILE])) as selected:
             kept = landing.identified_rows(selected)
@@ -71,21 +89,6 @@ class DeliveryStream(StreamJob):
             with cached(hospitals), cached(measures):
                 self._load(files, dict(zip(WAREHOUSE_TABLES, (hospitals, measures))), faults)
 
-    def refused(self, table: TableSpec, release: Release | None = None) -> StoredTable:
-        """The delivered rows that broke one of a table's rules, with their ``refused_column``."""
-        return quarantine(self.spark, self.folder, f"{table.name}_deliveries", release)
-
-    def result(self) -> DataFrame:
-        """Both tables and all refused rows, stacked."""
-        parts = [no_rows(self.spark, f"table_name string, {_FILE} bigint, refused_column string")]
-        columns = parts[0].columns
-        for table, label in _LABELS.items():
-            for stored in (warehouse_table(self.spark, self.folder, table), self.refused(table)):
-                if stored.exists():
-                    parts.append(stored.read().withColumn("table_name", F.lit(label)))
-            columns += [name for name in table.columns if name not in columns]
-        return stack(parts).select(columns)
-
     def _load(
         self, files: DataFrame, checked: dict[TableSpec, DataFrame], faults: dict[str, DataFrame]
     ) -> None:

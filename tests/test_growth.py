@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from doortime import session
 from doortime.operators import frames
-from doortime.plans import changes
-from doortime.sources import stored
+from doortime.plans import changes, landing
+from doortime.sources import deliveries, stored
+from doortime.sources.tables import read_table
 from tests.tables import values
 
 
@@ -69,3 +70,9 @@ def test_overlapping_jobs_leave_the_session_as_they_found_it(spark):
         assert int(spark.conf.get("spark.sql.shuffle.partitions")) > 900
         first.__exit__(None, None, None)
     assert dict(spark.conf.getAll) == earlier
+
+
+def test_delivered_records_are_parsed_once_although_they_are_filtered(spark, sample_dir):
+    arrived = deliveries.from_contents(read_table(spark, sample_dir, "source_files"))
+    selected = landing.condition_rows(arrived.rows)
+    assert selected._jdf.queryExecution().optimizedPlan().toString().count("from_csv(") == 1
