@@ -40,15 +40,18 @@ def read_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFram
     return rows.select([rows[names.index(name)].alias(name) for name in columns])
 
 
-def write_csv(rows: DataFrame, path: str, *, single_file: bool = False) -> None:
+def write_csv(
+    rows: DataFrame, path: str, *, single_file: bool = False, compression: str | None = None
+) -> None:
     """Replace a folder of CSV files.
 
     ``single_file`` is for extracts small enough to be passed around by hand: one task writes it.
+    ``compression`` names a codec such as ``gzip``, which readers recognise by the files' names.
     """
     options = WRITE_OPTIONS
     if single_file:
         rows, options = rows.repartition(1), {**options, "maxRecordsPerFile": 0}
-    rows.write.options(**options).csv(path, mode="overwrite")
+    rows.write.options(**options).csv(path, mode="overwrite", compression=compression)
 
 
 def with_source_headers(rows: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from doortime.functions.text import null_if_empty
 from doortime.operators.frames import on_all_cores, stack
 from doortime.operators.running import with_running_totals
 from doortime.schema import WAREHOUSE_TABLES, TableSpec, text_schema
-from doortime.session import for_each
+from doortime.session import bounded_tasks, for_each
 from doortime.sources.csv_files import QUOTING
 from doortime.sources.files import join
 from doortime.sources.workspace import materialize
@@ -22,7 +22,7 @@ from doortime.sources.workspace import materialize
 # Records travel in short runs: evenly spread, but still alike enough to compress well.
 _RECORDS_PER_RUN = 256
 
-# Text that a table holds is worked on in blocks of this many lines, or of this many of its rows.
+# Text is worked on in blocks of this many lines, or of this many rows of a table that holds it.
 _LINES_PER_BLOCK = 16_384
 _ROWS_PER_BLOCK = 4096
 
@@ -44,7 +44,10 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
         F.monotonically_increasing_id().alias("position"),
         "value",
     )
-    return _records(lines)
+    # Spark reads a compressed file as one block, so its blocks are cut further by their lines.
+    stretch = F.expr(f"position div {_LINES_PER_BLOCK}").alias("stretch")
+    with bounded_tasks(lines):
+        return _records(lines.withColumn("block", F.struct("block", stretch)))
 
 
 def records_of_blocks(blocks: DataFrame) -> DataFrame:

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from doortime import session
 from doortime.operators import frames
 from doortime.plans import changes, landing
-from doortime.sources import deliveries, stored
+from doortime.sources import deliveries, records, stored
+from doortime.sources.csv_files import write_csv
 from doortime.sources.tables import read_table
 from tests.tables import values
 
@@ -76,3 +77,21 @@ def test_delivered_records_are_parsed_once_although_they_are_filtered(spark, sam
     arrived = deliveries.from_contents(read_table(spark, sample_dir, "source_files"))
     selected = landing.condition_rows(arrived.rows)
     assert selected._jdf.queryExecution().optimizedPlan().toString().count("from_csv(") == 1
+
+
+def test_a_compressed_file_is_worked_through_in_blocks(spark, tmp_path, monkeypatch):
+    rows = spark.range(50, numPartitions=1).withColumn("note", F.lit('a\n"b"\n\nc'))
+    write_csv(rows, str(tmp_path / "notes"), compression="gzip")
+    assert len(list(tmp_path.glob("notes/*.csv.gz"))) == 1
+    block_starts, block_counts = records._block_starts, []
+
+    def counting(lines):
+        block_counts.append(block_starts(lines).count())
+        return block_starts(lines)
+
+    monkeypatch.setattr(records, "_LINES_PER_BLOCK", 3)
+    monkeypatch.setattr(records, "_block_starts", counting)
+    found = records.read_records(spark, str(tmp_path / "notes")).orderBy("record_no").collect()
+    expected = ["id,note", *(f'{number},"a\n""b""\n\nc"' for number in range(50))]
+    assert [(row.record_no, row.record_text) for row in found] == list(enumerate(expected, 1))
+    assert block_counts == [67]
