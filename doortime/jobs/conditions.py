@@ -11,7 +11,7 @@ from doortime.operators.checks import key_audit
 from doortime.plans import conditions
 from doortime.plans.star import date_dimension
 from doortime.schema import HOSPITAL_KEY, PERIOD
-from doortime.session import for_each, run_together
+from doortime.session import bounded_tasks, for_each, run_together
 
 DIM_HOSPITAL = "condition_dim_hospital"
 DIM_MEASURE = "condition_dim_measure"
@@ -31,7 +31,7 @@ def refresh_condition_star(
     star: StarSchema, source: DataFrame, names: Sequence[str] = MODELLED_CONDITIONS
 ) -> list[TableHealth]:
     """Build dimensions, fact and mart for the named conditions, and publish them if sound."""
-    with star.candidate() as new:
+    with bounded_tasks(source), star.candidate() as new:
         fact, hospitals, measures = run_together(
             star.spark,
             lambda: build_condition_fact(new, source, names),

@@ -10,7 +10,7 @@ from doortime.functions.scores import is_available, is_measure, parse_decimal
 from doortime.measures import ED_TIME, ELECTRONIC, EMERGENCY, MODELLED_CONDITIONS, SEPSIS
 from doortime.plans.curated import distinct_measures, standardize_hospitals, tidy_measures
 from doortime.plans.star import hospital_dimension, measure_dimension
-from doortime.schema import HOSPITAL_ATTRIBUTES, MEASURE_KEY
+from doortime.schema import HOSPITAL_ATTRIBUTES, HOSPITAL_COLUMNS, MEASURE_KEY
 
 CONDITION_MEASURE_KEY = ("condition_name", "measure_id")
 CONDITION_FACT_KEY = ("condition_name", *MEASURE_KEY)
@@ -36,7 +36,9 @@ def condition_fact(source: DataFrame, conditions: Sequence[str] = MODELLED_CONDI
 
 def condition_hospitals(source: DataFrame, conditions: Sequence[str]) -> DataFrame:
     """The hospital dimension of that fact. A facility needs no emergency rows to be in it."""
-    return hospital_dimension(standardize_hospitals(_usable_rows(source, conditions)))
+    # A facility repeats its attributes on all of its rows. Only their variants need sorting.
+    variants = _usable_rows(source, conditions).select(*HOSPITAL_COLUMNS).distinct()
+    return hospital_dimension(standardize_hospitals(variants))
 
 
 def condition_measures(source: DataFrame, conditions: Sequence[str]) -> DataFrame:

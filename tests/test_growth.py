@@ -1,5 +1,6 @@
 """What keeps tasks, shuffles and files small as the tables grow."""
 
+import re
 from collections.abc import Iterator
 
 import pytest
@@ -7,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doortime import session
+from doortime.measures import MODELLED_CONDITIONS
 from doortime.operators import frames
-from doortime.plans import changes, landing
+from doortime.plans import changes, conditions, landing
 from doortime.sources import deliveries, records, stored
 from doortime.sources.csv_files import write_csv
 from doortime.sources.tables import read_table
@@ -95,3 +97,9 @@ def test_a_compressed_file_is_worked_through_in_blocks(spark, tmp_path, monkeypa
     expected = ["id,note", *(f'{number},"a\n""b""\n\nc"' for number in range(50))]
     assert [(row.record_no, row.record_text) for row in found] == list(enumerate(expected, 1))
     assert block_counts == [67]
+
+
+def test_repeated_hospital_attributes_collapse_before_any_sort(spark, sample_dir, capsys):
+    source = read_table(spark, sample_dir, "care_extract")
+    conditions.condition_hospitals(source, MODELLED_CONDITIONS).explain()
+    assert re.findall("Sort|Exchange|HashAggregate", capsys.readouterr().out)[-1] == "HashAggregate"
