@@ -58,4 +58,5 @@ def build_condition_fact(
 ) -> DataFrame:
     """Replace just the fact. A source without a usable row of these conditions is an error."""
     audit = key_audit(FACT, conditions.CONDITION_FACT_KEY)
-    return star.table(FACT).replace(conditions.condition_fact(source, names), audit)
+    with bounded_tasks(source):
+        return star.table(FACT).replace(conditions.condition_fact(source, names), audit)

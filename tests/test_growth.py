@@ -11,6 +11,7 @@ from doortime import session
 from doortime.measures import MODELLED_CONDITIONS
 from doortime.operators import frames
 from doortime.plans import changes, conditions, landing
+from doortime.queries import modelling
 from doortime.sources import deliveries, records, stored
 from doortime.sources.csv_files import write_csv
 from doortime.sources.tables import read_table
@@ -103,3 +104,23 @@ def test_repeated_hospital_attributes_collapse_before_any_sort(spark, sample_dir
     source = read_table(spark, sample_dir, "care_extract")
     conditions.condition_hospitals(source, MODELLED_CONDITIONS).explain()
     assert re.findall("Sort|Exchange|HashAggregate", capsys.readouterr().out)[-1] == "HashAggregate"
+
+
+@pytest.fixture
+def scan_tasks(spark, sample_dir, monkeypatch) -> list[int]:
+    """Into how many tasks the source is cut at each table write, if it is 40 tasks' worth."""
+    size = session.stored_bytes(read_table(spark, sample_dir, "care_extract"))
+    replace, counts = stored.StoredTable.replace, []
+
+    def counting(*arguments):
+        counts.append(read_table(spark, sample_dir, "care_extract").rdd.getNumPartitions())
+        return replace(*arguments)
+
+    monkeypatch.setattr(session, "TASK_BYTES", size // 40)
+    monkeypatch.setattr(stored.StoredTable, "replace", counting)
+    return counts
+
+
+def test_the_fact_of_several_conditions_is_sorted_in_bounded_tasks(spark, sample_dir, scan_tasks):
+    modelling.multi_condition_fact(spark, sample_dir)
+    assert min(scan_tasks) >= 40
