@@ -94,7 +94,8 @@ def merge_into(
     written. They are published if the keys of those periods are filled and unique.
     """
     stored = warehouse_table(updates.sparkSession, warehouse_dir, table)
-    _merge(stored, screen_updates(updates, table, warehouse_dir, on_fault), table)
+    with bounded_tasks(stored.read(), updates):
+        _merge(stored, screen_updates(updates, table, warehouse_dir, on_fault), table)
     return stored.read().fillna({"change_kind": "unchanged"})
 
 

@@ -47,12 +47,13 @@ def newer_versions(current: DataFrame, updates: DataFrame, table: TableSpec) ->
     """Per updated key the newest update, unless the ``current`` table has that version or a later.
 
     ``change_kind`` tells what it does: ``inserted``, ``updated`` or ``unchanged``. The table is
-    narrowed to the updated keys first, so few updates do not cause it to be shuffled.
+    narrowed to the updated keys first, so that its other rows are not shuffled.
     """
     values = F.struct(*[name for name in table.columns if name not in table.key])
     version = F.struct(*VERSION)
     updated_keys = updates.select(*table.key).distinct()
-    touched = lookup(with_versions(current), updated_keys, table.key, "left_semi")
+    contested, _ = sift(with_versions(current), updates.select(*table.key))
+    touched = lookup(contested, updated_keys, table.key, "left_semi")
     held = keep_latest(touched, table.key, VERSION).select(
         *table.key, values.alias("old_values"), version.alias("old_version")
     )

@@ -12,6 +12,7 @@ from doortime.measures import MODELLED_CONDITIONS
 from doortime.operators import frames
 from doortime.plans import changes, conditions, landing
 from doortime.queries import modelling
+from doortime.schema import MEASURE_TABLE
 from doortime.sources import deliveries, records, stored
 from doortime.sources.csv_files import write_csv
 from doortime.sources.tables import read_table
@@ -124,3 +125,12 @@ def scan_tasks(spark, sample_dir, monkeypatch) -> list[int]:
 def test_the_fact_of_several_conditions_is_sorted_in_bounded_tasks(spark, sample_dir, scan_tasks):
     modelling.multi_condition_fact(spark, sample_dir)
     assert min(scan_tasks) >= 40
+
+
+def test_a_merge_shuffles_only_the_rows_it_may_replace(spark, sample_dir, nothing_fits_a_broadcast):
+    loaded = read_table(spark, sample_dir, "warehouse_measures")
+    updates = read_table(spark, sample_dir, "measure_updates").where("update_id % 50 = 0")
+    newer = changes.newer_versions(loaded, updates, MEASURE_TABLE)
+    assert 0 < shuffled_rows(newer) < loaded.count() / 10
+    known = loaded.join(updates, list(MEASURE_TABLE.key), "left_semi").count()
+    assert newer.where("change_kind != 'inserted'").count() == known > 0
