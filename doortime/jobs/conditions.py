@@ -60,3 +60,10 @@ def build_condition_fact(
     audit = key_audit(FACT, conditions.CONDITION_FACT_KEY)
     with bounded_tasks(source):
         return star.table(FACT).replace(conditions.condition_fact(source, names), audit)
+
+
+def build_condition_mart(star: StarSchema, source: DataFrame) -> DataFrame:
+    """Replace just the mart's scores, straight from the source."""
+    mart = conditions.condition_mart(conditions.condition_fact(source))
+    with bounded_tasks(source):
+        return star.table(MART).replace(mart)

@@ -9,7 +9,6 @@ from doortime.jobs.model import TEST_REPORT, StarSchema
 from doortime.jobs.refresh import full_refresh
 from doortime.operators.frames import literal_rows, stack
 from doortime.plans import plausibility, star
-from doortime.plans.conditions import condition_fact, condition_mart
 from doortime.queries.inputs import loaded_hospitals, loaded_measures, loaded_tables
 from doortime.session import for_each
 from doortime.sources.tables import read_table, table_path
@@ -104,8 +103,8 @@ def multi_condition_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def multi_condition_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each facility's latest ED time beside its mean sepsis and electronic quality scores."""
-    fact = condition_fact(read_table(spark, data_dir, "care_extract"))
-    return _new_star(spark).table(conditions.MART).replace(condition_mart(fact))
+    source = read_table(spark, data_dir, "care_extract")
+    return conditions.build_condition_mart(_new_star(spark), source)
 
 
 def multi_condition_star(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -134,3 +134,8 @@ def test_a_merge_shuffles_only_the_rows_it_may_replace(spark, sample_dir, nothin
     assert 0 < shuffled_rows(newer) < loaded.count() / 10
     known = loaded.join(updates, list(MEASURE_TABLE.key), "left_semi").count()
     assert newer.where("change_kind != 'inserted'").count() == known > 0
+
+
+def test_the_mart_of_several_conditions_is_sorted_in_bounded_tasks(spark, sample_dir, scan_tasks):
+    modelling.multi_condition_mart(spark, sample_dir)
+    assert min(scan_tasks) >= 40
