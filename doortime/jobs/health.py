incremental_refresh_all_layers: read a stored table once per step

Symptom: Applying updates read the stored measure and fact tables over and over, and on the larger input Spark's driver outgrew 1,500 MB before the report was done.
Evidence: A read of an upserted table scans its files twice, once per side of the sieve. The key audit and the fact test paid that, the change report scanned each large table six times, and the usage counts searched again for the rows the merge had just found.
Fix: Audits and tests count keys in one pass over loaded and upserted files, the report reads the files that both versions share once, one table at a time, and the merge keeps the rows it may replace for the usage counts.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2465 -> 1672 s, shuffle 6.82 -> 5.00 GB, spill 0.00 -> 0.00 GB, read 5.92 -> 3.33 GB, longest task 14 -> 7 s, peak JVM execution memory of a task 638 -> 671 MB; at 6 GB of input CPU 12487 -> 7452 s, shuffle 71.10 -> 52.39 GB, spill 1.10 -> 0.00 GB, read 35.91 -> 21.29 GB, longest task 20 -> 10 s, peak JVM execution memory of a task 1409 -> 1409 MB; with hot keys, at 1 GB of input CPU 3170 -> 1812 s, shuffle 6.85 -> 5.03 GB, spill 0.00 -> 0.00 GB, read 5.89 -> 3.31 GB, longest task 17 -> 10 s, peak JVM execution memory of a task 638 -> 671 MB.

@@ -40,13 +40,23 @@ class TableHealth(NamedTuple):
 
     @classmethod
     def of(
-        cls, name: str, rows: DataFrame, key: Sequence[str], *dimensions: DataFrame
+        cls,
+        name: str,
+        rows: DataFrame,
+        key: Sequence[str],
+        *dimensions: DataFrame,
+        counted: bool = False,
     ) -> "TableHealth":
-        """Test a table in one action. A fact comes with its hospitals, measures and dates."""
+        """Test a table in one action. A fact comes with its hospitals, measures and dates.
+
+        ``counted`` says that ``rows`` are the ``key_counts`` of a table other than the dates.
+        """
         if dimensions:
-            profile = star.fact_profile(rows, key, *dimensions)
+            profile = star.fact_profile(rows, key, *dimensions, counted=counted)
+        elif key == PERIOD:
+            profile = star.period_profile(rows)
         else:
-            profile = star.period_profile(rows) if key == PERIOD else star.key_profile(rows, key)
+            profile = star.key_profile(rows, key, counted=counted)
         figures = profile.first().asDict()
         row_count, orphan_rows = figures.pop("row_count"), figures.pop("orphan_rows", 0)
         health = cls(name, row_count, orphan_rows, {"not_empty": int(not row_count), **figures})

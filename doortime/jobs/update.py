@@ -35,6 +35,7 @@ from doortime.schema import (
     TableSpec,
 )
 from doortime.session import bounded_tasks, for_each, run_together
+from doortime.sources import workspace
 from doortime.sources.files import join
 from doortime.sources.stored import Release, StoredTable
 
@@ -65,20 +66,22 @@ def refresh_incrementally(
     with bounded_tasks(loaded, measure_updates), Release(spark, root) as release:
         star = StarSchema(spark, join(root, "star"), release=release)
         in_step = star.agreement(warehouse_dir).exists()
+        stored = {table: warehouse_table(spark, warehouse_dir, table, release) for table in updates}
+        contested = for_each(
+            spark, updates, lambda table: _contested_rows(stored[table], updates[table], table)
+        )
 
         def merge(table: TableSpec) -> DataFrame:
-            return _merge(
-                warehouse_table(spark, warehouse_dir, table, release), updates[table], table
-            )
+            return _merge(stored[table], updates[table], table, contested[table])
 
         hospitals, measures = for_each(spark, updates, merge).values()
         if in_step:
-            earlier = warehouse_table(spark, warehouse_dir, MEASURE_TABLE)
-            results = _carry_into_star(star, hospitals, measures, earlier)
+            results = _carry_into_star(star, hospitals, measures, contested[MEASURE_TABLE])
             star.agreement(warehouse_dir).create_marker()
         else:
             log.warning("The star schema does not match the warehouse, and is rebuilt")
             results = star.refresh_from(warehouse_dir)
+        workspace.release(*contested.values())
         mart = star.read(MART)
         panels = [name for name in PANELS if name == CUBE or star.table(name).exists()]
         for_each(spark, panels, lambda name: refresh_panel(star, name, mart))
@@ -124,19 +127,31 @@ def update_mart(
     return changes.rank_movements(star.build_mart_from_inputs(inputs), earlier)
 
 
-def _merge(stored: StoredTable, updates: DataFrame, table: TableSpec) -> DataFrame:
-    """Store the updates that are newer than the table's rows, and return them."""
-    newer = changes.newer_versions(stored.read_partitions_of(updates), updates, table)
-    return stored.upsert(newer, table.key, audit=key_audit(table.name, table.key, allow_empty=True))
+def _contested_rows(stored: StoredTable, updates: DataFrame, table: TableSpec) -> DataFrame:
+    """The rows that the updates may replace, kept in scratch space for the steps that need them."""
+    contested, _ = sift(stored.read_partitions_of(updates), updates.select(*table.key))
+    return workspace.materialize(contested, "contested")
+
+
+def _merge(
+    stored: StoredTable, updates: DataFrame, table: TableSpec, contested: DataFrame | None = None
+) -> DataFrame:
+    """Store the updates that are newer than the table's rows, and return them.
+
+    Given its :func:`_contested_rows`, the table is not searched for them again.
+    """
+    current = stored.read_partitions_of(updates) if contested is None else contested
+    newer = changes.newer_versions(current, updates, table, narrowed=contested is not None)
+    audit = key_audit(table.name, table.key, allow_empty=True, counted=True)
+    return stored.upsert(newer, table.key, audit=audit)
 
 
 def _carry_into_star(
-    star: StarSchema, hospitals: DataFrame, measures: DataFrame, earlier_measures: StoredTable
+    star: StarSchema, hospitals: DataFrame, measures: DataFrame, contested_measures: DataFrame
 ) -> list[TableHealth]:
     """Apply the rows that have just changed in the warehouse to the modelled tables."""
     restated = measures.where("change_kind != 'inserted'").select(*MEASURE_KEY)
-    earlier, _ = sift(earlier_measures.read_partitions_of(restated), restated)
-    replaced = lookup(earlier, restated, MEASURE_KEY, "left_semi")
+    replaced = lookup(contested_measures, restated, MEASURE_KEY, "left_semi")
     usage = changes.usage_after(star.read(MEASURE_USAGE), measures, replaced)
     run_together(
         star.spark,
@@ -145,12 +160,17 @@ def _carry_into_star(
         lambda: star.build_from_usage(star.table(MEASURE_USAGE).replace(usage)),
         lambda: update_mart(star, hospitals, measures),
     )
-    dimensions = [DIM_HOSPITAL, DIM_MEASURE, DIM_DATE]
-    fact = star.table(FACT).read_partitions_of(measures)
-    touched = lookup(fact, date_dimension(measures), PERIOD, "left_semi")
-    others, of_fact = run_together(
+    # Stored, the periods have a known size, and Spark need not shuffle the fact to meet them.
+    periods = workspace.materialize(date_dimension(measures), "periods")
+    fact_keys = star.table(FACT).key_counts(MEASURE_KEY, partitions_of=periods)
+    touched = lookup(fact_keys, periods, PERIOD, "left_semi")
+    facilities = star.table(DIM_HOSPITAL).key_counts(HOSPITAL_KEY)
+    dimensions = [facilities, star.read(DIM_MEASURE), star.read(DIM_DATE)]
+    of_hospitals, others, of_fact = run_together(
         star.spark,
-        lambda: star.test([*dimensions, MART]),
-        lambda: TableHealth.of(FACT, touched, MEASURE_KEY, *map(star.read, dimensions)),
+        lambda: TableHealth.of(DIM_HOSPITAL, facilities, HOSPITAL_KEY, counted=True),
+        lambda: star.test([DIM_MEASURE, DIM_DATE, MART]),
+        lambda: TableHealth.of(FACT, touched, MEASURE_KEY, *dimensions, counted=True),
     )
-    return [*others, of_fact] if of_fact.row_count else others
+    workspace.release(periods)
+    return [of_hospitals, *others, of_fact] if of_fact.row_count else [of_hospitals, *others]

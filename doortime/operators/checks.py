@@ -21,13 +21,17 @@ class ValidationError(ValueError):
 
 @dataclass(frozen=True)
 class KeyRules:
-    """What a table must satisfy: it has rows, no key column is null, and no key repeats."""
+    """What a table must satisfy: it has rows, no key column is null, and no key repeats.
+
+    ``counted`` says that ``rows`` holds each key once already, with its ``count`` of rows.
+    """
 
     table_name: str
     rows: DataFrame
     key: Sequence[str]
     allow_empty: bool = False
     allow_repeats: bool = False
+    counted: bool = False
 
     def checks(self) -> list[tuple[str, str | None, str]]:
         """Each check's rule and column, and the figure of the profile that counts its failures."""
@@ -44,6 +48,8 @@ class KeyRules:
         ``duplicate_keys`` counts key values that occur more than once, not the surplus rows. All
         figures come from one scan of the key columns, which is shuffled only to look for repeats.
         """
+        if self.counted:
+            return self.rows.agg(*self.figures())
         keys = self.rows.select(*self.key)
         counted = keys.selectExpr("*", "1 AS count")
         if not self.allow_repeats:

@@ -50,6 +50,12 @@ def sift(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
     Use it ahead of a join with more keys than can be broadcast. They are folded into a Bloom filter
     of a fixed size, which lets more rows through as it fills up, but never misses one.
     """
+    marked, passes = with_sieve_flag(rows, keys, "_passes"), F.col("_passes")
+    return marked.where(passes).select(rows.columns), marked.where(~passes).select(rows.columns)
+
+
+def with_sieve_flag(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
+    """Both parts of :func:`sift` from one scan: ``flag`` is true where a row may have a key."""
     code = F.xxhash64(*[F.col(name).cast(rows.schema[name].dataType) for name in keys.columns])
     word, one = F.pmod(code, F.lit(SIEVE_WORDS)), F.lit(1).cast("bigint")
     places = [F.shiftright(code, shift).bitwiseAND(63).cast("int") for shift in (40, 48)]
@@ -58,7 +64,7 @@ def sift(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
     sieve = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     marked = rows.join(F.broadcast(sieve), word == F.col("_word"), "left")
     passes = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
-    return marked.where(passes).select(rows.columns), marked.where(~passes).select(rows.columns)
+    return marked.select(*rows.columns, passes.alias(flag))
 
 
 def fan_out(variants: Iterable[Mapping[str, object]]) -> Column:

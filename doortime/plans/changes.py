@@ -13,7 +13,7 @@ from doortime.functions.dates import period_order
 from doortime.functions.scores import is_measure, reported_value
 from doortime.measures import ED_MEASURES, ED_TIME, Measure
 from doortime.operators.dedup import keep_latest
-from doortime.operators.frames import lookup, sift, split_by_keys, stack
+from doortime.operators.frames import lookup, sift, split_by_keys, stack, with_sieve_flag
 from doortime.operators.running import with_previous, with_running_totals, with_stretches
 from doortime.plans.kpis import ed_time_summary
 from doortime.plans.mart import RANKS
@@ -43,17 +43,22 @@ def with_versions(rows: DataFrame) -> DataFrame:
     )
 
 
-def newer_versions(current: DataFrame, updates: DataFrame, table: TableSpec) -> DataFrame:
+def newer_versions(
+    current: DataFrame, updates: DataFrame, table: TableSpec, *, narrowed: bool = False
+) -> DataFrame:
     """Per updated key the newest update, unless the ``current`` table has that version or a later.
 
     ``change_kind`` tells what it does: ``inserted``, ``updated`` or ``unchanged``. The table is
-    narrowed to the updated keys first, so that its other rows are not shuffled.
+    narrowed to the updated keys first, so that its other rows are not shuffled, unless the caller
+    has ``narrowed`` it already.
     """
     values = F.struct(*[name for name in table.columns if name not in table.key])
     version = F.struct(*VERSION)
-    updated_keys = updates.select(*table.key).distinct()
-    contested, _ = sift(with_versions(current), updates.select(*table.key))
-    touched = lookup(contested, updated_keys, table.key, "left_semi")
+    touched = with_versions(current)
+    if not narrowed:
+        updated_keys = updates.select(*table.key)
+        contested, _ = sift(touched, updated_keys)
+        touched = lookup(contested, updated_keys.distinct(), table.key, "left_semi")
     held = keep_latest(touched, table.key, VERSION).select(
         *table.key, values.alias("old_values"), version.alias("old_version")
     )
@@ -87,15 +92,25 @@ def table_changes(
     """One row that compares two versions of a table key by key, with a sum over the later one.
 
     Versions that share all files but those of some ``upserted`` rows can differ only in their keys.
-    All other rows are then counted and summed where they lie.
+    The shared files are then read once for both, and all other rows are counted and summed where
+    they lie.
     """
     values = F.struct(*[name for name in before.columns if name not in key])
-    before = before.select(*key, values.alias("before"))
-    after = after.select(*key, values, summed).toDF(*key, "after", "summed")
-    shared = []
-    if upserted is not None:
-        (before, after), shared = zip(*[sift(of, upserted.select(*key)) for of in (before, after)])
-    compared = lookup(before, after, key, "full")
+    if upserted is None:
+        earlier = before.select(*key, values.alias("before"))
+        later = after.select(*key, values, summed).toDF(*key, "after", "summed")
+        compared = lookup(earlier, later, key, "full").withColumn("_count", F.lit(1))
+    else:
+        match = [*key, "_contested"]
+        groups = _collapse_untouched(before, upserted.select(*key), summed)
+        earlier = groups.select(*match, values.alias("before"), "_count", "_sum")
+        later = upserted.select(*key, F.lit(True), values, summed).toDF(*match, "after", "summed")
+        compared = lookup(earlier, later, match, "full").select(
+            "before",
+            F.coalesce("after", "before").alias("after"),
+            F.when(F.isnull("after"), F.col("_sum")).otherwise(F.col("summed")).alias("summed"),
+            F.coalesce("_count", F.lit(1)).alias("_count"),
+        )
     figures = {
         "rows_before": F.isnotnull("before"),
         "rows_after": F.isnotnull("after"),
@@ -103,10 +118,11 @@ def table_changes(
         "rows_removed": F.isnull("after"),
         "rows_changed": F.col("before") != F.col("after"),
     }
-    counted = [rows.withColumn(name, F.lit(True)) for rows, name in zip(shared, figures)]
-    return stack([compared.withColumns(figures), *counted]).agg(
-        *[F.count_if(name).alias(name) for name in figures], F.sum("summed").alias("sum_after")
-    )
+    counts = [
+        F.zeroifnull(F.sum(F.when(applies, F.col("_count")))).alias(name)
+        for name, applies in figures.items()
+    ]
+    return compared.agg(*counts, F.sum("summed").alias("sum_after"))
 
 
 def new_period_facts(updates: DataFrame, loaded_periods: DataFrame) -> DataFrame:
@@ -296,3 +312,16 @@ def rank_movements(mart: DataFrame, earlier_mart: DataFrame) -> DataFrame:
     return mart.select("facility_id", "name", "state", *figures).join(
         earlier_mart.select("facility_id", *previous), "facility_id", "left"
     )
+
+
+def _collapse_untouched(rows: DataFrame, keys: DataFrame, summed: Column | str) -> DataFrame:
+    """The rows that may have one of the ``keys``, as ``_contested``, and a blank row for the rest.
+
+    Each comes with the ``_count`` and the ``_sum`` of the rows that it stands for.
+    """
+    contested = F.col("_contested")
+    return (
+        with_sieve_flag(rows, keys, "_contested")
+        .groupBy(contested, *[F.when(contested, F.col(name)).alias(name) for name in rows.columns])
+        .agg(F.count("*").alias("_count"), F.sum(summed).alias("_sum"))
+    )

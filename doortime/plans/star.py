@@ -67,9 +67,13 @@ def measure_fact(measures: DataFrame) -> DataFrame:
     return stage_measures(measures).drop("measure_name").withColumn("date_key", date_key())
 
 
-def key_profile(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """One row: ``row_count``, and the violations of ``key_not_null`` and ``key_unique``."""
-    return rows.groupBy(*key).count().agg(*_sums(_key_figures(key)))
+def key_profile(rows: DataFrame, key: Sequence[str], *, counted: bool = False) -> DataFrame:
+    """One row: ``row_count``, and the violations of ``key_not_null`` and ``key_unique``.
+
+    ``counted`` says that ``rows`` holds each key once already, with its ``count`` of rows.
+    """
+    counts = rows if counted else rows.groupBy(*key).count()
+    return counts.agg(*_sums(_key_figures(key)))
 
 
 def period_profile(dates: DataFrame) -> DataFrame:
@@ -82,7 +86,13 @@ def period_profile(dates: DataFrame) -> DataFrame:
 
 
 def fact_profile(
-    fact: DataFrame, key: Sequence[str], hospitals: DataFrame, measures: DataFrame, dates: DataFrame
+    fact: DataFrame,
+    key: Sequence[str],
+    hospitals: DataFrame,
+    measures: DataFrame,
+    dates: DataFrame,
+    *,
+    counted: bool = False,
 ) -> DataFrame:
     """The :func:`key_profile` of a fact, and from the same scan its rows without each dimension.
 
@@ -102,7 +112,8 @@ def fact_profile(
         "period_known": F.when(no_period, count),
         "orphan_rows": F.when(no_measure | no_period, count),
     }
-    keys = mark(mark(fact.groupBy(*key).count(), measures, "has_measure"), dates, "has_period")
+    counts = fact if counted else fact.groupBy(*key).count()
+    keys = mark(mark(counts, measures, "has_measure"), dates, "has_period")
     facilities = mark(keys.groupBy("facility_id").agg(*_sums(figures)), hospitals, "is_listed")
     unlisted = F.when(F.isnull("is_listed"), F.col("row_count"))
     totals = {name: F.col(name) for name in figures}

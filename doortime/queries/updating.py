@@ -8,12 +8,12 @@ from doortime.jobs.dashboard import CUBE, refresh_panel
 from doortime.jobs.load import warehouse_table
 from doortime.jobs.model import DIM_DATE, FACT, MART, TABLE_KEYS, StarSchema
 from doortime.jobs.quarantine import OnFault
-from doortime.operators.frames import stack
+from doortime.operators.frames import literal_rows
 from doortime.plans import changes
 from doortime.plans.star import date_dimension, hospital_dimension, measure_fact
 from doortime.queries.inputs import loaded_hospitals, loaded_measures, loaded_tables
 from doortime.schema import HOSPITAL_TABLE, MEASURE_TABLE, VERSION, WAREHOUSE_TABLES, TableSpec
-from doortime.session import for_each, run_together
+from doortime.session import bounded_tasks, for_each, run_together
 from doortime.sources.files import join
 from doortime.sources.stored import StoredTable
 from doortime.sources.tables import read_table
@@ -27,6 +27,10 @@ _LAYER_KEYS = {
     "refresh_dashboard_cube": ("grain", "state", "ed_volume"),
 }
 _MINUTES = {"warehouse_measures": "score_numeric", FACT: "score_numeric", MART: "ed_minutes"}
+_CHANGE_REPORT = (
+    "table_name string, rows_before bigint, rows_after bigint, rows_added bigint, "
+    "rows_removed bigint, rows_changed bigint, minutes_after double"
+)
 
 
 def merge_measure_updates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,12 +72,14 @@ def incremental_refresh_all_layers(spark: SparkSession, data_dir: str) -> DataFr
     update.refresh_incrementally(root, *updates)
     no_minutes = F.lit(None).cast("double")
     versions = zip(earlier, stored_layers(), map(StoredTable.upserted_since, tables, folders))
-    return stack(
-        changes.table_changes(before, after, key, _MINUTES.get(name, no_minutes), upserted).select(
-            F.lit(name).alias("table_name"), "*"
-        )
+    comparisons = {
+        name: changes.table_changes(before, after, key, _MINUTES.get(name, no_minutes), upserted)
         for (name, key), (before, after, upserted) in zip(_LAYER_KEYS.items(), versions)
-    ).withColumnRenamed("sum_after", "minutes_after")
+    }
+    # One table after the other, so that their sieves are not all built at once.
+    with bounded_tasks(*earlier, *updates):
+        lines = [(name, *figures.first()) for name, figures in comparisons.items()]
+    return literal_rows(spark, lines, _CHANGE_REPORT)
 
 
 def append_new_periods(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from doortime.operators.frames import no_rows, sift, stack
+from doortime.operators.frames import lookup, no_rows, sift, stack
 from doortime.session import bounded_tasks, stored_bytes
 from doortime.sources.files import Location, join
 
@@ -139,15 +139,31 @@ class StoredTable:
         contents = self._current()
         return self._rows(contents, _labels(contents, rows))
 
+    def key_counts(self, key: Sequence[str], partitions_of: DataFrame | None = None) -> DataFrame:
+        """Each key with the ``count`` of rows that a reader sees for it. Every file is read once.
+
+        ``partitions_of`` narrows the table as :meth:`read_partitions_of` does.
+        """
+        contents = self._current()
+        labels = None if partitions_of is None else _labels(contents, partitions_of)
+        return self._key_counts(contents, key, labels)
+
     def upserted_since(self, folders: Collection[str]) -> DataFrame | None:
-        """The rows upserted onto the version that had these :meth:`folders`.
+        """The current rows of the keys upserted onto the version that had these :meth:`folders`.
 
-        Only their keys can differ from that version. None if there were other writes too.
+        All other rows are those of that version. None if there were other writes too.
         """
         contents = self._current()
         new = [name for name in contents.upserts if join(self._root.uri, name) not in folders]
         expected = {*folders, *(join(self._root.uri, name) for name in new)}
-        return self._scan(contents, new) if expected == set(self.folders()) else None
+        if expected != set(self.folders()):
+            return None
+        written = self._scan(contents, new)
+        if len(new) <= 1 and not contents.precedence:
+            return written
+        # Some of the written rows may have lost to another row of their key.
+        keys = written.select(*contents.key)
+        return lookup(self._rows(contents), keys, contents.key, "left_semi")
 
     def as_sql(self) -> str:
         """A statement that returns what :meth:`read` does, from nothing but the files."""
@@ -195,7 +211,8 @@ class StoredTable:
 
         Every reader then sees one row per key: the first by ``precedence``, such as
         ``["version DESC"]`` with nulls last, and of equals the one written last. Columns that the
-        table lacks are added. ``audit`` is given the touched partitions as they are about to be.
+        table lacks are added. ``audit`` is given the :meth:`key_counts` of the touched partitions
+        as they are about to be.
         """
         rule = {"key": list(key), "precedence": list(precedence)}
         contents = self._current()
@@ -205,7 +222,7 @@ class StoredTable:
         contents = dataclasses.replace(contents, upserts=[*contents.upserts, name], **rule)
         written = self._scan(contents, [name])
         if audit:
-            audit(self._rows(contents, _labels(contents, written)))
+            audit(self._key_counts(contents, key, _labels(contents, written)))
         self._publish(name, contents)
         return written
 
@@ -247,18 +264,30 @@ class StoredTable:
         settled = self._scan(contents, contents.settled(labels))
         if not contents.upserts:
             return settled
-        recent = stack(
-            self._scan(contents, [name]).withColumn("_upsert", F.lit(name))
-            for name in contents.upserts
-        )
-        if labels:
-            recent = recent.where(contents.label.isin(*labels))
+        recent = self._recent(contents, labels)
         statement = contents.one_row_per_key("{settled}", "{recent}")
         if stored_bytes(recent) <= SIFT_ABOVE_BYTES:
             return self.spark.sql(statement, settled=settled, recent=recent)
         contested, untouched = sift(settled, recent.select(*contents.key))
         return stack([self.spark.sql(statement, settled=contested, recent=recent), untouched])
 
+    def _key_counts(
+        self, contents: _Contents, key: Sequence[str], labels: Collection[str] | None
+    ) -> DataFrame:
+        if not contents.upserts or set(key) != set(contents.key):
+            return self._rows(contents, labels).groupBy(*key).count()
+        # An upserted key has one row, whichever wins, so no join has to find the winner.
+        count = F.when(F.count("_upsert") > 0, 1).otherwise(F.count("*"))
+        versions = [self._scan(contents, contents.settled(labels)), self._recent(contents, labels)]
+        return stack(versions).groupBy(*key).agg(count.alias("count"))
+
+    def _recent(self, contents: _Contents, labels: Collection[str] | None) -> DataFrame:
+        recent = stack(
+            self._scan(contents, [name]).withColumn("_upsert", F.lit(name))
+            for name in contents.upserts
+        )
+        return recent.where(contents.label.isin(*labels)) if labels else recent
+
     def _scan(self, contents: _Contents, folders: Sequence[str]) -> DataFrame:
         schema = ", ".join(f"{name} {kind}" for name, kind in contents.types.items())
         paths = [join(self._root.uri, folder) for folder in folders]

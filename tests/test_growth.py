@@ -2,21 +2,33 @@
 
 import re
 from collections.abc import Iterator
+from functools import partial
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doortime import session
+from doortime.jobs.model import FACT
 from doortime.measures import MODELLED_CONDITIONS
 from doortime.operators import frames
 from doortime.plans import changes, conditions, landing
-from doortime.queries import modelling
+from doortime.queries import modelling, updating
 from doortime.schema import MEASURE_TABLE
 from doortime.sources import deliveries, records, stored
 from doortime.sources.csv_files import write_csv
 from doortime.sources.tables import read_table
-from tests.tables import values
+from tests.tables import frame, values
+
+
+def scans(plans: list[str], folder: str) -> int:
+    """How often the plans, as they finally ran, read from a folder."""
+    count = 0
+    for plan in plans:
+        tree, *steps = plan.split("\n\n")
+        ran = re.findall(r"Scan parquet +(\(\d+\))", tree.partition("== Initial Plan ==")[0])
+        count += sum(step.lstrip().startswith(tuple(ran)) and folder in step for step in steps)
+    return count
 
 
 def shuffled_rows(rows: DataFrame) -> int:
@@ -58,6 +70,50 @@ def test_versions_are_compared_without_shuffling_the_rows_they_share(
     assert table.upserted_since(folders) is None
 
 
+@pytest.mark.parametrize("precedence", [(), ["score DESC"]])
+def test_versions_compare_alike_after_any_number_of_upserts(
+    spark, tmp_path, monkeypatch, precedence
+):
+    monkeypatch.setattr(frames, "SIEVE_WORDS", 1)
+    table = stored.StoredTable(spark, str(tmp_path))
+    before = table.replace(spark.range(2000).selectExpr("nullif(id, 0) AS id", "1 AS score"))
+    folders = table.folders()
+    for news in ([], [(7, 3), (8, None), (-1, 5)], [(7, 1), (9, 0), (-1, 4), (None, 1)]):
+        table.upsert(spark.createDataFrame(news, before.schema), ["id"], precedence)
+        compare = partial(changes.table_changes, before, table.read(), ["id"], "score")
+        assert compare(table.upserted_since(folders)).first() == compare().first()
+
+
+@pytest.mark.parametrize(
+    ("loaded", "news", "expected"),
+    [
+        ([], [], (0, 0, 0, 0, 0, None)),
+        ([(1, None)], [(None, None)], (1, 2, 1, 0, 0, None)),
+        ([(1, 2), (1, 3), (2, 4)], [(2, None)], (3, 3, 0, 0, 1, 5)),
+    ],
+)
+def test_versions_with_no_rows_or_with_null_or_repeated_keys(
+    spark, tmp_path, loaded, news, expected
+):
+    table = stored.StoredTable(spark, str(tmp_path))
+    before = table.replace(frame(spark, "id bigint, score bigint", loaded))
+    upserted = table.upsert(frame(spark, "id bigint, score bigint", news), ["id"])
+    figures = changes.table_changes(before, table.read(), ["id"], "score", upserted)
+    assert values(figures) == [expected]
+
+
+def test_each_step_of_an_incremental_refresh_reads_a_large_table_once(
+    spark, sample_dir, nothing_fits_a_broadcast, executed_plans, configure
+):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    with executed_plans() as plans:
+        updating.incremental_refresh_all_layers(spark, sample_dir).collect()
+    # Twice to build the star schema, then for the merge, its audit and the report.
+    assert scans(plans, f"{MEASURE_TABLE.name}/00000001") == 5
+    # Three times to build and test the star schema, then for the second test and the report.
+    assert scans(plans, f"{FACT}/00000001") == 5
+
+
 def test_a_crowded_sieve_misses_no_key(spark, monkeypatch):
     monkeypatch.setattr(frames, "SIEVE_WORDS", 4)
     keys = spark.range(100).selectExpr("CAST(id AS int) AS id")

@@ -78,6 +78,17 @@ def test_every_reader_of_an_upserted_table_sees_one_row_per_key(spark, table):
     assert values(table.read()) == values(spark.sql(table.as_sql())) == [*expected[:3], (2, 0)]
 
 
+def test_key_counts_are_those_of_the_rows_that_readers_see(spark, tmp_path):
+    table, schema = StoredTable(spark, str(tmp_path), "shelf"), "shelf bigint, id bigint"
+    key = ["shelf", "id"]
+    table.replace(frame(spark, schema, [(0, 1), (0, 2), (0, None), (1, None)] * 2))
+    for news in ([], [(0, 2), (0, None), (1, 3)], [(0, 2)]):
+        assert values(table.key_counts(["id"])) == values(table.read().groupBy("id").count())
+        written = table.upsert(frame(spark, schema, news), key)
+        assert values(table.key_counts(key)) == values(table.read().groupBy(key).count())
+    assert values(table.key_counts(key, written)) == [(0, None, 1), (0, 1, 2), (0, 2, 1)]
+
+
 def test_compaction_rewrites_only_the_touched_partitions(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("doortime.sources.stored.COMPACT_AFTER", 2)
     table = StoredTable(spark, str(tmp_path), "id % 2")

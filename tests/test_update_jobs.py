@@ -5,7 +5,15 @@ import pytest
 from doortime.jobs import update
 from doortime.jobs.dashboard import CUBE, refresh_panel
 from doortime.jobs.load import warehouse_table
-from doortime.jobs.model import DIM_DATE, FACT, MART, MART_INPUTS, TABLE_KEYS, StarSchema
+from doortime.jobs.model import (
+    DIM_DATE,
+    DIM_MEASURE,
+    FACT,
+    MART,
+    MART_INPUTS,
+    TABLE_KEYS,
+    StarSchema,
+)
 from doortime.jobs.quarantine import OnFault, faulty_updates
 from doortime.operators.checks import ValidationError
 from doortime.operators.dedup import keep_latest
@@ -141,6 +149,25 @@ def test_all_layers_change_together_and_equal_a_full_rebuild(
     assert (333,) in values(star.read(MART), "ed_minutes")
 
 
+def test_an_update_replaces_every_copy_of_its_key_and_reports_orphans(spark, tmp_path):
+    warehouse_dir, star = str(tmp_path / "warehouse"), StarSchema(spark, str(tmp_path / "star"))
+    copies = [measure("01", 100, measure_name=name) for name in ("A name", "Another", None)]
+    loaded = {
+        HOSPITAL_TABLE: frame(spark, "warehouse_hospitals", [hospital("01")]),
+        MEASURE_TABLE: frame(spark, "warehouse_measures", copies),
+    }
+    for table, rows in loaded.items():
+        warehouse_table(spark, warehouse_dir, table).replace(rows)
+    star.refresh_from(warehouse_dir)
+
+    results = update.refresh_incrementally(
+        str(tmp_path), frame(spark, "hospital_updates", []), frame(spark, "measure_updates", NEWER)
+    )
+    assert values(star.read(DIM_MEASURE), "measure_name") == [("ED time",)]
+    assert sorted(results) == sorted(star.test())
+    assert [result[:3] for result in results if not result.passed] == [(FACT, 3, 2)]
+
+
 @pytest.mark.parametrize("stopped_at", [FACT, DIM_DATE])
 def test_new_periods_are_appended_once(spark, tmp_path, stop_before_publishing, stopped_at):
     loaded = frame(spark, "warehouse_measures", LOADED)
