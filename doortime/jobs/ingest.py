@@ -12,11 +12,12 @@ from doortime.measures import EMERGENCY
 from doortime.operators.checks import require
 from doortime.plans import landing
 from doortime.schema import HOSPITAL_COLUMNS, LANDING_MEASURE_COLUMNS, SOURCE_COLUMNS
-from doortime.session import cached, run_together
+from doortime.session import bounded_tasks, cached, run_together
 from doortime.sources import deliveries
 from doortime.sources.csv_files import read_csv, with_source_headers, write_csv
 from doortime.sources.deliveries import Deliveries
 from doortime.sources.files import join
+from doortime.sources.workspace import materialize, release
 
 log = logging.getLogger(__name__)
 
@@ -69,10 +70,17 @@ def ingest(
     """Validate both extracts, then overwrite both. If a check fails, nothing is written.
 
     Rows without a facility or measure id are set aside, or fail the checks of a strict run. All
-    counts and checks come from one aggregate. ``cache_selection`` lets the three writes share the
-    rows of the wanted conditions, for a source that is costly to parse.
+    counts and checks come from one aggregate.
+
+    The source is read twice: for the measure extract, and for a condensed copy in scratch space
+    that serves all else. With ``cache_selection`` it is counted as it is instead, and the three
+    writes share the cached rows of the wanted conditions.
     """
-    counts = IngestCounts(*landing.ingest_counts(source, conditions).first())
+    condensed, summary = not cache_selection, source
+    if condensed:
+        with bounded_tasks(source):
+            summary = materialize(landing.condensed_source(source, conditions), "source")
+    counts = IngestCounts(*landing.ingest_counts(summary, conditions, condensed=condensed).first())
     log.info("Read %d source row(s)", counts.source)
     selected = landing.condition_rows(source, conditions)
     if not counts.measure_extract or (strict and counts.rejected):
@@ -82,13 +90,17 @@ def ingest(
         write_csv(with_source_headers(extract), join(landing_dir, name), single_file=single_file)
 
     with cached(selected) if cache_selection else nullcontext():
-        kept = landing.identified_rows(selected)
+        measures = landing.measure_extract(landing.identified_rows(selected))
+        digest = landing.condition_rows(summary, conditions) if condensed else selected
+        hospitals = landing.hospital_extract(landing.identified_rows(digest), condensed=condensed)
         run_together(
             source.sparkSession,
-            lambda: write(landing.measure_extract(kept), MEASURE_EXTRACT),
-            lambda: write(landing.hospital_extract(kept), HOSPITAL_EXTRACT),
-            lambda: set_aside(landing.unidentified_rows(selected), landing_dir, MEASURE_EXTRACT),
+            lambda: write(measures, MEASURE_EXTRACT),
+            lambda: write(hospitals, HOSPITAL_EXTRACT),
+            lambda: set_aside(landing.unidentified_rows(digest), landing_dir, MEASURE_EXTRACT),
         )
+    if condensed:
+        release(summary)
     log.info("Landed in %s: %s", landing_dir, counts)
     return counts
 

@@ -20,6 +20,9 @@ from doortime.schema import (
     SOURCE_COLUMNS,
 )
 
+# The measure id of a condensed row, which stands for rows of any number of measures.
+_ANY_MEASURE = "*"
+
 
 def condition_rows(
     source: DataFrame, conditions: Sequence[str] = (EMERGENCY,), extra: Sequence[str] = ()
@@ -30,13 +33,43 @@ def condition_rows(
     )
 
 
-def ingest_counts(source: DataFrame, conditions: Sequence[str]) -> DataFrame:
-    """One row from one scan: the rows read, selected and rejected, and those of each extract."""
+def condensed_source(source: DataFrame, conditions: Sequence[str]) -> DataFrame:
+    """The source cut down to what the counts, the hospital extract and the quarantine need of it.
+
+    Each row stands for so many ``copies``. All rows of other conditions become one, and so do the
+    rows that land with the same hospital attributes. A row that lacks an id stays whole and alone.
+    """
+    wanted = F.col("condition_name").isin(*conditions)
+    lacks_id = null_if_empty("facility_id").isNull() | null_if_empty("measure_id").isNull()
+    shared = ("condition_name", *HOSPITAL_COLUMNS)
+    details = [name for name in SOURCE_COLUMNS if name not in shared]
+    rejected = F.struct(*details, F.monotonically_increasing_id().alias("rejection_no"))
+    measure = F.when(F.isnull("rejection_no"), _ANY_MEASURE).otherwise(F.col("measure_id"))
+    return (
+        source.select(
+            F.when(wanted & lacks_id, rejected).alias("rejected"),
+            *[F.when(wanted, F.col(name)).alias(name) for name in shared],
+        )
+        .groupBy("rejected", *shared)
+        .agg(F.count("*").alias("copies"))
+        .select(*shared, "rejected.*", "copies")
+        .withColumn("measure_id", measure)
+    )
+
+
+def ingest_counts(
+    source: DataFrame, conditions: Sequence[str], *, condensed: bool = False
+) -> DataFrame:
+    """One row from one scan: the rows read, selected and rejected, and those of each extract.
+
+    Here and below, ``condensed`` says that the rows come from :func:`condensed_source`.
+    """
+    copies = F.col("copies") if condensed else F.lit(1)
     wanted = F.col("condition_name").isin(*conditions)
     lands = wanted & F.isnotnull(null_if_empty("measure_id"))
     facility = F.when(lands, null_if_empty("facility_id")).alias("facility_id")
     facilities = source.groupBy(facility).agg(
-        F.count("*").alias("source"), F.count_if(wanted).alias("selected")
+        F.sum(copies).alias("source"), F.sum(F.when(wanted, copies)).alias("selected")
     )
     selected, is_named = F.col("selected"), F.isnotnull("facility_id")
     rows = ["source", selected, F.when(~is_named, selected), F.when(is_named, selected)]
@@ -58,12 +91,13 @@ def missing_id_reason() -> Column:
     return F.coalesce(*[F.when(F.isnull(name), f"missing_{name}") for name in MEASURE_IDS])
 
 
-def hospital_extract(rows: DataFrame, *per: str) -> DataFrame:
+def hospital_extract(rows: DataFrame, *per: str, condensed: bool = False) -> DataFrame:
     """One row per facility id, within each value of any ``per`` columns.
 
     The source repeats a facility's attributes on all of its rows.
     """
-    return keep_first(rows.select(*HOSPITAL_COLUMNS, *per).distinct(), [*HOSPITAL_KEY, *per])
+    variants = rows.select(*HOSPITAL_COLUMNS, *per)
+    return keep_first(variants if condensed else variants.distinct(), [*HOSPITAL_KEY, *per])
 
 
 def measure_extract(rows: DataFrame) -> DataFrame:

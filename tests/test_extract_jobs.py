@@ -85,6 +85,49 @@ def test_both_jobs_take_few_passes(spark, source, landing, curated, executed_pla
     assert len(plans) == 6
 
 
+def test_a_parquet_source_is_read_twice_and_not_cached(
+    spark, landing, tmp_path, executed_plans, configure
+):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    path = str(tmp_path / "source.parquet")
+    frame(spark, "care_extract", ROWS).write.parquet(path)
+    with executed_plans() as plans:
+        assert ingest.run_ingest(spark, path, landing, source_format="parquet") == (9, 8, 2, 6, 5)
+    assert sum(path in plan for plan in plans) == 2
+    assert not any("InMemoryRelation" in plan for plan in plans)
+
+
+def test_condensing_the_source_changes_no_count_and_no_row(spark, tmp_path):
+    # Made-up rows with empty and missing texts. Each is sent twice.
+    odd = [
+        source_row("", footnote=""),
+        source_row("006", measure_id=""),
+        source_row(None, measure_id="*"),
+        source_row("007", facility_name="", city="Birch"),
+        source_row("007", facility_name=None, city="Alder"),
+        dict.fromkeys(SOURCE_COLUMNS),
+    ]
+    source = frame(spark, "care_extract", (ROWS + odd) * 2)
+
+    def landed(name: str, **options: bool) -> list:
+        folder = str(tmp_path / name)
+        assert ingest.ingest(source, folder, **options) == (30, 26, 10, 16, 6)
+        rejected = quarantine(spark, folder, ingest.MEASURE_EXTRACT).read()
+        return [(of.dtypes, values(of)) for of in (*ingest.read_landing(spark, folder), rejected)]
+
+    assert landed("condensed") == landed("whole", cache_selection=True)
+
+
+@pytest.mark.parametrize(
+    ("rows", "message"),
+    [([], "hospital is empty"), (ROWS[-2:] * 2, r"measure has 2 row\(s\) with a null measure_id")],
+)
+def test_a_condensed_source_is_refused_before_any_write(spark, landing, tmp_path, rows, message):
+    with pytest.raises(ValidationError, match=message):
+        ingest.ingest(frame(spark, "care_extract", rows), landing, strict=True)
+    assert not (tmp_path / "landing").exists()
+
+
 def test_a_second_ingest_replaces_the_first(spark, source, landing, tmp_path):
     ingest.run_ingest(spark, source, landing)
     ingest.ingest(frame(spark, "care_extract", ROWS[:4]), landing, single_file=True)
