multi_condition_mart: shuffle only what the mart may show

Symptom: The mart shuffled four times the size of its source to return one row per facility.
Evidence: Every period of every measure was shuffled with its sample and footnote to be deduplicated (163 MB), and again to find the latest period (71 MB), before 12 MB of sums per facility.
Fix: Deduplication and the choice of the latest period share one window, so map tasks drop older periods early. Values that the mart never shows are blanked first, rows are sorted by measure so that they compress well, and combined shuffle partitions are held to 8 MB. Nothing is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 699 -> 476 s, shuffle 2.96 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.20 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 503 -> 168 MB; at 6 GB of input CPU 3046 -> 2013 s, shuffle 19.05 -> 4.45 GB, spill 0.00 -> 0.00 GB, read 1.71 -> 1.20 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 587 -> 277 MB; with hot keys, at 1 GB of input CPU 679 -> 484 s, shuffle 2.48 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.22 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 570 -> 120 MB.

@@ -11,7 +11,7 @@ from doortime.operators.checks import key_audit
 from doortime.plans import conditions
 from doortime.plans.star import date_dimension
 from doortime.schema import HOSPITAL_KEY, PERIOD
-from doortime.session import bounded_tasks, for_each, run_together
+from doortime.session import TASK_BYTES, bounded_tasks, for_each, run_together
 
 DIM_HOSPITAL = "condition_dim_hospital"
 DIM_MEASURE = "condition_dim_measure"
@@ -64,6 +64,8 @@ def build_condition_fact(
 
 def build_condition_mart(star: StarSchema, source: DataFrame) -> DataFrame:
     """Replace just the mart's scores, straight from the source."""
-    mart = conditions.condition_mart(conditions.condition_fact(source))
-    with bounded_tasks(source):
+    latest = conditions.condition_fact(conditions.without_unshown_details(source), latest_only=True)
+    mart = conditions.condition_mart(latest, latest_only=True)
+    # These rows compress so well that Spark would otherwise hand one task too many of them.
+    with bounded_tasks(source, shuffle_bytes=TASK_BYTES):
         return star.table(MART).replace(mart)

@@ -27,10 +27,15 @@ def keep_best(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]
     return first_rows(rows, key, order, 1, "_position").drop("_position")
 
 
-def keep_first(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Per key, the row that sorts first by the other columns in table order, nulls last."""
+def keep_first(
+    rows: DataFrame, key: Sequence[str], *, within: Sequence[str] = (), order: Sequence[Column] = ()
+) -> DataFrame:
+    """Per key, the row that sorts first by the other columns in table order, nulls last.
+
+    ``within`` may name a part of the key. Of keys that share it, only the first in ``order`` stays.
+    """
     others = [name for name in rows.columns if name not in key]
-    return keep_best(rows, key, [F.asc_nulls_last(name) for name in others])
+    return keep_best(rows, within or key, [*order, *map(F.asc_nulls_last, others)])
 
 
 def keep_latest(rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:

@@ -7,23 +7,34 @@ from pyspark.sql import functions as F
 
 from doortime.functions.dates import date_key, period_order
 from doortime.functions.scores import is_available, is_measure, parse_decimal
+from doortime.functions.text import trimmed
 from doortime.measures import ED_TIME, ELECTRONIC, EMERGENCY, MODELLED_CONDITIONS, SEPSIS
 from doortime.plans.curated import distinct_measures, standardize_hospitals, tidy_measures
 from doortime.plans.star import hospital_dimension, measure_dimension
-from doortime.schema import HOSPITAL_ATTRIBUTES, HOSPITAL_COLUMNS, MEASURE_KEY
+from doortime.schema import HOSPITAL_ATTRIBUTES, HOSPITAL_COLUMNS, MEASURE_KEY, PERIOD
 
 CONDITION_MEASURE_KEY = ("condition_name", "measure_id")
 CONDITION_FACT_KEY = ("condition_name", *MEASURE_KEY)
 
+# Rows that are sorted in this order repeat their measure's long name, which a shuffle compresses.
+_BY_MEASURE = ("measure_id", "facility_id", "condition_name", *PERIOD)
 
-def condition_fact(source: DataFrame, conditions: Sequence[str] = MODELLED_CONDITIONS) -> DataFrame:
+# The one id of all emergency measures that the mart does not show.
+_NOT_SHOWN = "*"
+
+
+def condition_fact(
+    source: DataFrame, conditions: Sequence[str] = MODELLED_CONDITIONS, *, latest_only: bool = False
+) -> DataFrame:
     """One typed row per condition, facility, measure and period.
 
     The other conditions have no catalogue, so ``score_value`` is set wherever a score is a number.
+    ``latest_only`` leaves out all but the latest period of each facility's measures.
     """
     score = F.col("score")
     rows = source.where(F.col("condition_name").isin(*conditions))
-    return distinct_measures(rows, (*MEASURE_KEY, "condition_name")).select(
+    key = _BY_MEASURE if latest_only else (*MEASURE_KEY, "condition_name")
+    return distinct_measures(rows, key, latest_only=latest_only).select(
         *CONDITION_FACT_KEY,
         date_key().alias("date_key"),
         score.alias("score_raw"),
@@ -46,23 +57,45 @@ def condition_measures(source: DataFrame, conditions: Sequence[str]) -> DataFram
     return measure_dimension(_usable_rows(source, conditions), CONDITION_MEASURE_KEY)
 
 
-def condition_mart(fact: DataFrame) -> DataFrame:
-    """Per facility: its latest ED time, and its mean latest score in two more conditions."""
+def without_unshown_details(source: DataFrame) -> DataFrame:
+    """The source rows, blank wherever a value has no bearing on :func:`condition_mart`.
+
+    Samples and footnotes only choose among equal scores. Emergency measures other than the ED time
+    only put their facility in the mart, which one row does as well as all, so they share an id.
+    """
+    unshown = (F.col("condition_name") == EMERGENCY) & (trimmed("measure_id") != ED_TIME.id)
+    blank = F.lit(None).cast("string")
+    return source.withColumns(
+        {
+            "measure_id": F.when(unshown, _NOT_SHOWN).otherwise(F.col("measure_id")),
+            "measure_name": F.when(unshown, blank).otherwise(F.col("measure_name")),
+            "score": F.when(unshown, blank).otherwise(F.col("score")),
+            "sample_size": blank,
+            "footnote": blank,
+        }
+    )
+
+
+def condition_mart(fact: DataFrame, *, latest_only: bool = False) -> DataFrame:
+    """Per facility: its latest ED time, and its mean latest score in two more conditions.
+
+    ``latest_only`` says that :func:`condition_fact` has left out the earlier periods already.
+    """
 
     def value_in(condition: str) -> Column:
         return F.when(F.col("condition_name") == condition, F.col("value"))
 
-    return (
-        fact.groupBy("facility_id", *CONDITION_MEASURE_KEY)
-        .agg(F.max_by("score_value", period_order()).alias("value"))
-        .groupBy("facility_id")
-        .agg(
-            F.max(F.when(is_measure([ED_TIME]), value_in(EMERGENCY))).alias("ed_minutes"),
-            F.count(value_in(SEPSIS)).alias("sepsis_measures"),
-            F.avg(value_in(SEPSIS)).alias("sepsis_avg_score"),
-            F.count(value_in(ELECTRONIC)).alias("electronic_measures"),
-            F.avg(value_in(ELECTRONIC)).alias("electronic_avg_score"),
-        )
+    if latest_only:
+        latest = fact.withColumnRenamed("score_value", "value")
+    else:
+        series = fact.groupBy("facility_id", *CONDITION_MEASURE_KEY)
+        latest = series.agg(F.max_by("score_value", period_order()).alias("value"))
+    return latest.groupBy("facility_id").agg(
+        F.max(F.when(is_measure([ED_TIME]), value_in(EMERGENCY))).alias("ed_minutes"),
+        F.count(value_in(SEPSIS)).alias("sepsis_measures"),
+        F.avg(value_in(SEPSIS)).alias("sepsis_avg_score"),
+        F.count(value_in(ELECTRONIC)).alias("electronic_measures"),
+        F.avg(value_in(ELECTRONIC)).alias("electronic_avg_score"),
     )
 
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from doortime.functions.dates import parse_source_date
+from doortime.functions.dates import parse_source_date, period_order
 from doortime.functions.scores import is_available, is_measure, minutes, parse_decimal
 from doortime.functions.text import (
     five_digit_zip,
@@ -62,10 +62,20 @@ def tidy_measures(landing: DataFrame, *extra: Column | str) -> DataFrame:
     return with_computed(rows, {name: parse_source_date(F.col(name)) for name in PERIOD})
 
 
-def distinct_measures(landing: DataFrame, key: Sequence[str] = MEASURE_KEY) -> DataFrame:
-    """One tidy row per complete key: the first by condition, name, score, sample and footnote."""
+def distinct_measures(
+    landing: DataFrame, key: Sequence[str] = MEASURE_KEY, *, latest_only: bool = False
+) -> DataFrame:
+    """One tidy row per complete key: the first by condition, name, score, sample and footnote.
+
+    Of keys that differ only in their period, ``latest_only`` keeps the one that ends, then starts,
+    last. Each map task then drops the earlier periods that it sees before the shuffle.
+    """
     extra = [name for name in key if name not in LANDING_MEASURE_COLUMNS]
-    return keep_first(tidy_measures(landing, *extra).dropna(subset=list(key)), key)
+    rows = tidy_measures(landing, *extra).dropna(subset=list(key))
+    if latest_only:
+        series = [name for name in key if name not in PERIOD]
+        return keep_first(rows, key, within=series, order=[period_order().desc()])
+    return keep_first(rows, key)
 
 
 def typed_measures(rows: DataFrame, *extra: str) -> DataFrame:

@@ -90,11 +90,13 @@ def stored_bytes(rows: DataFrame) -> int:
 
 
 @contextmanager
-def bounded_tasks(*inputs: DataFrame) -> Iterator[None]:
+def bounded_tasks(*inputs: DataFrame, shuffle_bytes: int | None = None) -> Iterator[None]:
     """For the length of a block, let larger inputs make more tasks instead of larger ones.
 
     Spark sizes a scan by compressed bytes and a shuffle by a fixed count, so that sorts would
     spill. Finer settings of the session are kept. Blocks may nest, or overlap in several threads.
+
+    ``shuffle_bytes`` also limits the size up to which small shuffle partitions are combined.
     """
     spark = inputs[0].sparkSession
     tasks = sum(map(stored_bytes, inputs)) // TASK_BYTES
@@ -105,6 +107,10 @@ def bounded_tasks(*inputs: DataFrame) -> Iterator[None]:
             "spark.sql.files.openCostInBytes": min(now.filesOpenCostInBytes(), TASK_BYTES // 32),
             "spark.sql.shuffle.partitions": max(now.defaultNumShufflePartitions(), tasks),
         }
+        if shuffle_bytes:
+            entries = spark._jvm.org.apache.spark.sql.internal.SQLConf
+            advised = entries.ADVISORY_PARTITION_SIZE_IN_BYTES()
+            settings[advised.key()] = min(now.getConf(advised), shuffle_bytes)
         earlier = _EARLIER_SETTINGS.setdefault(spark, [])
         earlier.append({key: spark.conf.get(key, None) for key in settings})
         _configure(spark, settings)

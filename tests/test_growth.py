@@ -18,7 +18,7 @@ from doortime.schema import MEASURE_TABLE
 from doortime.sources import deliveries, records, stored
 from doortime.sources.csv_files import write_csv
 from doortime.sources.tables import read_table
-from tests.tables import frame, values
+from tests.tables import frame, source_row, values, write_data_dir
 
 
 def scans(plans: list[str], folder: str) -> int:
@@ -195,3 +195,26 @@ def test_a_merge_shuffles_only_the_rows_it_may_replace(spark, sample_dir, nothin
 def test_the_mart_of_several_conditions_is_sorted_in_bounded_tasks(spark, sample_dir, scan_tasks):
     modelling.multi_condition_mart(spark, sample_dir)
     assert min(scan_tasks) >= 40
+
+
+def test_the_mart_of_several_conditions_shuffles_only_what_it_may_show(
+    spark, tmp_path, monkeypatch
+):
+    series = [("Emergency Department", name) for name in ("OP_18b", "OP_18c", "OP_22", "EDV")]
+    history = [
+        source_row("01", condition_name=condition, measure_id=name, end_date=f"12/31/{year}")
+        for condition, name in [*series, ("Sepsis Care", "SEP_1")]
+        for year in range(2024, 2044)
+    ]
+    setting = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    usual = spark.conf.get(setting)
+
+    def measure_instead_of_writing(_table, mart: DataFrame) -> tuple[int, str]:
+        return shuffled_rows(mart), spark.conf.get(setting)
+
+    monkeypatch.setattr(stored.StoredTable, "replace", measure_instead_of_writing)
+    data_dir = write_data_dir(tmp_path, care_extract=history)
+    shuffled, task_bytes = modelling.multi_condition_mart(spark, data_dir)
+    # The ED time, the other emergency measures and the sepsis score, and then their facility.
+    assert shuffled == 4
+    assert int(task_bytes) == session.TASK_BYTES and spark.conf.get(setting) == usual

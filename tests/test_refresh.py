@@ -8,6 +8,7 @@ from doortime.jobs.health import FailedTests, outcomes
 from doortime.jobs.model import DIM_DATE, FACT, MART, TABLE_KEYS, TEST_REPORT, StarSchema
 from doortime.jobs.quarantine import quarantine
 from doortime.operators.checks import ValidationError
+from doortime.plans.conditions import condition_fact, condition_mart
 from doortime.plans.star import date_dimension
 from tests.tables import frame, hospital, measure, source_csv, source_row, values
 
@@ -167,3 +168,36 @@ def test_the_chosen_conditions_govern_every_table(spark, tmp_path):
     assert [result.row_count for result in results] == [1] * 5
     mart = star.read(conditions.MART)
     assert values(mart, "facility_id", "state", "sepsis_avg_score") == [("000005", "QA", 50.0)]
+
+
+def test_the_mart_alone_equals_the_mart_of_the_whole_fact(spark, tmp_path):
+    sepsis = {"condition_name": "Sepsis Care", "measure_id": "SEP_1"}
+    # Made-up rows with ties, padding, missing ids and impossible days. Each is sent twice.
+    rows = [
+        source_row("01", "9", measure_name="A", footnote="9"),
+        source_row(" 01", "10", measure_name="A\t", measure_id=" OP_18b ", sample_size=None),
+        source_row("01", "1", measure_name="B"),
+        source_row("01", "0", measure_name=None),
+        source_row("01", None, measure_name="A"),
+        source_row("01", "7", start_date="12/01/2024", end_date="12/30/2024"),
+        source_row("01", "8", end_date="02/30/2025"),
+        source_row("02", "50", **sepsis),
+        source_row("02", "N/A", start_date="07/01/2024", **sepsis),
+        source_row("02", "70", condition_name="Sepsis Care"),
+        source_row("02", "80", condition_name="Sepsis Care", measure_id="*"),
+        source_row("03", "5", measure_id="op_18b"),
+        source_row("04", measure_id="EDV", start_date=None),
+        source_row("05", measure_id=" "),
+        source_row("06", measure_id=None),
+        source_row("07", condition_name=" Sepsis Care"),
+        source_row(None),
+    ]
+    star, source = StarSchema(spark, str(tmp_path)), frame(spark, "care_extract", rows * 2)
+    expected = [
+        ("01", 10.0, 0, None, 0, None),
+        ("02", None, 2, 75.0, 0, None),
+        ("03", None, 0, None, 0, None),
+    ]
+    assert values(conditions.build_condition_mart(star, source)) == expected
+    assert values(condition_mart(condition_fact(source))) == expected
+    assert conditions.build_condition_mart(star, source.limit(0)).isEmpty()
